@@ -9,14 +9,13 @@ from lapsewatch.ledger.views import Ledger
 from lapsewatch.operators.parallel import run_together
 from lapsewatch.plans import monitoring
 from lapsewatch.plans.features import store_baseline_features
-from lapsewatch.plans.ledger import labelled_workspace, store_clean_lines
+from lapsewatch.plans.ledger import cleaned_workspace, labelled_workspace
 from lapsewatch.retrieval.lists import product_lists
 from lapsewatch.retrieval.sequences import sequence_lengths
 from lapsewatch.serving.tiers import DEPLOYED_MODEL, read_live_scores
 from lapsewatch.settings import DEFAULTS
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import read_table
-from lapsewatch.sources.workspace import Workspace
 
 
 def churn_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +118,7 @@ def recommender_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each baseline feature has moved from train to test, and whether the set has."""
-    workspace = Workspace.temporary(spark)
-    store_clean_lines(workspace, Ledger.read(spark, data_dir).raw)
+    workspace = cleaned_workspace(spark, data_dir)
     store_baseline_features(workspace)
     return monitoring.check_stored_drift(workspace)
 

@@ -3,17 +3,16 @@ WITH cells AS (
     SELECT window_name, feature, round(value, 9) AS number, NULL AS text
     FROM (
         SELECT window_name, COLUMNS(* EXCLUDE (window_name, customer_id, country_flags))::DOUBLE
-        FROM baseline_features
-    ) UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (window_name))))
+        FROM (SELECT 'train' AS window_name) FULL JOIN baseline_features USING (window_name)
+    ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (window_name))))
     UNION ALL
     SELECT window_name, 'last_country', NULL, last_country
-    FROM country_indicators
-    WHERE last_country IS NOT NULL
+    FROM (SELECT 'train' AS window_name) FULL JOIN country_indicators USING (window_name)
 ), sizes AS (
     SELECT
         feature,
-        count(*) FILTER (window_name = 'train') AS n_reference,
-        count(*) FILTER (window_name = 'test') AS n_current,
+        count(coalesce(text, number::VARCHAR)) FILTER (window_name = 'train') AS n_reference,
+        count(coalesce(text, number::VARCHAR)) FILTER (window_name = 'test') AS n_current,
         stddev_pop(number) FILTER (window_name = 'train') AS spread
     FROM cells
     GROUP BY ALL
@@ -23,7 +22,7 @@ WITH cells AS (
         count(*) FILTER (window_name = 'train') / nullif(max(n_reference), 0) AS p,
         count(*) FILTER (window_name = 'test') / nullif(max(n_current), 0) AS q
     FROM cells JOIN sizes USING (feature)
-    WHERE window_name <> 'val'
+    WHERE window_name <> 'val' AND (number IS NOT NULL OR text IS NOT NULL)
     GROUP BY ALL
 ), steps AS (
     SELECT
@@ -43,7 +42,7 @@ WITH cells AS (
             sqrt(abs(sum(divergence)) / 2)
         ) AS distance,
         max(gap) FILTER (number IS NOT NULL) AS ks_statistic
-    FROM steps JOIN sizes USING (feature)
+    FROM sizes LEFT JOIN steps USING (feature)
     GROUP BY ALL
 )
 SELECT

@@ -10,19 +10,19 @@ from lapsewatch.ledger.views import Ledger
 from lapsewatch.ledger.windows import Windows, in_window
 from lapsewatch.plans import names
 from lapsewatch.plans.features import store_baseline_features, store_expanded_features
-from lapsewatch.plans.ledger import store_clean_lines
+from lapsewatch.plans.ledger import cleaned_workspace
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.workspace import Workspace
 
 
 def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 25 numeric baseline features and country flags, using nothing past the cutoff."""
-    return store_baseline_features(_with_clean_lines(spark, data_dir)).drop("last_country")
+    return store_baseline_features(cleaned_workspace(spark, data_dir)).drop("last_country")
 
 
 def expanded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all feature families in one table: 66 numeric features, the country and its flags."""
-    return store_expanded_features(_with_clean_lines(spark, data_dir))
+    return store_expanded_features(cleaned_workspace(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,6 @@ def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded
 
 
-def _with_clean_lines(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = Workspace.temporary(spark)
-    store_clean_lines(workspace, Ledger.read(spark, data_dir).raw)
-    return workspace
-
-
 def _family(
     spark: SparkSession, data_dir: str, family: Family, repeats_matter: bool = True
 ) -> DataFrame:

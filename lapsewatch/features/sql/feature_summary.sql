@@ -9,7 +9,6 @@ SELECT
     max(value) AS max_value
 FROM (
     SELECT COLUMNS(* EXCLUDE (window_name, customer_id, last_country, country_flags))::DOUBLE
-    FROM expanded_features
-    WHERE window_name = 'train'
+    FROM (SELECT 'train' AS window_name) LEFT JOIN expanded_features USING (window_name)
 ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))
 GROUP BY ALL

@@ -38,7 +38,7 @@ def running_totals(
     carried = subtotals.select(
         _RANGE,
         *by,
-        *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"{a}_through") for a in amounts],
+        *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"{a}_before") for a in amounts],
         *[F.sum(a).over(group).alias(f"{a}_total") for a in amounts],
     )
 
@@ -47,8 +47,14 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    through = {f"{a}_through": F.col(f"{a}_through") + F.sum(a).over(so_far) for a in amounts}
-    return ranged.join(carried, [_RANGE, *by]).withColumns(through).drop(_RANGE)
+    summed = ranged.withColumns({f"{a}_through": F.sum(a).over(so_far) for a in amounts})
+    # The rows are already sorted by range, so a merge join leaves them where they are. Left to
+    # itself, Spark may broadcast them to the carried totals, which lie in one task per group.
+    return (
+        summed.join(carried.hint("merge"), [_RANGE, *by])
+        .withColumns({f"{a}_through": F.expr(f"{a}_before + {a}_through") for a in amounts})
+        .drop(_RANGE, *[f"{a}_before" for a in amounts])
+    )
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -14,7 +14,7 @@ from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import accepted_lines, broken_lines, parse_exports, read_exports
 from lapsewatch.sources.increments import AppendTable, UpsertTable
 from lapsewatch.sources.scratch import materialize
-from lapsewatch.sources.tables import LINE_COLUMNS, SCHEMAS, read_table
+from lapsewatch.sources.tables import LINE_COLUMNS, read_at, read_table
 from lapsewatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def read_ledger(workspace: Workspace, path: str, csv: bool = False) -> DataFrame
     if csv or path.endswith(".csv"):
         ingest_exports(workspace, path)
         return workspace.read(names.INVOICE_LINES)
-    return workspace.spark.read.schema(SCHEMAS["invoice_lines"]).parquet(path)
+    return read_at(workspace.spark, path, "invoice_lines")
 
 
 def store_clean_lines(
@@ -68,6 +68,13 @@ def label_customers(workspace: Workspace, raw: DataFrame, settings: Settings = D
     return labels
 
 
+def cleaned_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """A temporary workspace with the clean lines of a data folder's ledger."""
+    workspace = Workspace.temporary(spark)
+    store_clean_lines(workspace, read_table(spark, data_dir, "invoice_lines"))
+    return workspace
+
+
 def labelled_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A temporary workspace with the clean lines and labels of a data folder's ledger."""
     workspace = Workspace.temporary(spark)
@@ -75,12 +82,16 @@ def labelled_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
+def merged_lines(workspace: Workspace) -> AppendTable:
+    """The clean table that grows as exports are merged into it."""
+    return AppendTable(workspace, names.MERGED_LINES)
+
+
 def start_merged_lines(workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Start the table that exports are merged into from the ledger, unless it exists."""
-    table = AppendTable(workspace, names.MERGED_LINES)
-    if not table.batches():
-        lines = clean_lines(raw, settings.non_product_codes)
-        table.write(lines.withColumn("first_file", F.lit(None).cast("string")))
+    """Put the ledger's clean lines into the merged table, where it lacks them."""
+    lines = clean_lines(raw, settings.non_product_codes)
+    lines = lines.withColumn("first_file", F.lit(None).cast("string"))
+    merged_lines(workspace).insert_new(lines, LINE_COLUMNS)
 
 
 def merge_exports(
@@ -97,7 +108,7 @@ def merge_exports(
     incoming = with_revenue(once).select(*LINE_COLUMNS, "revenue", "first_file")
     broken = broken_lines(parsed).distinct()
 
-    table = AppendTable(workspace, names.MERGED_LINES)
+    table = merged_lines(workspace)
     quarantine = AppendTable(workspace, names.MERGE_QUARANTINE)
     run_together(
         workspace.spark,
@@ -115,7 +126,7 @@ def refresh_labels(workspace: Workspace, settings: Settings = DEFAULTS) -> DataF
     Each stored label says how it came about in ``change_kind``. Labels that are already current
     are not touched, so running this again, or after a stop, leaves the same table.
     """
-    lines = AppendTable(workspace, names.MERGED_LINES).read()
+    lines = merged_lines(workspace).read()
     fresh = churn_labels(lines, Windows.of(lines, settings), "feature_end")
     table = UpsertTable(workspace, names.CURRENT_LABELS, CUSTOMER_KEY)
     table.write(label_changes(table.read() if table.batches() else fresh.limit(0), fresh))

@@ -19,12 +19,16 @@ DRIFT_REPORT = "drift_report"
 DRIFT_VERDICT = "drift_verdict"
 
 ITEM_VECTORS = "item_vectors"
+ENCODER_WEIGHTS = "encoder_weights"
+ENCODER_LOSSES = "encoder_losses"
+CUSTOMER_VECTORS = "customer_vectors"
 CANDIDATES = "candidates"
 RANKED_CANDIDATES = "ranked_candidates"
 RANKING_COMPARISON = "ranking_comparison"
 RISK_SEGMENTS = "risk_segments"
 RETENTION_IMPACT = "retention_impact"
 ABLATION = "ablation"
+REPLY_LOG = "reply_log"
 HEADLINES = "headlines"
 
 RETENTION_ACTIONS = "retention_actions"

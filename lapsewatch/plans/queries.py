@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.parallel import run_together
-from lapsewatch.plans import churn, features, names, recommendation, report
+from lapsewatch.plans import churn, features, names, ranking, report
 from lapsewatch.plans.ledger import labelled_workspace
 from lapsewatch.plans.offline import OfflineRun
 from lapsewatch.serving.tiers import read_live_scores
@@ -37,8 +37,8 @@ def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def compare_recommenders() -> None:
         live = read_live_scores(spark, data_dir)
         replies = read_table(spark, data_dir, "rerank_replies")
-        recommendation.rank(workspace, candidates, live)
-        recommendation.ablate(workspace, candidates, live, replies)
+        ranking.rank(workspace, candidates, live)
+        ranking.ablate(workspace, candidates, live, replies)
 
     run_together(spark, [compare_churn_models, compare_recommenders])
     return report.write_report(workspace, candidates)

@@ -1,0 +1,57 @@
+"""Sending prompts to a language-model service from inside tasks.
+
+The library is tied to no vendor: a *client* is any function that takes the instructions and a
+prompt, and returns the reply's text. It must be importable on the executors or picklable.
+"""
+
+import logging
+import time
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from lapsewatch.settings import DEFAULTS, CallSettings
+
+Client = Callable[[str, str], str]
+
+INSTRUCTIONS = (
+    "You order product offers for an online shop. Put first the candidates that this customer is "
+    "most likely to buy, judging by what they bought before. Answer with a JSON array of stock "
+    "codes and nothing else."
+)
+REPLY_SCHEMA = (
+    "reply_id bigint, customer_id bigint, replied_at timestamp_ntz, reply_text string, "
+    "prompt_digest string"
+)
+
+
+def send_prompts(
+    prompts: DataFrame, client: Client, settings: CallSettings = DEFAULTS.calls
+) -> DataFrame:
+    """One reply for each ``prompt``, keeping ``reply_id``, ``customer_id`` and ``prompt_digest``.
+
+    At most ``tasks`` times ``threads`` calls are open at once. A call that keeps failing gives a
+    null ``reply_text`` and fails nothing else. Every action on the result calls again: store it.
+    """
+
+    def call(prompt: str) -> tuple[datetime, str | None]:
+        text = None
+        for attempt in range(settings.attempts):
+            time.sleep(settings.pause_seconds * (2**attempt - 1))
+            try:
+                text = client(INSTRUCTIONS, prompt)
+                break
+            except Exception as error:
+                logging.getLogger(__name__).warning("attempt %d failed: %r", attempt + 1, error)
+        return datetime.now(UTC).replace(tzinfo=None), text
+
+    def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(settings.threads) as pool:
+            for batch in batches:
+                times, texts = zip(*pool.map(call, batch.pop("prompt")), strict=True)
+                yield batch.assign(replied_at=times, reply_text=texts)
+
+    return prompts.repartition(settings.tasks, "reply_id").mapInPandas(call_all, REPLY_SCHEMA)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.items import item_catalog
 from lapsewatch.ledger.views import Ledger
-from lapsewatch.plans import recommendation as jobs
-from lapsewatch.plans.ledger import labelled_workspace, store_clean_lines
+from lapsewatch.plans import ranking as jobs
+from lapsewatch.plans.ledger import cleaned_workspace, labelled_workspace
 from lapsewatch.ranking import factors, pairs, prompts, ranker, replies
 from lapsewatch.retrieval.lists import product_lists, with_products
 from lapsewatch.serving.tiers import read_live_scores
 from lapsewatch.sources.tables import read_table
-from lapsewatch.sources.workspace import Workspace
 
 
 def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ def rank_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What retrieval, the ranker and a language model each add for high-risk customers."""
-    workspace = Workspace.temporary(spark)
-    store_clean_lines(workspace, Ledger.read(spark, data_dir).raw)
+    workspace = cleaned_workspace(spark, data_dir)
     candidates, live = _candidates(spark, data_dir), read_live_scores(spark, data_dir)
     jobs.rank(workspace, candidates, live)
     return jobs.ablate(workspace, candidates, live, read_table(spark, data_dir, "rerank_replies"))

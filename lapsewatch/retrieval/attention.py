@@ -1,0 +1,111 @@
+"""The arithmetic of a causal self-attention network on one mini-batch, as run inside tasks.
+
+It follows Kang and McAuley, "Self-Attentive Sequential Recommendation" (ICDM 2018), with one
+attention block and a sampled softmax over cosines, the similarity that retrieval goes by. Id lists
+are padded on the right, so under the causal mask no real position ever sees padding.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+PROJECTIONS = ("query", "key", "value")
+TEMPERATURE = 0.1
+
+
+def initial_weights(n_ids: int, length: int, width: int, seed: int) -> Weights:
+    """Weights for ids below ``n_ids`` and lists of ``length``, which start out as a running mean."""
+    shapes = {"item": (n_ids, width), "position": (length, width)}
+    shapes |= dict.fromkeys([*PROJECTIONS, "inner", "outer"], (width, width))
+    random = np.random.default_rng(seed)
+    noise = {name: 0.05 * random.standard_normal(size, np.float32) for name, size in shapes.items()}
+    return noise | {"position": 0 * noise["position"], "value": 4 * np.eye(width, dtype=np.float32)}
+
+
+def last_states(weights: Weights, ids: np.ndarray, heads: int) -> np.ndarray:
+    """The state after each list's last real id; zeros for a list that is all padding."""
+    lengths = np.count_nonzero(ids, axis=1)
+    states = _encode(weights, ids, heads)[0].reshape(*ids.shape, -1)
+    return states[np.arange(len(ids)), lengths - 1] * (lengths > 0)[:, None]
+
+
+def loss_and_gradients(
+    weights: Weights, ids: np.ndarray, targets: np.ndarray, rivals: np.ndarray, heads: int
+) -> tuple[float, Weights]:
+    """Mean cross-entropy of each real target against the ``rivals`` ids, and its gradients."""
+    states, backward = _encode(weights, ids, heads)
+    real = np.flatnonzero(targets)
+    wanted = targets.ravel()[real]
+    state, from_state = _unit(states[real])
+    right, from_right = _unit(weights["item"][wanted])
+    wrong, from_wrong = _unit(weights["item"][rivals])
+    against = np.where(wanted[:, None] == rivals, -np.inf, state @ wrong.T)
+    error = _softmax(np.column_stack([(state * right).sum(axis=1), against]) / TEMPERATURE)
+    loss = -np.log(error[:, 0]).mean()
+
+    error[:, 0] -= 1
+    error /= len(real) * TEMPERATURE
+    by_state = np.zeros_like(states)
+    by_state[real] = from_state(error[:, :1] * right + error[:, 1:] @ wrong)
+    gradients = backward(by_state)
+    _add_rows(gradients["item"], wanted, from_right(error[:, :1] * state))
+    _add_rows(gradients["item"], rivals, from_wrong(error[:, 1:].T @ state))
+    return float(loss), gradients
+
+
+def _encode(
+    weights: Weights, ids: np.ndarray, heads: int
+) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+    """One state per list entry, and the function that takes state gradients back to the weights."""
+    (lists, length), width = ids.shape, weights["item"].shape[1]
+    scale = (width // heads) ** -0.5
+
+    def split(rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(lists, length, heads, -1).swapaxes(1, 2)
+
+    def merge(parts: np.ndarray) -> np.ndarray:
+        return parts.swapaxes(1, 2).reshape(-1, width)
+
+    x = (weights["item"][ids] + weights["position"]).reshape(-1, width)
+    query, key, value = (split(x @ weights[name]) for name in PROJECTIONS)
+    attention = _softmax(np.where(np.tri(length, dtype=bool), query @ key.mT * scale, -np.inf))
+    mixed = x + merge(attention @ value)
+    hidden = np.maximum(mixed @ weights["inner"], 0)
+
+    def backward(by_state: np.ndarray) -> Weights:
+        by_hidden = by_state @ weights["outer"].T * (hidden > 0)
+        by_mixed = by_state + by_hidden @ weights["inner"].T
+        pull = split(by_mixed) @ value.mT
+        by_score = attention * (pull - (pull * attention).sum(axis=-1, keepdims=True)) * scale
+        parts = by_score @ key, by_score.mT @ query, attention.mT @ split(by_mixed)
+        by_projection = dict(zip(PROJECTIONS, map(merge, parts), strict=True))
+        by_x = by_mixed + sum(part @ weights[name].T for name, part in by_projection.items())
+        by_item = np.zeros_like(weights["item"])
+        _add_rows(by_item, ids.ravel(), by_x)
+        return {
+            "item": by_item,
+            "position": by_x.reshape(lists, length, width).sum(axis=0),
+            **{name: x.T @ part for name, part in by_projection.items()},
+            "inner": mixed.T @ by_hidden,
+            "outer": hidden.T @ by_state,
+        }
+
+    return mixed + hidden @ weights["outer"], backward
+
+
+def _unit(rows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """The rows at length 1, and the function that takes their gradients back to the rows."""
+    length = np.sqrt(np.vecdot(rows, rows) + 1e-12)[:, None]
+    unit = rows / length
+    return unit, lambda slope: (slope - unit * np.vecdot(unit, slope)[:, None]) / length
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
+def _add_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    cells = ids[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), cells.ravel(), rows.ravel())

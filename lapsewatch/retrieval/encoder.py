@@ -1,0 +1,138 @@
+"""Data-parallel training of the order-aware encoder that predicts each next product.
+
+In every epoch each task improves its own copy of the weights on its share of the sequences, and a
+Spark aggregation averages the copies. Sequences never leave the cluster; only the weights do, and
+their size is checked beforehand.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapsewatch.functions.arrays import unit_vector
+from lapsewatch.functions.matrices import to_lists, to_matrix
+from lapsewatch.operators.parallel import cached, task_count
+from lapsewatch.retrieval.attention import Weights, initial_weights, last_states, loss_and_gradients
+from lapsewatch.settings import DEFAULTS, EncoderSettings, Settings
+
+MAX_PRODUCTS = 250_000
+WEIGHT_SCHEMA = "name string, row_no bigint, numbers array<float>"
+ADAM_DECAYS = (0.9, 0.98)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Trained weights, and the number of attention heads that they were trained with."""
+
+    weights: Weights
+    heads: int
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Encoder:
+        """The encoder that ``to_table`` stored."""
+        rows = table.toArrow()
+        return cls(_from_rows(rows), rows["heads"][0].as_py())
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row for each row of each weight matrix."""
+        rows = spark.createDataFrame(_to_rows(self.weights), WEIGHT_SCHEMA)
+        return rows.withColumn("heads", F.lit(self.heads))
+
+    def item_vectors(self, vocabulary: DataFrame) -> DataFrame:
+        """The vocabulary with each product's unit ``embedding``."""
+        items = self.to_table(vocabulary.sparkSession).where(F.col("name") == "item")
+        embedding = unit_vector(F.col("numbers")).cast("array<float>").alias("embedding")
+        joined = vocabulary.join(items, F.col("item_id") == F.col("row_no"))
+        return joined.select("stock_code", "item_id", embedding)
+
+    def customer_vectors(self, inputs: DataFrame) -> DataFrame:
+        """Replace ``scoring_inputs``' ids with a unit ``embedding``; zeros if none is known."""
+        shared, heads = inputs.sparkSession.sparkContext.broadcast(self.weights), self.heads
+
+        @F.arrow_udf("array<float>")
+        def encode(input_ids: pa.Array) -> pa.Array:
+            parts = np.array_split(to_matrix(input_ids), len(input_ids) // 256 + 1)
+            return to_lists(np.vstack([last_states(shared.value, ids, heads) for ids in parts]))
+
+        encoded = inputs.withColumn("embedding", encode("input_ids")).drop("input_ids")
+        return encoded.withColumn("embedding", unit_vector(F.col("embedding")))
+
+
+def train_encoder(
+    pairs: DataFrame, n_products: int, settings: Settings = DEFAULTS
+) -> tuple[Encoder, list[float]]:
+    """Train on ``next_item_pairs`` over ids 1 to ``n_products``; also returns each epoch's loss."""
+    if n_products > MAX_PRODUCTS:
+        raise ValueError(f"{n_products} products are too many to broadcast; use matrix factors")
+    spark, retrieval, training = pairs.sparkSession, settings.retrieval, settings.encoder
+    length = retrieval.recent_purchases
+    weights = initial_weights(n_products + 1, length, retrieval.vector_width, settings.seed)
+    sequences, losses = pairs.count(), []
+
+    tasks = task_count(spark, sequences * length)
+    with cached(pairs.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")) as rows:
+        for epoch in range(training.epochs if sequences else 0):
+            shared = spark.sparkContext.broadcast(weights)
+            task = partial(_improve, shared, training, (settings.seed, epoch))
+            copies = rows.mapInArrow(task, f"{WEIGHT_SCHEMA}, steps double, loss double")
+            mean = Summarizer.mean(array_to_vector("numbers"), F.col("steps"))
+            averaged = copies.groupBy("name", "row_no").agg(
+                vector_to_array(mean, "float32").alias("numbers"),
+                (F.sum("loss") / F.sum("steps")).alias("loss"),
+            )
+            result = averaged.toArrow()
+            shared.destroy()
+            weights = _from_rows(result)
+            losses.append(result["loss"][0].as_py())
+    return Encoder(weights, training.heads), losses
+
+
+def _improve(
+    shared: Broadcast,
+    training: EncoderSettings,
+    seed: tuple[int, int],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """One task's epoch of Adam steps. Its draws follow from its partition, so a retry repeats it."""
+    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+    weights = {name: matrix.copy() for name, matrix in shared.value.items()}
+    trend, energy = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    (keep_trend, keep_energy), steps, total_loss = ADAM_DECAYS, 0, 0.0
+    for batch in batches:
+        ids, targets = to_matrix(batch["input_ids"]), to_matrix(batch["target_ids"])
+        for rows in np.array_split(random.permutation(len(ids)), -(-len(ids) // training.batch)):
+            rivals = random.integers(1, len(weights["item"]), training.negatives)
+            loss, slopes = loss_and_gradients(weights, ids[rows], targets[rows], rivals, training.heads)
+            steps, total_loss = steps + 1, total_loss + loss
+            rate = training.learning_rate * (1 - keep_energy**steps) ** 0.5 / (1 - keep_trend**steps)
+            for name, slope in slopes.items():
+                trend[name] = keep_trend * trend[name] + (1 - keep_trend) * slope
+                energy[name] = keep_energy * energy[name] + (1 - keep_energy) * slope * slope
+                weights[name] -= rate * trend[name] / (np.sqrt(energy[name]) + 1e-8)
+    if steps:
+        copy = _to_rows(weights)
+        copy = copy.append_column("steps", pa.repeat(float(steps), len(copy)))
+        yield from copy.append_column("loss", pa.repeat(total_loss, len(copy))).to_batches()
+
+
+def _to_rows(weights: Weights) -> pa.Table:
+    return pa.concat_tables(
+        pa.table({"name": [name] * len(m), "row_no": np.arange(len(m)), "numbers": to_lists(m)})
+        for name, m in weights.items()
+    )
+
+
+def _from_rows(rows: pa.Table) -> Weights:
+    rows = rows.sort_by("row_no")
+    names, numbers = rows["name"].to_numpy(), to_matrix(rows["numbers"])
+    return {name: numbers[names == name] for name in np.unique(names)}

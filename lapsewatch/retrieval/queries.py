@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.ledger.views import Ledger
-from lapsewatch.plans import recommendation as jobs
-from lapsewatch.plans.ledger import store_clean_lines
+from lapsewatch.plans import retrieval as jobs
+from lapsewatch.plans.ledger import cleaned_workspace
 from lapsewatch.retrieval import sequences, vectors
 from lapsewatch.retrieval.approximate import approximate_candidates
 from lapsewatch.retrieval.lists import popular_products
@@ -53,9 +53,12 @@ def learn_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_retrieve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn product vectors from the ledger and store each test customer's 50 best candidates."""
-    workspace = Workspace.temporary(spark)
-    store_clean_lines(workspace, Ledger.read(spark, data_dir).raw)
-    return jobs.retrieve(workspace)
+    return jobs.retrieve(cleaned_workspace(spark, data_dir))
+
+
+def self_attention_encoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the next-product encoder; its unit vector for each test customer."""
+    return jobs.encode_customers(cleaned_workspace(spark, data_dir))
 
 
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,15 @@ WITH recent AS (
     SELECT customer_id, list(x ORDER BY i) AS mean, greatest(sqrt(sum(x * x)), 1e-12) AS norm
     FROM (SELECT customer_id, i, avg(vector[i]) AS x FROM recent, range(1, 65) a(i) GROUP BY ALL)
     GROUP BY ALL
+), scored AS (
+    SELECT customer_id, stock_code, list_dot_product(mean, direction) / norm AS score
+    FROM means, usable_vectors
 ), nearest AS (
     SELECT
-        customer_id, stock_code,
-        list_dot_product(mean, direction) / norm AS score,
+        *,
         (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) - 1)::INT
             AS rank
-    FROM means, usable_vectors
+    FROM scored
     QUALIFY rank < 50
 ), judged AS (
     SELECT *, coalesce(refusal, if(products IS NULL, 'no_history', 'ok')) AS status

@@ -44,12 +44,34 @@ class StackSettings:
 
 @dataclass(frozen=True)
 class RetrievalSettings:
-    """How many candidates to keep, and the MLlib parameters of the product vectors."""
+    """How many candidates to keep, and whether vectors come from the encoder or from factors."""
 
     candidates: int = 50
+    use_encoder: bool = False
     recent_purchases: int = 50
     vector_width: int = 64
-    factorization: Mapping[str, Any] = _parameters(maxIter=6, regParam=0.1, alpha=5.0)
+    factorization: Mapping[str, Any] = _parameters(maxIter=4, regParam=1.0, alpha=5.0)
+
+
+@dataclass(frozen=True)
+class EncoderSettings:
+    """The self-attention encoder's heads and training; ``negatives`` are drawn per ``batch``."""
+
+    heads: int = 2
+    epochs: int = 6
+    batch: int = 32
+    negatives: int = 256
+    learning_rate: float = 0.005
+
+
+@dataclass(frozen=True)
+class CallSettings:
+    """How hard a language-model service is pressed, and how patiently a call is repeated."""
+
+    tasks: int = 8
+    threads: int = 4
+    attempts: int = 3
+    pause_seconds: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -77,7 +99,9 @@ class Settings:
     tiers: TierSettings = field(default_factory=TierSettings)
     stack: StackSettings = field(default_factory=StackSettings)
     retrieval: RetrievalSettings = field(default_factory=RetrievalSettings)
+    encoder: EncoderSettings = field(default_factory=EncoderSettings)
     ranking: RankingSettings = field(default_factory=RankingSettings)
+    calls: CallSettings = field(default_factory=CallSettings)
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

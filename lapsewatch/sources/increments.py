@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.joins import absent_from
 from lapsewatch.operators.top import first_rows
 from lapsewatch.sources import files
+from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.workspace import MissingTableError, Workspace
 
 BATCH = "batch_no"
@@ -19,10 +20,14 @@ SNAPSHOT_EVERY = 16
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches.
 
-    def __init__(self, workspace: Workspace, name: str):
+    With a declared ``schema`` it reads as empty before its first batch; without, as missing.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, schema: str | None = None):
         self._folder = Workspace(workspace.spark, workspace.path(name))
+        self._schema = schema
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -64,13 +69,15 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        return self._scan(self._visible(before)).drop(BATCH)
-
-    def _visible(self, before: int | None) -> list[int]:
         numbers = [number for number in self.batches() if before is None or number < before]
-        if not numbers:
+        if numbers:
+            return self._current(numbers).drop(BATCH)
+        if self._schema is None:
             raise MissingTableError(f"{self._folder.root} holds no complete batch")
-        return numbers
+        return literal_table(self._folder.spark, [], self._schema)
+
+    def _current(self, numbers: Sequence[int]) -> DataFrame:
+        return self._scan(numbers)
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         schema = self._folder.schema(f"{BATCH}={numbers[-1]}").add(BATCH, "long")
@@ -90,9 +97,10 @@ class UpsertTable(AppendTable):
         workspace: Workspace,
         name: str,
         keys: Sequence[str],
+        schema: str | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        super().__init__(workspace, name)
+        super().__init__(workspace, name, schema)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -104,11 +112,9 @@ class UpsertTable(AppendTable):
             rows = rows.unionByName(untouched)
         return super().write(rows, number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of each key, now or before the given batch."""
-        numbers = self._visible(before)
+    def _current(self, numbers: Sequence[int]) -> DataFrame:
         snapshot = numbers[-1] - numbers[-1] % self._snapshot_every
         versions = self._scan([number for number in numbers if number >= snapshot])
-        if numbers[-1] > snapshot:
-            versions = first_rows(versions, self._keys, [F.desc(BATCH)], 1)
-        return versions.drop(BATCH)
+        if numbers[-1] == snapshot:
+            return versions
+        return first_rows(versions, self._keys, [F.desc(BATCH)], 1)

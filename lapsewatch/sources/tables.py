@@ -44,7 +44,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_at(spark, table_path(data_dir, name), name)
+
+
+def read_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet files at ``path`` with the schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def watch_table(

@@ -15,7 +15,7 @@ from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import accepted_lines, broken_lines, parse_exports
 from lapsewatch.sources.increments import AppendTable, UpsertTable
 from lapsewatch.sources.scratch import materialize
-from lapsewatch.sources.tables import LINE_COLUMNS
+from lapsewatch.sources.tables import LINE_COLUMNS, SCHEMAS
 from lapsewatch.sources.workspace import Workspace
 from lapsewatch.streaming.runner import start_stream
 
@@ -24,22 +24,31 @@ ORDER_KEY = ["customer_id", "invoice"]
 
 def purchases_table(workspace: Workspace) -> AppendTable:
     """The distinct clean lines of all exports so far."""
-    return AppendTable(workspace, "streamed_purchases")
+    schema = f"{SCHEMAS['invoice_lines']}, revenue decimal(18,2)"
+    return AppendTable(workspace, "streamed_purchases", schema)
 
 
 def quarantine_table(workspace: Workspace) -> AppendTable:
     """The broken lines of all exports so far, with their file names."""
-    return AppendTable(workspace, "streamed_quarantine")
+    return AppendTable(workspace, "streamed_quarantine", "file_name string, bad_line string")
 
 
 def totals_table(workspace: Workspace) -> UpsertTable:
     """Each customer's first and last purchase, orders, units and revenue."""
-    return UpsertTable(workspace, "customer_totals", ["customer_id"])
+    schema = (
+        "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
+        "n_orders bigint, n_items bigint, revenue decimal(38,2)"
+    )
+    return UpsertTable(workspace, "customer_totals", ["customer_id"], schema)
 
 
 def quality_table(workspace: Workspace) -> UpsertTable:
     """Each sales day's rows, returns, bad prices and guests."""
-    return UpsertTable(workspace, "daily_quality", ["invoice_day"])
+    schema = (
+        "invoice_day date, raw_rows bigint, returns bigint, nonpositive_prices bigint, "
+        "null_customers bigint"
+    )
+    return UpsertTable(workspace, "daily_quality", ["invoice_day"], schema)
 
 
 def clean_exports(

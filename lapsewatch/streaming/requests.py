@@ -14,7 +14,12 @@ from lapsewatch.streaming.runner import start_stream
 
 def responses_table(workspace: Workspace) -> AppendTable:
     """One response for each request seen so far."""
-    return AppendTable(workspace, "streamed_responses")
+    schema = (
+        "request_id bigint, customer_id bigint, status string, p_churn double, risk_tier string, "
+        "suggested_discount_pct int, "
+        "top_products array<struct<stock_code: string, score: double, rank: int>>"
+    )
+    return AppendTable(workspace, "streamed_responses", schema)
 
 
 def answer_requests(

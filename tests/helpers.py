@@ -1,35 +1,23 @@
 """Builders of small test tables, and comparison of results."""
 
-import importlib
-import inspect
 import math
-from collections.abc import Callable
+import tempfile
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-import lapsewatch
 from lapsewatch import sql
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.tables import SCHEMAS, table_path
 
 
-def library_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every ``queries`` module, by name."""
-    found = {}
-    for path in sorted(Path(lapsewatch.__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"lapsewatch.{path.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
 def line(
     customer: int | None = 1,
     when: str = "2024-01-01 10:00",
@@ -67,7 +55,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements over a data folder."""
-    with duckdb.connect() as database:
+    with (
+        tempfile.TemporaryDirectory() as spill,
+        duckdb.connect(config={"memory_limit": "6GB", "temp_directory": spill}) as database,
+    ):
         for view in SCHEMAS:
             path = Path(table_path(data_dir, view))
             if path.exists():
@@ -84,6 +75,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(row, other), f"{row} instead of {other}"
 
 
+def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The chance that a positive outscores a negative, by comparing every such pair."""
+    positive, values = np.asarray(labels) == 1, np.asarray(scores, dtype=float)
+    return (np.sign(values[positive, None] - values[~positive]).mean() + 1) / 2
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float | list)]
     numbers = [round(value, 6) for value in row if isinstance(value, float)]
