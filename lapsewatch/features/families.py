@@ -152,14 +152,15 @@ def basket_shape() -> Family:
 
 def basket_overlap() -> Family:
     """Repeat buying: how much consecutive baskets share. Null for a single basket."""
-    repeats = 1 - F.col("product_diversity") / F.col("n_entries")
+    jaccard = F.expr("in_both / (in_earlier + in_later - in_both)")
+    from_pairs = {
+        "avg_basket_jaccard": F.avg(F.when(F.expr("in_earlier > 0 AND in_later > 0"), jaccard)),
+        "basket_size_total": F.sum("in_later"),
+    }
+    repeats = 1 - F.col("product_diversity") / F.col("basket_size_total")
     return Family(
         columns=["avg_basket_jaccard", "repeat_sku_rate"],
-        measures={
-            **_diversity(),
-            **_entry_count(),
-            grains.basket_pairs: {"avg_basket_jaccard": F.expr("avg(in_both / in_either)")},
-        },
+        measures={grains.basket_pairs: from_pairs, **_diversity()},
         derived={"repeat_sku_rate": F.when(F.col("avg_basket_jaccard").isNotNull(), repeats)},
     )
 
@@ -205,17 +206,13 @@ def order_averages() -> Family:
         "recency_over_tenure": F.col("recency_days") / F.greatest("tenure_days", F.lit(1)),
         "recent_share_30d": F.col("revenue_last_30d") / money,
     }
-    return Family(list(derived), _entry_count(), derived)
+    return Family(list(derived), {grains.basket_entries: {"n_entries": F.count("*")}}, derived)
 
 
 def _diversity() -> dict[Grain, dict[str, Column]]:
     return {grains.products: {"product_diversity": F.count("*")}}
 
 
-def _entry_count() -> dict[Grain, dict[str, Column]]:
-    return {grains.basket_entries: {"n_entries": F.count("*")}}
-
-
 def _mean_over_lines(value: Column) -> Column:
     return F.sum(value * F.col("n_lines")) / F.sum("n_lines")
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.features.items import ITEM_KEY, item_popularity
+from lapsewatch.features.items import ITEM_KEY, item_totals, with_popularity_rank
 from lapsewatch.functions.times import fractional_days, whole_days
 from lapsewatch.ledger.cleaning import PURCHASE_ORDER
 from lapsewatch.ledger.windows import CUSTOMER_KEY, ChurnWindow, Windows
@@ -82,10 +82,10 @@ def products(history: History) -> DataFrame:
 
 
 def rated_products(history: History) -> DataFrame:
-    """One row per product bought, with the product's popularity and price level at the cutoff."""
-    popularity = item_popularity(history.all_lines, history.windows)
-    ratings = popularity.select(*ITEM_KEY, "item_log_orders", "item_avg_price", "pop_rank")
-    return lookup(products(history), ratings, ITEM_KEY)
+    """The ``products`` rows, with each product's popularity and price level at the cutoff."""
+    totals = item_totals(history.all_lines, history.windows)
+    ratings = totals.select(*ITEM_KEY, "item_n_orders", "item_log_orders", "item_avg_price")
+    return lookup(products(history), with_popularity_rank(ratings), ITEM_KEY)
 
 
 def countries(history: History) -> DataFrame:
@@ -126,17 +126,19 @@ def revenue_levels(history: History) -> DataFrame:
 
 
 def basket_pairs(history: History) -> DataFrame:
-    """One row per two consecutive baskets, with the products ``in_both`` and ``in_either``.
+    """One row per two consecutive baskets: the products ``in_earlier``, ``in_later`` and ``in_both``.
 
-    Baskets are never collected. Each entry goes to the pair that its order closes and to the pair
-    that it opens, and the two sides of a pair meet product by product.
+    The first basket follows an empty one, and the last is followed by one. Baskets are never
+    collected: each line goes to the pair that its order closes and to the pair that it opens, and
+    the two sides of a pair meet product by product.
     """
+    order = ["customer_id", "invoice"]
     numbered = number_rows(history.firsts("invoice"), ["customer_id"], ["invoice_date", "invoice"])
-    places = numbered.select("customer_id", "invoice", "position")
-    entries = history.firsts("invoice", "stock_code").join(places, ["customer_id", "invoice"])
+    lines = history.lines.select("customer_id", *PURCHASE_ORDER)
     opens, bought = F.col("opens"), F.col("invoice_date")
     sides = (
-        entries.withColumn("opens", F.explode(F.array(F.lit(False), F.lit(True))))
+        lookup(lines, numbered.select(*order, "position"), order)
+        .withColumn("opens", F.explode(F.array(F.lit(False), F.lit(True))))
         .groupBy("customer_id", (F.col("position") + opens.cast("int")).alias("pair"), "stock_code")
         .agg(
             F.min(F.when(opens, bought)).alias("earlier"),
@@ -145,12 +147,12 @@ def basket_pairs(history: History) -> DataFrame:
     )
 
     def measures(window: ChurnWindow) -> dict[str, Column]:
-        cutoff = window.columns()["feature_end"]
-        earlier, later = F.col("earlier") < cutoff, F.col("later") < cutoff
+        earlier, later = (F.col(side) < window.cutoff for side in ("earlier", "later"))
         return {
+            "in_earlier": F.count_if(earlier),
+            "in_later": F.count_if(later),
             "in_both": F.count_if(earlier & later),
-            "in_either": F.count_if(earlier | later),
-            "complete": F.bool_or(earlier) & F.bool_or(later),
         }
 
-    return history.windows.aggregate(sides, ["customer_id", "pair"], measures).where("complete")
+    pairs = history.windows.aggregate(sides, ["customer_id", "pair"], measures)
+    return pairs.where("in_earlier + in_later > 0")

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.ledger.windows import ChurnWindow, Windows
+from lapsewatch.operators.joins import lookup
+from lapsewatch.sources.scratch import materialize
 
 ITEM_KEY = ["window_name", "stock_code"]
 
 
-def item_popularity(lines: DataFrame, windows: Windows) -> DataFrame:
-    """Orders, buyers, mean line price, revenue and dense popularity rank per window and product."""
+def item_totals(lines: DataFrame, windows: Windows) -> DataFrame:
+    """Orders, buyers, mean line price and revenue per window and product."""
 
     def money(window: ChurnWindow) -> dict[str, Column]:
         prices = F.sum(window.past(F.col("price"))).cast("double")
@@ -19,27 +21,24 @@ def item_popularity(lines: DataFrame, windows: Windows) -> DataFrame:
         }
 
     history = windows.any_history(lines)
-    orders = _reach(history, windows, "invoice", "item_n_orders")
-    buyers = _reach(history, windows, "customer_id", "item_n_customers")
+    # Every product has buyers; the join is outer so that Spark drops it when they are not selected.
+    return (
+        _reach(history, windows, "invoice", "item_n_orders")
+        .join(_reach(history, windows, "customer_id", "item_n_customers"), ITEM_KEY, "left")
+        .join(windows.aggregate(history, ["stock_code"], money), ITEM_KEY)
+        .withColumn("item_log_orders", F.log1p("item_n_orders"))
+        .drop("feature_end", "label_end")
+    )
+
 
+def with_popularity_rank(totals: DataFrame) -> DataFrame:
+    """Add ``pop_rank``, from 1 for the most orders in the window; ties share a rank, without gaps."""
+    totals = materialize(totals)
     # Distinct counts that add up to at most N number under sqrt(2N), so one task can rank them.
     most_first = Window.partitionBy("window_name").orderBy(F.desc("item_n_orders"))
-    levels = orders.select("window_name", "item_n_orders").distinct()
+    levels = totals.select("window_name", "item_n_orders").distinct()
     ranks = levels.withColumn("pop_rank", F.row_number().over(most_first).cast("bigint"))
-    return (
-        orders.join(buyers, ITEM_KEY, "left")
-        .join(windows.aggregate(history, ["stock_code"], money), ITEM_KEY)
-        .join(ranks, ["window_name", "item_n_orders"])
-        .select(
-            *ITEM_KEY,
-            "item_n_orders",
-            "item_n_customers",
-            "item_avg_price",
-            "item_total_revenue",
-            F.log1p("item_n_orders").alias("item_log_orders"),
-            "pop_rank",
-        )
-    )
+    return lookup(totals, ranks, levels.columns).select(*totals.columns, "pop_rank")
 
 
 def approximate_reach(lines: DataFrame, windows: Windows, error: float = 0.02) -> DataFrame:

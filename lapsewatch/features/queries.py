@@ -82,7 +82,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, buyers, price, revenue and popularity rank at each cutoff."""
     ledger = Ledger.read(spark, data_dir)
-    return items.item_popularity(ledger.clean, ledger.windows)
+    return items.with_popularity_rank(items.item_totals(ledger.clean, ledger.windows))
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features import families
 from lapsewatch.features.families import COUNTRY_FLAGS, Family
-from lapsewatch.features.grains import Grain, History
+from lapsewatch.features.grains import Grain, History, products, rated_products
 from lapsewatch.features.inputs import numeric_features
 from lapsewatch.functions.columns import named
 from lapsewatch.ledger.profile import top_country_names
@@ -53,6 +53,8 @@ def feature_table(
     for family in chosen:
         for grain, wanted in family.measures.items():
             measures[grain].update(wanted)
+    if rated_products in measures:
+        measures[rated_products].update(measures.pop(products, {}))
 
     def aggregate(grain: Grain) -> DataFrame:
         return grain(history).groupBy(*CUSTOMER_KEY).agg(*named(measures[grain]))

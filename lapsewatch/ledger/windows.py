@@ -36,10 +36,15 @@ class ChurnWindow:
     feature_end: date
     label_end: date
 
+    @property
+    def cutoff(self) -> Column:
+        """The moment at which history ends."""
+        return midnight(self.feature_end)
+
     @property
     def in_history(self) -> Column:
         """Whether a row's ``invoice_date`` lies before the cutoff."""
-        return F.col("invoice_date") < midnight(self.feature_end)
+        return F.col("invoice_date") < self.cutoff
 
     @property
     def in_label_period(self) -> Column:
@@ -54,7 +59,7 @@ class ChurnWindow:
         """The window as literals."""
         return {
             "window_name": F.lit(self.name),
-            "feature_end": midnight(self.feature_end),
+            "feature_end": self.cutoff,
             "label_end": midnight(self.label_end),
         }
 

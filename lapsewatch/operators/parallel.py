@@ -9,7 +9,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-FEWEST_ROWS_PER_TASK = 4_000
+FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
 
 

@@ -47,15 +47,20 @@ def read_ledger(workspace: Workspace, path: str, csv: bool = False) -> DataFrame
 def store_clean_lines(
     workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace the table of clean lines that all later jobs read."""
+    """Replace the table of clean lines that all later jobs read.
+
+    The time of the last purchase is stored beside it, which saves each of those jobs a scan.
+    """
     lines = clean_lines(raw, settings.non_product_codes)
-    return workspace.write(names.CLEAN_LINES, by_customer(lines))
+    stored = workspace.write(names.CLEAN_LINES, by_customer(lines))
+    workspace.write(names.LAST_PURCHASE, stored.agg(F.max("invoice_date").alias("invoice_date")))
+    return stored
 
 
 def stored_lines(workspace: Workspace, settings: Settings = DEFAULTS) -> tuple[DataFrame, Windows]:
     """The stored clean lines and their windows."""
     lines = workspace.read(names.CLEAN_LINES)
-    return lines, Windows.of(lines, settings)
+    return lines, Windows.of(workspace.read(names.LAST_PURCHASE), settings)
 
 
 def label_customers(workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

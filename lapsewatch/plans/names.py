@@ -3,6 +3,7 @@
 INVOICE_LINES = "invoice_lines"
 BROKEN_LINES = "broken_lines"
 CLEAN_LINES = "clean_lines"
+LAST_PURCHASE = "last_purchase"
 LABELS = "labels"
 LABEL_SUMMARY = "label_summary"
 

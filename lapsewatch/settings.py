@@ -80,7 +80,7 @@ class RankingSettings:
 
     list_length: int = 10
     fit_percent: int = 80
-    ranker: Mapping[str, Any] = _parameters(regParam=0.001, maxIter=30)
+    ranker: Mapping[str, Any] = _parameters(regParam=0.001, maxIter=15)
     factorization: Mapping[str, Any] = _parameters(rank=32, maxIter=6, regParam=0.02, alpha=20.0)
 
 
