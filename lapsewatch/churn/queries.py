@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.churn import bgnbd, cox
 from lapsewatch.churn.stack import feature_importance
 from lapsewatch.features.encoding import encode_out_of_fold
-from lapsewatch.features.grains import History
+from lapsewatch.features.history import History
 from lapsewatch.features.inputs import numeric_features, with_flag_columns
 from lapsewatch.features.tables import baseline_features, expanded_features
 from lapsewatch.ledger.labels import with_labels
@@ -40,7 +40,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 expanded inputs that boosted trees gain most from when predicting churn."""
     ledger = Ledger.read(spark, data_dir)
-    features = expanded_features(History(ledger.stored, ledger.windows.only("train")))
+    features = expanded_features(History.of(ledger.stored, ledger.windows.only("train")))
     labelled = materialize(with_labels(with_flag_columns(features), ledger.labels("train")))
     train = encode_out_of_fold(labelled)
     return feature_importance(train, numeric_features(train))
@@ -49,7 +49,7 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's repeat days, their span, age and value: the input of the BG/NBD model."""
     ledger = Ledger.read(spark, data_dir)
-    return bgnbd.purchase_summary(ledger.clean, ledger.windows)
+    return bgnbd.purchase_summary(ledger.by_customer, ledger.windows)
 
 
 def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +69,18 @@ def bgnbd_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active duration, churn event and baseline covariates of each train customer."""
-    ledger = Ledger.read(spark, data_dir)
-    inputs = _baseline_inputs(ledger, ledger.windows.only("train"))
+    inputs = _baseline_inputs(spark, data_dir, "train")
     return cox.survival_frame(inputs, numeric_features(inputs))
 
 
 def cox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge-penalised Cox coefficient of each standardised baseline covariate."""
-    ledger = Ledger.read(spark, data_dir)
-    return cox.fit_table(spark, _fit_cox(_baseline_inputs(ledger, ledger.windows.only("train"))))
+    return cox.fit_table(spark, _fit_cox(_baseline_inputs(spark, data_dir, "train")))
 
 
 def cox_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each val and test customer's churn risk under the Cox model; null after a single order."""
-    ledger = Ledger.read(spark, data_dir)
-    inputs = materialize(_baseline_inputs(ledger, ledger.windows))
+    inputs = materialize(_baseline_inputs(spark, data_dir))
     return cox.score_cox(_fit_cox(inputs), in_window(inputs, "val", "test"))
 
 
@@ -92,9 +89,10 @@ def _purchase_patterns(ledger: Ledger, windows: Windows) -> DataFrame:
     return bgnbd.purchase_summary(ledger.valid, windows).drop("monetary_value")
 
 
-def _baseline_inputs(ledger: Ledger, windows: Windows) -> DataFrame:
-    features = baseline_features(History(ledger.stored, windows))
-    return with_labels(with_flag_columns(features), ledger.labels())
+def _baseline_inputs(spark: SparkSession, data_dir: str, *window_names: str) -> DataFrame:
+    ledger = Ledger.read(spark, data_dir)
+    features = baseline_features(History.of_raw(ledger, *window_names))
+    return with_labels(with_flag_columns(features), ledger.labels(*window_names))
 
 
 def _fit_cox(inputs: DataFrame) -> cox.CoxModel | None:

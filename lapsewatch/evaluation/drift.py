@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.features.inputs import numeric_features
+from lapsewatch.functions.columns import named
 from lapsewatch.functions.numbers import is_finite
 from lapsewatch.operators.running import running_totals
 from lapsewatch.sources.literals import literal_table
@@ -62,13 +63,12 @@ def _value_counts(
     reference: DataFrame, current: DataFrame, numbers: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:
     """Per feature and distinct value, its count in the ``old`` and in the ``new`` table."""
-
-    def cell(name: str, number: str, text: str) -> Column:
-        values = F.expr(f"cast({number} as double) AS number"), F.expr(f"string({text}) AS text")
-        return F.struct(F.lit(name).alias("feature"), *values)
-
-    cells = [cell(name, f"`{name}`", "NULL") for name in numbers]
-    cells += [cell(name, "NULL", f"`{name}`") for name in categories]
+    values = {name: (f"double(`{name}`)", "string(NULL)") for name in numbers}
+    values |= {name: ("double(NULL)", f"string(`{name}`)") for name in categories}
+    cells = [
+        F.struct(*named({"feature": F.lit(name), "number": number, "text": text}))
+        for name, (number, text) in values.items()
+    ]
     old, new = (
         table.select(F.lit(is_old).alias("is_old"), F.inline(F.array(*cells)))
         for table, is_old in ((reference, True), (current, False))

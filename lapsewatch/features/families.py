@@ -1,4 +1,4 @@
-"""The families of customer features, each stated as aggregates over grains of the history."""
+"""The families of customer features, each stated as SQL aggregates over grains of the history."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features import grains
 from lapsewatch.features.grains import Grain
-from lapsewatch.functions.numbers import sum_where
 from lapsewatch.functions.times import whole_days
 from lapsewatch.settings import DEFAULTS
 
-MONEY = "decimal(38,2)"
 COUNTRY_FLAGS = 8
 LONG_TAIL_RANK = 1000
 REVENUE_SMOOTHING = 1e-6
@@ -20,6 +18,8 @@ REVENUE_SMOOTHING = 1e-6
 # First and last hour of each part of the day. Hours 0 to 5 belong to none.
 DAY_PARTS = {"morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
 
+_DIVERSITY = {grains.products: {"product_diversity": "count(*)"}}
+
 
 @dataclass(frozen=True)
 class Family:
@@ -30,25 +30,24 @@ class Family:
     """
 
     columns: Sequence[str]
-    measures: Mapping[Grain, Mapping[str, Column]]
-    derived: Mapping[str, Column] = field(default_factory=dict)
+    measures: Mapping[Grain, Mapping[str, str]]
+    derived: Mapping[str, Column | str] = field(default_factory=dict)
 
 
 def rfm() -> Family:
     """Recency, tenure, frequency, money, units, distinct products and the cohort."""
-    cutoff, first = F.max("feature_end"), F.min("first_time")
     from_orders = {
-        "recency_days": whole_days(F.max("last_time"), cutoff),
-        "tenure_days": whole_days(first, cutoff),
-        "frequency": F.count("*"),
-        "monetary": F.sum("revenue").cast(MONEY),
-        "n_items": F.sum("quantity"),
+        "recency_days": whole_days("max(last_time)", "max(feature_end)"),
+        "tenure_days": whole_days("min(first_time)", "max(feature_end)"),
+        "frequency": "count(*)",
+        "monetary": _money("sum(revenue)"),
+        "n_items": "sum(quantity)",
     }
-    cohort = {"cohort_month": F.month(first), "cohort_year": F.year(first)}
+    cohort = {"cohort_month": "month(min(first_time))", "cohort_year": "year(min(first_time))"}
     return Family(
         columns=[*from_orders, "product_diversity", *cohort, "days_since_cohort"],
-        measures={grains.orders: from_orders | cohort, **_diversity()},
-        derived={"days_since_cohort": F.col("tenure_days")},
+        measures={grains.orders: from_orders | cohort, **_DIVERSITY},
+        derived={"days_since_cohort": "tenure_days"},
     )
 
 
@@ -56,11 +55,11 @@ def look_backs(horizons: Sequence[int] = DEFAULTS.look_back_days) -> Family:
     """Orders, revenue, units and distinct products in the last days before the cutoff."""
     orders, visits, products, columns = {}, {}, {}, []
     for days in horizons:
-        start = F.col("feature_end") - F.expr(f"INTERVAL {days} DAYS")
-        recent, touched = F.col("invoice_date") >= start, F.count_if(F.col("last_time") >= start)
+        recent = f"age_days <= {days}"
+        touched = f"count_if(datediff(feature_end, last_time) <= {days})"
         orders[f"orders_last_{days}d"] = touched
-        visits[f"revenue_last_{days}d"] = sum_where(recent, F.col("revenue")).cast(MONEY)
-        visits[f"items_last_{days}d"] = sum_where(recent, F.col("quantity"))
+        visits[f"revenue_last_{days}d"] = _money(_total("revenue", recent))
+        visits[f"items_last_{days}d"] = _total("quantity", recent)
         products[f"unique_skus_last_{days}d"] = touched
         columns += [f"{of}_last_{days}d" for of in ("orders", "revenue", "items", "unique_skus")]
     measures = {grains.orders: orders, grains.visits: visits, grains.products: products}
@@ -69,40 +68,36 @@ def look_backs(horizons: Sequence[int] = DEFAULTS.look_back_days) -> Family:
 
 def decay(half_life_days: float = DEFAULTS.half_life_days) -> Family:
     """Purchases weighted by age, and recent spending as a share of all spending."""
-    age, revenue = F.col("age_days"), F.col("revenue")
-    weight = F.pow(F.lit(0.5), age / half_life_days)
-    decayed = {
-        "decay_revenue": F.sum(weight * revenue),
-        "decay_items": F.sum(weight * F.col("quantity")),
-        "decay_n_events": F.sum(weight * F.col("n_lines")),
-    }
-    lifetime = F.sum(revenue).cast("double") + REVENUE_SMOOTHING
-    shares = {
-        "ratio_recent30_lifetime_rev": sum_where(age <= 30, revenue) / lifetime,
-        "ratio_recent7_lifetime_rev": sum_where(age <= 7, revenue) / lifetime,
-        "decay_rev_over_lifetime": decayed["decay_revenue"] / lifetime,
+    weight = f"pow(0.5, age_days / {half_life_days})"
+    lifetime = f"(double(sum(revenue)) + {REVENUE_SMOOTHING})"
+    measures = {
+        "decay_revenue": f"sum({weight} * revenue)",
+        "decay_items": f"sum({weight} * quantity)",
+        "decay_n_events": f"sum({weight} * n_lines)",
+        "ratio_recent30_lifetime_rev": f"{_total('revenue', 'age_days <= 30')} / {lifetime}",
+        "ratio_recent7_lifetime_rev": f"{_total('revenue', 'age_days <= 7')} / {lifetime}",
+        "decay_rev_over_lifetime": f"sum({weight} * revenue) / {lifetime}",
     }
-    return Family([*decayed, *shares], {grains.visits: decayed | shares})
+    return Family(list(measures), {grains.visits: measures})
 
 
 def order_gaps() -> Family:
     """The rhythm of orders, from the whole days between consecutive ones."""
-    gap, n, total = F.col("gap").cast("bigint"), F.col("n_gaps"), F.col("gap_total")
-    closing_gap = F.when(F.col("n_orders") > 1, 0).otherwise(F.col("gap"))
+    closing_gap = "if(n_orders > 1, 0, gap)"
     measures = {
-        "n_gaps": F.sum("n_orders") - 1,
-        "gap_total": F.coalesce(F.sum(gap), F.lit(0)),
-        "gap_squares": F.coalesce(F.sum(gap * gap), F.lit(0)),
-        "interval_min": F.min(closing_gap),
-        "interval_max": F.max(F.coalesce("gap", closing_gap)),
-        "last_gap": F.max_by(closing_gap, "day"),
+        "n_gaps": "sum(n_orders) - 1",
+        "gap_total": "coalesce(sum(gap), 0)",
+        "gap_squares": "coalesce(sum(bigint(gap) * gap), 0)",
+        "interval_min": f"min({closing_gap})",
+        "interval_max": f"max(coalesce(gap, {closing_gap}))",
+        "last_gap": f"max_by({closing_gap}, day)",
     }
-    mean = F.try_divide(total, n)
-    variance = F.try_divide(n * F.col("gap_squares") - total * total, n.cast("double") * (n - 1))
+    scatter = "double(n_gaps) * gap_squares - gap_total * gap_total"
+    variance = f"try_divide({scatter}, double(n_gaps) * (n_gaps - 1))"
     derived = {
-        "interval_mean": mean,
-        "interval_std": F.when(n == 0, 0.0).otherwise(F.sqrt(variance)),
-        "last_gap_over_mean": F.try_divide("last_gap", mean),
+        "interval_mean": "try_divide(gap_total, n_gaps)",
+        "interval_std": f"if(n_gaps = 0, 0, sqrt({variance}))",
+        "last_gap_over_mean": "try_divide(last_gap, interval_mean)",
     }
     spread = ["interval_mean", "interval_std", "interval_min", "interval_max"]
     return Family([*spread, "last_gap_over_mean"], {grains.order_days: measures}, derived)
@@ -111,28 +106,27 @@ def order_gaps() -> Family:
 def taste() -> Family:
     """How popular and how dear the products on a customer's lines are."""
     measures = {
-        "avg_item_popularity": _mean_over_lines(F.col("item_log_orders")),
-        "avg_item_price_tier": _mean_over_lines(F.col("item_avg_price")),
-        "max_item_pop_rank": F.min("pop_rank"),
-        "long_tail_share": _share_of_lines(F.col("pop_rank") > LONG_TAIL_RANK),
+        "avg_item_popularity": _mean_over_lines("item_log_orders"),
+        "avg_item_price_tier": _mean_over_lines("item_avg_price"),
+        "max_item_pop_rank": "min(pop_rank)",
+        "long_tail_share": _share_of_lines(f"pop_rank > {LONG_TAIL_RANK}"),
     }
     return Family(list(measures), {grains.rated_products: measures})
 
 
 def basket_shape() -> Family:
     """How large and how uneven the baskets are."""
-    revenue, units, tied = F.col("revenue"), F.col("quantity"), F.col("n_orders")
-    entropy = F.log(F.sum(units)) - F.sum(units * F.log(units)) / F.sum(units)
+    entropy = "ln(sum(quantity)) - sum(quantity * ln(quantity)) / sum(quantity)"
     from_orders = {
-        "n_items": F.sum(units),
-        "basket_revenue_max": F.max(revenue).cast(MONEY),
-        "basket_revenue_std": F.stddev_samp(revenue),
-        "basket_size_entropy": F.when(F.count("*") > 1, entropy).otherwise(0.0),
+        "n_items": "sum(quantity)",
+        "basket_revenue_max": _money("max(revenue)"),
+        "basket_revenue_std": "stddev_samp(revenue)",
+        "basket_size_entropy": f"if(count(*) > 1, {entropy}, 0)",
     }
     # The Gini index weighs each order by how many more orders lie below it than above it.
-    below, above = F.col("n_orders_through") - tied, F.expr("n_orders_total - n_orders_through")
-    mass = revenue.cast("double") * tied
-    gini = F.sum(mass * (below - above)) / (F.sum(tied) * F.sum(mass))
+    below, above = "(n_orders_through - n_orders)", "(n_orders_total - n_orders_through)"
+    mass = "double(revenue) * n_orders"
+    gini = f"sum({mass} * ({below} - {above})) / (sum(n_orders) * sum({mass}))"
     return Family(
         columns=[
             "basket_revenue_max",
@@ -144,35 +138,33 @@ def basket_shape() -> Family:
         measures={
             grains.orders: from_orders,
             grains.revenue_levels: {"basket_revenue_gini": gini},
-            **_diversity(),
+            **_DIVERSITY,
         },
-        derived={"unique_sku_rate": F.col("product_diversity") / F.col("n_items")},
+        derived={"unique_sku_rate": "product_diversity / n_items"},
     )
 
 
 def basket_overlap() -> Family:
     """Repeat buying: how much consecutive baskets share. Null for a single basket."""
-    jaccard = F.expr("in_both / (in_earlier + in_later - in_both)")
+    jaccard = "in_both / (in_earlier + in_later - in_both)"
     from_pairs = {
-        "avg_basket_jaccard": F.avg(F.when(F.expr("in_earlier > 0 AND in_later > 0"), jaccard)),
-        "basket_size_total": F.sum("in_later"),
+        "avg_basket_jaccard": f"avg({jaccard}) FILTER (WHERE in_earlier > 0 AND in_later > 0)",
+        "basket_size_total": "sum(in_later)",
     }
-    repeats = 1 - F.col("product_diversity") / F.col("basket_size_total")
+    repeats = "1 - product_diversity / basket_size_total"
     return Family(
         columns=["avg_basket_jaccard", "repeat_sku_rate"],
-        measures={grains.basket_pairs: from_pairs, **_diversity()},
-        derived={"repeat_sku_rate": F.when(F.col("avg_basket_jaccard").isNotNull(), repeats)},
+        measures={grains.basket_pairs: from_pairs, **_DIVERSITY},
+        derived={"repeat_sku_rate": f"if(avg_basket_jaccard IS NULL, NULL, {repeats})"},
     )
 
 
 def timing() -> Family:
     """The shares of lines bought on each weekday, from Monday, and in each part of the day."""
-    weekday, hour = F.weekday("invoice_date"), F.hour("invoice_date")
-    conditions = {
-        **{f"dow_{day}_share": weekday == day for day in range(7)},
-        **{f"share_{part}": hour.between(*hours) for part, hours in DAY_PARTS.items()},
-        "weekend_share": weekday >= 5,
-    }
+    conditions = {f"dow_{day}_share": f"weekday(invoice_date) = {day}" for day in range(7)}
+    for part, (first, last) in DAY_PARTS.items():
+        conditions[f"share_{part}"] = f"hour(invoice_date) BETWEEN {first} AND {last}"
+    conditions["weekend_share"] = "weekday(invoice_date) >= 5"
     shares = {name: _share_of_lines(condition) for name, condition in conditions.items()}
     return Family(list(shares), {grains.visits: shares})
 
@@ -180,8 +172,8 @@ def timing() -> Family:
 def country(leading: Sequence[str]) -> Family:
     """The country of the last line, and its flags against the ``leading`` countries."""
     measures = {
-        "last_country": F.max(F.struct("last_line", "country"))["country"],
-        "country_changes": F.count("country"),
+        "last_country": "max(struct(last_line, country)).country",
+        "country_changes": "count(country)",
     }
     flags = [F.col("last_country").eqNullSafe(name).cast("int") for name in leading]
     flags += [F.lit(0)] * (COUNTRY_FLAGS - len(flags))
@@ -194,28 +186,31 @@ def country(leading: Sequence[str]) -> Family:
 
 def order_averages() -> Family:
     """Means per order and simple ratios. Builds on ``rfm``, ``order_gaps`` and 30-day revenue."""
-    orders, money = F.col("frequency"), F.col("monetary").cast("double")
     derived = {
-        "avg_basket_revenue": money / orders,
-        "avg_basket_items": F.col("n_items") / orders,
-        "avg_basket_skus": F.col("n_entries") / orders,
-        "mean_interval_days": F.col("interval_mean"),
-        "std_interval_days": F.coalesce("interval_std", F.lit(0.0)),
-        "revenue_per_order": money / orders,
-        "items_per_order": F.col("n_items") / orders,
-        "recency_over_tenure": F.col("recency_days") / F.greatest("tenure_days", F.lit(1)),
-        "recent_share_30d": F.col("revenue_last_30d") / money,
+        "avg_basket_revenue": "double(monetary) / frequency",
+        "avg_basket_items": "n_items / frequency",
+        "avg_basket_skus": "n_entries / frequency",
+        "mean_interval_days": "interval_mean",
+        "std_interval_days": "coalesce(interval_std, 0)",
+        "revenue_per_order": "double(monetary) / frequency",
+        "items_per_order": "n_items / frequency",
+        "recency_over_tenure": "recency_days / greatest(tenure_days, 1)",
+        "recent_share_30d": "revenue_last_30d / double(monetary)",
     }
-    return Family(list(derived), {grains.basket_entries: {"n_entries": F.count("*")}}, derived)
+    return Family(list(derived), {grains.basket_entries: {"n_entries": "count(*)"}}, derived)
+
+
+def _money(amount: str) -> str:
+    return f"cast({amount} AS decimal(38,2))"
 
 
-def _diversity() -> dict[Grain, dict[str, Column]]:
-    return {grains.products: {"product_diversity": F.count("*")}}
+def _total(value: str, condition: str) -> str:
+    return f"coalesce(sum({value}) FILTER (WHERE {condition}), 0)"
 
 
-def _mean_over_lines(value: Column) -> Column:
-    return F.sum(value * F.col("n_lines")) / F.sum("n_lines")
+def _mean_over_lines(value: str) -> str:
+    return f"sum({value} * n_lines) / sum(n_lines)"
 
 
-def _share_of_lines(condition: Column) -> Column:
-    return _mean_over_lines(condition.cast("int"))
+def _share_of_lines(condition: str) -> str:
+    return _mean_over_lines(f"int({condition})")

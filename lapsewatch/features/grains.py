@@ -6,97 +6,59 @@ aggregates. No step sorts or collects one customer's lines or orders in a single
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.features.history import SUMS, History
 from lapsewatch.features.items import ITEM_KEY, item_totals, with_popularity_rank
+from lapsewatch.functions.columns import named
 from lapsewatch.functions.times import fractional_days, whole_days
 from lapsewatch.ledger.cleaning import PURCHASE_ORDER
-from lapsewatch.ledger.windows import CUSTOMER_KEY, ChurnWindow, Windows
+from lapsewatch.ledger.windows import CUSTOMER_KEY
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.running import number_rows, running_totals
 
-
-@dataclass(frozen=True)
-class History:
-    """Clean lines, and the windows at whose cutoffs they are looked at."""
-
-    all_lines: DataFrame
-    windows: Windows
-
-    @property
-    def lines(self) -> DataFrame:
-        """The lines before the latest cutoff."""
-        return self.windows.any_history(self.all_lines)
-
-    def firsts(self, *keys: str) -> DataFrame:
-        """One row per customer and ``keys``, dated by its earliest line."""
-        first = F.min("invoice_date").alias("invoice_date")
-        return self.lines.groupBy("customer_id", *keys).agg(first)
-
-    def totals(self, key: str, measures: Callable[[ChurnWindow], dict[str, Column]]) -> DataFrame:
-        """``n_lines`` and ``measures`` per window, customer and ``key`` with any history."""
-
-        def counted(window: ChurnWindow) -> dict[str, Column]:
-            return {"n_lines": F.count_if(window.in_history), **measures(window)}
-
-        totals = self.windows.aggregate(self.lines, ["customer_id", key], counted)
-        return totals.where(F.col("n_lines") > 0)
-
-
 Grain = Callable[[History], DataFrame]
 
+ORDER_KEY = ["customer_id", "invoice"]
+
 
 def visits(history: History) -> DataFrame:
     """One row per moment at which the customer bought, with its ``age_days`` at the cutoff."""
-    moments = history.lines.groupBy("customer_id", "invoice_date").agg(
-        F.count("*").alias("n_lines"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("quantity").alias("quantity"),
-    )
-    age = fractional_days(F.col("invoice_date"), F.col("feature_end"))
-    return history.windows.history(moments).withColumn("age_days", age)
+    moments = history.sales.groupBy("customer_id", "invoice_date").agg(*named(SUMS))
+    age = fractional_days("invoice_date", "feature_end")
+    return history.windows.history(moments).withColumn("age_days", F.expr(age))
 
 
 def orders(history: History) -> DataFrame:
     """One row per invoice. An invoice that straddles a cutoff counts with its earlier lines."""
-
-    def measures(window: ChurnWindow) -> dict[str, Column]:
-        return {
-            "first_time": F.min("invoice_date"),
-            "last_time": F.max(window.past(F.col("invoice_date"))),
-            "revenue": F.sum(window.past(F.col("revenue"))),
-            "quantity": F.sum(window.past(F.col("quantity"))),
-        }
-
-    return history.totals("invoice", measures)
+    return _totals(history, history.sales, "invoice", first_time="min(invoice_date)", **SUMS)
 
 
 def products(history: History) -> DataFrame:
-    """One row per product bought, with the time it was last bought."""
-    return history.totals(
-        "stock_code", lambda window: {"last_time": F.max(window.past(F.col("invoice_date")))}
-    )
+    """One row per product bought."""
+    return _totals(history, history.lines, "stock_code")
 
 
 def rated_products(history: History) -> DataFrame:
-    """The ``products`` rows, with each product's popularity and price level at the cutoff."""
-    totals = item_totals(history.all_lines, history.windows)
-    ratings = totals.select(*ITEM_KEY, "item_n_orders", "item_log_orders", "item_avg_price")
-    return lookup(products(history), with_popularity_rank(ratings), ITEM_KEY)
+    """As ``products``, with their lines and each one's popularity and price at the cutoff."""
+    bought = _totals(history, history.lines, "stock_code", n_lines="count(*)")
+    totals = item_totals(history.lines, history.windows)
+    ratings = totals.drop("item_n_customers", "item_total_revenue")
+    return lookup(bought, with_popularity_rank(ratings), ITEM_KEY)
 
 
 def countries(history: History) -> DataFrame:
     """One row per country bought from, null included, with the sort key of its last line."""
-    line = F.struct(*PURCHASE_ORDER)
-    return history.totals("country", lambda window: {"last_line": F.max(window.past(line))})
+    last_line = f"max(struct({', '.join(PURCHASE_ORDER)}))"
+    return _totals(history, history.sales, "country", last_line=last_line)
 
 
 def basket_entries(history: History) -> DataFrame:
     """One row per distinct product on each invoice."""
-    return history.windows.history(history.firsts("invoice", "stock_code"))
+    entries = history.windows.firsts(history.lines, *ORDER_KEY, "stock_code")
+    return history.windows.history(entries)
 
 
 def order_days(history: History) -> DataFrame:
@@ -105,54 +67,59 @@ def order_days(history: History) -> DataFrame:
     Orders of one day are under 24 hours apart, so all their other gaps are 0. Only days have to
     be put in order, and the calendar bounds how many a customer can have.
     """
-    start = F.col("invoice_date")
-    days = (
-        history.firsts("invoice")
-        .groupBy("customer_id", start.cast("date").alias("day"))
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.min(start).alias("invoice_date"),
-            F.max(start).alias("last_start"),
-        )
-    )
-    previous = F.lag("last_start").over(Window.partitionBy("customer_id").orderBy("day"))
-    return history.windows.history(days.withColumn("gap", whole_days(previous, start)))
+    starts = history.windows.firsts(history.sales, *ORDER_KEY)
+    measures = {
+        "n_orders": "count(*)",
+        "invoice_date": "min(invoice_date)",
+        "last_start": "max(invoice_date)",
+    }
+    days = starts.groupBy("customer_id", F.expr("date(invoice_date) AS day")).agg(*named(measures))
+    previous = "lag(last_start) OVER (PARTITION BY customer_id ORDER BY day)"
+    gap = F.expr(whole_days(previous, "invoice_date"))
+    return history.windows.history(days.withColumn("gap", gap))
 
 
 def revenue_levels(history: History) -> DataFrame:
     """One row per distinct order revenue, with the running count of orders from the cheapest."""
     levels = orders(history).groupBy(*CUSTOMER_KEY, "revenue").agg(F.count("*").alias("n_orders"))
-    return running_totals(levels, CUSTOMER_KEY, ["revenue"], ["n_orders"])
+    return running_totals(levels, ["customer_id", "window_name"], ["revenue"], ["n_orders"])
 
 
 def basket_pairs(history: History) -> DataFrame:
-    """One row per two consecutive baskets: the products ``in_earlier``, ``in_later`` and ``in_both``.
+    """One row per two consecutive baskets: products ``in_earlier``, ``in_later`` and ``in_both``.
 
     The first basket follows an empty one, and the last is followed by one. Baskets are never
     collected: each line goes to the pair that its order closes and to the pair that it opens, and
     the two sides of a pair meet product by product.
     """
-    order = ["customer_id", "invoice"]
-    numbered = number_rows(history.firsts("invoice"), ["customer_id"], ["invoice_date", "invoice"])
-    lines = history.lines.select("customer_id", *PURCHASE_ORDER)
-    opens, bought = F.col("opens"), F.col("invoice_date")
+    starts = history.windows.firsts(history.sales, *ORDER_KEY)
+    numbered = number_rows(starts, ["customer_id"], ["invoice_date", "invoice"])
+    lines = history.windows.any_history(history.lines).select("customer_id", *PURCHASE_ORDER)
+    first_bought = {
+        "earlier": "min(invoice_date) FILTER (WHERE pair > position)",
+        "later": "min(invoice_date) FILTER (WHERE pair = position)",
+    }
     sides = (
-        lookup(lines, numbered.select(*order, "position"), order)
-        .withColumn("opens", F.explode(F.array(F.lit(False), F.lit(True))))
-        .groupBy("customer_id", (F.col("position") + opens.cast("int")).alias("pair"), "stock_code")
-        .agg(
-            F.min(F.when(opens, bought)).alias("earlier"),
-            F.min(F.when(~opens, bought)).alias("later"),
-        )
+        lookup(lines, numbered.select(*ORDER_KEY, "position"), ORDER_KEY)
+        .selectExpr("*", "explode(array(position, position + 1)) AS pair")
+        .groupBy("customer_id", "pair", "stock_code")
+        .agg(*named(first_bought))
     )
+    sizes = {
+        "in_earlier": "count_if(earlier < {window.cutoff})",
+        "in_later": "count_if(later < {window.cutoff})",
+        "in_both": "count_if(earlier < {window.cutoff} AND later < {window.cutoff})",
+    }
+    pairs = history.windows.aggregate(sides, ["customer_id", "pair"], sizes)
+    return pairs.where("in_earlier + in_later > 0")
 
-    def measures(window: ChurnWindow) -> dict[str, Column]:
-        earlier, later = (F.col(side) < window.cutoff for side in ("earlier", "later"))
-        return {
-            "in_earlier": F.count_if(earlier),
-            "in_later": F.count_if(later),
-            "in_both": F.count_if(earlier & later),
-        }
 
-    pairs = history.windows.aggregate(sides, ["customer_id", "pair"], measures)
-    return pairs.where("in_earlier + in_later > 0")
+def _totals(history: History, rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """``last_time`` and ``aggregates`` over the history of each window, customer and ``key``."""
+    measures = {
+        name: aggregate + " FILTER (WHERE {window.in_history})"
+        for name, aggregate in {"last_time": "max(invoice_date)", **aggregates}.items()
+    }
+    past = history.windows.any_history(rows)
+    totals = history.windows.aggregate(past, ["customer_id", key], measures)
+    return totals.where("last_time IS NOT NULL")

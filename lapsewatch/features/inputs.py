@@ -23,13 +23,18 @@ def numeric_features(table: DataFrame) -> list[str]:
 
 def with_flag_columns(features: DataFrame) -> DataFrame:
     """Replace the ``country_flags`` list with the columns ``country_flag_1`` and so on."""
-    flags = {f"country_flag_{i + 1}": F.col("country_flags")[i] for i in range(COUNTRY_FLAGS)}
-    return features.withColumns(flags).drop("country_flags")
+    flags = [f"country_flags[{i}] AS country_flag_{i + 1}" for i in range(COUNTRY_FLAGS)]
+    return features.selectExpr("*", *flags).drop("country_flags")
 
 
-def input_values(names: Sequence[str]) -> Column:
-    """The named columns as one list of doubles, with 0 for a missing value."""
-    return F.array(*[F.expr(f"coalesce(cast(`{name}` as double), 0D)") for name in names])
+def plain_input(name: str) -> str:
+    """SQL for a column as a double, with 0 for a value that is missing or not finite."""
+    return f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), 0D)"
+
+
+def logged_input(name: str) -> str:
+    """SQL for ``ln(1 + |x|)`` with the sign of the input x, which tames long tails."""
+    return f"signum({plain_input(name)}) * log1p(abs({plain_input(name)}))"
 
 
 def as_vector(values: Column, width: int, name: str) -> Column:

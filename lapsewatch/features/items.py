@@ -1,38 +1,43 @@
 """Product features at each cutoff, and the product catalogue."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.ledger.windows import ChurnWindow, Windows
+from lapsewatch.ledger.windows import Windows
 from lapsewatch.operators.joins import lookup
 from lapsewatch.sources.scratch import materialize
 
 ITEM_KEY = ["window_name", "stock_code"]
 
 
-def item_totals(lines: DataFrame, windows: Windows) -> DataFrame:
-    """Orders, buyers, mean line price and revenue per window and product."""
+def item_totals(lines: DataFrame, windows: Windows, valid: DataFrame | None = None) -> DataFrame:
+    """Orders, buyers, mean line price and revenue per window and product, from clean ``lines``.
 
-    def money(window: ChurnWindow) -> dict[str, Column]:
-        prices = F.sum(window.past(F.col("price"))).cast("double")
-        return {
-            "item_avg_price": F.try_divide(prices, F.count_if(window.in_history)),
-            "item_total_revenue": F.sum(window.past(F.col("revenue"))).cast("decimal(38,2)"),
-        }
+    Repeats cannot change the counts, so these come from the ``valid`` lines if those are given.
+    """
+    past_only = "FILTER (WHERE {window.in_history})"
+    money = {
+        "item_avg_price": f"try_divide(double(sum(price) {past_only}), count(*) {past_only})",
+        "item_total_revenue": f"cast(sum(revenue) {past_only} AS decimal(38,2))",
+    }
+    amounts = windows.aggregate(windows.any_history(lines), ["stock_code"], money)
+
+    def reach(member: str, name: str) -> DataFrame:
+        firsts = windows.firsts(lines if valid is None else valid, "stock_code", member)
+        return windows.history(firsts).groupBy(*ITEM_KEY).agg(F.count("*").alias(name))
 
-    history = windows.any_history(lines)
     # Every product has buyers; the join is outer so that Spark drops it when they are not selected.
     return (
-        _reach(history, windows, "invoice", "item_n_orders")
-        .join(_reach(history, windows, "customer_id", "item_n_customers"), ITEM_KEY, "left")
-        .join(windows.aggregate(history, ["stock_code"], money), ITEM_KEY)
+        reach("invoice", "item_n_orders")
+        .join(reach("customer_id", "item_n_customers").hint("merge"), ITEM_KEY, "left")
+        .join(amounts.hint("merge"), ITEM_KEY)
         .withColumn("item_log_orders", F.log1p("item_n_orders"))
         .drop("feature_end", "label_end")
     )
 
 
 def with_popularity_rank(totals: DataFrame) -> DataFrame:
-    """Add ``pop_rank``, from 1 for the most orders in the window; ties share a rank, without gaps."""
+    """Add ``pop_rank``, from 1 for the window's most orders; ties share a rank, without gaps."""
     totals = materialize(totals)
     # Distinct counts that add up to at most N number under sqrt(2N), so one task can rank them.
     most_first = Window.partitionBy("window_name").orderBy(F.desc("item_n_orders"))
@@ -62,9 +67,3 @@ def item_catalog(lines: DataFrame) -> DataFrame:
     first = F.min(F.struct("invoice_date", "invoice", "price", "description"))
     earliest = lines.groupBy("stock_code").agg(first.alias("line"))
     return earliest.select("stock_code", "line.description", "line.price")
-
-
-def _reach(history: DataFrame, windows: Windows, member: str, name: str) -> DataFrame:
-    """Distinct members per window and product; a member counts from its first purchase on."""
-    firsts = history.groupBy("stock_code", member).agg(F.min("invoice_date").alias("invoice_date"))
-    return windows.history(firsts).groupBy(*ITEM_KEY).agg(F.count("*").alias(name))

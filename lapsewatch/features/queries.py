@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features import encoding, families, items, tables
-from lapsewatch.features.families import Family
-from lapsewatch.features.grains import History
+from lapsewatch.features.history import History
 from lapsewatch.ledger.labels import with_labels
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.ledger.windows import Windows, in_window
@@ -27,62 +26,62 @@ def expanded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, monetary value, product diversity and cohort."""
-    return _family(spark, data_dir, families.rfm())
+    return tables.feature_table(_history(spark, data_dir), [families.rfm()])
 
 
 def horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, units and distinct products over six look-back horizons."""
-    return _family(spark, data_dir, families.look_backs())
+    return tables.feature_table(_history(spark, data_dir), [families.look_backs()])
 
 
 def decay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases weighted by age, and recent spending against lifetime spending."""
-    return _family(spark, data_dir, families.decay())
+    return tables.feature_table(_history(spark, data_dir), [families.decay()])
 
 
 def order_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rhythm of a customer's orders, from the gaps between them."""
-    return _family(spark, data_dir, families.order_gaps(), repeats_matter=False)
+    return tables.feature_table(_history_with_repeats(spark, data_dir), [families.order_gaps()])
 
 
 def customer_item_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer's taste, by the popularity and price level of what they bought."""
-    return _family(spark, data_dir, families.taste())
+    ledger = Ledger.read(spark, data_dir)
+    return tables.feature_table(History.of(ledger.stored, ledger.windows), [families.taste()])
 
 
 def basket_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large and how uneven a customer's baskets are."""
-    return _family(spark, data_dir, families.basket_shape())
+    return tables.feature_table(_history(spark, data_dir).rolled_up(), [families.basket_shape()])
 
 
 def basket_overlap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat buying, as the overlap between a customer's consecutive baskets."""
-    return _family(spark, data_dir, families.basket_overlap(), repeats_matter=False)
+    return tables.feature_table(_history_with_repeats(spark, data_dir), [families.basket_overlap()])
 
 
 def time_of_purchase_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a customer shops, by weekday and part of the day."""
-    return _family(spark, data_dir, families.timing())
+    return tables.feature_table(_history(spark, data_dir), [families.timing()])
 
 
 def country_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """A customer's last-seen country, flagged against the eight most frequent."""
-    ledger = Ledger.read(spark, data_dir)
-    family = tables.country_family(ledger.clean)
-    return tables.feature_table(History(ledger.valid, ledger.windows), [family])
+    history = _history(spark, data_dir).rolled_up()
+    return tables.feature_table(history, [tables.country_family(history)])
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric expanded feature in train, as a sanity check."""
     ledger = Ledger.read(spark, data_dir)
-    history = History(ledger.stored, ledger.windows.only("train"))
-    return tables.feature_summary(tables.expanded_features(history))
+    history = History.of(ledger.stored, ledger.windows.only("train"))
+    return tables.feature_summary(materialize(tables.expanded_features(history)))
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's orders, buyers, price, revenue and popularity rank at each cutoff."""
     ledger = Ledger.read(spark, data_dir)
-    return items.with_popularity_rank(items.item_totals(ledger.clean, ledger.windows))
+    return items.with_popularity_rank(items.item_totals(ledger.clean, ledger.windows, ledger.valid))
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +112,17 @@ def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded
 
 
-def _family(
-    spark: SparkSession, data_dir: str, family: Family, repeats_matter: bool = True
-) -> DataFrame:
+def _history(spark: SparkSession, data_dir: str) -> History:
+    return History.of_raw(Ledger.read(spark, data_dir))
+
+
+def _history_with_repeats(spark: SparkSession, data_dir: str) -> History:
+    """For families that add nothing up, and so can spare the shuffle that removes repeats."""
     ledger = Ledger.read(spark, data_dir)
-    lines = ledger.clean if repeats_matter else ledger.valid
-    return tables.feature_table(History(lines, ledger.windows), [family])
+    return History.of(ledger.valid, ledger.windows)
 
 
 def _labelled_categories(ledger: Ledger, windows: Windows) -> DataFrame:
     chosen = [families.rfm(), families.country(leading=[])]
-    categories = tables.feature_table(History(ledger.valid, windows), chosen, encoding.CATEGORIES)
-    return with_labels(categories, ledger.labels())
+    history = History.of(ledger.valid, windows)
+    return with_labels(tables.feature_table(history, chosen, encoding.CATEGORIES), ledger.labels())

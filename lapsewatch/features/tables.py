@@ -4,12 +4,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lapsewatch.features import families
 from lapsewatch.features.families import COUNTRY_FLAGS, Family
-from lapsewatch.features.grains import Grain, History, products, rated_products
+from lapsewatch.features.grains import Grain, products, rated_products
+from lapsewatch.features.history import History
 from lapsewatch.features.inputs import numeric_features
 from lapsewatch.functions.columns import named
 from lapsewatch.ledger.profile import top_country_names
@@ -18,9 +18,10 @@ from lapsewatch.operators.parallel import run_together
 from lapsewatch.operators.quantiles import describe, stack_columns
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.literals import literal_table
+from lapsewatch.sources.scratch import materialize
 
 BASELINE_LOOK_BACKS = (7, 30, 90)
-BASELINE_FEATURES = (
+BASELINE_COLUMNS = (
     "recency_days",
     "tenure_days",
     "frequency",
@@ -38,6 +39,8 @@ BASELINE_FEATURES = (
     "items_per_order",
     "recency_over_tenure",
     "recent_share_30d",
+    "last_country",
+    "country_flags",
 )
 
 
@@ -49,7 +52,7 @@ def feature_table(
     Each grain is aggregated once for all families. The aggregates are partitioned alike, by window
     and customer, so joining them takes no further shuffle.
     """
-    measures: dict[Grain, dict[str, Column]] = defaultdict(dict)
+    measures: dict[Grain, dict[str, str]] = defaultdict(dict)
     for family in chosen:
         for grain, wanted in family.measures.items():
             measures[grain].update(wanted)
@@ -59,36 +62,65 @@ def feature_table(
     def aggregate(grain: Grain) -> DataFrame:
         return grain(history).groupBy(*CUSTOMER_KEY).agg(*named(measures[grain]))
 
-    spark = history.all_lines.sparkSession
-    parts = run_together(spark, [partial(aggregate, grain) for grain in measures])
-    table = reduce(lambda left, right: left.join(right, CUSTOMER_KEY, "left"), parts)
-    for family in chosen:
-        table = table.withColumns(dict(family.derived)) if family.derived else table
-    if columns is None:
-        columns = [name for family in chosen for name in family.columns]
-    return table.select(*CUSTOMER_KEY, *columns)
+    def join(table: DataFrame, part: DataFrame) -> DataFrame:
+        return table.join(part.hint("merge"), CUSTOMER_KEY, "left")
+
+    steps = [partial(aggregate, grain) for grain in measures]
+    table = reduce(join, run_together(history.lines.sparkSession, steps))
+    derived = {name: value for family in chosen for name, value in family.derived.items()}
+    return table.select("*", *named(derived)).select(*CUSTOMER_KEY, *(columns or _columns(chosen)))
 
 
-def country_family(lines: DataFrame) -> Family:
-    """The country features, flagged against the most frequent countries of all ``lines``."""
-    return families.country(top_country_names(lines, COUNTRY_FLAGS))
+def country_family(history: History) -> Family:
+    """The country features, flagged against the most frequent countries of the whole ledger."""
+    return families.country(top_country_names(history.sales, COUNTRY_FLAGS))
 
 
 def baseline_features(history: History) -> DataFrame:
     """The 25 numeric baseline features, with ``last_country`` and its flags."""
-    chosen = [
+    history = history.rolled_up()
+    chosen = [*_baseline_families(), country_family(history)]
+    return feature_table(history, chosen, BASELINE_COLUMNS)
+
+
+def expanded_features(history: History, settings: Settings = DEFAULTS) -> DataFrame:
+    """The expanded set, by default 66 numeric features, with ``last_country`` and its flags."""
+    history = history.rolled_up()
+    return feature_table(history, [*_expanded_families(settings), country_family(history)])
+
+
+def both_feature_sets(
+    history: History, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """The baseline and the expanded set, which share most of their grains, computed together."""
+    history = history.rolled_up()
+    expanded = [*_expanded_families(settings), country_family(history)]
+    column_sets = (BASELINE_COLUMNS, _columns(expanded))
+    columns = list(dict.fromkeys(name for names in column_sets for name in names))
+    both = materialize(feature_table(history, [*_baseline_families(), *expanded], columns))
+    return tuple(both.select(*CUSTOMER_KEY, *names) for names in column_sets)
+
+
+def feature_summary(features: DataFrame) -> DataFrame:
+    """Count, mean, spread, extremes and exact median of each numeric feature, ignoring nulls."""
+    names = numeric_features(features)
+    summary = describe(stack_columns(features, names, "feature"), ["feature"], "value", [50])
+    listed = literal_table(features.sparkSession, zip(names), "feature string")
+    complete = listed.join(summary, "feature", "left").fillna({"n_values": 0})
+    return complete.withColumnRenamed("p50", "median_value")
+
+
+def _baseline_families() -> list[Family]:
+    return [
         families.rfm(),
         families.look_backs(BASELINE_LOOK_BACKS),
         families.order_gaps(),
         families.order_averages(),
-        country_family(history.all_lines),
     ]
-    return feature_table(history, chosen, [*BASELINE_FEATURES, "last_country", "country_flags"])
 
 
-def expanded_features(history: History, settings: Settings = DEFAULTS) -> DataFrame:
-    """The expanded set, by default 66 numeric features, with ``last_country`` and its flags."""
-    chosen = [
+def _expanded_families(settings: Settings) -> list[Family]:
+    return [
         families.rfm(),
         families.look_backs(settings.look_back_days),
         families.decay(settings.half_life_days),
@@ -97,15 +129,8 @@ def expanded_features(history: History, settings: Settings = DEFAULTS) -> DataFr
         families.basket_shape(),
         families.basket_overlap(),
         families.timing(),
-        country_family(history.all_lines),
     ]
-    return feature_table(history, chosen)
 
 
-def feature_summary(features: DataFrame) -> DataFrame:
-    """Count, mean, spread, extremes and exact median of each numeric feature, ignoring nulls."""
-    names = numeric_features(features)
-    summary = describe(stack_columns(features, names, "feature"), ["feature"], "value", [50])
-    listed = literal_table(features.sparkSession, zip(names), "feature string")
-    complete = listed.join(summary, "feature", "left").fillna({"n_values": 0})
-    return complete.withColumnRenamed("p50", "median_value")
+def _columns(chosen: Sequence[Family]) -> list[str]:
+    return [name for family in chosen for name in family.columns]

@@ -1,5 +1,7 @@
 """Expressions over short lists and fixed-width vectors."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,10 +33,19 @@ def pad_left(items: Column, length: int, filler: Column) -> Column:
     return F.slice(F.concat(F.array_repeat(filler, length), items), -length, length)
 
 
-def dot(left: Column, right: Column, width: int) -> Column:
+def array_of(expressions: Iterable[str]) -> Column:
+    """A list of the values of SQL expressions."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
+def dot(left: str, right: str, width: int) -> Column:
     """Inner product in double precision, spelled out so that it stays in generated code."""
-    terms = [left[i].cast("double") * right[i] for i in range(width)]
-    return sum(terms[1:], start=terms[0])
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+
+
+def vector_sum(vector: str, width: int) -> Column:
+    """Aggregate: the total of a group's vectors, which each task adds up before the shuffle."""
+    return array_of(f"sum({vector}[{i}])" for i in range(width))
 
 
 def unit_vector(vector: Column) -> Column:

@@ -1,10 +1,38 @@
-"""Naming of computed columns."""
+"""Naming and sizing of computed columns."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+FIELD_BYTES = 8
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Alias each expression with its key, for ``select``, ``agg`` and ``struct``."""
-    return [column.alias(name) for name, column in columns.items()]
+
+def named(columns: Mapping[str, Column | str]) -> list[Column]:
+    """Alias each column or SQL expression with its key, for ``select``, ``agg`` and ``struct``."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    ]
+
+
+def row_bytes(schema: StructType, parent: str = "") -> str:
+    """SQL for the memory that a row takes: a word for it and each field, plus texts and lists."""
+    fields = [_value_bytes(f"{parent}`{field.name}`", field.dataType) for field in schema]
+    return " + ".join([f"{FIELD_BYTES}L", *fields])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return row_bytes(kind, f"{value}.")
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        contents = f"{FIELD_BYTES}L * array_size({value})"
+    elif isinstance(kind, ArrayType):
+        entry = _value_bytes("entry", kind.elementType)
+        contents = f"aggregate({value}, 0L, (total, entry) -> total + {entry})"
+    elif isinstance(kind, StringType | BinaryType):
+        contents = f"octet_length({value})"
+    else:
+        return str(FIELD_BYTES)
+    return f"{FIELD_BYTES} + coalesce({contents}, 0)"

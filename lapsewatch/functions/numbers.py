@@ -1,5 +1,7 @@
 """Numeric column expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def signed_log(value: Column) -> Column:
-    """``ln(1 + |value|)`` with the sign of ``value``, to tame long tails for linear models."""
-    return F.signum(value) * F.log1p(F.abs(value))
+def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
+    """SQL for the total of ``terms``, each times its weight in full double precision."""
+    products = (f"{float(w)!r}D * ({term})" for w, term in zip(weights, terms, strict=True))
+    return f"({' + '.join(products)})"
 
 
 def sum_where(condition: Column, value: Column) -> Column:

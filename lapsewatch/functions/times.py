@@ -1,23 +1,20 @@
-"""Wall-clock arithmetic on ``timestamp_ntz`` columns that ignores the session time zone."""
+"""SQL for wall-clock arithmetic on ``timestamp_ntz`` values that ignores the session time zone."""
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_DAY = 86_400
 
 
-def midnight(day: date) -> Column:
+def midnight(day: date) -> str:
     """The start of ``day`` as a literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
+    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
 
 
-def whole_days(start: Column, end: Column) -> Column:
+def whole_days(start: str, end: str) -> str:
     """Complete 24-hour days from ``start`` to ``end``: from 18:00 to the next midnight is 0."""
-    return (end - start).cast("interval day").cast("int")
+    return f"int(cast({end} - {start} AS INTERVAL DAY))"
 
 
-def fractional_days(start: Column, end: Column) -> Column:
+def fractional_days(start: str, end: str) -> str:
     """Days from ``start`` to ``end`` with the fraction kept."""
-    return (end - start).cast("decimal(18,6)").cast("double") / SECONDS_PER_DAY
+    return f"(double(cast({end} - {start} AS decimal(18,6))) / {SECONDS_PER_DAY})"

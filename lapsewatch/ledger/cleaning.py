@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.skew import hot_keys, key_hash
 from lapsewatch.settings import NON_PRODUCT_CODES
 from lapsewatch.sources.tables import LINE_COLUMNS
 
@@ -34,9 +35,9 @@ def valid_lines(raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_C
 
 def with_revenue(lines: DataFrame) -> DataFrame:
     """Add the exact ``revenue``. One too large for its type fails the job in any SQL mode."""
-    revenue = (F.col("quantity") * F.col("price")).try_cast("decimal(18,2)")
-    failure = F.raise_error(F.concat(F.lit("revenue is too large on invoice "), "invoice"))
-    return lines.withColumn("revenue", F.coalesce(revenue, failure))
+    revenue = "try_cast(quantity * price AS decimal(18,2))"
+    failure = "raise_error('revenue is too large on invoice ' || invoice)"
+    return lines.withColumn("revenue", F.expr(f"coalesce({revenue}, {failure})"))
 
 
 def clean_lines(raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_CODES) -> DataFrame:
@@ -44,11 +45,24 @@ def clean_lines(raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_C
     return with_revenue(valid_lines(raw, non_product_codes).select(*LINE_COLUMNS).distinct())
 
 
-def by_customer(lines: DataFrame) -> DataFrame:
-    """Lay lines out for storage, with each customer's purchases together and in time order.
+def clean_lines_by_customer(
+    raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_CODES
+) -> DataFrame:
+    """The ``clean_lines``, laid out so that sums by customer or order shrink before their shuffle.
 
-    Later aggregations by customer, order or basket then shrink before their shuffle. Ranges,
-    unlike hashes, still split a very large customer over many files.
+    The one shuffle that brings repeats together also brings each customer's lines together, or
+    each order's for a customer too large for one task. If even an order is too large, as when one
+    line is repeated endlessly, that layout is given up for the even spread of ``clean_lines``.
     """
-    order = ["customer_id", *PURCHASE_ORDER]
-    return lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    customer, order = ["customer_id"], ["customer_id", "invoice"]
+    known = raw.select(*order).where(F.col("customer_id").isNotNull())
+    hot_customers, hot_orders = hot_keys(known, [customer, order])
+    if hot_orders:
+        return clean_lines(raw, non_product_codes)
+
+    place = key_hash(customer)
+    if hot_customers:
+        listed = ", ".join(f"{key}L" for key in hot_customers)
+        place = f"if({place} IN ({listed}), {key_hash(order)}, {place})"
+    placed = valid_lines(raw, non_product_codes).selectExpr(*LINE_COLUMNS, f"{place} AS _place")
+    return with_revenue(placed.repartition("_place").distinct().drop("_place"))

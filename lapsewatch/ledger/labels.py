@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.ledger.windows import CUSTOMER_KEY, ChurnWindow, Windows
+from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows
 
 
 def churn_labels(lines: DataFrame, windows: Windows, *extra: str) -> DataFrame:
@@ -14,16 +14,9 @@ def churn_labels(lines: DataFrame, windows: Windows, *extra: str) -> DataFrame:
 
     ``extra`` may name the window's ``feature_end`` and ``label_end`` to include them.
     """
-    return (
-        _activity(lines, windows)
-        .where(F.col("history_lines") > 0)
-        .select(
-            *CUSTOMER_KEY,
-            *extra,
-            "last_purchase_pre",
-            (F.col("label_lines") == 0).cast("int").alias("churn"),
-        )
-    )
+    active = _activity(lines, windows).where("history_lines > 0")
+    label = ["last_purchase_pre", "int(label_lines = 0) AS churn"]
+    return active.selectExpr(*CUSTOMER_KEY, *extra, *label)
 
 
 def active_customers(lines: DataFrame, windows: Windows) -> DataFrame:
@@ -95,11 +88,9 @@ def label_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def _activity(lines: DataFrame, windows: Windows) -> DataFrame:
-    def measures(window: ChurnWindow) -> dict[str, Column]:
-        return {
-            "last_purchase_pre": F.max(window.past(F.col("invoice_date"))),
-            "history_lines": F.count_if(window.in_history),
-            "label_lines": F.count_if(window.in_label_period),
-        }
-
+    measures = {
+        "last_purchase_pre": "max(invoice_date) FILTER (WHERE {window.in_history})",
+        "history_lines": "count_if({window.in_history})",
+        "label_lines": "count_if({window.in_label_period})",
+    }
     return windows.aggregate(lines, ["customer_id"], measures)

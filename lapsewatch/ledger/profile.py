@@ -91,17 +91,15 @@ def top_countries(lines: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def top_country_names(lines: DataFrame, limit: int) -> list[str]:
-    """The names of the ``limit`` countries with the most lines, most frequent first."""
-    counts = lines.groupBy("country").agg(F.count("*").alias("n_lines"))
+def top_country_names(sales: DataFrame, limit: int) -> list[str]:
+    """The names of the ``limit`` countries with the most ``n_lines``, most frequent first."""
+    counts = sales.groupBy("country").agg(F.sum("n_lines").alias("n_lines"))
     return [row.country for row in _leading(counts, limit).collect()]
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
-    """Each customer's first and last purchase, orders, units and revenue over all lines."""
+    """Each customer's orders, units and revenue over all lines."""
     return lines.groupBy("customer_id").agg(
-        F.min("invoice_date").alias("first_purchase"),
-        F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice").alias("n_orders"),
         F.sum("quantity").alias("n_items"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

@@ -68,8 +68,7 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, units and revenue over the whole ledger."""
-    totals = profile.customer_totals(Ledger.read(spark, data_dir).clean)
-    return totals.select("customer_id", *profile.ACTIVITY_MEASURES)
+    return profile.customer_totals(Ledger.read(spark, data_dir).by_customer)
 
 
 def customer_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.ledger.cleaning import by_customer, clean_lines, valid_lines, with_revenue
+from lapsewatch.ledger import cleaning
 from lapsewatch.ledger.labels import churn_labels, label_purchases
 from lapsewatch.ledger.windows import Windows
 from lapsewatch.settings import DEFAULTS, Settings
@@ -30,17 +30,28 @@ class Ledger:
     @cached_property
     def valid(self) -> DataFrame:
         """The purchases with repeats left in, for work that repeats cannot change."""
-        return with_revenue(valid_lines(self.raw, self.settings.non_product_codes))
+        valid = cleaning.valid_lines(self.raw, self.settings.non_product_codes)
+        return cleaning.with_revenue(valid)
 
     @cached_property
     def clean(self) -> DataFrame:
         """Each purchase once, with its revenue."""
-        return clean_lines(self.raw, self.settings.non_product_codes)
+        return cleaning.clean_lines(self.raw, self.settings.non_product_codes)
+
+    @cached_property
+    def by_customer(self) -> DataFrame:
+        """The clean lines, laid out for work per customer or order."""
+        return cleaning.clean_lines_by_customer(self.raw, self.settings.non_product_codes)
 
     @cached_property
     def stored(self) -> DataFrame:
-        """The clean lines less their descriptions, stored for work that reads them many times."""
-        return materialize(by_customer(self.clean.drop("description")))
+        """``by_customer`` less its descriptions, stored for work that reads it several times."""
+        return materialize(self.by_customer.drop("description"))
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """As ``stored``, with only who bought what and when: all that sequences need."""
+        return materialize(self.by_customer.select("customer_id", *cleaning.PURCHASE_ORDER))
 
     @cached_property
     def windows(self) -> Windows:
@@ -49,8 +60,7 @@ class Ledger:
 
     def labels(self, *window_names: str) -> DataFrame:
         """The churn labels of the named windows, or of all."""
-        windows = self.windows.only(*window_names) if window_names else self.windows
-        return churn_labels(self.valid, windows)
+        return churn_labels(self.valid, self.windows.only(*window_names))
 
     def purchases(self, window_name: str) -> DataFrame:
         """The distinct customer and product pairs of one window's label period."""

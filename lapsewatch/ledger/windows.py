@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.columns import named
 from lapsewatch.functions.times import midnight
 from lapsewatch.settings import DEFAULTS, Settings
 
@@ -30,38 +29,40 @@ def last_day(lines: DataFrame) -> date:
 
 @dataclass(frozen=True)
 class ChurnWindow:
-    """History ends at the midnight that starts ``feature_end``, the labels at ``label_end``."""
+    """History ends at the midnight that starts ``feature_end``, the labels at ``label_end``.
+
+    The properties are pieces of SQL.
+    """
 
     name: str
     feature_end: date
     label_end: date
 
     @property
-    def cutoff(self) -> Column:
+    def cutoff(self) -> str:
         """The moment at which history ends."""
         return midnight(self.feature_end)
 
     @property
-    def in_history(self) -> Column:
+    def in_history(self) -> str:
         """Whether a row's ``invoice_date`` lies before the cutoff."""
-        return F.col("invoice_date") < self.cutoff
+        return f"invoice_date < {self.cutoff}"
 
     @property
-    def in_label_period(self) -> Column:
+    def in_label_period(self) -> str:
         """Whether a row's ``invoice_date`` lies from the cutoff to just before the label end."""
-        return ~self.in_history & (F.col("invoice_date") < midnight(self.label_end))
-
-    def past(self, value: Column) -> Column:
-        """``value`` on rows of the history and null on later ones, which aggregates then skip."""
-        return F.when(self.in_history, value)
+        return f"(invoice_date >= {self.cutoff} AND invoice_date < {midnight(self.label_end)})"
 
-    def columns(self) -> dict[str, Column]:
-        """The window as literals."""
-        return {
-            "window_name": F.lit(self.name),
+    def struct(self, measures: Mapping[str, str]) -> str:
+        """The window's name and dates, followed by ``measures`` with ``{window}`` filled in."""
+        fields = {
+            "window_name": f"'{self.name}'",
             "feature_end": self.cutoff,
             "label_end": midnight(self.label_end),
+            **{name: measure.format(window=self) for name, measure in measures.items()},
         }
+        listed = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+        return f"struct({listed})"
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,8 @@ class Windows:
         return cls.ending(last_day(lines), settings.horizon_days, settings.window_count)
 
     def only(self, *names: str) -> Windows:
-        """Just the named windows."""
-        members = tuple(window for window in self.members if window.name in names)
+        """Just the named windows, or all if none is named."""
+        members = tuple(window for window in self.members if not names or window.name in names)
         if len(members) < len(names):
             raise ValueError(f"this step needs the windows {names}; raise the window count")
         return Windows(members)
@@ -99,33 +100,34 @@ class Windows:
         """The lines that are history in at least one window, once each."""
         return lines.where(max(self.members, key=lambda window: window.feature_end).in_history)
 
+    def firsts(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """One row per ``keys`` with ``any_history``, dated by its earliest line."""
+        first = F.min("invoice_date").alias("invoice_date")
+        return self.any_history(lines).groupBy(*keys).agg(first)
+
     def history(self, lines: DataFrame) -> DataFrame:
         """Each line once for every window in whose history it lies, with the window's columns."""
-        attached = self._attach(self.any_history(lines))
-        return attached.where(F.col("invoice_date") < F.col("feature_end"))
+        return self._attach(self.any_history(lines)).where("invoice_date < feature_end")
 
     def label_period(self, lines: DataFrame) -> DataFrame:
         """The lines that lie in a label period, with that window's columns."""
-        when = F.col("invoice_date")
-        start = midnight(min(window.feature_end for window in self.members))
-        attached = self._attach(lines.where(when >= start))
-        return attached.where((when >= F.col("feature_end")) & (when < F.col("label_end")))
+        in_any = " OR ".join(window.in_label_period for window in self.members)
+        attached = self._attach(lines.where(in_any))
+        return attached.where("invoice_date >= feature_end AND invoice_date < label_end")
 
     def aggregate(
-        self,
-        lines: DataFrame,
-        keys: Sequence[str],
-        measures: Callable[[ChurnWindow], Mapping[str, Column]],
+        self, lines: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
     ) -> DataFrame:
-        """One row per key and window, with the aggregates that ``measures`` gives for the window.
+        """One row per key and window, with ``measures`` such as ``count_if({window.in_history})``.
 
         All windows are aggregated side by side and parted afterwards, so a key is shuffled once
         instead of once per window.
         """
-        entries = [F.struct(*named({**w.columns(), **measures(w)})) for w in self.members]
-        grouped = lines.groupBy(*keys).agg(F.array(*entries).alias("per_window"))
-        return grouped.select(*keys, F.inline("per_window"))
+        grouped = lines.groupBy(*keys).agg(F.expr(f"{self._structs(measures)} AS per_window"))
+        return grouped.selectExpr(*keys, "inline(per_window)")
 
     def _attach(self, lines: DataFrame) -> DataFrame:
-        entries = [F.struct(*named(window.columns())) for window in self.members]
-        return lines.select("*", F.inline(F.array(*entries)))
+        return lines.selectExpr("*", f"inline({self._structs({})})")
+
+    def _structs(self, measures: Mapping[str, str]) -> str:
+        return f"array({', '.join(window.struct(measures) for window in self.members)})"

@@ -1,57 +1,90 @@
 """Joins that check a table's size before broadcasting it and split hot keys when they cannot."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.columns import row_bytes
+from lapsewatch.operators.parallel import shuffle_width
+from lapsewatch.operators.skew import HOT_ROWS, hot_keys, key_hash
 from lapsewatch.sources import files
+from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize, scratch_path
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-ROWS_PER_SALT = 1_000_000
-MAX_SALTED_KEYS = 100_000
+BROADCAST_BYTES = 48 * 1024 * 1024
+SMALL_FILE_BYTES = 1024 * 1024
+SALTS_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class SizedTable:
+    """A stored table with its row count and its size in memory.
+
+    The size is summed over the rows. That of the files would prove nothing, as Parquet can pack a
+    gigabyte of regular values into a few kilobytes.
+    """
+
+    rows: DataFrame
+    count: int
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame | SizedTable) -> SizedTable:
+        """Store and measure a table, unless that has been done."""
+        if isinstance(table, SizedTable):
+            return table
+        path = scratch_path(table.sparkSession)
+        rows = materialize(table, path)
+        # Adding up a small file is not worth a shuffle.
+        small = files.size_in_bytes(table.sparkSession, path) <= SMALL_FILE_BYTES
+        figures = ["count(*)", f"coalesce(sum({row_bytes(table.schema)}), 0)"]
+        return cls(rows, *(rows.coalesce(1) if small else rows).selectExpr(*figures).first())
 
 
 def lookup(
     facts: DataFrame,
-    table: DataFrame,
+    table: DataFrame | SizedTable,
     keys: Sequence[str],
     how: str = "left",
     *,
     broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int = HOT_ROWS,
 ) -> DataFrame:
     """Give each fact the row that ``table`` has for its key, in a left or inner join.
 
-    The table is stored and measured. A small one is broadcast, and the facts do not move. A large
-    one is joined by shuffle, with each frequent key's facts spread over enough salts to leave
-    about ``rows_per_salt`` in each; only the table rows of those keys are repeated.
+    A small table is broadcast, and the facts do not move. A large one is joined by shuffle, with
+    each frequent key's facts spread over enough salts to leave about ``rows_per_salt`` in each, or
+    over all tasks; only the table rows of those keys are repeated.
     """
-    table, size = _measured(table)
-    if size <= broadcast_bytes:
-        return facts.join(F.broadcast(table), list(keys), how)
+    table = SizedTable.of(table)
+    if table.size_in_bytes <= broadcast_bytes:
+        return facts.join(F.broadcast(table.rows), list(keys), how)
 
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    hot = facts.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-    # Keys beyond this bound are the least frequent of the hot ones; they are joined unsalted.
-    hot = materialize(hot.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
-    hot = F.broadcast(hot.select(F.struct(*keys).alias("_key"), "_salts"))
+    (counts,) = hot_keys(facts, [keys], rows_per_salt)
+    most = SALTS_PER_TASK * shuffle_width(facts.sparkSession)
+    salts = [(key, min(math.ceil(count / rows_per_salt), most)) for key, count in counts.items()]
+    hot = F.broadcast(literal_table(facts.sparkSession, salts, "_key bigint, _salts bigint"))
 
     def with_salts(rows: DataFrame) -> DataFrame:
-        # Comparing structs makes null a key like any other, so frequent nulls are spread too.
-        matched = rows.join(hot, F.struct(*keys) == F.col("_key"), "left")
+        matched = rows.join(hot, F.expr(f"{key_hash(keys)} = _key"), "left")
         return matched.drop("_key").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.xxhash64(*facts.columns), F.col("_salts"))
+    # The input partition is part of the draw, so that even equal rows are spread.
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    spread = with_salts(facts).withColumn("_salt", one_salt).drop("_salts")
-    repeated = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = with_salts(facts).withColumn("_salt", one_salt).drop("_salts")
+    repeated = with_salts(table.rows).withColumn("_salt", every_salt).drop("_salts")
+    # Spark would judge the table by its files, and might broadcast it after all.
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def absent_from(
-    rows: DataFrame,
+    rows: DataFrame | SizedTable,
     stored: DataFrame,
     keys: Sequence[str],
     *,
@@ -59,18 +92,13 @@ def absent_from(
 ) -> DataFrame:
     """The ``rows``, unique by key, that a far larger ``stored`` table lacks; null equals null.
 
-    A plain anti-join would shuffle the whole stored table. It is narrowed to the keys in question
-    first, which takes only a scan as long as the rows are small enough to broadcast.
+    A plain anti-join shuffles the whole stored table. As long as the rows are small enough to
+    broadcast, it is narrowed to the keys in question first, which takes only a scan.
     """
-    rows, size = _measured(rows)
-    key = F.struct(*keys)
-    wanted = rows.select(key.alias("_key"))
-    if size <= broadcast_bytes:
-        wanted = F.broadcast(wanted)
-    held = stored.select(key.alias("_key")).join(wanted, "_key", "left_semi")
-    return rows.join(held, key == F.col("_key"), "left_anti")
-
-
-def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    path = scratch_path(rows.sparkSession)
-    return materialize(rows, path), files.size_in_bytes(rows.sparkSession, path)
+    new, key = SizedTable.of(rows), F.struct(*keys)
+    held = stored.select(key.alias("_key"))
+    if new.size_in_bytes <= broadcast_bytes:
+        held = held.join(F.broadcast(new.rows.select(key.alias("_key"))), "_key", "left_semi")
+    else:
+        held = held.hint("merge")
+    return new.rows.join(held, key == F.col("_key"), "left_anti")

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
@@ -32,14 +33,25 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(busy, math.ceil(rows / MOST_ROWS_PER_TASK), 1)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle can keep busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash the rows over all cores, for steps whose cost is out of proportion to their bytes.
 
-    Adaptive execution sizes partitions by bytes and would leave such a step to a few tasks.
+    Adaptive execution sizes partitions by bytes and would leave such a step to a few tasks. So
+    would a shuffle by the plain keys, which Spark drops if an earlier one had the same keys.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*keys))
+
+
+def spread_few_files(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` a stored table if it has fewer files than there are cores; else leave it be."""
+    few = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys) if few else rows
 
 
 @contextmanager

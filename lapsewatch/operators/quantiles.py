@@ -58,5 +58,5 @@ def stack_columns(
     rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Turn numeric columns into rows of column ``name`` and ``value``, to treat them in one job."""
-    numbers = rows.select(*keep, *[F.col(column).cast("double") for column in columns])
+    numbers = rows.selectExpr(*keep, *[f"double(`{column}`) AS `{column}`" for column in columns])
     return numbers.unpivot(list(keep), list(columns), name, "value")

@@ -28,30 +28,22 @@ def running_totals(
         whole = rows.withColumn(_WHOLE_TABLE, F.lit(True))
         return running_totals(whole, [_WHOLE_TABLE], order, amounts).drop(_WHOLE_TABLE)
 
-    # Range bounds come from a sample. Storing the rows fixes them for both readers below.
+    # Range bounds come from a sample. Storing the rows fixes them for all readers below.
     ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
     ranged = materialize(ranged)
 
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = ranged.groupBy(_RANGE, *by).agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = subtotals.select(
-        _RANGE,
-        *by,
-        *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"{a}_before") for a in amounts],
-        *[F.sum(a).over(group).alias(f"{a}_total") for a in amounts],
-    )
-
-    so_far = (
-        Window.partitionBy(_RANGE, *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    piece = Window.partitionBy(_RANGE, *by)
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.withColumns({f"{a}_through": F.sum(a).over(so_far) for a in amounts})
+    # Each range has files of its own. With a single one, there is nothing to carry over.
+    if len(ranged.inputFiles()) == 1:
+        totals = {f"{a}_total": F.sum(a).over(piece) for a in amounts}
+        return summed.withColumns(totals).drop(_RANGE)
+
     # The rows are already sorted by range, so a merge join leaves them where they are. Left to
     # itself, Spark may broadcast them to the carried totals, which lie in one task per group.
     return (
-        summed.join(carried.hint("merge"), [_RANGE, *by])
+        summed.join(_carried_totals(ranged, by, amounts).hint("merge"), [_RANGE, *by])
         .withColumns({f"{a}_through": F.expr(f"{a}_before + {a}_through") for a in amounts})
         .drop(_RANGE, *[f"{a}_before" for a in amounts])
     )
@@ -60,14 +52,24 @@ def running_totals(
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0 without gaps, and the ``group_size``."""
     counted = running_totals(rows.withColumn("_rows", F.lit(1)), by, order, ["_rows"])
-    return counted.select(
-        *rows.columns,
-        (F.col("_rows_through") - 1).alias("position"),
-        F.col("_rows_total").alias("group_size"),
-    )
+    numbers = ["_rows_through - 1 AS position", "_rows_total AS group_size"]
+    return counted.select(*rows.columns, *map(F.expr, numbers))
 
 
 def dense_ids(rows: DataFrame, key: str, name: str, start: int = 0) -> DataFrame:
     """Number the distinct values of ``key`` in ascending order, from ``start``."""
     numbered = number_rows(rows.select(key).distinct(), [], [key])
     return numbered.select(key, (F.col("position") + start).alias(name))
+
+
+def _carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per range and group, each amount's sum ``_before`` the range and its ``_total``."""
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(_RANGE, *by).agg(*[F.sum(name).alias(name) for name in amounts])
+    return subtotals.select(
+        _RANGE,
+        *by,
+        *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"{a}_before") for a in amounts],
+        *[F.sum(a).over(group).alias(f"{a}_total") for a in amounts],
+    )

@@ -1,18 +1,24 @@
 """Jobs that load, clean and label the ledger, from scratch or as new exports arrive."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.ledger.cleaning import by_customer, clean_lines, valid_lines, with_revenue
+from lapsewatch.ledger.cleaning import (
+    clean_lines,
+    clean_lines_by_customer,
+    valid_lines,
+    with_revenue,
+)
 from lapsewatch.ledger.labels import churn_labels, label_changes, label_summary
-from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows
+from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows, last_day
 from lapsewatch.operators.parallel import run_together
 from lapsewatch.plans import names
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import accepted_lines, broken_lines, parse_exports, read_exports
-from lapsewatch.sources.increments import AppendTable, UpsertTable
+from lapsewatch.sources.increments import AppendTable, LineTable, UpsertTable
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import LINE_COLUMNS, read_at, read_table
 from lapsewatch.sources.workspace import Workspace
@@ -49,21 +55,24 @@ def store_clean_lines(
 ) -> DataFrame:
     """Replace the table of clean lines that all later jobs read.
 
-    The time of the last purchase is stored beside it, which saves each of those jobs a scan.
+    The day of the last purchase is noted with it, which saves each of those jobs a scan.
     """
-    lines = clean_lines(raw, settings.non_product_codes)
-    stored = workspace.write(names.CLEAN_LINES, by_customer(lines))
-    workspace.write(names.LAST_PURCHASE, stored.agg(F.max("invoice_date").alias("invoice_date")))
+    lines = clean_lines_by_customer(raw, settings.non_product_codes)
+    stored = workspace.write(names.CLEAN_LINES, lines)
+    workspace.annotate(names.CLEAN_LINES, "last_day", last_day(stored).isoformat())
     return stored
 
 
 def stored_lines(workspace: Workspace, settings: Settings = DEFAULTS) -> tuple[DataFrame, Windows]:
     """The stored clean lines and their windows."""
     lines = workspace.read(names.CLEAN_LINES)
-    return lines, Windows.of(workspace.read(names.LAST_PURCHASE), settings)
+    day = date.fromisoformat(workspace.annotation(names.CLEAN_LINES, "last_day"))
+    return lines, Windows.ending(day, settings.horizon_days, settings.window_count)
 
 
-def label_customers(workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def label_customers(
+    workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the clean lines, the labels by window, and each window's size and churn rate."""
     store_clean_lines(workspace, raw, settings)
     labels = churn_labels(*stored_lines(workspace, settings))
@@ -87,9 +96,9 @@ def labelled_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
-def merged_lines(workspace: Workspace) -> AppendTable:
+def merged_lines(workspace: Workspace) -> LineTable:
     """The clean table that grows as exports are merged into it."""
-    return AppendTable(workspace, names.MERGED_LINES)
+    return LineTable(workspace, names.MERGED_LINES)
 
 
 def start_merged_lines(workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS) -> None:

@@ -3,7 +3,6 @@
 INVOICE_LINES = "invoice_lines"
 BROKEN_LINES = "broken_lines"
 CLEAN_LINES = "clean_lines"
-LAST_PURCHASE = "last_purchase"
 LABELS = "labels"
 LABEL_SUMMARY = "label_summary"
 
@@ -24,6 +23,7 @@ ENCODER_WEIGHTS = "encoder_weights"
 ENCODER_LOSSES = "encoder_losses"
 CUSTOMER_VECTORS = "customer_vectors"
 CANDIDATES = "candidates"
+RANKER_WEIGHTS = "ranker_weights"
 RANKED_CANDIDATES = "ranked_candidates"
 RANKING_COMPARISON = "ranking_comparison"
 RISK_SEGMENTS = "risk_segments"

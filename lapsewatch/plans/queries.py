@@ -8,6 +8,7 @@ from lapsewatch.plans import churn, features, names, ranking, report
 from lapsewatch.plans.ledger import labelled_workspace
 from lapsewatch.plans.offline import OfflineRun
 from lapsewatch.serving.tiers import read_live_scores
+from lapsewatch.settings import DEFAULTS
 from lapsewatch.sources.tables import read_table, table_path
 from lapsewatch.sources.workspace import Workspace
 
@@ -29,10 +30,7 @@ def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compare_churn_models() -> None:
         features.store_features(workspace)
-        run_together(
-            spark,
-            [lambda: churn.compare_models(workspace), lambda: churn.compare_feature_sets(workspace)],
-        )
+        churn.compare_feature_sets(workspace, DEFAULTS, lambda: churn.compare_models(workspace))
 
     def compare_recommenders() -> None:
         live = read_live_scores(spark, data_dir)

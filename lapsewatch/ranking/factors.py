@@ -8,17 +8,28 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import dot
 from lapsewatch.operators.factorization import factorize
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.parallel import run_together
 from lapsewatch.operators.running import dense_ids
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.scratch import materialize
 
+# MLlib numbers users with 32-bit integers; customers beyond that many share factors.
+USER_NUMBERS = 2**31
+
 
 def with_dense_ids(positives: DataFrame) -> DataFrame:
     """Add ``user_index`` and ``item_index``, each counting from 0 without gaps in key order."""
     positives = materialize(positives)
-    return _indexed(positives, *_id_maps(positives))
+    users, items = run_together(
+        positives.sparkSession,
+        [
+            lambda: SizedTable.of(dense_ids(positives, "customer_id", "user_index")),
+            lambda: SizedTable.of(dense_ids(positives, "stock_code", "item_index")),
+        ],
+    )
+    indexed = lookup(lookup(positives, users, ["customer_id"]), items, ["stock_code"])
+    return indexed.select(*positives.columns, "user_index", "item_index")
 
 
 def negative_samples(positives: DataFrame, draws: int = 4, seed: int = DEFAULTS.seed) -> DataFrame:
@@ -30,12 +41,12 @@ def negative_samples(positives: DataFrame, draws: int = 4, seed: int = DEFAULTS.
     Draws are hashes, so a retried task repeats them.
     """
     positives = materialize(positives)
-    pool = materialize(dense_ids(positives, "stock_code", "item_index"))
+    pool = SizedTable.of(dense_ids(positives, "stock_code", "item_index"))
     customer = Window.partitionBy("customer_id")
     owned = lookup(positives, pool, ["stock_code"]).select(
         "customer_id",
         "stock_code",
-        (pool.count() - F.count("*").over(customer)).alias("missing"),
+        (pool.count - F.count("*").over(customer)).alias("missing"),
         (F.col("item_index") + 1 - F.row_number().over(customer.orderBy("item_index"))).alias("at"),
     )
 
@@ -51,8 +62,10 @@ def negative_samples(positives: DataFrame, draws: int = 4, seed: int = DEFAULTS.
         .withColumn("item_index", F.col("place") + passed)
         .where(~purchase)
     )
-    negatives = lookup(drawn, pool.withColumnRenamed("stock_code", "negative_code"), ["item_index"])
-    return negatives.select("customer_id", "stock_code", "draw_no", "negative_code")
+    negatives = lookup(drawn.withColumnRenamed("stock_code", "bought"), pool, ["item_index"])
+    return negatives.selectExpr(
+        "customer_id", "bought AS stock_code", "draw_no", "stock_code AS negative_code"
+    )
 
 
 def factor_scores(
@@ -63,29 +76,17 @@ def factor_scores(
     A candidate is ``known`` if its customer and its product both have factors; else it has null.
     """
     positives = materialize(positives)
-    users, items = _id_maps(positives)
-    bought = _indexed(positives, users, items).withColumn("strength", F.lit(1.0))
+    numbered = dense_ids(positives, "customer_id", "user_index")
+    user_no = f"int(user_index % {USER_NUMBERS}) AS user_no"
+    users = SizedTable.of(numbered.selectExpr("customer_id", user_no))
+    bought = lookup(positives, users, ["customer_id"]).withColumn("strength", F.lit(1.0))
     parameters = settings.ranking.factorization
-    tastes, traits = factorize(bought, "user_index", "item_index", parameters, settings.seed)
-    tastes = users.join(tastes, "user_index").selectExpr("customer_id", "factors AS taste")
-    traits = items.join(traits, "item_index").selectExpr("stock_code", "factors AS traits")
+    tastes, traits = factorize(bought, parameters, settings.seed)
+    tastes = users.rows.join(tastes, "user_no").selectExpr("customer_id", "factors AS taste")
 
     offered = candidates.select("customer_id", "retrieval_rank", "stock_code")
     return lookup(lookup(offered, tastes, ["customer_id"]), traits, ["stock_code"]).select(
         *offered.columns,
-        (F.col("taste").isNotNull() & F.col("traits").isNotNull()).alias("known"),
-        dot(F.col("taste"), F.col("traits"), parameters["rank"]).alias("pair_score"),
+        (F.col("taste").isNotNull() & F.col("factors").isNotNull()).alias("known"),
+        dot("taste", "factors", parameters["rank"]).alias("pair_score"),
     )
-
-
-def _id_maps(positives: DataFrame) -> list[DataFrame]:
-    steps = [
-        lambda: materialize(dense_ids(positives, "customer_id", "user_index")),
-        lambda: materialize(dense_ids(positives, "stock_code", "item_index")),
-    ]
-    return run_together(positives.sparkSession, steps)
-
-
-def _indexed(positives: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    indexed = lookup(lookup(positives, users, ["customer_id"]), items, ["stock_code"])
-    return indexed.select(*positives.columns, "user_index", "item_index")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.features.history import History
 from lapsewatch.features.items import item_catalog
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.plans import ranking as jobs
@@ -15,7 +16,8 @@ from lapsewatch.sources.tables import read_table
 def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored candidate with its relevance, churn risk, and customer and product features."""
     ledger, live = Ledger.read(spark, data_dir), read_live_scores(spark, data_dir)
-    return pairs.ranking_pairs(_candidates(spark, data_dir), ledger.stored, ledger.windows, live)
+    history = History.of(ledger.stored, ledger.windows.only("test"))
+    return pairs.ranking_pairs(_candidates(spark, data_dir), history, live)
 
 
 def customer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,8 @@ def customer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_aware_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out customer's ten best candidates, under a ranker that knows churn risk."""
     sides = customer_holdout_split(spark, data_dir)
-    return ranker.held_out(ranker.rank_candidates(ranking_pairs(spark, data_dir), sides))
+    _, ranked = ranker.rank_candidates(ranking_pairs(spark, data_dir), sides)
+    return ranker.held_out(ranked)
 
 
 def rank_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Data-parallel training of the order-aware encoder that predicts each next product.
 
 In every epoch each task improves its own copy of the weights on its share of the sequences, and a
-Spark aggregation averages the copies. Sequences never leave the cluster; only the weights do, and
-their size is checked beforehand.
+Spark aggregation averages the rows that the tasks changed. Sequences never leave the cluster; only
+the weights do. Their size is bounded: beyond ``product_rows``, products share rows of the model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark import Broadcast, TaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import unit_vector
 from lapsewatch.functions.matrices import to_lists, to_matrix
-from lapsewatch.operators.parallel import cached, task_count
+from lapsewatch.operators.parallel import cached, in_fixed_order
 from lapsewatch.retrieval.attention import Weights, initial_weights, last_states, loss_and_gradients
 from lapsewatch.settings import DEFAULTS, EncoderSettings, Settings
+from lapsewatch.sources.scratch import materialize_with
 
-MAX_PRODUCTS = 250_000
 WEIGHT_SCHEMA = "name string, row_no bigint, numbers array<float>"
 ADAM_DECAYS = (0.9, 0.98)
 
@@ -45,14 +48,16 @@ class Encoder:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row for each row of each weight matrix."""
-        rows = spark.createDataFrame(_to_rows(self.weights), WEIGHT_SCHEMA)
+        parts = [_to_rows(name, rows, np.arange(len(rows))) for name, rows in self.weights.items()]
+        rows = spark.createDataFrame(pa.Table.from_batches(parts), WEIGHT_SCHEMA)
         return rows.withColumn("heads", F.lit(self.heads))
 
     def item_vectors(self, vocabulary: DataFrame) -> DataFrame:
         """The vocabulary with each product's unit ``embedding``."""
         items = self.to_table(vocabulary.sparkSession).where(F.col("name") == "item")
         embedding = unit_vector(F.col("numbers")).cast("array<float>").alias("embedding")
-        joined = vocabulary.join(items, F.col("item_id") == F.col("row_no"))
+        row_no = (F.col("item_id") - 1) % (len(self.weights["item"]) - 1) + 1
+        joined = vocabulary.withColumn("row_no", row_no).join(items, "row_no")
         return joined.select("stock_code", "item_id", embedding)
 
     def customer_vectors(self, inputs: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ class Encoder:
 
         @F.arrow_udf("array<float>")
         def encode(input_ids: pa.Array) -> pa.Array:
-            parts = np.array_split(to_matrix(input_ids), len(input_ids) // 256 + 1)
+            parts = np.array_split(_item_rows(input_ids, shared.value), len(input_ids) // 256 + 1)
             return to_lists(np.vstack([last_states(shared.value, ids, heads) for ids in parts]))
 
         encoded = inputs.withColumn("embedding", encode("input_ids")).drop("input_ids")
@@ -72,64 +77,93 @@ def train_encoder(
     pairs: DataFrame, n_products: int, settings: Settings = DEFAULTS
 ) -> tuple[Encoder, list[float]]:
     """Train on ``next_item_pairs`` over ids 1 to ``n_products``; also returns each epoch's loss."""
-    if n_products > MAX_PRODUCTS:
-        raise ValueError(f"{n_products} products are too many to broadcast; use matrix factors")
     spark, retrieval, training = pairs.sparkSession, settings.retrieval, settings.encoder
-    length = retrieval.recent_purchases
-    weights = initial_weights(n_products + 1, length, retrieval.vector_width, settings.seed)
-    sequences, losses = pairs.count(), []
+    length, item_rows = retrieval.recent_purchases, min(max(n_products, 1), training.product_rows)
+    weights = initial_weights(1 + item_rows, length, retrieval.vector_width, settings.seed)
+    pairs, seen = materialize_with(pairs, sequences="count(*)")
 
-    tasks = task_count(spark, sequences * length)
-    with cached(pairs.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")) as rows:
-        for epoch in range(training.epochs if sequences else 0):
+    losses = []
+    with cached(in_fixed_order(pairs, seen.sequences * length, ["customer_id"])) as rows:
+        for epoch in range(training.epochs if seen.sequences else 0):
             shared = spark.sparkContext.broadcast(weights)
             task = partial(_improve, shared, training, (settings.seed, epoch))
-            copies = rows.mapInArrow(task, f"{WEIGHT_SCHEMA}, steps double, loss double")
+            copies = rows.mapInArrow(task, f"{WEIGHT_SCHEMA}, steps double")
             mean = Summarizer.mean(array_to_vector("numbers"), F.col("steps"))
-            averaged = copies.groupBy("name", "row_no").agg(
-                vector_to_array(mean, "float32").alias("numbers"),
-                (F.sum("loss") / F.sum("steps")).alias("loss"),
-            )
-            result = averaged.toArrow()
+            numbers = vector_to_array(mean, "float32").alias("numbers")
+            changed = copies.groupBy("name", "row_no").agg(numbers).toArrow()
             shared.destroy()
-            weights = _from_rows(result)
-            losses.append(result["loss"][0].as_py())
+            for name, matrix in weights.items():
+                part = changed.filter(pc.field("name") == name)
+                matrix[part["row_no"].to_numpy()] = to_matrix(part["numbers"])
+            losses.append(changed.filter(pc.field("name") == "loss")["numbers"][0][0].as_py())
     return Encoder(weights, training.heads), losses
 
 
+class _Adam:
+    """A matrix under Adam updates of just the rows that a batch uses, so size costs no time."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix = matrix.copy()
+        self.steps = np.zeros(len(matrix), np.float32)
+        self._trend, self._energy = np.zeros_like(matrix), np.zeros_like(matrix)
+
+    def descend(self, rows: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
+        keep_trend, keep_energy = ADAM_DECAYS
+        self.steps[rows] += 1
+        trend = keep_trend * self._trend[rows] + (1 - keep_trend) * slope
+        energy = keep_energy * self._energy[rows] + (1 - keep_energy) * slope**2
+        self._trend[rows], self._energy[rows] = trend, energy
+        steps = self.steps[rows, None]
+        unbiased = rate * np.sqrt(1 - keep_energy**steps) / (1 - keep_trend**steps)
+        self.matrix[rows] -= unbiased * trend / (np.sqrt(energy) + 1e-8)
+
+
 def _improve(
     shared: Broadcast,
     training: EncoderSettings,
     seed: tuple[int, int],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One task's epoch of Adam steps. Its draws follow from its partition, so a retry repeats it."""
+    """One task's epoch: its mean loss and the rows it changed, each with its number of ``steps``.
+
+    The task's draws follow from its partition, so a retry repeats it.
+    """
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    weights = {name: matrix.copy() for name, matrix in shared.value.items()}
-    trend, energy = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
-    (keep_trend, keep_energy), steps, total_loss = ADAM_DECAYS, 0, 0.0
+    learners, losses = {name: _Adam(matrix) for name, matrix in shared.value.items()}, []
     for batch in batches:
-        ids, targets = to_matrix(batch["input_ids"]), to_matrix(batch["target_ids"])
-        for rows in np.array_split(random.permutation(len(ids)), -(-len(ids) // training.batch)):
-            rivals = random.integers(1, len(weights["item"]), training.negatives)
-            loss, slopes = loss_and_gradients(weights, ids[rows], targets[rows], rivals, training.heads)
-            steps, total_loss = steps + 1, total_loss + loss
-            rate = training.learning_rate * (1 - keep_energy**steps) ** 0.5 / (1 - keep_trend**steps)
-            for name, slope in slopes.items():
-                trend[name] = keep_trend * trend[name] + (1 - keep_trend) * slope
-                energy[name] = keep_energy * energy[name] + (1 - keep_energy) * slope * slope
-                weights[name] -= rate * trend[name] / (np.sqrt(energy[name]) + 1e-8)
-    if steps:
-        copy = _to_rows(weights)
-        copy = copy.append_column("steps", pa.repeat(float(steps), len(copy)))
-        yield from copy.append_column("loss", pa.repeat(total_loss, len(copy))).to_batches()
-
-
-def _to_rows(weights: Weights) -> pa.Table:
-    return pa.concat_tables(
-        pa.table({"name": [name] * len(m), "row_no": np.arange(len(m)), "numbers": to_lists(m)})
-        for name, m in weights.items()
-    )
+        inputs = _item_rows(batch["input_ids"], shared.value)
+        targets = _item_rows(batch["target_ids"], shared.value)
+        n_steps = math.ceil(len(batch) / training.batch)
+        for rows in np.array_split(random.permutation(len(batch)), n_steps):
+            rivals = random.integers(1, len(shared.value["item"]), training.negatives)
+            losses.append(_step(learners, [inputs[rows], targets[rows], rivals], training))
+    if losses:
+        yield _to_rows("loss", np.float32([[np.mean(losses)]]), [0], steps=[float(len(losses))])
+        for name, learner in learners.items():
+            rows = np.flatnonzero(learner.steps)
+            yield _to_rows(name, learner.matrix, rows, steps=learner.steps[rows].astype(float))
+
+
+def _step(learners: dict[str, _Adam], ids: list[np.ndarray], training: EncoderSettings) -> float:
+    """Descend on one batch of inputs, targets and rivals, in a model cut down to their products."""
+    used = np.unique(np.concatenate([[0], *map(np.ravel, ids)]))
+    rows = dict.fromkeys(learners, slice(None)) | {"item": used}
+    weights = {name: learner.matrix[rows[name]] for name, learner in learners.items()}
+    loss, slopes = loss_and_gradients(weights, *map(used.searchsorted, ids), training.heads)
+    for name, slope in slopes.items():
+        learners[name].descend(rows[name], slope, training.learning_rate)
+    return loss
+
+
+def _item_rows(id_lists: pa.Array, weights: Weights) -> np.ndarray:
+    """Each id's row of the item matrix; padding keeps row 0."""
+    ids = to_matrix(id_lists)
+    return np.where(ids > 0, (ids - 1) % (len(weights["item"]) - 1) + 1, 0)
+
+
+def _to_rows(name: str, matrix: np.ndarray, rows: ArrayLike, **more: ArrayLike) -> pa.RecordBatch:
+    keys = {"name": pa.repeat(name, len(rows)), "row_no": rows}
+    return pa.record_batch({**keys, "numbers": to_lists(matrix[rows]), **more})
 
 
 def _from_rows(rows: pa.Table) -> Weights:

@@ -24,7 +24,7 @@ def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense id for each product of the train sequences, and the ids of padding and mask."""
     ledger = Ledger.read(spark, data_dir)
-    purchases = sequences.training_purchases(ledger.clean, ledger.windows)
+    purchases = sequences.training_purchases(ledger.by_customer, ledger.windows)
     return sequences.with_reserved_ids(sequences.build_vocabulary(purchases))
 
 
@@ -46,7 +46,7 @@ def masked_last_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a unit vector per product, close for products with the same buyers."""
     ledger = Ledger.read(spark, data_dir)
-    learned = vectors.learn_item_vectors(ledger.clean, ledger.windows)
+    learned = vectors.learn_item_vectors(ledger.by_customer, ledger.windows)
     stored = jobs.store_item_vectors(Workspace.temporary(spark), learned)
     return stored.withColumnRenamed("item_internal_id", "item_id")
 
@@ -64,7 +64,7 @@ def self_attention_encoder_training(spark: SparkSession, data_dir: str) -> DataF
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's unit query vector, from the pretrained vectors of recent purchases."""
     ledger = Ledger.read(spark, data_dir)
-    return vectors.sequence_vectors(ledger.clean, ledger.windows, _pretrained(spark, data_dir))
+    return vectors.sequence_vectors(ledger.entries, ledger.windows, _pretrained(spark, data_dir))
 
 
 def exact_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def popular_items_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_vocabulary(spark: SparkSession, data_dir: str) -> tuple:
     ledger = Ledger.read(spark, data_dir)
-    purchases = sequences.training_purchases(ledger.stored, ledger.windows)
-    return ledger.stored, ledger.windows, sequences.build_vocabulary(purchases)
+    purchases = sequences.training_purchases(ledger.entries, ledger.windows)
+    return ledger.entries, ledger.windows, sequences.build_vocabulary(purchases)
 
 
 def _pretrained(spark: SparkSession, data_dir: str) -> DataFrame:

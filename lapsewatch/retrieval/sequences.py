@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.arrays import ordered_list, pad_left, pad_right, without_last
 from lapsewatch.ledger.cleaning import PURCHASE_ORDER
 from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.running import dense_ids, running_totals
 from lapsewatch.operators.top import first_rows
 from lapsewatch.settings import DEFAULTS
@@ -23,6 +23,7 @@ from lapsewatch.sources.scratch import materialize
 MIN_ENTRIES = {"train": 5, "test": 3}
 LIST_LENGTH = DEFAULTS.retrieval.recent_purchases
 PAD_ID = 0
+FIRST_ITEM_ID = 1
 
 
 def purchase_sequences(lines: DataFrame, windows: Windows) -> DataFrame:
@@ -31,7 +32,7 @@ def purchase_sequences(lines: DataFrame, windows: Windows) -> DataFrame:
     An earlier window's sequence is the start of a later one's, so lines are numbered only once.
     """
     windows = windows.only(*MIN_ENTRIES)
-    counted = {window.name: window.in_history.cast("int") for window in windows.members}
+    counted = {window.name: F.expr(f"int({window.in_history})") for window in windows.members}
     entries = windows.any_history(lines).select("customer_id", *PURCHASE_ORDER).withColumns(counted)
     numbered = running_totals(entries, ["customer_id"], PURCHASE_ORDER, list(counted))
 
@@ -63,22 +64,22 @@ def training_purchases(lines: DataFrame, windows: Windows) -> DataFrame:
     return lookup(pairs, members, ["customer_id"], "inner")
 
 
-def build_vocabulary(purchases: DataFrame) -> DataFrame:
+def build_vocabulary(purchases: DataFrame) -> SizedTable:
     """A stored ``item_id`` from 1 for each product in ``purchases``, in order of stock code."""
-    return materialize(dense_ids(purchases, "stock_code", "item_id", start=PAD_ID + 1))
+    return SizedTable.of(dense_ids(purchases, "stock_code", "item_id", start=FIRST_ITEM_ID))
 
 
-def mask_id(vocabulary: DataFrame) -> int:
+def mask_id(vocabulary: SizedTable) -> int:
     """The id that hides a product: the one after the last product's."""
-    return PAD_ID + vocabulary.count() + 1
+    return FIRST_ITEM_ID + vocabulary.count
 
 
-def with_reserved_ids(vocabulary: DataFrame) -> DataFrame:
+def with_reserved_ids(vocabulary: SizedTable) -> DataFrame:
     """The vocabulary with its 'pad' and 'mask' ids, each row marked with its ``kind``."""
     reserved = [(PAD_ID, None, "pad"), (mask_id(vocabulary), None, "mask")]
     schema = "item_id bigint, stock_code string, kind string"
-    items = vocabulary.select("item_id", "stock_code", F.lit("item").alias("kind"))
-    return items.union(literal_table(vocabulary.sparkSession, reserved, schema))
+    items = vocabulary.rows.select("item_id", "stock_code", F.lit("item").alias("kind"))
+    return items.union(literal_table(items.sparkSession, reserved, schema))
 
 
 def latest_lines(lines: DataFrame, limit: int, order: Sequence[str] = PURCHASE_ORDER) -> DataFrame:
@@ -88,7 +89,7 @@ def latest_lines(lines: DataFrame, limit: int, order: Sequence[str] = PURCHASE_O
 
 
 def recent_ids(
-    lines: DataFrame, windows: Windows, window_name: str, vocabulary: DataFrame, limit: int
+    lines: DataFrame, windows: Windows, window_name: str, vocabulary: SizedTable, limit: int
 ) -> DataFrame:
     """The last ``limit`` vocabulary ``ids`` of each sequence in the window, oldest first.
 
@@ -103,7 +104,7 @@ def recent_ids(
 
 
 def scoring_inputs(
-    lines: DataFrame, windows: Windows, vocabulary: DataFrame, length: int = LIST_LENGTH
+    lines: DataFrame, windows: Windows, vocabulary: SizedTable, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each test sequence as ``input_ids`` padded on the right, and how many ids are real."""
     return recent_ids(lines, windows, "test", vocabulary, length).select(
@@ -114,7 +115,7 @@ def scoring_inputs(
 
 
 def next_item_pairs(
-    lines: DataFrame, windows: Windows, vocabulary: DataFrame, length: int = LIST_LENGTH
+    lines: DataFrame, windows: Windows, vocabulary: SizedTable, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each train sequence as ``input_ids`` and, shifted by one, ``target_ids``; right-padded."""
     ids = F.col("ids")
@@ -126,7 +127,7 @@ def next_item_pairs(
 
 
 def masked_last_pairs(
-    lines: DataFrame, windows: Windows, vocabulary: DataFrame, length: int = LIST_LENGTH
+    lines: DataFrame, windows: Windows, vocabulary: SizedTable, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each train sequence with its last product, the ``target_id``, masked; padded on the left."""
     mask = F.lit(mask_id(vocabulary)).cast("bigint")

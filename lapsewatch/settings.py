@@ -55,8 +55,13 @@ class RetrievalSettings:
 
 @dataclass(frozen=True)
 class EncoderSettings:
-    """The self-attention encoder's heads and training; ``negatives`` are drawn per ``batch``."""
+    """The self-attention encoder's size and training; ``negatives`` are drawn per ``batch``.
 
+    ``product_rows`` bounds the broadcast weights. In a larger catalogue products share vectors, and
+    matrix factors are the better choice.
+    """
+
+    product_rows: int = 250_000
     heads: int = 2
     epochs: int = 6
     batch: int = 32
@@ -76,11 +81,11 @@ class CallSettings:
 
 @dataclass(frozen=True)
 class RankingSettings:
-    """The final list length, the ranker's share of customers and both rankers' parameters."""
+    """The list length, the ranker's customer share and ridge penalty, and the factor model."""
 
     list_length: int = 10
     fit_percent: int = 80
-    ranker: Mapping[str, Any] = _parameters(regParam=0.001, maxIter=15)
+    penalty: float = 0.001
     factorization: Mapping[str, Any] = _parameters(rank=32, maxIter=6, regParam=0.02, alpha=20.0)
 
 

@@ -6,16 +6,17 @@ midway writes the same batch again on its next run, so no row is lost or applied
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import absent_from
+from lapsewatch.operators.joins import SizedTable, absent_from
 from lapsewatch.operators.top import first_rows
 from lapsewatch.sources import files
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.workspace import MissingTableError, Workspace
 
 BATCH = "batch_no"
+DAY = "sales_day"
 SNAPSHOT_EVERY = 16
 
 
@@ -65,7 +66,10 @@ class AppendTable:
             return self.batch(number)
         if number not in (None, upcoming):
             raise ValueError(f"{self._folder.root} expects batch {upcoming}, not {number}")
-        return self.write(absent_from(rows, self.read(), keys) if upcoming else rows, upcoming)
+        if upcoming:
+            arriving = SizedTable.of(rows)
+            rows = absent_from(arriving, self._possible_matches(arriving.rows), keys)
+        return self.write(rows, upcoming)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
@@ -76,6 +80,9 @@ class AppendTable:
             raise MissingTableError(f"{self._folder.root} holds no complete batch")
         return literal_table(self._folder.spark, [], self._schema)
 
+    def _possible_matches(self, rows: DataFrame) -> DataFrame:
+        return self.read()
+
     def _current(self, numbers: Sequence[int]) -> DataFrame:
         return self._scan(numbers)
 
@@ -85,6 +92,30 @@ class AppendTable:
         return reader.parquet(*[self._folder.path(f"{BATCH}={number}") for number in numbers])
 
 
+class LineTable(AppendTable):
+    """Ledger lines, kept in order of their day so that an insert reads only the days it touches.
+
+    A repeat has the date of its original. Parquet's statistics on the day then rule out the other
+    files and pages, which they cannot do on a timestamp without time zone.
+    """
+
+    def batch(self, number: int) -> DataFrame:
+        """The lines of one complete batch."""
+        return super().batch(number).drop(DAY)
+
+    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Store ``rows`` as batch ``number``, by default the next, and return its reader."""
+        by_day = rows.withColumn(DAY, _day()).sortWithinPartitions(DAY)
+        return super().write(by_day, number).drop(DAY)
+
+    def _possible_matches(self, rows: DataFrame) -> DataFrame:
+        days = [f"DATE '{day}'" for day in rows.agg(F.collect_set(_day())).first()[0]]
+        return self._scan(self.batches()).where(f"{DAY} IN ({', '.join(days) or 'NULL'})")
+
+    def _current(self, numbers: Sequence[int]) -> DataFrame:
+        return self._scan(numbers).drop(DAY)
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one.
 
@@ -118,3 +149,7 @@ class UpsertTable(AppendTable):
         if numbers[-1] == snapshot:
             return versions
         return first_rows(versions, self._keys, [F.desc(BATCH)], 1)
+
+
+def _day() -> Column:
+    return F.col("invoice_date").cast("date")

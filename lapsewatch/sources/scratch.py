@@ -11,8 +11,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from lapsewatch.functions.columns import named
 from lapsewatch.sources.files import OwnFolder
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -65,3 +66,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, Row]:
+    """As ``materialize``, with the named SQL aggregates of the stored table."""
+    stored = materialize(rows)
+    return stored, stored.agg(*named(figures)).first()

@@ -63,11 +63,22 @@ class Workspace:
         files.write_note(self.spark, f"{self.path(name)}/{SCHEMA_NOTE}", rows.schema.json())
         return self.read(name)
 
+    def annotate(self, name: str, topic: str, text: str) -> None:
+        """Note one line of text in a table's folder; it goes when the table is replaced."""
+        files.write_note(self.spark, f"{self.path(name)}/_{topic}", text)
+
+    def annotation(self, name: str, topic: str) -> str:
+        """The text that ``annotate`` noted; without it the table counts as unfinished."""
+        text = files.read_note(self.spark, f"{self.path(name)}/_{topic}")
+        if text is None:
+            raise MissingTableError(f"table '{name}' in {self.root} lacks its {topic}")
+        return text
+
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Replace a report of a few rows, as one CSV file with numbers at four decimals."""
         numbers = [column for column, kind in rows.dtypes if kind == "double"]
         rounded = rows.withColumns({column: F.round(column, REPORT_DECIMALS) for column in numbers})
-        ordered = rounded.repartition(1).sortWithinPartitions(*rows.columns)
+        ordered = rounded.coalesce(1).sortWithinPartitions(*rows.columns)
         ordered.write.csv(self.path(f"reports/{name}"), mode="overwrite", header=True)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

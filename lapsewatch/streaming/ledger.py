@@ -1,7 +1,7 @@
 """Streams over arriving exports and ledger files.
 
 A repeat may come months after its original, so no watermark could bound the state that spots it.
-Batches are checked against the stored table instead, which has to hold those rows anyway.
+Each batch is instead checked against the stored lines of the days that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from lapsewatch.ledger.profile import daily_quality
 from lapsewatch.operators.joins import lookup
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import accepted_lines, broken_lines, parse_exports
-from lapsewatch.sources.increments import AppendTable, UpsertTable
+from lapsewatch.sources.increments import AppendTable, LineTable, UpsertTable
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import LINE_COLUMNS, SCHEMAS
 from lapsewatch.sources.workspace import Workspace
@@ -22,10 +22,10 @@ from lapsewatch.streaming.runner import start_stream
 ORDER_KEY = ["customer_id", "invoice"]
 
 
-def purchases_table(workspace: Workspace) -> AppendTable:
+def purchases_table(workspace: Workspace) -> LineTable:
     """The distinct clean lines of all exports so far."""
     schema = f"{SCHEMAS['invoice_lines']}, revenue decimal(18,2)"
-    return AppendTable(workspace, "streamed_purchases", schema)
+    return LineTable(workspace, "streamed_purchases", schema)
 
 
 def quarantine_table(workspace: Workspace) -> AppendTable:
@@ -76,7 +76,7 @@ def customer_totals(
     Only lines and invoices that were never seen before add to the totals, and only the customers
     they belong to are written.
     """
-    seen_lines = AppendTable(workspace, "counted_lines")
+    seen_lines = LineTable(workspace, "counted_lines")
     seen_orders = AppendTable(workspace, "counted_orders")
     totals = totals_table(workspace)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lapsewatch.features import queries
-from lapsewatch.features.grains import History
+from lapsewatch.features.history import History
 from lapsewatch.features.inputs import numeric_features, with_flag_columns
 from lapsewatch.features.tables import baseline_features, expanded_features
 from lapsewatch.ledger.cleaning import clean_lines
@@ -30,7 +30,7 @@ FUTURE = [line(1, "2024-02-01 00:00", "B", "third", quantity=50), line(3, "2024-
 
 
 def history(spark, rows):
-    return History(clean_lines(table(spark, "invoice_lines", rows)), WINDOWS)
+    return History.of(clean_lines(table(spark, "invoice_lines", rows)), WINDOWS)
 
 
 def test_expanded_features_by_hand(spark):

@@ -36,7 +36,7 @@ def test_ranked_lists_are_whole_ordered_and_blind_to_holdout_labels(spark, awkwa
     pairs = materialize(queries.ranking_pairs(spark, awkward_dir))
     sides = materialize(queries.customer_holdout_split(spark, awkward_dir))
     unseen = {row.customer_id: row.n_candidates for row in sides.where("side = 'holdout'").collect()}
-    ranked = held_out(rank_candidates(pairs, sides))
+    ranked = held_out(rank_candidates(pairs, sides)[1])
 
     offered = {row[:3] for row in rows_of(pairs)}
     for customer, count in unseen.items():
@@ -47,12 +47,12 @@ def test_ranked_lists_are_whole_ordered_and_blind_to_holdout_labels(spark, awkwa
 
     flip = F.col("customer_id").isin(list(unseen)).cast("int")
     flipped = pairs.withColumn("relevance", F.abs(F.col("relevance") - flip))
-    assert_same_rows(held_out(rank_candidates(flipped, sides)), ranked)
+    assert_same_rows(held_out(rank_candidates(flipped, sides)[1]), ranked)
 
 
 def test_without_relevant_candidates_retrieval_order_is_kept(spark, small_dir):
     pairs = queries.ranking_pairs(spark, small_dir).withColumn("relevance", F.lit(0))
-    ranked = rank_candidates(pairs, queries.customer_holdout_split(spark, small_dir))
+    _, ranked = rank_candidates(pairs, queries.customer_holdout_split(spark, small_dir))
     assert ranked.count() == ranked.where("final_rank = retrieval_rank").count() > 0
 
 
