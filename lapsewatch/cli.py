@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.catalog import named_queries
 from lapsewatch.features.items import item_catalog
-from lapsewatch.plans import campaign, churn, ledger, monitoring, names, ranking
+from lapsewatch.plans import campaign, churn, ledger, monitoring, names, ranking, report
 from lapsewatch.plans.offline import PHASES, OfflineRun
 from lapsewatch.ranking.prompts import rerank_prompts
 from lapsewatch.serving.tiers import DEPLOYED_MODEL, live_scores
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"lapsewatch {args.command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or _new_session(args.command)
     try:
         return args.run(Workspace(spark, args.workspace), _settings(args), args) or 0
     except MissingTableError as error:
@@ -42,6 +42,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return MISSING_INPUT_STATUS
 
 
+def _new_session(command: str) -> SparkSession:
+    # Noting the Python line of every column would make plans several times slower to build.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName(f"lapsewatch {command}").getOrCreate()
+
+
 def _ingest(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Load CSV exports into a typed table and set broken lines aside."""
     ledger.ingest_exports(workspace, args.exports)
@@ -96,7 +102,25 @@ def _tiers(workspace: Workspace, settings: Settings, args: Namespace) -> None:
 def _answer(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Answer a Parquet table of recommendation requests."""
     requests = read_at(workspace.spark, args.requests, "recommend_requests")
-    campaign.answer_requests(workspace, requests, _serving_tables(workspace, args), settings)
+    tables = _serving_tables(workspace, settings, args)
+    campaign.answer_requests(workspace, requests, tables, settings)
+
+
+def _answer_reranked(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Answer requests from the stored candidates, in a logged reply's order where they ask so."""
+    campaign.answer_requests_from_candidates(
+        workspace,
+        read_at(workspace.spark, args.requests, "recommend_requests"),
+        report.stack_live_scores(workspace),
+        workspace.read(names.CANDIDATES),
+        ranking.reply_log(workspace).read(),
+        settings,
+    )
+
+
+def _health(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Report whether the scores, vectors and lines that answers need are there."""
+    _serving_tables(workspace, settings, args).check()
 
 
 def _ask_model(workspace: Workspace, settings: Settings, args: Namespace) -> None:
@@ -114,7 +138,7 @@ def _stream(workspace: Workspace, settings: Settings, args: Namespace) -> None:
         query = ledger_streams.clean_exports(workspace, lines, every, settings)
     elif args.kind == "requests":
         requests = watch_table(spark, args.folder, "recommend_requests", at_once)
-        tables = _serving_tables(workspace, args)
+        tables = _serving_tables(workspace, settings, args)
         query = request_streams.answer_requests(workspace, requests, tables, every, settings)
     elif args.kind == "totals":
         raw = watch_table(spark, args.folder, "invoice_lines", at_once)
@@ -167,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command("answer", _answer)
     add("requests")
     add("--data", help=serving_help)
+    command("answer-reranked", _answer_reranked)("requests")
+    command("health", _health)("--data", help=serving_help)
     command("ask-model", _ask_model)("client", help="module:function that calls the service")
     add = command("stream", _stream)
     add("kind", choices=STREAMS)
@@ -194,7 +220,9 @@ def _raw_ledger(workspace: Workspace, args: Namespace) -> DataFrame:
     return ledger.read_ledger(workspace, _ledger_path(args), args.csv)
 
 
-def _serving_tables(workspace: Workspace, args: Namespace) -> campaign.ServingTables:
+def _serving_tables(
+    workspace: Workspace, settings: Settings, args: Namespace
+) -> campaign.ServingTables:
     if args.data:
         return campaign.ServingTables.from_data(workspace.spark, args.data)
-    return campaign.ServingTables.from_workspace(workspace)
+    return campaign.ServingTables.from_workspace(workspace, settings)

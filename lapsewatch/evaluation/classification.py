@@ -22,7 +22,7 @@ DEFAULT_THRESHOLD = 0.5
 
 
 def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The score curve of rows with ``p_churn`` and ``churn``; scores that are not finite are out."""
+    """The score curve of the rows that have a ``churn`` label and a finite ``p_churn``."""
     counts = (
         scored.where(is_finite(F.col("p_churn")))
         .groupBy(*by, "p_churn")

@@ -111,7 +111,7 @@ def customer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommender_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of what the retriever and the ranker would learn from."""
     ledger = Ledger.read(spark, data_dir)
-    lengths = sequence_lengths(ledger.clean, ledger.windows, "train")
+    lengths = sequence_lengths(ledger.by_customer, ledger.windows, "train")
     candidates = _candidates(spark, data_dir)
     return recommendations.input_summary(lengths, candidates, ledger.purchases("test"))
 

@@ -2,7 +2,7 @@
 
 Every grain has ``window_name`` and ``customer_id``, and one row per visit, order, product and so
 on. A distinct count thus becomes a plain count, and all of a customer's rows meet only as partial
-aggregates. No step sorts or collects one customer's lines or orders in a single task.
+aggregates. No step sorts or collects a large customer's lines or orders in a single task.
 """
 
 from collections.abc import Callable
@@ -18,6 +18,7 @@ from lapsewatch.ledger.cleaning import PURCHASE_ORDER
 from lapsewatch.ledger.windows import CUSTOMER_KEY
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.running import number_rows, running_totals
+from lapsewatch.operators.skew import hot_keys
 
 Grain = Callable[[History], DataFrame]
 
@@ -82,7 +83,8 @@ def order_days(history: History) -> DataFrame:
 def revenue_levels(history: History) -> DataFrame:
     """One row per distinct order revenue, with the running count of orders from the cheapest."""
     levels = orders(history).groupBy(*CUSTOMER_KEY, "revenue").agg(F.count("*").alias("n_orders"))
-    return running_totals(levels, ["customer_id", "window_name"], ["revenue"], ["n_orders"])
+    (hot,) = hot_keys(history.sales, ["customer_id"])
+    return running_totals(levels, CUSTOMER_KEY, ["revenue"], ["n_orders"], hot)
 
 
 def basket_pairs(history: History) -> DataFrame:
@@ -93,7 +95,8 @@ def basket_pairs(history: History) -> DataFrame:
     the two sides of a pair meet product by product.
     """
     starts = history.windows.firsts(history.sales, *ORDER_KEY)
-    numbered = number_rows(starts, ["customer_id"], ["invoice_date", "invoice"])
+    (hot,) = hot_keys(history.sales, ["customer_id"])
+    numbered = number_rows(starts, ["customer_id"], ["invoice_date", "invoice"], hot)
     lines = history.windows.any_history(history.lines).select("customer_id", *PURCHASE_ORDER)
     first_bought = {
         "earlier": "min(invoice_date) FILTER (WHERE pair > position)",

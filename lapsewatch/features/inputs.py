@@ -1,7 +1,5 @@
 """From feature tables to the numbers that models take."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

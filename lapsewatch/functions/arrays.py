@@ -39,13 +39,16 @@ def array_of(expressions: Iterable[str]) -> Column:
 
 
 def dot(left: str, right: str, width: int) -> Column:
-    """Inner product in double precision, spelled out so that it stays in generated code."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+    """Inner product, spelled out so that it stays in generated code.
+
+    Subscripts or casts would make that code too long for the JVM to compile.
+    """
+    return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(width)))
 
 
 def vector_sum(vector: str, width: int) -> Column:
     """Aggregate: the total of a group's vectors, which each task adds up before the shuffle."""
-    return array_of(f"sum({vector}[{i}])" for i in range(width))
+    return array_of(f"sum(get({vector}, {i}))" for i in range(width))
 
 
 def unit_vector(vector: Column) -> Column:

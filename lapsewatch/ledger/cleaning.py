@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.skew import hot_keys, key_hash
+from lapsewatch.operators.skew import hot_keys
 from lapsewatch.settings import NON_PRODUCT_CODES
 from lapsewatch.sources.tables import LINE_COLUMNS
 
@@ -54,15 +54,11 @@ def clean_lines_by_customer(
     each order's for a customer too large for one task. If even an order is too large, as when one
     line is repeated endlessly, that layout is given up for the even spread of ``clean_lines``.
     """
-    customer, order = ["customer_id"], ["customer_id", "invoice"]
-    known = raw.select(*order).where(F.col("customer_id").isNotNull())
-    hot_customers, hot_orders = hot_keys(known, [customer, order])
-    if hot_orders:
+    known = raw.select("customer_id", "invoice").where(F.col("customer_id").isNotNull())
+    customers, orders = hot_keys(known, ["customer_id"], ["customer_id", "invoice"])
+    if orders.counts:
         return clean_lines(raw, non_product_codes)
 
-    place = key_hash(customer)
-    if hot_customers:
-        listed = ", ".join(f"{key}L" for key in hot_customers)
-        place = f"if({place} IN ({listed}), {key_hash(order)}, {place})"
+    place = f"if({customers.condition}, {orders.key_hash}, {customers.key_hash})"
     placed = valid_lines(raw, non_product_codes).selectExpr(*LINE_COLUMNS, f"{place} AS _place")
     return with_revenue(placed.repartition("_place").distinct().drop("_place"))

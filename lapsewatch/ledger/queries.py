@@ -25,7 +25,7 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates, sizes and churn rates of the train, val and test windows."""
     ledger = Ledger.read(spark, data_dir)
-    return labels.window_summary(ledger.clean, ledger.windows).drop("churned")
+    return labels.window_summary(ledger.by_customer, ledger.windows).drop("churned")
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.columns import row_bytes
 from lapsewatch.operators.parallel import shuffle_width
-from lapsewatch.operators.skew import HOT_ROWS, hot_keys, key_hash
+from lapsewatch.operators.skew import hot_keys
 from lapsewatch.sources import files
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize, scratch_path
 
 BROADCAST_BYTES = 48 * 1024 * 1024
 SMALL_FILE_BYTES = 1024 * 1024
+ROWS_PER_SALT = 10_000
 SALTS_PER_TASK = 4
 
 
@@ -52,26 +53,28 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
+    source: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = HOT_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Give each fact the row that ``table`` has for its key, in a left or inner join.
 
     A small table is broadcast, and the facts do not move. A large one is joined by shuffle, with
     each frequent key's facts spread over enough salts to leave about ``rows_per_salt`` in each, or
-    over all tasks; only the table rows of those keys are repeated.
+    over all tasks; only the table rows of those keys are repeated. The frequent keys are looked for
+    in the facts or, to save computing those twice, in the ``source`` that they derive from.
     """
     table = SizedTable.of(table)
     if table.size_in_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(table.rows), list(keys), how)
 
-    (counts,) = hot_keys(facts, [keys], rows_per_salt)
+    (hot,) = hot_keys(facts if source is None else source, keys, hot_rows=rows_per_salt)
     most = SALTS_PER_TASK * shuffle_width(facts.sparkSession)
-    salts = [(key, min(math.ceil(count / rows_per_salt), most)) for key, count in counts.items()]
-    hot = F.broadcast(literal_table(facts.sparkSession, salts, "_key bigint, _salts bigint"))
+    needed = [(key, min(math.ceil(n / rows_per_salt), most)) for key, n in hot.counts.items()]
+    salts = F.broadcast(literal_table(facts.sparkSession, needed, "_key bigint, _salts bigint"))
 
     def with_salts(rows: DataFrame) -> DataFrame:
-        matched = rows.join(hot, F.expr(f"{key_hash(keys)} = _key"), "left")
+        matched = rows.join(salts, F.expr(f"{hot.key_hash} = _key"), "left")
         return matched.drop("_key").fillna({"_salts": 1})
 
     # The input partition is part of the draw, so that even equal rows are spread.

@@ -14,12 +14,14 @@ FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
-    """Submit independent Spark jobs at once and return their results in order.
+def run_together(
+    spark: SparkSession, steps: Sequence[Callable[[], object]], at_once: int | None = None
+) -> list:
+    """Submit independent Spark jobs, all or ``at_once`` many at a time; their results in order.
 
     The jobs inherit the caller's job group, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(steps)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

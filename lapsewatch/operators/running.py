@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.parallel import shuffle_width
+from lapsewatch.operators.skew import HotKeys
 from lapsewatch.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -17,41 +19,34 @@ _WHOLE_TABLE = "_whole_table"
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``<amount>_through`` and ``<amount>_total`` for each column in ``amounts``.
 
     The first sums the group's rows in ``order`` up to and including this one; the second sums the
-    whole group. Without ``by`` the table is one group. Keys and amounts must not be null.
+    whole group. Without ``by`` the table is one group. Keys and amounts must not be null. If only
+    the groups of known ``hot`` keys can be large, all others take a plain window and one shuffle.
     """
     if not by:
         whole = rows.withColumn(_WHOLE_TABLE, F.lit(True))
-        return running_totals(whole, [_WHOLE_TABLE], order, amounts).drop(_WHOLE_TABLE)
-
-    # Range bounds come from a sample. Storing the rows fixes them for all readers below.
-    ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    ranged = materialize(ranged)
-
-    piece = Window.partitionBy(_RANGE, *by)
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.withColumns({f"{a}_through": F.sum(a).over(so_far) for a in amounts})
-    # Each range has files of its own. With a single one, there is nothing to carry over.
-    if len(ranged.inputFiles()) == 1:
-        totals = {f"{a}_total": F.sum(a).over(piece) for a in amounts}
-        return summed.withColumns(totals).drop(_RANGE)
-
-    # The rows are already sorted by range, so a merge join leaves them where they are. Left to
-    # itself, Spark may broadcast them to the carried totals, which lie in one task per group.
-    return (
-        summed.join(_carried_totals(ranged, by, amounts).hint("merge"), [_RANGE, *by])
-        .withColumns({f"{a}_through": F.expr(f"{a}_before + {a}_through") for a in amounts})
-        .drop(_RANGE, *[f"{a}_before" for a in amounts])
-    )
+        return _in_ranges(whole, [_WHOLE_TABLE], order, amounts).drop(_WHOLE_TABLE)
+    if hot is None:
+        return _in_ranges(rows, by, order, amounts)
+    ordinary = _in_windows(rows.where(f"NOT {hot.condition}"), by, order, amounts)
+    if not hot.counts:
+        return ordinary
+    return ordinary.unionByName(_in_ranges(rows.where(hot.condition), by, order, amounts))
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], hot: HotKeys | None = None
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 0 without gaps, and the ``group_size``."""
-    counted = running_totals(rows.withColumn("_rows", F.lit(1)), by, order, ["_rows"])
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), by, order, ["_rows"], hot)
     numbers = ["_rows_through - 1 AS position", "_rows_total AS group_size"]
     return counted.select(*rows.columns, *map(F.expr, numbers))
 
@@ -62,6 +57,38 @@ def dense_ids(rows: DataFrame, key: str, name: str, start: int = 0) -> DataFrame
     return numbered.select(key, (F.col("position") + start).alias(name))
 
 
+def _in_windows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through = {f"{a}_through": F.sum(a).over(so_far) for a in amounts}
+    return rows.withColumns(through | {f"{a}_total": F.sum(a).over(whole) for a in amounts})
+
+
+def _in_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    # Range bounds come from a sample. Storing the rows fixes them for both readers below.
+    ranged = rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
+    ranged = materialize(ranged)
+    # Each range has files of its own. With a single one, there is nothing to carry over.
+    if len(ranged.inputFiles()) <= 1:
+        return _in_windows(ranged, [_RANGE, *by], order, amounts).drop(_RANGE)
+
+    # Ranges go to tasks by their number, as hashing would pile several on one. A merge join then
+    # leaves the rows where they are, which a broadcast of either side might not.
+    tasks = shuffle_width(rows.sparkSession)
+    carried = _carried_totals(ranged, by, amounts).repartitionById(tasks, _RANGE)
+    return (
+        _in_windows(ranged.repartitionById(tasks, _RANGE), [_RANGE, *by], order, amounts)
+        .drop(*[f"{a}_total" for a in amounts])
+        .join(carried.hint("merge"), [_RANGE, *by])
+        .withColumns({f"{a}_through": F.expr(f"{a}_before + {a}_through") for a in amounts})
+        .drop(_RANGE, *[f"{a}_before" for a in amounts])
+    )
+
+
 def _carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Per range and group, each amount's sum ``_before`` the range and its ``_total``."""
     group = Window.partitionBy(*by)

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +12,42 @@ HOT_ROWS = 50_000
 SAMPLED_OF_HOT_ROWS = 50
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for the number under which ``hot_keys`` knows a key; null is a value like any other."""
-    return f"xxhash64({', '.join(keys)})"
+@dataclass(frozen=True)
+class HotKeys:
+    """The frequent values of some key ``columns``: their estimated ``counts``, by hash."""
 
+    columns: Sequence[str]
+    counts: dict[int, float] = field(default_factory=dict)
 
-def hot_keys(
-    rows: DataFrame, key_sets: Sequence[Sequence[str]], hot_rows: int = HOT_ROWS
-) -> list[dict[int, float]]:
-    """For each set of key columns, the hashes of its keys with over ``hot_rows``, and their rows.
+    @property
+    def key_hash(self) -> str:
+        """SQL for the hash of a row's key; null is a value like any other."""
+        return f"xxhash64({', '.join(self.columns)})"
+
+    @property
+    def condition(self) -> str:
+        """SQL for whether a row has one of the frequent keys."""
+        listed = ", ".join(f"{key}L" for key in self.counts)
+        return f"({self.key_hash} IN ({listed}))" if listed else "false"
+
+
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str], hot_rows: int = HOT_ROWS) -> list[HotKeys]:
+    """For each set of key columns, the keys with over ``hot_rows`` rows, all from one scan.
 
     The counts are estimated from a sample, since they only steer the work and change no result.
     Per set, there is room for two keys a task; any further key holds under half a task's share.
     """
-    fraction = min(1.0, SAMPLED_OF_HOT_ROWS / hot_rows)
-    hashes = f"posexplode(array({', '.join(map(key_hash, key_sets))})) AS (key_set, key)"
+    found, fraction = list(map(HotKeys, key_sets)), min(1.0, SAMPLED_OF_HOT_ROWS / hot_rows)
+    hashes = ", ".join(keys.key_hash for keys in found)
     leading = (
         rows.sample(fraction, seed=0)
-        .selectExpr(hashes)
+        .selectExpr(f"posexplode(array({hashes})) AS (key_set, key)")
         .groupBy("key_set", "key")
         .count()
         .where(F.col("count") > fraction * hot_rows)
         .orderBy(F.desc("count"))
-        .limit(2 * shuffle_width(rows.sparkSession) * len(key_sets))
+        .limit(2 * shuffle_width(rows.sparkSession) * len(found))
     )
-    found = [{} for _ in key_sets]
     for key_set, key, count in leading.collect():
-        found[key_set][key] = count / fraction
+        found[key_set].counts[key] = count / fraction
     return found

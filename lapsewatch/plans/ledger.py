@@ -6,12 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.ledger.cleaning import (
-    clean_lines,
-    clean_lines_by_customer,
-    valid_lines,
-    with_revenue,
-)
+from lapsewatch.ledger.cleaning import clean_lines_by_customer, valid_lines, with_revenue
 from lapsewatch.ledger.labels import churn_labels, label_changes, label_summary
 from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows, last_day
 from lapsewatch.operators.parallel import run_together
@@ -103,7 +98,7 @@ def merged_lines(workspace: Workspace) -> LineTable:
 
 def start_merged_lines(workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Put the ledger's clean lines into the merged table, where it lacks them."""
-    lines = clean_lines(raw, settings.non_product_codes)
+    lines = clean_lines_by_customer(raw, settings.non_product_codes)
     lines = lines.withColumn("first_file", F.lit(None).cast("string"))
     merged_lines(workspace).insert_new(lines, LINE_COLUMNS)
 

@@ -88,5 +88,5 @@ def factor_scores(
     return lookup(lookup(offered, tastes, ["customer_id"]), traits, ["stock_code"]).select(
         *offered.columns,
         (F.col("taste").isNotNull() & F.col("factors").isNotNull()).alias("known"),
-        dot("taste", "factors", parameters["rank"]).alias("pair_score"),
+        dot("taste", "factors", parameters["rank"]).cast("double").alias("pair_score"),
     )

@@ -42,7 +42,8 @@ def rerank_prompts(lines: DataFrame, catalog: DataFrame, candidates: DataFrame)
     offers = _paragraphs(described, candidate, F.col("retrieval_rank"), "candidates")
 
     prompt = F.format_string(PROMPT, F.coalesce("purchases", F.lit("")), "candidates")
-    return offers.join(purchases, "customer_id", "left").select("customer_id", prompt.alias("prompt"))
+    both = offers.join(purchases, "customer_id", "left")
+    return both.select("customer_id", prompt.alias("prompt"))
 
 
 def _paragraphs(rows: DataFrame, entry: Column, position: Column, name: str) -> DataFrame:

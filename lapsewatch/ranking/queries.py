@@ -1,6 +1,7 @@
 """Ranking queries over the tables of a data folder, on its stored candidates and scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.features.history import History
 from lapsewatch.features.items import item_catalog
@@ -22,13 +23,15 @@ def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 80 to 20 split of the customers who have candidates."""
-    return pairs.customer_sides(_candidates(spark, data_dir))
+    candidates = _candidates(spark, data_dir)
+    customers = candidates.groupBy("customer_id").agg(F.count("*").alias("n_candidates"))
+    return customers.withColumn("side", pairs.customer_side(candidates))
 
 
 def churn_aware_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out customer's ten best candidates, under a ranker that knows churn risk."""
-    sides = customer_holdout_split(spark, data_dir)
-    _, ranked = ranker.rank_candidates(ranking_pairs(spark, data_dir), sides)
+    side = pairs.customer_side(_candidates(spark, data_dir))
+    _, ranked = ranker.rank_candidates(ranking_pairs(spark, data_dir), side)
     return ranker.held_out(ranked)
 
 
@@ -66,7 +69,7 @@ def rerank_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's language-model prompt, from recent purchases and the best candidates."""
     ledger = Ledger.read(spark, data_dir)
     catalog = item_catalog(ledger.valid)
-    return prompts.rerank_prompts(ledger.clean, catalog, _candidates(spark, data_dir))
+    return prompts.rerank_prompts(ledger.by_customer, catalog, _candidates(spark, data_dir))
 
 
 def apply_rerank_replies(spark: SparkSession, data_dir: str) -> DataFrame:

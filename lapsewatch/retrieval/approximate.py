@@ -66,7 +66,12 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
 
 
 def _visits_for_recall(
-    queries: DataFrame, items: DataFrame, centres: np.ndarray, k: int, recall: float, block_rows: int
+    queries: DataFrame,
+    items: DataFrame,
+    centres: np.ndarray,
+    k: int,
+    recall: float,
+    block_rows: int,
 ) -> int:
     """The nearest cells it takes to hold ``recall`` of the calibration customers' exact lists."""
     decided = queries.where(F.exists("embedding", lambda x: x != 0))

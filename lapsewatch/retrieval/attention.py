@@ -15,7 +15,7 @@ TEMPERATURE = 0.1
 
 
 def initial_weights(n_ids: int, length: int, width: int, seed: int) -> Weights:
-    """Weights for ids below ``n_ids`` and lists of ``length``, which start out as a running mean."""
+    """Weights for ids below ``n_ids`` and lists of ``length``, starting as a running mean."""
     shapes = {"item": (n_ids, width), "position": (length, width)}
     shapes |= dict.fromkeys([*PROJECTIONS, "inner", "outer"], (width, width))
     random = np.random.default_rng(seed)

@@ -26,6 +26,7 @@ from lapsewatch.functions.arrays import unit_vector
 from lapsewatch.functions.matrices import to_lists, to_matrix
 from lapsewatch.operators.parallel import cached, in_fixed_order
 from lapsewatch.retrieval.attention import Weights, initial_weights, last_states, loss_and_gradients
+from lapsewatch.retrieval.sequences import latest_ids, padded_inputs
 from lapsewatch.settings import DEFAULTS, EncoderSettings, Settings
 from lapsewatch.sources.scratch import materialize_with
 
@@ -61,7 +62,7 @@ class Encoder:
         return joined.select("stock_code", "item_id", embedding)
 
     def customer_vectors(self, inputs: DataFrame) -> DataFrame:
-        """Replace ``scoring_inputs``' ids with a unit ``embedding``; zeros if none is known."""
+        """Replace ``padded_inputs``' ids with a unit ``embedding``; zeros if none is known."""
         shared, heads = inputs.sparkSession.sparkContext.broadcast(self.weights), self.heads
 
         @F.arrow_udf("array<float>")
@@ -72,6 +73,12 @@ class Encoder:
         encoded = inputs.withColumn("embedding", encode("input_ids")).drop("input_ids")
         return encoded.withColumn("embedding", unit_vector(F.col("embedding")))
 
+    def history_vectors(self, lines: DataFrame, items: DataFrame) -> DataFrame:
+        """The ``customer_vectors`` from all ``lines``, given the stored product vectors."""
+        vocabulary = items.selectExpr("stock_code", "item_internal_id AS item_id")
+        length = len(self.weights["position"])
+        return self.customer_vectors(padded_inputs(latest_ids(lines, vocabulary, length), length))
+
 
 def train_encoder(
     pairs: DataFrame, n_products: int, settings: Settings = DEFAULTS

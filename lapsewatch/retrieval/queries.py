@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.ledger.views import Ledger
+from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans import retrieval as jobs
 from lapsewatch.plans.ledger import cleaned_workspace
 from lapsewatch.retrieval import sequences, vectors
@@ -18,7 +19,8 @@ from lapsewatch.sources.workspace import Workspace
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's products in purchase order, one row per entry, for train and for test."""
     ledger = Ledger.read(spark, data_dir)
-    return sequences.purchase_sequences(ledger.clean, ledger.windows)
+    (hot,) = hot_keys(ledger.valid, ["customer_id"])
+    return sequences.purchase_sequences(ledger.clean, ledger.windows, hot)
 
 
 def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def self_attention_encoder_training(spark: SparkSession, data_dir: str) -> DataF
 
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's unit query vector, from the pretrained vectors of recent purchases."""
-    ledger = Ledger.read(spark, data_dir)
-    return vectors.sequence_vectors(ledger.entries, ledger.windows, _pretrained(spark, data_dir))
+    ledger, items = Ledger.read(spark, data_dir), _pretrained(spark, data_dir)
+    return vectors.sequence_vectors(ledger.by_customer, ledger.windows, items)
 
 
 def exact_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from lapsewatch.ledger.cleaning import PURCHASE_ORDER
 from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows
 from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.running import dense_ids, running_totals
+from lapsewatch.operators.skew import HotKeys
 from lapsewatch.operators.top import first_rows
 from lapsewatch.settings import DEFAULTS
 from lapsewatch.sources.literals import literal_table
@@ -26,15 +27,16 @@ PAD_ID = 0
 FIRST_ITEM_ID = 1
 
 
-def purchase_sequences(lines: DataFrame, windows: Windows) -> DataFrame:
+def purchase_sequences(lines: DataFrame, windows: Windows, hot: HotKeys | None = None) -> DataFrame:
     """Every entry of the train and test sequences that are long enough, numbered from 0.
 
     An earlier window's sequence is the start of a later one's, so lines are numbered only once.
+    Naming the ``hot`` customers makes that cheaper for all the others.
     """
     windows = windows.only(*MIN_ENTRIES)
     counted = {window.name: F.expr(f"int({window.in_history})") for window in windows.members}
     entries = windows.any_history(lines).select("customer_id", *PURCHASE_ORDER).withColumns(counted)
-    numbered = running_totals(entries, ["customer_id"], PURCHASE_ORDER, list(counted))
+    numbered = running_totals(entries, ["customer_id"], PURCHASE_ORDER, list(counted), hot)
 
     position = F.lit(None)
     for name, shortest in MIN_ENTRIES.items():
@@ -88,30 +90,55 @@ def latest_lines(lines: DataFrame, limit: int, order: Sequence[str] = PURCHASE_O
     return first_rows(lines, ["customer_id"], newest_first, limit, "steps_back")
 
 
-def recent_ids(
-    lines: DataFrame, windows: Windows, window_name: str, vocabulary: SizedTable, limit: int
+def latest_known(
+    lines: DataFrame, vocabulary: DataFrame | SizedTable, limit: int, min_entries: int
+) -> DataFrame:
+    """The ``latest_lines`` among those of the vocabulary's products, with their ``item_id``.
+
+    Other lines follow them, with a null id, so that any customer with ``min_entries`` lines has as
+    many rows. A sequence's length can thus be checked without a second pass over the lines.
+    """
+    entries = lookup(lines.select("customer_id", *PURCHASE_ORDER), vocabulary, ["stock_code"])
+    marked = entries.withColumn("known", F.col("item_id").isNotNull())
+    recent = latest_lines(marked, max(limit, min_entries), ["known", *PURCHASE_ORDER])
+    return recent.withColumn("item_id", F.when(F.col("steps_back") < limit, F.col("item_id")))
+
+
+def latest_ids(
+    lines: DataFrame, vocabulary: DataFrame | SizedTable, limit: int, min_entries: int = 1
 ) -> DataFrame:
-    """The last ``limit`` vocabulary ``ids`` of each sequence in the window, oldest first.
+    """The last ``limit`` vocabulary ``ids``, oldest first, of customers with ``min_entries`` lines.
 
     Products outside the vocabulary are dropped first, so a list can be empty.
     """
-    history = windows.only(window_name).any_history(lines).select("customer_id", *PURCHASE_ORDER)
-    known = lookup(history, vocabulary, ["stock_code"], "inner")
-    ids = ordered_list(F.col("item_id"), -F.col("steps_back"))
-    lists = latest_lines(known, limit).groupBy("customer_id").agg(ids.alias("ids"))
-    everyone = sequence_lengths(lines, windows, window_name).join(lists, "customer_id", "left")
-    return everyone.select("customer_id", F.coalesce("ids", F.array()).alias("ids"))
+    ids = F.array_compact(ordered_list(F.col("item_id"), -F.col("steps_back")))
+    return (
+        latest_known(lines, vocabulary, limit, min_entries)
+        .groupBy("customer_id")
+        .agg(ids.alias("ids"), F.count("*").alias("entries"))
+        .where(F.col("entries") >= min_entries)
+    )
+
+
+def recent_ids(
+    lines: DataFrame, windows: Windows, window_name: str, vocabulary: SizedTable, limit: int
+) -> DataFrame:
+    """The ``latest_ids`` of each sequence in the window."""
+    history = windows.only(window_name).any_history(lines)
+    return latest_ids(history, vocabulary, limit, MIN_ENTRIES[window_name])
+
+
+def padded_inputs(lists: DataFrame, length: int) -> DataFrame:
+    """Lists of ``ids`` as ``input_ids`` padded on the right, and how many ids are real."""
+    padded = pad_right(F.col("ids"), length, _padding())
+    return lists.select("customer_id", F.size("ids").alias("n_known"), padded.alias("input_ids"))
 
 
 def scoring_inputs(
     lines: DataFrame, windows: Windows, vocabulary: SizedTable, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each test sequence as ``input_ids`` padded on the right, and how many ids are real."""
-    return recent_ids(lines, windows, "test", vocabulary, length).select(
-        "customer_id",
-        F.size("ids").alias("n_known"),
-        pad_right(F.col("ids"), length, _padding()).alias("input_ids"),
-    )
+    """The ``padded_inputs`` of each test sequence."""
+    return padded_inputs(recent_ids(lines, windows, "test", vocabulary, length), length)
 
 
 def next_item_pairs(

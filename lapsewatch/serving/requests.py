@@ -15,7 +15,6 @@ from lapsewatch.ranking.prompts import OFFER_LENGTH
 from lapsewatch.ranking.replies import latest_replies, reply_order
 from lapsewatch.retrieval.lists import product_lists, with_products
 from lapsewatch.retrieval.search import exact_candidates
-from lapsewatch.retrieval.vectors import history_vectors, usable_vectors
 from lapsewatch.serving.tiers import TIER_COLUMNS, with_tiers
 from lapsewatch.settings import DEFAULTS, Settings
 
@@ -29,11 +28,10 @@ def requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def retrieved_offers(
-    live: DataFrame, lines: DataFrame, item_vectors: DataFrame, settings: Settings = DEFAULTS
+    live: DataFrame, queries: DataFrame, items: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each scored customer's tier, and the products nearest to their latest purchases, if any."""
-    items = usable_vectors(item_vectors, settings.retrieval)
-    nearest = exact_candidates(history_vectors(lines, items, settings.retrieval), items, MAX_TOP_K)
+    """Each scored customer's tier, and the ``items`` nearest to their vector, if it is known."""
+    nearest = exact_candidates(queries.where("n_known > 0"), items, MAX_TOP_K)
     rank = F.col("retrieval_rank")
     products = ordered_list(F.struct("stock_code", "score", rank.alias("rank")), rank)
     lists = nearest.groupBy("customer_id").agg(products.alias("top_products"))
@@ -84,5 +82,5 @@ def _respond(requests: DataFrame, offers: DataFrame, contents: dict[str, Column]
     )
     contents = {name: F.col(name) for name in TIER_COLUMNS} | contents
     granted = {name: F.when(F.col("status") == "ok", value) for name, value in contents.items()}
-    judged = lookup(distinct, offers, ["customer_id"]).withColumn("status", status)
+    judged = lookup(distinct, offers, ["customer_id"], source=requests).withColumn("status", status)
     return judged.select("request_id", "customer_id", "status", *named(granted))

@@ -73,6 +73,7 @@ class EncoderSettings:
 class CallSettings:
     """How hard a language-model service is pressed, and how patiently a call is repeated."""
 
+    prompts_per_batch: int = 100_000
     tasks: int = 8
     threads: int = 4
     attempts: int = 3

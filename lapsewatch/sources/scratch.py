@@ -31,27 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/lapsewatch-{uuid.uuid4().hex}")
+def _new_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    return OwnFolder(spark, f"{parent}/lapsewatch-{uuid.uuid4().hex}")
 
 
 @cache
-def _session_folder(spark: SparkSession) -> OwnFolder:
-    folder = _new_folder(spark)
+def _session_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    folder = _new_folder(spark, parent)
     folder.remove_at_exit()
     return folder
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the application or the enclosing ``scratch_scope`` ends."""
-    folder = _scope.get() or _session_folder(spark)
+    folder = _scope.get() or _session_folder(spark, shared_folder(spark))
     return f"{folder.path}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space taken inside the block, so long-lived jobs do not fill it."""
-    folder = _new_folder(spark)
+    folder = _new_folder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:
         yield

@@ -25,7 +25,8 @@ class Workspace:
     """Parquet tables under ``root`` and CSV reports under ``root/reports``.
 
     A table's schema is noted in its folder after the last data file. The note marks the table as
-    complete and keeps a table without rows readable.
+    complete and keeps a table without rows readable. Only folders that a workspace made itself are
+    ever replaced, so a ``root`` that also holds other data is safe.
     """
 
     spark: SparkSession
@@ -59,7 +60,7 @@ class Workspace:
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table and return a reader of what was stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        writer.partitionBy(*partition_by).parquet(self._claim(name))
         files.write_note(self.spark, f"{self.path(name)}/{SCHEMA_NOTE}", rows.schema.json())
         return self.read(name)
 
@@ -79,10 +80,19 @@ class Workspace:
         numbers = [column for column, kind in rows.dtypes if kind == "double"]
         rounded = rows.withColumns({column: F.round(column, REPORT_DECIMALS) for column in numbers})
         ordered = rounded.coalesce(1).sortWithinPartitions(*rows.columns)
-        ordered.write.csv(self.path(f"reports/{name}"), mode="overwrite", header=True)
+        ordered.write.csv(self._claim(f"reports/{name}"), mode="overwrite", header=True)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a summary twice: unrounded for later jobs, and as CSV for people."""
         stored = self.write(name, rows)
         self.write_csv(name, stored)
         return stored
+
+    def _claim(self, name: str) -> str:
+        """The folder to write to, recorded as this workspace's own before anything is in it."""
+        folder, claim = self.path(name), self.path(f"_claims/{name}.claim")
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, folder):
+                raise FileExistsError(f"{folder} was not made by this workspace and is left alone")
+            files.write_note(self.spark, claim, name)
+        return folder

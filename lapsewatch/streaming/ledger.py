@@ -94,7 +94,9 @@ def customer_totals(
     return start_stream(workspace, "customer_totals", raw, handle, every)
 
 
-def monitor_quality(workspace: Workspace, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def monitor_quality(
+    workspace: Workspace, raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``quality_table`` current from a stream of raw ledger rows.
 
     The state is one row per sales day, so it needs no watermark and any late row still counts.

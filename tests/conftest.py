@@ -12,6 +12,9 @@ from lapsewatch.sources.workspace import Workspace
 from tests.awkward_shop import awkward_tables
 from tests.helpers import write_file
 
+# No job here runs long enough to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,6 +22,8 @@ def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

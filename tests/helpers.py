@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch import sql
 from lapsewatch.sources.literals import literal_table
@@ -53,6 +54,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan that ``explain`` would print."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    """How many of a result's rows each of its non-empty partitions holds."""
+    return [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements over a data folder."""
     with (

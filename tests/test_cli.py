@@ -82,6 +82,11 @@ def test_each_stream_catches_up_and_ends(run, workspace, export, awkward_dir):
     assert all(stored(workspace).read().count() for stored in [*tables, requests.responses_table])
 
 
+def test_health_tells_whether_requests_can_be_answered(run, awkward_dir):
+    assert run("health") == cli.MISSING_INPUT_STATUS
+    assert run("health", "--data", awkward_dir) == 0
+
+
 def test_a_named_query_is_stored(run, workspace, awkward_dir):
     assert run("query", "top_countries", "--data", awkward_dir) == 0
     assert_same_rows(workspace.read("top_countries"), run_sql("top_countries", awkward_dir))

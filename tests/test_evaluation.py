@@ -51,7 +51,10 @@ def test_list_metrics_by_hand(spark):
 
 
 def test_a_lower_brier_score_counts_as_improved(spark):
-    rows = [("baseline", "test", 9, 0.70004, 0.8, 0.2, 0.5), ("expanded", "test", 9, 0.71, 0.7, 0.1, 0.5)]
+    rows = [
+        ("baseline", "test", 9, 0.70004, 0.8, 0.2, 0.5),
+        ("expanded", "test", 9, 0.71, 0.7, 0.1, 0.5),
+    ]
     assert rows_of(feature_set_deltas(literal_table(spark, rows, METRICS))) == [
         ("test", "auc_roc", 0.7, 0.71, 0.01, True),
         ("test", "brier_score", 0.2, 0.1, -0.1, True),
@@ -63,7 +66,8 @@ def test_a_lower_brier_score_counts_as_improved(spark):
 def test_headlines_without_a_source_are_null(spark):
     rows = [(name, "test", 9, 0.8, 0.8, 0.2, 0.5) for name in ("stack", "bgnbd")]
     models = literal_table(spark, rows, METRICS)
-    ablation = literal_table(spark, [("A", 5, 0.0), ("C", 5, 0.3)], "variant_name string, k int, ndcg double")
+    variants = [("A", 5, 0.0), ("C", 5, 0.3)]
+    ablation = literal_table(spark, variants, "variant_name string, k int, ndcg double")
     headlines = headline_numbers(models, feature_set_deltas(models.limit(0)), ablation)
     assert rows_of(headlines) == [("bgnbd", 0.8, None, 0.0, 0.3, None)]
 
@@ -79,7 +83,8 @@ def test_drift_distances_by_hand(spark):
     assert report["steady"] == ("wasserstein", 0, 0, False, False)
     assert report["flag"] == ("jensen_shannon", 0, 0, False, False)
     assert report["gone"] == ("jensen_shannon", None, None, False, False)
-    assert report["place"] == pytest.approx(("jensen_shannon", math.log(2) ** 0.5, None, True, False))
+    farthest = math.log(2) ** 0.5
+    assert report["place"] == pytest.approx(("jensen_shannon", farthest, None, True, False))
 
 
 @pytest.mark.parametrize("shop", ["awkward_dir", "medium_dir"])

@@ -11,8 +11,9 @@ import pytest
 from lapsewatch.features import queries
 from lapsewatch.features.history import History
 from lapsewatch.features.inputs import numeric_features, with_flag_columns
-from lapsewatch.features.tables import baseline_features, expanded_features
+from lapsewatch.features.tables import baseline_features, both_feature_sets, expanded_features
 from lapsewatch.ledger.cleaning import clean_lines
+from lapsewatch.ledger.views import Ledger
 from lapsewatch.ledger.windows import Windows
 from tests.helpers import assert_same_rows, line, rows_of, run_sql, table
 
@@ -67,6 +68,13 @@ def test_nothing_from_the_cutoff_on_reaches_a_feature(spark, build, inputs):
     assert len(numeric_features(with_flag_columns(features))) == inputs
 
 
+def test_both_sets_together_equal_each_by_itself(spark, awkward_dir):
+    ledger = Ledger.read(spark, awkward_dir)
+    baseline, expanded = both_feature_sets(History.of(ledger.stored, ledger.windows))
+    assert_same_rows(baseline.drop("last_country"), run_sql("baseline_features", awkward_dir))
+    assert_same_rows(expanded, run_sql("expanded_features", awkward_dir))
+
+
 @pytest.mark.parametrize("shop", ["awkward_dir", "small_dir"])
 def test_out_of_fold_encoding_equals_brute_force(spark, request, shop):
     rows = queries.target_encoding_out_of_fold(spark, request.getfixturevalue(shop)).collect()

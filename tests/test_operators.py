@@ -13,7 +13,8 @@ from lapsewatch.operators.histogram import histogram
 from lapsewatch.operators.joins import absent_from, lookup
 from lapsewatch.operators.quantiles import describe
 from lapsewatch.operators.running import dense_ids, running_totals
-from lapsewatch.operators.splits import deal_folds, split_holdout
+from lapsewatch.operators.skew import hot_keys
+from lapsewatch.operators.splits import deal_folds, holdout_side
 from lapsewatch.sources.literals import literal_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -23,7 +24,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def skewed_rows(count: int = 900) -> list[tuple[str, int, int]]:
     draw = random.Random(1)
     groups = ["hot"] * 6 + ["a", "b", "z"]
-    return [(draw.choice(groups), n, draw.randrange(-5, 20)) for n in range(count)] + [("one", -1, 3)]
+    rows = [(draw.choice(groups), n, draw.randrange(-5, 20)) for n in range(count)]
+    return [*rows, ("one", -1, 3)]
 
 
 @pytest.fixture
@@ -31,17 +33,22 @@ def skewed(spark):
     return literal_table(spark, skewed_rows(), "name string, n int, amount int")
 
 
-def test_running_totals_carry_over_range_bounds(skewed):
+@pytest.mark.parametrize("hot_rows", [None, 300, 10_000])
+def test_running_totals_carry_over_range_bounds(skewed, hot_rows):
+    hot = hot_rows and hot_keys(skewed, ["name"], hot_rows=hot_rows)[0]
     expected = []
     for name in {row[0] for row in skewed_rows()}:
         group = sorted((row for row in skewed_rows() if row[0] == name), reverse=True)
         sums = list(accumulate(row[2] for row in group))
         expected += [(*row, through, sums[-1]) for row, through in zip(group, sums, strict=True)]
-    assert rows_of(running_totals(skewed, ["name"], [F.desc("n")], ["amount"])) == sorted(expected)
+    totals = running_totals(skewed, ["name"], [F.desc("n")], ["amount"], hot)
+    assert rows_of(totals) == sorted(expected)
 
 
-def test_running_totals_spread_a_hot_group_over_tasks(skewed):
-    totals = running_totals(skewed, ["name"], ["n"], ["amount"])
+@pytest.mark.parametrize("hot_rows", [None, 300])
+def test_running_totals_spread_a_hot_group_over_tasks(skewed, hot_rows):
+    hot = hot_rows and hot_keys(skewed, ["name"], hot_rows=hot_rows)[0]
+    totals = running_totals(skewed, ["name"], ["n"], ["amount"], hot)
     rows = totals.withColumn("task", F.spark_partition_id()).collect()
     per_task = Counter(row.task for row in rows if row.name == "hot")
     assert max(per_task.values()) < 0.6 * per_task.total()
@@ -56,7 +63,8 @@ def test_dense_ids_follow_code_points(spark):
 def test_describe_equals_numpy(skewed):
     for row in describe(skewed, ["name"], "amount", [0, 33, 50, 99, 100]).collect():
         values = [amount for name, _, amount in skewed_rows() if name == row.name]
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.n_values == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert row.mean_value == pytest.approx(np.mean(values))
         assert row.std_value == (pytest.approx(np.std(values, ddof=1)) if len(values) > 1 else None)
         found = [row.p0, row.p33, row.p50, row.p99, row.p100]
@@ -83,7 +91,8 @@ def test_histogram_equals_numpy_for_values_on_edges(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_lookup_equals_a_plain_join(spark, skewed, how, broadcast_bytes):
     facts = skewed.replace("z", None, "name")
-    table = literal_table(spark, [("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "name string, v int")
+    entries = [("hot", 1), ("a", 2), (None, 3), ("unused", 4)]
+    table = literal_table(spark, entries, "name string, v int")
     joined = lookup(facts, table, ["name"], how, broadcast_bytes=broadcast_bytes, rows_per_salt=40)
     assert_same_rows(joined, facts.join(table, "name", how))
 
@@ -116,7 +125,8 @@ def test_folds_are_even_random_and_repeatable(spark):
 
 @pytest.mark.parametrize("count", [1, 5, 99])
 def test_holdout_split_has_the_exact_size(spark, count):
-    sides = dict(rows_of(split_holdout(spark.range(count), "id", 80, seed=42)))
+    keys = spark.range(count)
+    sides = dict(rows_of(keys.select("id", holdout_side(keys.union(keys), "id", 80, seed=42))))
     held = sorted(key for key, side in sides.items() if side == "holdout")
     assert len(held) == count - count * 80 // 100
     assert len(held) < 3 or held[-1] - held[0] >= len(held)

@@ -10,6 +10,7 @@ from lapsewatch.evaluation.recommendations import list_metrics
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.ranking import queries
 from lapsewatch.ranking.factors import negative_samples
+from lapsewatch.ranking.pairs import customer_side
 from lapsewatch.ranking.ranker import held_out, rank_candidates
 from lapsewatch.retrieval.lists import product_lists
 from lapsewatch.retrieval.queries import popular_items_baseline
@@ -34,9 +35,9 @@ def test_the_ranker_beats_retrieval_order_on_unseen_customers(spark, medium_dir)
 
 def test_ranked_lists_are_whole_ordered_and_blind_to_holdout_labels(spark, awkward_dir):
     pairs = materialize(queries.ranking_pairs(spark, awkward_dir))
-    sides = materialize(queries.customer_holdout_split(spark, awkward_dir))
-    unseen = {row.customer_id: row.n_candidates for row in sides.where("side = 'holdout'").collect()}
-    ranked = held_out(rank_candidates(pairs, sides)[1])
+    side = customer_side(read_table(spark, awkward_dir, "stored_candidates"))
+    unseen = dict(rows_of(held_out(queries.customer_holdout_split(spark, awkward_dir))))
+    ranked = held_out(rank_candidates(pairs, side)[1])
 
     offered = {row[:3] for row in rows_of(pairs)}
     for customer, count in unseen.items():
@@ -47,12 +48,12 @@ def test_ranked_lists_are_whole_ordered_and_blind_to_holdout_labels(spark, awkwa
 
     flip = F.col("customer_id").isin(list(unseen)).cast("int")
     flipped = pairs.withColumn("relevance", F.abs(F.col("relevance") - flip))
-    assert_same_rows(held_out(rank_candidates(flipped, sides)[1]), ranked)
+    assert_same_rows(held_out(rank_candidates(flipped, side)[1]), ranked)
 
 
 def test_without_relevant_candidates_retrieval_order_is_kept(spark, small_dir):
     pairs = queries.ranking_pairs(spark, small_dir).withColumn("relevance", F.lit(0))
-    _, ranked = rank_candidates(pairs, queries.customer_holdout_split(spark, small_dir))
+    _, ranked = rank_candidates(pairs, customer_side(pairs))
     assert ranked.count() == ranked.where("final_rank = retrieval_rank").count() > 0
 
 
@@ -101,9 +102,11 @@ def test_negatives_of_a_ledger_are_never_positives(spark, awkward_dir):
 def test_factors_tell_purchases_from_other_candidates(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     scores = queries.factorization_pair_scores(spark, data_dir).toPandas()
-    positives = run_sql("label_period_purchases", data_dir).to_pandas().query("window_name == 'train'")
+    purchases = run_sql("label_period_purchases", data_dir).to_pandas()
+    positives = purchases.query("window_name == 'train'")
     assert len(scores) == read_table(spark, data_dir, "stored_candidates").count()
-    known = scores.customer_id.isin(positives.customer_id) & scores.stock_code.isin(positives.stock_code)
+    known = scores.customer_id.isin(positives.customer_id)
+    known &= scores.stock_code.isin(positives.stock_code)
     assert (scores.known == known).all() and (np.isfinite(scores.pair_score) == known).all()
     judged = scores[known].merge(positives, how="left")
     assert auc(judged.window_name.notna(), judged.pair_score) >= 0.75

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from lapsewatch.features.items import item_catalog
-from lapsewatch.plans.ranking import log_replies
+from lapsewatch.plans.ranking import log_replies, reply_log
 from lapsewatch.ranking.prompts import rerank_prompts
 from lapsewatch.ranking.replies import apply_replies
 from lapsewatch.settings import CallSettings, Settings
@@ -57,7 +57,8 @@ def test_a_prompt_lists_purchases_and_candidates(spark):
     rows = [line(code="B", when="2024-01-02 10:00", description=None), line(description="50% MUG")]
     lines = table(spark, "invoice_lines", rows)
     candidates = [(1, 0, 0, 0.9, None), (1, 1, 1, 0.0625, "A"), (1, 5, 2, -0.1875, "NEW")]
-    prompts = rerank_prompts(lines, item_catalog(lines), table(spark, "stored_candidates", candidates))
+    offered = table(spark, "stored_candidates", candidates)
+    prompts = rerank_prompts(lines, item_catalog(lines), offered)
     assert prompts.first().prompt.split("\n") == [
         "Customer's recent purchases:",
         "- A: 50% MUG",
@@ -89,3 +90,12 @@ def test_calls_are_retried_and_a_rerun_sends_only_what_is_open(spark, workspace)
     assert first == [(1, 0, "first: same"), (2, 1, None), (3, 2, "first: old")]
     second = send(lambda instructions, prompt: f"second: {prompt}", "same", "refused", "new")
     assert second == [*first, (4, 1, "second: refused"), (5, 2, "second: new")]
+
+
+def test_replies_are_logged_batch_by_batch(spark, workspace):
+    prompts = literal_table(spark, enumerate("abcde"), "customer_id bigint, prompt string")
+    settings = Settings(calls=CallSettings(prompts_per_batch=2))
+    log_replies(workspace, prompts, lambda instructions, prompt: prompt.upper(), settings)
+    logged = reply_log(workspace)
+    batches = [rows_of(logged.batch(n).select("reply_id", "reply_text")) for n in logged.batches()]
+    assert batches == [[(1, "A"), (2, "B")], [(3, "C"), (4, "D")], [(5, "E")]]

@@ -6,16 +6,18 @@ import pytest
 from lapsewatch.evaluation.recommendations import list_metrics
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.plans import names
+from lapsewatch.plans.campaign import ServingTables
 from lapsewatch.plans.ledger import cleaned_workspace, stored_lines
 from lapsewatch.plans.retrieval import retrieve
 from lapsewatch.retrieval import attention, queries
 from lapsewatch.retrieval.approximate import approximate_candidates
-from lapsewatch.retrieval.encoder import Encoder
+from lapsewatch.retrieval.encoder import Encoder, train_encoder
 from lapsewatch.retrieval.lists import product_lists
 from lapsewatch.retrieval.search import exact_candidates
 from lapsewatch.retrieval.sequences import scoring_inputs
-from lapsewatch.settings import RetrievalSettings, Settings
+from lapsewatch.settings import EncoderSettings, RetrievalSettings, Settings
 from lapsewatch.sources.literals import literal_table
+from lapsewatch.sources.scratch import materialize
 from tests.helpers import rows_of, run_sql, table
 
 
@@ -115,6 +117,34 @@ def test_the_encoder_gives_unit_vectors_and_zeros_for_unknown_products(spark, re
         assert np.linalg.norm(embedding) == pytest.approx(min(n_known, 1))
 
 
+def test_requests_are_answered_with_the_stored_encoder(spark, awkward_dir):
+    settings = Settings(retrieval=RetrievalSettings(use_encoder=True))
+    workspace = cleaned_workspace(spark, awkward_dir)
+    candidates = retrieve(workspace, settings).where("score != 0")
+    expected = dict(rows_of(product_lists(candidates, 1)))
+    scores = [(customer, "test", names.STACK, 0.5) for customer in expected]
+    workspace.write(names.scores(names.STACK), table(spark, "model_scores", scores))
+    lines, windows = stored_lines(workspace)
+    workspace.write(names.CLEAN_LINES, materialize(windows.any_history(lines)))
+
+    offers = ServingTables.from_workspace(workspace, settings).offers(None, settings)
+    best = offers.selectExpr("customer_id", "array(top_products[0].stock_code)")
+    assert dict(rows_of(best)) == expected
+
+
+def test_products_beyond_the_encoders_size_share_its_rows(spark):
+    settings = Settings(
+        retrieval=RetrievalSettings(recent_purchases=3), encoder=EncoderSettings(product_rows=4)
+    )
+    rows = [(1, [1, 6, 0], [6, 9, 0]), (2, [9, 3, 2], [3, 2, 5])]
+    schema = "customer_id bigint, input_ids array<bigint>, target_ids array<bigint>"
+    encoder, _ = train_encoder(literal_table(spark, rows, schema), 9, settings)
+    assert len(encoder.weights["item"]) == 5
+    vocabulary = spark.range(1, 10).selectExpr("string(id) AS stock_code", "id AS item_id")
+    vectors = [row[2] for row in rows_of(encoder.item_vectors(vocabulary))]
+    assert len(vectors) == 9 and vectors[0] == vectors[4] == vectors[8] != vectors[1]
+
+
 @pytest.fixture
 def weights():
     random = np.random.default_rng(0)

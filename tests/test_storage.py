@@ -5,12 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from lapsewatch.sources import files
-from lapsewatch.sources.increments import AppendTable, UpsertTable
+from lapsewatch.operators.joins import absent_from
+from lapsewatch.sources import files, increments
+from lapsewatch.sources.increments import AppendTable, LineTable, UpsertTable
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from lapsewatch.sources.tables import LINE_COLUMNS
 from lapsewatch.sources.workspace import MissingTableError
-from tests.helpers import rows_of
+from tests import helpers
+from tests.helpers import line, rows_of
 
 
 @pytest.fixture
@@ -24,6 +27,22 @@ def test_a_rerun_replaces_every_partition(workspace, pairs):
     assert workspace.write("t", pairs(), "key").columns == ["key", "value"]
 
 
+def test_a_folder_of_other_data_is_never_replaced(workspace, pairs):
+    pairs(("theirs", 1)).write.parquet(workspace.path("t"))
+    with pytest.raises(FileExistsError, match="left alone"):
+        workspace.write("t", pairs(("ours", 2)))
+    assert rows_of(workspace.spark.read.parquet(workspace.path("t"))) == [("theirs", 1)]
+
+
+def test_an_annotation_goes_with_its_table(workspace, pairs):
+    workspace.write("t", pairs(("a", 1)))
+    workspace.annotate("t", "origin", "first run")
+    assert workspace.annotation("t", "origin") == "first run"
+    workspace.write("t", pairs(("a", 2)))
+    with pytest.raises(MissingTableError):
+        workspace.annotation("t", "origin")
+
+
 def test_an_unfinished_table_counts_as_missing(workspace, pairs):
     pairs(("a", 1)).write.parquet(workspace.path("t"))
     Path(workspace.path("t/_schema.json")).write_text('{"fields":')
@@ -32,7 +51,8 @@ def test_an_unfinished_table_counts_as_missing(workspace, pairs):
 
 
 def test_published_reports_are_rounded_only_in_csv(spark, workspace):
-    stored = workspace.publish("r", literal_table(spark, [("x", 0.123456)], "name string, v double"))
+    rows = literal_table(spark, [("x", 0.123456)], "name string, v double")
+    stored = workspace.publish("r", rows)
     (report,) = Path(workspace.path("reports/r")).glob("*.csv")
     assert report.read_text().split() == ["name,v", "x,0.1235"]
     assert stored.first().v == 0.123456
@@ -51,12 +71,30 @@ def test_inserts_skip_stored_rows_and_replayed_batches(workspace, pairs):
 def test_a_batch_stopped_midway_is_invisible_and_rewritten(workspace, pairs):
     table = AppendTable(workspace, "t")
     table.write(pairs(("a", 1)))
-    pairs(("b", 2)).write.parquet(workspace.path("t/batch_no=1"))
+    table.write(pairs(("b", 2)))
+    Path(workspace.path("t/batch_no=1/_schema.json")).unlink()
     assert rows_of(table.read()) == [("a", 1)]
     table.insert_new(pairs(("b", 2), ("c", 3)), ["key"])
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_new_lines_are_checked_only_against_their_own_days(spark, workspace, monkeypatch):
+    def insert(*days):
+        rows = [line(when=f"2024-01-{day:02d} 23:59") for day in days]
+        lines = helpers.table(spark, "invoice_lines", rows)
+        return [row[4].day for row in rows_of(table.insert_new(lines, LINE_COLUMNS))]
+
+    def counting(rows, stored, keys):
+        compared.append(stored.count())
+        return absent_from(rows, stored, keys)
+
+    table, compared = LineTable(workspace, "t"), []
+    monkeypatch.setattr(increments, "absent_from", counting)
+    assert insert(*range(1, 21)) == list(range(1, 21))
+    assert (insert(2, 20, 21), insert()) == ([21], [])
+    assert compared == [2, 0] and table.read().columns == list(LINE_COLUMNS)
+
+
 def test_upserts_keep_the_newest_row_across_snapshots(workspace, pairs):
     table, expected = UpsertTable(workspace, "t", ["key"], snapshot_every=3), {}
     for number, keys in enumerate(["ab", "b", "", "c", "ad", "b", "e"]):
@@ -78,6 +116,7 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "x"})) == "x"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "x"})
+    assert shared_folder(configured) == "x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

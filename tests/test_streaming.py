@@ -44,6 +44,10 @@ def run_with_restarts(deliver, start):
     start().awaitTermination()
 
 
+def file_by_file(spark, folder):
+    return watch_table(spark, str(folder), "invoice_lines", files_per_batch=1)
+
+
 def parquet_delivery(spark, folder, name):
     rows = awkward_tables()[name]
     return lambda part: write_file(spark, folder / f"{part}.parquet", name, rows[part::3])
@@ -55,7 +59,7 @@ def test_customer_totals(spark, workspace, tmp_path, awkward_dir, fail_after_wri
     fail_after_write(writes)
     run_with_restarts(
         parquet_delivery(spark, inbox, "invoice_lines"),
-        lambda: ledger.customer_totals(workspace, watch_table(spark, str(inbox), "invoice_lines", 1)),
+        lambda: ledger.customer_totals(workspace, file_by_file(spark, inbox)),
     )
     expected = run_sql("stream_customer_totals", awkward_dir)
     assert_same_rows(ledger.totals_table(workspace).read(), expected)
@@ -66,7 +70,7 @@ def test_daily_quality(spark, workspace, tmp_path, awkward_dir, fail_after_write
     fail_after_write(2)
     run_with_restarts(
         parquet_delivery(spark, inbox, "invoice_lines"),
-        lambda: ledger.monitor_quality(workspace, watch_table(spark, str(inbox), "invoice_lines", 1)),
+        lambda: ledger.monitor_quality(workspace, file_by_file(spark, inbox)),
     )
     expected = run_sql("stream_daily_quality", awkward_dir)
     assert_same_rows(ledger.quality_table(workspace).read(), expected)
