@@ -26,6 +26,7 @@ log = logging.getLogger("lapsewatch")
 
 DRIFT_STATUS = 1
 MISSING_INPUT_STATUS = 3
+FAILURE_STATUS = 4
 STREAMS = ("exports", "totals", "quality", "requests")
 
 
@@ -34,12 +35,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or _new_session(args.command)
     try:
+        spark = SparkSession.getActiveSession() or _new_session(args.command)
         return args.run(Workspace(spark, args.workspace), _settings(args), args) or 0
     except MissingTableError as error:
         log.error("%s", error)
         return MISSING_INPUT_STATUS
+    except Exception:
+        # Python's own status for this is 1, which a scheduler would take for drift.
+        log.exception("%s failed", args.command)
+        return FAILURE_STATUS
 
 
 def _new_session(command: str) -> SparkSession:

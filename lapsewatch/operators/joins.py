@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class SizedTable:
         figures = ["count(*)", f"coalesce(sum({row_bytes(table.schema)}), 0)"]
         return cls(rows, *(rows.coalesce(1) if small else rows).selectExpr(*figures).first())
 
+    def narrowed(self, *columns: str) -> SizedTable:
+        """Some of the columns, perhaps renamed. A size that allows a broadcast stays as a bound."""
+        rows = self.rows.selectExpr(*columns)
+        return replace(self, rows=rows) if self.size_in_bytes <= BROADCAST_BYTES else self.of(rows)
+
 
 def lookup(
     facts: DataFrame,

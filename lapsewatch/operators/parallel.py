@@ -50,9 +50,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*keys))
 
 
-def spread_few_files(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """``spread`` a stored table if it has fewer files than there are cores; else leave it be."""
-    few = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+def spread_small_scan(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` a stored table if it is read by fewer tasks than there are cores."""
+    few = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
     return spread(rows, *keys) if few else rows
 
 

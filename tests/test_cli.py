@@ -64,6 +64,7 @@ def test_drift_sets_the_exit_status(spark, run, workspace):
     assert run("drift", workspace.path("old"), workspace.path("old")) == 0
     assert run("drift", workspace.path("old"), workspace.path("new")) == 1
     assert workspace.read(names.DRIFT_REPORT).first().ks_statistic == pytest.approx(0.5)
+    assert run("drift", workspace.path("old"), workspace.path("absent")) == cli.FAILURE_STATUS
 
 
 def test_tiers_of_a_chosen_model(run, workspace, awkward_dir):
