@@ -44,8 +44,8 @@ def products(history: History) -> DataFrame:
 
 def rated_products(history: History) -> DataFrame:
     """As ``products``, with their lines and each one's popularity and price at the cutoff."""
-    bought = _totals(history, history.lines, "stock_code", n_lines="count(*)")
-    totals = item_totals(history.lines, history.windows)
+    bought = _totals(history, history.clean, "stock_code", n_lines="count(*)")
+    totals = item_totals(history.clean, history.windows, history.lines)
     ratings = totals.drop("item_n_customers", "item_total_revenue")
     return lookup(bought, with_popularity_rank(ratings), ITEM_KEY)
 

@@ -16,29 +16,28 @@ SUMS = {"n_lines": "sum(n_lines)", "revenue": "sum(revenue)", "quantity": "sum(q
 
 @dataclass(frozen=True)
 class History:
-    """Purchase lines, and the windows at whose cutoffs they are looked at.
+    """Three views of the purchases, and the windows at whose cutoffs they are looked at.
 
-    ``sales`` has rows of ``n_lines`` clean lines each, for sums that do not tell products apart.
+    ``lines`` has each purchase at least once, which will do for dates and distinct counts.
+    ``clean`` has each exactly once. ``sales`` has rows of ``n_lines`` clean lines each, for sums
+    that do not tell products apart.
     """
 
     lines: DataFrame
+    clean: DataFrame
     sales: DataFrame
     windows: Windows
 
     @classmethod
-    def of(cls, lines: DataFrame, windows: Windows) -> History:
+    def of(cls, clean: DataFrame, windows: Windows) -> History:
         """The history of clean lines."""
-        return cls(lines, lines.selectExpr("*", "1L AS n_lines"), windows)
+        return cls(clean, clean, clean.selectExpr("*", "1L AS n_lines"), windows)
 
     @classmethod
     def of_raw(cls, ledger: Ledger, *window_names: str) -> History:
-        """The history of a raw ledger, in the named windows or in all, without a clean copy of it.
-
-        Only the ``sales`` are freed of repeats. That is exact for every family but ``taste``, as
-        the others take just dates and distinct products from the lines.
-        """
-        clean = cls.of(ledger.by_customer, ledger.windows.only(*window_names))
-        return replace(clean, lines=ledger.valid)
+        """The history of a raw ledger in the named windows, or in all, without a stored copy."""
+        history = cls.of(ledger.by_customer, ledger.windows.only(*window_names))
+        return replace(history, lines=ledger.valid)
 
     def rolled_up(self) -> History:
         """Store the ``sales`` with one row per invoice, time and country, for many readers.

@@ -51,14 +51,19 @@ def clean_lines_by_customer(
     """The ``clean_lines``, laid out so that sums by customer or order shrink before their shuffle.
 
     The one shuffle that brings repeats together also brings each customer's lines together, or
-    each order's for a customer too large for one task. If even an order is too large, as when one
-    line is repeated endlessly, that layout is given up for the even spread of ``clean_lines``.
+    each order's for a customer too large for one task. An order that is itself too large, as when
+    one line is repeated endlessly, is thinned out and spread evenly by ``clean_lines`` instead.
     """
     known = raw.select("customer_id", "invoice").where(F.col("customer_id").isNotNull())
     customers, orders = hot_keys(known, ["customer_id"], ["customer_id", "invoice"])
-    if orders.counts:
-        return clean_lines(raw, non_product_codes)
-
     place = f"if({customers.condition}, {orders.key_hash}, {customers.key_hash})"
-    placed = valid_lines(raw, non_product_codes).selectExpr(*LINE_COLUMNS, f"{place} AS _place")
-    return with_revenue(placed.repartition("_place").distinct().drop("_place"))
+    ordinary = with_revenue(
+        valid_lines(raw.where(f"NOT {orders.condition}"), non_product_codes)
+        .selectExpr(*LINE_COLUMNS, f"{place} AS _place")
+        .repartition("_place")
+        .distinct()
+        .drop("_place")
+    )
+    if not orders.counts:
+        return ordinary
+    return ordinary.union(clean_lines(raw.where(orders.condition), non_product_codes))

@@ -68,9 +68,8 @@ def test_nothing_from_the_cutoff_on_reaches_a_feature(spark, build, inputs):
     assert len(numeric_features(with_flag_columns(features))) == inputs
 
 
-def test_both_sets_together_equal_each_by_itself(spark, awkward_dir):
-    ledger = Ledger.read(spark, awkward_dir)
-    baseline, expanded = both_feature_sets(History.of(ledger.stored, ledger.windows))
+def test_both_sets_together_from_a_raw_ledger_equal_each_by_itself(spark, awkward_dir):
+    baseline, expanded = both_feature_sets(History.of_raw(Ledger.read(spark, awkward_dir)))
     assert_same_rows(baseline.drop("last_country"), run_sql("baseline_features", awkward_dir))
     assert_same_rows(expanded, run_sql("expanded_features", awkward_dir))
 

@@ -44,19 +44,21 @@ def fingerprint(lines):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("hot", SHARED_COLUMNS)
-def test_cleaning_takes_one_even_shuffle(spark, hot):
+def test_cleaning_shuffles_each_line_once_and_evenly(spark, hot):
     raw = lopsided_ledger(spark, SHARED_COLUMNS[hot])
     lines = clean_lines_by_customer(raw)
-    _, before_the_shuffle = plan_of(lines).split("Exchange")
-    assert ("HashAggregate" in before_the_shuffle) == (hot != "customer")
+    *branches, _ = plan_of(lines).split("Range (")
+    assert [branch.count("Exchange") for branch in branches] == [1] * (1 + (hot != "customer"))
+    assert ("HashAggregate" in branches[-1].split("Exchange")[1]) == (hot != "customer")
     sizes = rows_per_task(lines)
     assert max(sizes) < sum(sizes) / 5
     assert fingerprint(lines) == fingerprint(clean_lines(raw))
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_cleaning_keeps_all_but_hot_customers_together(spark):
-    lines = clean_lines_by_customer(lopsided_ledger(spark, {"customer_id"}))
+@pytest.mark.parametrize("hot", ["customer", "order"])
+def test_cleaning_keeps_all_but_hot_customers_together(spark, hot):
+    lines = clean_lines_by_customer(lopsided_ledger(spark, SHARED_COLUMNS[hot]))
     places = lines.select("customer_id", F.spark_partition_id()).distinct()
     assert rows_of(places.groupBy("customer_id").count().where("count > 1")) == [(-1, 8)]
 
