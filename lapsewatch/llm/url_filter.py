@@ -49,7 +49,8 @@ class Mining:
 
     FP-growth lists every subset of a frequent URL's tokens. So it is given the ``max_vocabulary``
     frequent tokens that say most about the verdict, and of each URL the best ``max_url_tokens`` of
-    these. That also bounds the number of rules, whatever the data. Matching uses all tokens.
+    these. That also bounds the number of rules, whatever the data. Rules are then measured, and
+    later matched, on all tokens.
     """
 
     min_support: float = 0.01
@@ -131,14 +132,20 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[TokenRule
     found = model.associationRules.where(
         F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= mining.max_rule_tokens)
     )
+    candidates = [
+        (tuple(sorted(tokens, key=lambda token: (frequency[token], token))), verdict)
+        for tokens, (verdict,) in found.select("antecedent", "consequent").collect()
+    ]
+    tallies = (
+        _with_matches(examples, candidates)
+        .where(F.col("place").isNotNull())
+        .groupBy("place")
+        .agg(F.count("*"), F.count_if(F.col("verdict") == F.col("outcome")))
+    )
     rules = [
-        TokenRule(
-            tuple(sorted(row.antecedent, key=lambda token: (frequency[token], token))),
-            row.consequent[0],
-            row.confidence,
-            row.support,
-        )
-        for row in found.collect()
+        TokenRule(*candidates[place], right / matched, right / urls)
+        for place, matched, right in tallies.collect()
+        if right / matched >= mining.min_confidence
     ]
     return sorted(
         _most_general(rules, base_rate),
@@ -155,31 +162,41 @@ def judge_urls(
     rule decided. A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A
     null ``page_id`` is an id like any other, equal rows count once, and other columns are ignored.
     """
-    index = literal_table(
-        pages.sparkSession,
-        [(rule.tokens[0], place, *rule[:3]) for place, rule in enumerate(token_rules)],
-        "token string, place int, needs array<string>, outcome string, confidence double",
-    )
     listed = apply_site_rules(pages, site_rules)
-    tokens = F.when(F.col("rule").isNull(), url_tokens(F.col("url")))
-    used = F.lit(sorted({token for rule in token_rules for token in rule.tokens}))
-    matched = F.size(F.array_except("needs", "tokens")) == 0
-    first = F.min(F.when(matched, F.struct("place", "needs", "outcome", "confidence")))
+    undecided = listed.withColumn("tokens", F.when(F.isnull("rule"), url_tokens(F.col("url"))))
+    confidences = F.lit([float(rule.confidence) for rule in token_rules]).cast("array<double>")
     return (
-        listed.withColumn("tokens", F.array_intersect(used.cast("array<string>"), tokens))
-        .withColumn("token", F.explode_outer("tokens"))
-        .join(F.broadcast(index), "token", "left")
+        _with_matches(undecided, [(rule.tokens, rule.verdict) for rule in token_rules])
         .groupBy(*listed.columns)
-        .agg(first.alias("mined"))
+        .agg(F.min_by(F.struct("place", "needs", "outcome"), "place").alias("mined"))
         .select(
             *listed.columns[:-1],
             F.coalesce("verdict", "mined.outcome", F.lit(ALLOW)).alias("verdict"),
             F.array_join("mined.needs", " ").alias("mined_rule"),
-            "mined.confidence",
+            F.get(confidences, "mined.place").alias("confidence"),
         )
     )
 
 
+def _with_matches(urls: DataFrame, rules: Sequence[tuple[tuple[str, ...], str]]) -> DataFrame:
+    """Look the URLs' ``tokens`` up in the inverted index of the rules.
+
+    Each URL comes back at least once. ``place`` is the number of a rule that it matches, or null.
+    """
+    index = literal_table(
+        urls.sparkSession,
+        [(tokens[0], place, tokens, verdict) for place, (tokens, verdict) in enumerate(rules)],
+        "token string, place int, needs array<string>, outcome string",
+    )
+    used = F.lit(sorted({token for tokens, _ in rules for token in tokens})).cast("array<string>")
+    return (
+        urls.withColumn("tokens", F.array_intersect(used, "tokens"))
+        .withColumn("token", F.explode_outer("tokens"))
+        .join(F.broadcast(index), "token", "left")
+        .withColumn("place", F.when(F.size(F.array_except("needs", "tokens")) == 0, F.col("place")))
+    )
+
+
 def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, number), F.lit(""))
 
