@@ -6,10 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.matrices import to_lists
+
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
 
@@ -69,3 +73,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_fixed_order(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """Lay ``count`` rows out by their unique keys alone, so that seeded learners repeat."""
     return rows.repartition(task_count(rows.sparkSession, count), *keys).sortWithinPartitions(*keys)
+
+
+def summed_over_tasks(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], width: int
+) -> np.ndarray:
+    """The total of the ``width`` numbers that ``measure`` gives for each batch of ``rows``.
+
+    Spark adds up the tasks' sums, so what comes back does not grow with their number.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(measure, filter(len, batches)), np.zeros(width))
+        yield pa.record_batch({"sums": to_lists(sums[None])})
+
+    parts = rows.mapInArrow(task, "sums array<double>").select(F.posexplode("sums"))
+    places, totals = (column.to_numpy() for column in parts.groupBy("pos").sum("col").toArrow())
+    return np.bincount(places, totals, width).astype(float)
