@@ -6,17 +6,23 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.catalog import named_queries
 from lapsewatch.features.items import item_catalog
+from lapsewatch.ledger.labels import label_purchases
 from lapsewatch.plans import campaign, churn, ledger, monitoring, names, ranking, report
+from lapsewatch.plans.models import score_customers
 from lapsewatch.plans.offline import PHASES, OfflineRun
+from lapsewatch.plans.retrieval import window_candidates
+from lapsewatch.plans.update import update_actions
 from lapsewatch.ranking.prompts import rerank_prompts
 from lapsewatch.serving.tiers import DEPLOYED_MODEL, live_scores
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import read_exports, watch_exports
+from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import read_at, table_path, watch_table
 from lapsewatch.sources.workspace import MissingTableError, Workspace
 from lapsewatch.streaming import ledger as ledger_streams
@@ -92,12 +98,56 @@ def _retrain_on_drift(workspace: Workspace, settings: Settings, args: Namespace)
 
 def _merge(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Merge CSV exports into the clean table, begun from the ledger, and refresh the labels."""
-    if not ledger.merged_lines(workspace).batches():
-        ledger.start_merged_lines(workspace, _raw_ledger(workspace, args), settings)
+    if not workspace.has(names.CLEAN_LINES):
+        ledger.label_customers(workspace, _raw_ledger(workspace, args), settings)
     ledger.merge_exports(workspace, read_exports(workspace.spark, args.exports), settings)
     ledger.refresh_labels(workspace, settings)
 
 
+def _update(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Renew labels, features, drift report, classifier and actions after lines were merged."""
+    update_actions(workspace, _item_vectors(workspace, args), settings)
+
+
+def _score(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Score every customer with the three stored churn models."""
+    as_of = args.date or ledger.stored_last_day(workspace) + timedelta(days=1)
+    score_customers(workspace, ledger.stored_lines(workspace)[0], as_of, settings)
+
+
+def _train_ranker(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Train and store a ranker on the candidates and churn scores of the val window."""
+    scores = live_scores(read_at(workspace.spark, args.scores, "model_scores"), args.model, "val")
+    candidates = window_candidates(workspace, _item_vectors(workspace, args), "val", settings)
+    ranking.train_ranker(workspace, materialize(candidates), scores, settings)
+
+
+def _rerank(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Reorder a Parquet table of candidates with the stored ranker and churn scores."""
+    live = report.stack_live_scores(workspace)
+    ranking.rerank(workspace, workspace.spark.read.parquet(args.candidates), live, settings)
+
+
+def _train_factors(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Learn and store customer and product factors from the purchases of the train window."""
+    lines, windows = ledger.stored_lines(workspace, settings)
+    ranking.train_factors(workspace, label_purchases(lines, windows.only("train")), settings)
+
+
+def _score_pairs(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Score a Parquet table of customer and product pairs with the stored factors."""
+    model = ranking.stored_factors(workspace)
+    workspace.write(names.PAIR_SCORES, model.score(workspace.spark.read.parquet(args.pairs)))
+
+
+def _locate(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Print the folders that now make up a stored table, model or report."""
+    newest = workspace.version(args.name)
+    for number, _ in newest.notes.get("earlier", []):
+        print(workspace.path(args.name, number))
+    print(newest.folder)
+
+
 def _tiers(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Apply one scoring run to the stored risk tiers."""
     scores = read_at(workspace.spark, args.scores, "model_scores")
@@ -107,8 +157,8 @@ def _tiers(workspace: Workspace, settings: Settings, args: Namespace) -> None:
 def _answer(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Answer a Parquet table of recommendation requests."""
     requests = read_at(workspace.spark, args.requests, "recommend_requests")
-    tables = _serving_tables(workspace, settings, args)
-    campaign.answer_requests(workspace, requests, tables, settings)
+    answer = campaign.answer_requests_ranked if args.ranked else campaign.answer_requests
+    answer(workspace, requests, _serving_tables(workspace, args), settings)
 
 
 def _answer_reranked(workspace: Workspace, settings: Settings, args: Namespace) -> None:
@@ -125,12 +175,12 @@ def _answer_reranked(workspace: Workspace, settings: Settings, args: Namespace)
 
 def _health(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Report whether the scores, vectors and lines that answers need are there."""
-    _serving_tables(workspace, settings, args).check()
+    _serving_tables(workspace, args).check()
 
 
 def _ask_model(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     """Ask a language model to reorder each customer's stored candidates, and log its replies."""
-    lines = workspace.read(names.CLEAN_LINES)
+    lines, _ = ledger.stored_lines(workspace)
     prompts = rerank_prompts(lines, item_catalog(lines), workspace.read(names.CANDIDATES))
     ranking.log_replies(workspace, prompts, pkgutil.resolve_name(args.client), settings)
 
@@ -143,7 +193,7 @@ def _stream(workspace: Workspace, settings: Settings, args: Namespace) -> None:
         query = ledger_streams.clean_exports(workspace, lines, every, settings)
     elif args.kind == "requests":
         requests = watch_table(spark, args.folder, "recommend_requests", at_once)
-        tables = _serving_tables(workspace, settings, args)
+        tables = _serving_tables(workspace, args)
         query = request_streams.answer_requests(workspace, requests, tables, every, settings)
     elif args.kind == "totals":
         raw = watch_table(spark, args.folder, "invoice_lines", at_once)
@@ -177,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         return add
 
     serving_help = "data folder to answer from (default: the workspace's own models)"
+    vectors_help = "Parquet table of product vectors (default: the workspace's own)"
     command("ingest", _ingest)("exports", help="CSV export, or folder of them")
     command("labels", _labels, reads_ledger=True)
     add = command("retrain", _retrain, reads_ledger=True)
@@ -189,12 +240,24 @@ def _parser() -> argparse.ArgumentParser:
     add("current", help="feature table to check")
     command("retrain-on-drift", _retrain_on_drift)
     command("merge", _merge, reads_ledger=True)("exports", help="CSV export, or folder of them")
+    command("update", _update)("--vectors", help=vectors_help)
+    add = command("score", _score)
+    add("--date", type=date.fromisoformat, help="first day to predict (default: after the last)")
+    add = command("train-ranker", _train_ranker)
+    add("scores", help="Parquet table of model scores")
+    add("--model", default=DEPLOYED_MODEL)
+    add("--vectors", help=vectors_help)
+    command("rerank", _rerank)("candidates")
+    command("train-factors", _train_factors)
+    command("score-pairs", _score_pairs)("pairs")
+    command("locate", _locate)("name")
     add = command("tiers", _tiers)
     add("scores", help="Parquet table of model scores")
     add("--model", default=DEPLOYED_MODEL)
     add("--window", default="test")
     add = command("answer", _answer)
     add("requests")
+    add("--ranked", action="store_true", help="order by the stored ranker and prepare prompts")
     add("--data", help=serving_help)
     command("answer-reranked", _answer_reranked)("requests")
     command("health", _health)("--data", help=serving_help)
@@ -225,9 +288,13 @@ def _raw_ledger(workspace: Workspace, args: Namespace) -> DataFrame:
     return ledger.read_ledger(workspace, _ledger_path(args), args.csv)
 
 
-def _serving_tables(
-    workspace: Workspace, settings: Settings, args: Namespace
-) -> campaign.ServingTables:
+def _item_vectors(workspace: Workspace, args: Namespace) -> DataFrame:
+    if args.vectors:
+        return read_at(workspace.spark, args.vectors, "item_vectors")
+    return workspace.read(names.ITEM_VECTORS)
+
+
+def _serving_tables(workspace: Workspace, args: Namespace) -> campaign.ServingTables:
     if args.data:
         return campaign.ServingTables.from_data(workspace.spark, args.data)
-    return campaign.ServingTables.from_workspace(workspace, settings)
+    return campaign.ServingTables.from_workspace(workspace)

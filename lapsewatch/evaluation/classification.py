@@ -53,6 +53,14 @@ def score_metrics(scored: DataFrame) -> DataFrame:
     return _metrics(lookup(curve, decision_thresholds(curve), SCORE_TABLE), SCORE_TABLE)
 
 
+def threshold_metrics(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The ``score_metrics`` at each given threshold, numbered from 1 in ``threshold_no``."""
+    given = F.posexplode(F.lit(list(map(float, thresholds))).cast("array<double>"))
+    curve = score_curve(scored, SCORE_TABLE).select("*", given.alias("place", "threshold"))
+    numbered = curve.withColumn("threshold_no", F.col("place") + 1)
+    return _metrics(numbered, [*SCORE_TABLE, "threshold_no"])
+
+
 def segment_metrics(scored: DataFrame, percents: Sequence[int] = RISK_PERCENTS) -> DataFrame:
     """One model's measures among the customers at or above each quantile of its scores.
 

@@ -24,6 +24,12 @@ def churn_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.score_metrics(with_labels(_scores(spark, data_dir), labels))
 
 
+def metrics_at_given_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each stored model's decisions at the thresholds of the settings."""
+    scored = with_labels(_scores(spark, data_dir), Ledger.read(spark, data_dir).labels())
+    return classification.threshold_metrics(scored, DEFAULTS.thresholds)
+
+
 def best_model_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model that wins each headline metric on the test window."""
     return comparisons.best_models(churn_score_metrics(spark, data_dir))

@@ -175,15 +175,19 @@ def country(leading: Sequence[str]) -> Family:
         "last_country": "max(struct(last_line, country)).country",
         "country_changes": "count(country)",
     }
-    flags = [F.col("last_country").eqNullSafe(name).cast("int") for name in leading]
-    flags += [F.lit(0)] * (COUNTRY_FLAGS - len(flags))
     return Family(
         columns=["last_country", "country_flags"],
         measures={grains.countries: measures},
-        derived={"country_flags": F.array(*flags)},
+        derived={"country_flags": country_flags(leading)},
     )
 
 
+def country_flags(leading: Sequence[str]) -> Column:
+    """For each of the ``leading`` countries, 1 if it is the ``last_country``; padded with zeros."""
+    flags = [F.col("last_country").eqNullSafe(name).cast("int") for name in leading]
+    return F.array(*flags, *[F.lit(0)] * (COUNTRY_FLAGS - len(flags)))
+
+
 def order_averages() -> Family:
     """Means per order and simple ratios. Builds on ``rfm``, ``order_gaps`` and 30-day revenue."""
     derived = {

@@ -71,30 +71,38 @@ def feature_table(
     return table.select("*", *named(derived)).select(*CUSTOMER_KEY, *(columns or _columns(chosen)))
 
 
-def country_family(history: History) -> Family:
-    """The country features, flagged against the most frequent countries of the whole ledger."""
-    return families.country(top_country_names(history.sales, COUNTRY_FLAGS))
+def leading_countries(history: History) -> list[str]:
+    """The most frequent countries of the whole ledger, one for each flag."""
+    return top_country_names(history.sales, COUNTRY_FLAGS)
 
 
-def baseline_features(history: History) -> DataFrame:
+def country_family(history: History, countries: Sequence[str] | None = None) -> Family:
+    """The country features, flagged against ``countries`` or else the ``leading_countries``."""
+    return families.country(leading_countries(history) if countries is None else countries)
+
+
+def baseline_features(history: History, countries: Sequence[str] | None = None) -> DataFrame:
     """The 25 numeric baseline features, with ``last_country`` and its flags."""
     history = history.rolled_up()
-    chosen = [*_baseline_families(), country_family(history)]
+    chosen = [*_baseline_families(), country_family(history, countries)]
     return feature_table(history, chosen, BASELINE_COLUMNS)
 
 
-def expanded_features(history: History, settings: Settings = DEFAULTS) -> DataFrame:
+def expanded_features(
+    history: History, settings: Settings = DEFAULTS, countries: Sequence[str] | None = None
+) -> DataFrame:
     """The expanded set, by default 66 numeric features, with ``last_country`` and its flags."""
     history = history.rolled_up()
-    return feature_table(history, [*_expanded_families(settings), country_family(history)])
+    chosen = [*_expanded_families(settings), country_family(history, countries)]
+    return feature_table(history, chosen)
 
 
 def both_feature_sets(
-    history: History, settings: Settings = DEFAULTS
+    history: History, settings: Settings = DEFAULTS, countries: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The baseline and the expanded set, which share most of their grains, computed together."""
     history = history.rolled_up()
-    expanded = [*_expanded_families(settings), country_family(history)]
+    expanded = [*_expanded_families(settings), country_family(history, countries)]
     column_sets = (BASELINE_COLUMNS, _columns(expanded))
     columns = list(dict.fromkeys(name for names in column_sets for name in names))
     both = materialize(feature_table(history, [*_baseline_families(), *expanded], columns))

@@ -4,6 +4,11 @@ from datetime import date
 
 SECONDS_PER_DAY = 86_400
 
+DAY_OF_SALE = "date(invoice_date)"
+MONTH_OF_SALE = f"trunc({DAY_OF_SALE}, 'month')"
+# The column by which stored lines are partitioned.
+MONTH = "sales_month"
+
 
 def midnight(day: date) -> str:
     """The start of ``day`` as a literal."""

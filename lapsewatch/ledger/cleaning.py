@@ -1,15 +1,20 @@
 """The rules that turn raw ledger rows into purchases."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.times import MONTH_OF_SALE
+from lapsewatch.operators.parallel import shuffle_width
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.settings import NON_PRODUCT_CODES
 from lapsewatch.sources.tables import LINE_COLUMNS
 
 PURCHASE_ORDER = ("invoice_date", "invoice", "stock_code")
+MONTH_SLICES_PER_TASK = 3
 
 
 def cleaning_rules(non_product_codes: Sequence[str] = NON_PRODUCT_CODES) -> dict[str, Column]:
@@ -46,17 +51,26 @@ def clean_lines(raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_C
 
 
 def clean_lines_by_customer(
-    raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_CODES
+    raw: DataFrame,
+    non_product_codes: Sequence[str] = NON_PRODUCT_CODES,
+    months: Mapping[date, int] | None = None,
 ) -> DataFrame:
     """The ``clean_lines``, laid out so that sums by customer or order shrink before their shuffle.
 
     The one shuffle that brings repeats together also brings each customer's lines together, or
     each order's for a customer too large for one task. An order that is itself too large, as when
     one line is repeated endlessly, is thinned out and spread evenly by ``clean_lines`` instead.
+
+    Given the number of lines in all ``months``, each month is dealt to its share of the tasks. A
+    table partitioned by month then gets a few large files from each task, not a small one a month.
     """
     known = raw.select("customer_id", "invoice").where(F.col("customer_id").isNotNull())
     customers, orders = hot_keys(known, ["customer_id"], ["customer_id", "invoice"])
     place = f"if({customers.condition}, {orders.key_hash}, {customers.key_hash})"
+    if months:
+        per_line = MONTH_SLICES_PER_TASK * shuffle_width(raw.sparkSession) / sum(months.values())
+        slices = ", ".join(f"DATE '{day}', {math.ceil(n * per_line)}" for day, n in months.items())
+        place = f"xxhash64({MONTH_OF_SALE}, pmod({place}, map({slices})[{MONTH_OF_SALE}]))"
     ordinary = with_revenue(
         valid_lines(raw.where(f"NOT {orders.condition}"), non_product_codes)
         .selectExpr(*LINE_COLUMNS, f"{place} AS _place")

@@ -6,17 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.times import DAY_OF_SALE
 from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows
 
 
-def churn_labels(lines: DataFrame, windows: Windows, *extra: str) -> DataFrame:
-    """Label each customer with history: ``churn`` is 1 if the label period has no purchase.
-
-    ``extra`` may name the window's ``feature_end`` and ``label_end`` to include them.
-    """
+def churn_labels(lines: DataFrame, windows: Windows) -> DataFrame:
+    """Label each customer with history: ``churn`` is 1 if the label period has no purchase."""
     active = _activity(lines, windows).where("history_lines > 0")
-    label = ["last_purchase_pre", "int(label_lines = 0) AS churn"]
-    return active.selectExpr(*CUSTOMER_KEY, *extra, *label)
+    return active.selectExpr(*CUSTOMER_KEY, "last_purchase_pre", "int(label_lines = 0) AS churn")
+
+
+def purchase_days(lines: DataFrame) -> DataFrame:
+    """Each customer's last ``invoice_date`` of every day, which gives the same ``churn_labels``."""
+    days = lines.groupBy("customer_id", F.expr(DAY_OF_SALE).alias("day"))
+    return days.agg(F.max("invoice_date").alias("invoice_date")).drop("day")
 
 
 def active_customers(lines: DataFrame, windows: Windows) -> DataFrame:
@@ -71,19 +74,22 @@ def churn_by_horizon(lines: DataFrame, day: date, horizons: Sequence[int]) -> Da
     )
 
 
-def label_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh labels that are not stored yet, with ``previous_churn`` and ``change_kind``.
+def label_changes(stored: DataFrame, fresh: DataFrame, windows: Windows) -> DataFrame:
+    """The ``fresh`` labels of ``windows``, each with its ``previous_churn`` and ``change_kind``.
 
-    The kind is 'inserted' or 'updated', or 'unchanged' where only ``feature_end`` has moved on.
+    Against the ``stored`` labels, a label is 'inserted', 'updated' or 'unchanged'.
     """
-    label = F.struct("last_purchase_pre", "churn")
-    previous = stored.select(*CUSTOMER_KEY, label.alias("was"), F.col("feature_end").alias("ended"))
-    was = F.col("was")
+    label, was = F.struct("last_purchase_pre", "churn"), F.col("was")
     kind = F.when(was.isNull(), "inserted").when(was == label, "unchanged").otherwise("updated")
-    return (
-        fresh.join(previous, CUSTOMER_KEY, "left")
-        .where((kind != "unchanged") | (F.col("ended") != F.col("feature_end")))
-        .select(*fresh.columns, was["churn"].alias("previous_churn"), kind.alias("change_kind"))
+    cutoffs = ", ".join(f"'{window.name}', {window.cutoff}" for window in windows.members)
+    before = stored.select(*CUSTOMER_KEY, label.alias("was"))
+    return fresh.join(before, CUSTOMER_KEY, "left").select(
+        *CUSTOMER_KEY,
+        F.expr(f"map({cutoffs})[window_name] AS feature_end"),
+        "last_purchase_pre",
+        "churn",
+        was["churn"].alias("previous_churn"),
+        kind.alias("change_kind"),
     )
 
 

@@ -83,15 +83,13 @@ def customer_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame
 
 def merge_exports_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean ledger, then add the exports' lines that it does not hold yet."""
-    workspace = Workspace.temporary(spark)
-    jobs.start_merged_lines(workspace, Ledger.read(spark, data_dir).raw)
-    return jobs.merge_exports(workspace, read_table(spark, data_dir, "export_lines"))
+    workspace = jobs.cleaned_workspace(spark, data_dir)
+    jobs.merge_exports(workspace, read_table(spark, data_dir, "export_lines"))
+    return jobs.clean_table(workspace).read()
 
 
 def refresh_labels_after_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger's labels, merge the exports, and upsert the labels of the moved windows."""
-    workspace = Workspace.temporary(spark)
-    jobs.start_merged_lines(workspace, Ledger.read(spark, data_dir).raw)
-    jobs.refresh_labels(workspace)
+    """Store the ledger's labels, merge the exports, and renew the labels in the moved windows."""
+    workspace = jobs.labelled_workspace(spark, data_dir)
     jobs.merge_exports(workspace, read_table(spark, data_dir, "export_lines"))
     return jobs.refresh_labels(workspace)

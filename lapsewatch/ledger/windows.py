@@ -9,11 +9,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.times import midnight
+from lapsewatch.functions.times import MONTH, midnight
 from lapsewatch.settings import DEFAULTS, Settings
 
 WINDOW_NAMES = ("train", "val", "test")
 CUSTOMER_KEY = ["window_name", "customer_id"]
+# Without lines any day will do as their last, since every window is empty.
+ANY_DAY = date(2000, 1, 1)
 
 
 def in_window(rows: DataFrame, *names: str) -> DataFrame:
@@ -22,9 +24,9 @@ def in_window(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def last_day(lines: DataFrame) -> date:
-    """The day of the latest line. Without lines any day will do, as every window is empty."""
+    """The day of the latest line."""
     latest = lines.agg(F.max("invoice_date")).first()[0]
-    return latest.date() if latest else date(2000, 1, 1)
+    return latest.date() if latest else ANY_DAY
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,15 @@ class Windows:
         """The windows that end where the last day of ``lines``, which may be incomplete, starts."""
         return cls.ending(last_day(lines), settings.horizon_days, settings.window_count)
 
+    @classmethod
+    def at(cls, day: date, horizon_days: int) -> Windows:
+        """The one window whose history ends as ``day`` starts, for a look ahead from there."""
+        return cls((ChurnWindow("current", day, day + timedelta(days=horizon_days)),))
+
+    def dates(self) -> dict[str, list[str]]:
+        """Each window's cutoff and label end, as they are noted with a stored table."""
+        return {w.name: [w.feature_end.isoformat(), w.label_end.isoformat()] for w in self.members}
+
     def only(self, *names: str) -> Windows:
         """Just the named windows, or all if none is named."""
         members = tuple(window for window in self.members if not names or window.name in names)
@@ -98,7 +109,8 @@ class Windows:
 
     def any_history(self, lines: DataFrame) -> DataFrame:
         """The lines that are history in at least one window, once each."""
-        return lines.where(max(self.members, key=lambda window: window.feature_end).in_history)
+        latest = max(self.members, key=lambda window: window.feature_end)
+        return _in_months(lines, date.min, latest.feature_end).where(latest.in_history)
 
     def firsts(self, lines: DataFrame, *keys: str) -> DataFrame:
         """One row per ``keys`` with ``any_history``, dated by its earliest line."""
@@ -112,7 +124,8 @@ class Windows:
     def label_period(self, lines: DataFrame) -> DataFrame:
         """The lines that lie in a label period, with that window's columns."""
         in_any = " OR ".join(window.in_label_period for window in self.members)
-        attached = self._attach(lines.where(in_any))
+        edges = [edge for window in self.members for edge in (window.feature_end, window.label_end)]
+        attached = self._attach(_in_months(lines, min(edges), max(edges)).where(in_any))
         return attached.where("invoice_date >= feature_end AND invoice_date < label_end")
 
     def aggregate(
@@ -131,3 +144,10 @@ class Windows:
 
     def _structs(self, measures: Mapping[str, str]) -> str:
         return f"array({', '.join(window.struct(measures) for window in self.members)})"
+
+
+def _in_months(lines: DataFrame, start: date, end: date) -> DataFrame:
+    """Skip the folders outside a period, if the lines are stored by month."""
+    if MONTH not in lines.columns:
+        return lines
+    return lines.where(f"{MONTH} >= DATE '{start.replace(day=1)}' AND {MONTH} < DATE '{end}'")

@@ -13,7 +13,6 @@ from lapsewatch.functions.columns import row_bytes
 from lapsewatch.operators.parallel import shuffle_width
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.sources import files
-from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize, scratch_path
 
 BROADCAST_BYTES = 48 * 1024 * 1024
@@ -74,9 +73,13 @@ def lookup(
         return facts.join(F.broadcast(table.rows), list(keys), how)
 
     (hot,) = hot_keys(facts if source is None else source, keys, hot_rows=rows_per_salt)
+    # Spark would judge the table by its files, and might broadcast it after all.
+    if not hot.counts:
+        return facts.join(table.rows.hint("merge"), list(keys), how)
     most = SALTS_PER_TASK * shuffle_width(facts.sparkSession)
-    needed = [(key, min(math.ceil(n / rows_per_salt), most)) for key, n in hot.counts.items()]
-    salts = F.broadcast(literal_table(facts.sparkSession, needed, "_key bigint, _salts bigint"))
+    needed = {key: min(math.ceil(n / rows_per_salt), most) for key, n in hot.counts.items()}
+    listed = ", ".join(f"({key}L, {count})" for key, count in needed.items())
+    salts = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_key, _salts)"))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         matched = rows.join(salts, F.expr(f"{hot.key_hash} = _key"), "left")
@@ -87,7 +90,6 @@ def lookup(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salts(facts).withColumn("_salt", one_salt).drop("_salts")
     repeated = with_salts(table.rows).withColumn("_salt", every_salt).drop("_salts")
-    # Spark would judge the table by its files, and might broadcast it after all.
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

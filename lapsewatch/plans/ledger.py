@@ -1,68 +1,113 @@
-"""Jobs that load, clean and label the ledger, from scratch or as new exports arrive."""
+"""Jobs that load, clean and label the ledger, from scratch or as new exports arrive.
+
+A workspace has one table of clean lines and one of labels. Merges and streams add to the first, and
+every later job reads both.
+"""
 
 import logging
+from collections import Counter
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.times import DAY_OF_SALE
 from lapsewatch.ledger.cleaning import clean_lines_by_customer, valid_lines, with_revenue
-from lapsewatch.ledger.labels import churn_labels, label_changes, label_summary
-from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows, last_day
+from lapsewatch.ledger.labels import churn_labels, label_changes, label_summary, purchase_days
+from lapsewatch.ledger.windows import ANY_DAY, Windows
+from lapsewatch.operators.joins import absent_from
 from lapsewatch.operators.parallel import run_together
 from lapsewatch.plans import names
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import accepted_lines, broken_lines, parse_exports, read_exports
-from lapsewatch.sources.increments import AppendTable, LineTable, UpsertTable
+from lapsewatch.sources.increments import AppendTable, LineTable
 from lapsewatch.sources.scratch import materialize
-from lapsewatch.sources.tables import LINE_COLUMNS, read_at, read_table
+from lapsewatch.sources.tables import LINE_COLUMNS, SCHEMAS, read_at, read_table
 from lapsewatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
+class WindowMismatchError(ValueError):
+    """Tables made for different windows were to be combined, which could leak labels."""
+
+
+def clean_table(workspace: Workspace) -> LineTable:
+    """The clean lines. One that came with an export names the ``first_file`` that held it."""
+    schema = f"{SCHEMAS['invoice_lines']}, revenue decimal(18,2), first_file string"
+    return LineTable(workspace, names.CLEAN_LINES, schema)
+
+
+def quarantine_table(workspace: Workspace) -> AppendTable:
+    """The broken lines of all merged and streamed exports, with their file names."""
+    return AppendTable(workspace, names.QUARANTINE, "file_name string, bad_line string")
+
+
 def ingest_exports(workspace: Workspace, csv_path: str) -> DataFrame:
-    """Replace the raw lines and the quarantine with those of a CSV export or folder of them.
+    """Replace the ingested lines with those of a CSV export or folder of them.
 
-    Returns both tables together, a broken line having its text in ``bad_line``.
+    Typed lines go to the table's folder ``verdict=accepted``. Broken ones go to
+    ``verdict=quarantined``, with their text in ``bad_line``. Returns both.
     """
-    parsed = materialize(parse_exports(read_exports(workspace.spark, csv_path)))
-    accepted, broken = run_together(
-        workspace.spark,
-        [
-            lambda: workspace.write(names.INVOICE_LINES, accepted_lines(parsed)),
-            lambda: workspace.write(names.BROKEN_LINES, broken_lines(parsed)),
-        ],
-    )
-    return accepted.unionByName(broken, allowMissingColumns=True)
+    parsed = parse_exports(read_exports(workspace.spark, csv_path))
+    judged = parsed.withColumn("verdict", F.expr("if(bad_line IS NULL, 'accepted', 'quarantined')"))
+    return workspace.write(names.INGESTED_LINES, judged, "verdict").drop("verdict")
 
 
 def read_ledger(workspace: Workspace, path: str, csv: bool = False) -> DataFrame:
     """The raw ledger at ``path``: Parquet, or CSV exports, which are ingested first."""
     if csv or path.endswith(".csv"):
-        ingest_exports(workspace, path)
-        return workspace.read(names.INVOICE_LINES)
+        return accepted_lines(ingest_exports(workspace, path))
     return read_at(workspace.spark, path, "invoice_lines")
 
 
 def store_clean_lines(
     workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace the table of clean lines that all later jobs read.
+    """Start the table of clean lines anew from a raw ledger."""
+    codes, table = settings.non_product_codes, clean_table(workspace)
+    days = valid_lines(raw, codes).groupBy(F.expr(DAY_OF_SALE)).count().collect()
+    months: Counter[date] = Counter()
+    for day, count in days:
+        months[day.replace(day=1)] += count
+    lines = clean_lines_by_customer(raw, codes, months)
+    last_day = max((day.isoformat() for day, _ in days), default=None)
+    table.start(lines.withColumn("first_file", F.lit(None).cast("string")), last_day=last_day)
+    return table.read().drop("first_file")
 
-    The day of the last purchase is noted with it, which saves each of those jobs a scan.
-    """
-    lines = clean_lines_by_customer(raw, settings.non_product_codes)
-    stored = workspace.write(names.CLEAN_LINES, lines)
-    workspace.annotate(names.CLEAN_LINES, "last_day", last_day(stored).isoformat())
-    return stored
+
+def stored_last_day(workspace: Workspace) -> date:
+    """The day of the latest stored clean line, known without a scan."""
+    noted = workspace.version(names.CLEAN_LINES).notes["last_day"]
+    return date.fromisoformat(noted) if noted else ANY_DAY
 
 
 def stored_lines(workspace: Workspace, settings: Settings = DEFAULTS) -> tuple[DataFrame, Windows]:
     """The stored clean lines and their windows."""
-    lines = workspace.read(names.CLEAN_LINES)
-    day = date.fromisoformat(workspace.annotation(names.CLEAN_LINES, "last_day"))
-    return lines, Windows.ending(day, settings.horizon_days, settings.window_count)
+    return clean_table(workspace).by_month().drop("first_file"), _windows(workspace, settings)
+
+
+def basis(workspace: Workspace, settings: Settings = DEFAULTS) -> dict[str, Any]:
+    """The notes for a table now derived from ``stored_lines``: their version and windows."""
+    lines_version = workspace.version(names.CLEAN_LINES).number
+    return {"lines_version": lines_version, "windows": _windows(workspace, settings).dates()}
+
+
+def is_current(workspace: Workspace, name: str, settings: Settings = DEFAULTS) -> bool:
+    """Whether the table is there and was derived from the present lines, in their windows."""
+    stored = workspace.find(name)
+    return bool(stored) and basis(workspace, settings).items() <= stored.notes.items()
+
+
+def labels_for(workspace: Workspace, notes: dict[str, Any]) -> DataFrame:
+    """The stored labels, provided that they have the windows of a table with these ``notes``."""
+    labels = workspace.version(names.LABELS)
+    if labels.notes["windows"] != notes["windows"]:
+        raise WindowMismatchError(
+            f"the labels have the windows {labels.notes['windows']}, not {notes['windows']}"
+        )
+    return workspace.read(names.LABELS, labels.number)
 
 
 def label_customers(
@@ -71,10 +116,7 @@ def label_customers(
     """Store the clean lines, the labels by window, and each window's size and churn rate."""
     store_clean_lines(workspace, raw, settings)
     labels = churn_labels(*stored_lines(workspace, settings))
-    labels = workspace.write(names.LABELS, labels, "window_name")
-    for window in workspace.publish(names.LABEL_SUMMARY, label_summary(labels)).collect():
-        log.info("window %s: %d customers, churn rate %.4f", *window)
-    return labels
+    return _store_labels(workspace, labels, basis(workspace, settings))
 
 
 def cleaned_workspace(spark: SparkSession, data_dir: str) -> Workspace:
@@ -91,52 +133,62 @@ def labelled_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
-def merged_lines(workspace: Workspace) -> LineTable:
-    """The clean table that grows as exports are merged into it."""
-    return LineTable(workspace, names.MERGED_LINES)
-
-
-def start_merged_lines(workspace: Workspace, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Put the ledger's clean lines into the merged table, where it lacks them."""
-    lines = clean_lines_by_customer(raw, settings.non_product_codes)
-    lines = lines.withColumn("first_file", F.lit(None).cast("string"))
-    merged_lines(workspace).insert_new(lines, LINE_COLUMNS)
-
-
 def merge_exports(
-    workspace: Workspace, export_lines: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Add the exports' clean lines that the merged table lacks, and return the whole table.
-
-    A new line records the ``first_file``, by name, that holds it. Broken lines go to quarantine.
-    Stored lines are never rewritten, and merging a file again adds nothing to either table.
+    workspace: Workspace,
+    export_lines: DataFrame,
+    settings: Settings = DEFAULTS,
+    batch: int | None = None,
+) -> None:
+    """Add the exports' clean lines that the clean table lacks, and quarantine the broken ones.
+
+    Merging a file again adds nothing to either table. A stream, which reads each file only once,
+    names its ``batch`` and spares the search of the quarantine.
     """
     parsed = materialize(parse_exports(export_lines))
     purchases = valid_lines(accepted_lines(parsed), settings.non_product_codes)
     once = purchases.groupBy(*LINE_COLUMNS).agg(F.min("file_name").alias("first_file"))
     incoming = with_revenue(once).select(*LINE_COLUMNS, "revenue", "first_file")
-    broken = broken_lines(parsed).distinct()
 
-    table = merged_lines(workspace)
-    quarantine = AppendTable(workspace, names.MERGE_QUARANTINE)
-    run_together(
-        workspace.spark,
-        [
-            lambda: quarantine.insert_new(broken, broken.columns),
-            lambda: table.insert_new(incoming, LINE_COLUMNS),
-        ],
-    )
-    return table.read()
+    def set_aside() -> None:
+        quarantine, broken = quarantine_table(workspace), broken_lines(parsed)
+        if batch is None and quarantine.parts():
+            broken = absent_from(broken, quarantine.read(), broken.columns)
+        quarantine.add(broken, batch)
+
+    run_together(workspace.spark, [set_aside, lambda: clean_table(workspace).insert_new(incoming)])
 
 
 def refresh_labels(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
-    """Roll the windows to the merged table's latest line and upsert the labels that differ.
+    """Bring the stored labels up to the clean table, whose latest line sets the windows anew.
 
-    Each stored label says how it came about in ``change_kind``. Labels that are already current
-    are not touched, so running this again, or after a stop, leaves the same table.
+    Returns all labels with their ``label_changes`` since the ones that they replaced. Labels that
+    are already current stay, so running this again, or after a stop, gives the same result.
     """
-    lines = merged_lines(workspace).read()
-    fresh = churn_labels(lines, Windows.of(lines, settings), "feature_end")
-    table = UpsertTable(workspace, names.CURRENT_LABELS, CUSTOMER_KEY)
-    table.write(label_changes(table.read() if table.batches() else fresh.limit(0), fresh))
-    return table.read()
+    if not is_current(workspace, names.LABELS, settings):
+        notes, replaced = basis(workspace, settings), workspace.find(names.LABELS)
+        fresh = churn_labels(_purchase_days(workspace), _windows(workspace, settings))
+        _store_labels(workspace, fresh, notes | ({"replaced": replaced.number} if replaced else {}))
+    stored = workspace.version(names.LABELS)
+    previous = workspace.read(names.LABELS, stored.notes.get("replaced", stored.number))
+    return label_changes(previous, workspace.read(names.LABELS), _windows(workspace, settings))
+
+
+def _windows(workspace: Workspace, settings: Settings) -> Windows:
+    return Windows.ending(stored_last_day(workspace), settings.horizon_days, settings.window_count)
+
+
+def _store_labels(workspace: Workspace, labels: DataFrame, notes: dict[str, Any]) -> DataFrame:
+    stored = workspace.write(names.LABELS, labels, "window_name", **notes)
+    for window in workspace.publish(names.LABEL_SUMMARY, label_summary(stored)).collect():
+        log.info("window %s: %d customers, churn rate %.4f", *window)
+    return stored
+
+
+def _purchase_days(workspace: Workspace) -> DataFrame:
+    """The stored ``purchase_days``, after catching up on just the lines that have been added."""
+    lines, days = clean_table(workspace), AppendTable(workspace, names.PURCHASE_DAYS)
+    known, parts = days.notes().get("lines_version", -1), lines.parts()
+    if known < parts[-1].number:
+        store = days.start if known < parts[0].number else days.add
+        store(purchase_days(lines.read(after=known)), lines_version=parts[-1].number)
+    return days.read()

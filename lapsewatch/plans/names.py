@@ -1,10 +1,12 @@
 """The tables that jobs store in a workspace."""
 
-INVOICE_LINES = "invoice_lines"
-BROKEN_LINES = "broken_lines"
+INGESTED_LINES = "ingested_lines"
+QUARANTINE = "quarantine"
 CLEAN_LINES = "clean_lines"
+PURCHASE_DAYS = "purchase_days"
 LABELS = "labels"
 LABEL_SUMMARY = "label_summary"
+TEST_PURCHASES = "test_purchases"
 
 BASELINE_FEATURES = "baseline_features"
 EXPANDED_FEATURES = "expanded_features"
@@ -17,14 +19,15 @@ FEATURE_SET_COMPARISON = "feature_set_comparison"
 FEATURE_IMPORTANCE = "feature_importance"
 DRIFT_REPORT = "drift_report"
 DRIFT_VERDICT = "drift_verdict"
+CURRENT_SCORES = "current_scores"
 
 ITEM_VECTORS = "item_vectors"
-ENCODER_WEIGHTS = "encoder_weights"
-ENCODER_LOSSES = "encoder_losses"
-CUSTOMER_VECTORS = "customer_vectors"
 CANDIDATES = "candidates"
 RANKER_WEIGHTS = "ranker_weights"
 RANKED_CANDIDATES = "ranked_candidates"
+RERANKED_LISTS = "reranked_lists"
+FACTORS = "factors"
+PAIR_SCORES = "pair_scores"
 RANKING_COMPARISON = "ranking_comparison"
 RISK_SEGMENTS = "risk_segments"
 RETENTION_IMPACT = "retention_impact"
@@ -34,16 +37,18 @@ HEADLINES = "headlines"
 
 RETENTION_ACTIONS = "retention_actions"
 RESPONSES = "responses"
-
-MERGED_LINES = "merged_lines"
-MERGE_QUARANTINE = "merge_quarantine"
-CURRENT_LABELS = "current_labels"
+OFFERS = "offers"
 RISK_TIERS = "risk_tiers"
 
 STACK = "stack"
 CHURN_MODELS = (STACK, "bgnbd", "cox")
 
 
+def model(model_name: str) -> str:
+    """Where one fitted churn model is kept."""
+    return f"models/{model_name}"
+
+
 def scores(model_name: str) -> str:
     """The table of one churn model's test scores."""
     return f"churn_scores_{model_name}"

@@ -1,17 +1,39 @@
 """Whole runs over the tables of a data folder."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.ledger.windows import CUSTOMER_KEY, in_window
 from lapsewatch.operators.parallel import run_together
-from lapsewatch.plans import churn, features, names, ranking, report
-from lapsewatch.plans.ledger import labelled_workspace
+from lapsewatch.plans import campaign, churn, features, ledger, names, ranking, report
+from lapsewatch.plans.ledger import cleaned_workspace, labelled_workspace
+from lapsewatch.plans.models import score_customers
 from lapsewatch.plans.offline import OfflineRun
-from lapsewatch.serving.tiers import read_live_scores
-from lapsewatch.settings import DEFAULTS
+from lapsewatch.plans.retrieval import window_candidates
+from lapsewatch.plans.update import update_actions
+from lapsewatch.serving.tiers import TIER_COLUMNS, live_scores, read_live_scores
+from lapsewatch.settings import DEFAULTS, RankingSettings, Settings
+from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import read_table, table_path
 from lapsewatch.sources.workspace import Workspace
 
+# The inputs of the ranker that is kept for later candidates and for serving.
+SERVING_INPUTS = (
+    "score",
+    "log_score",
+    "inv_rank",
+    "retrieval_rank",
+    "p_churn",
+    "recency_days",
+    "frequency",
+    "monetary",
+    "item_log_orders",
+    "item_avg_price",
+)
+
 
 def full_offline_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every phase on the raw ledger alone, and return each customer's retention action."""
@@ -40,3 +62,61 @@ def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_together(spark, [compare_churn_models, compare_recommenders])
     return report.write_report(workspace, candidates)
+
+
+def retrain_after_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the exports and renew all that follows; each test customer's features and action."""
+    workspace = labelled_workspace(spark, data_dir)
+    ledger.merge_exports(workspace, read_table(spark, data_dir, "export_lines"))
+    actions = update_actions(workspace, read_table(spark, data_dir, "item_vectors"))
+    activity = ["recency_days", "frequency", "monetary", "orders_last_90d"]
+    return (
+        in_window(ledger.refresh_labels(workspace), "test")
+        .join(workspace.read(names.BASELINE_FEATURES), CUSTOMER_KEY)
+        .join(actions, "customer_id")
+        .select("customer_id", "feature_end", "churn", *activity, *TIER_COLUMNS, "top_products")
+    )
+
+
+def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the three churn models; reloaded, they score everyone as of the last day."""
+    workspace = labelled_workspace(spark, data_dir)
+    features.store_baseline_features(workspace)
+    churn.compare_models(workspace)
+    lines, _ = ledger.stored_lines(workspace)
+    return score_customers(workspace, lines, ledger.stored_last_day(workspace) + timedelta(days=1))
+
+
+def rerank_new_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a ranker on the val window; reloaded, it reorders the test candidates."""
+    workspace = cleaned_workspace(spark, data_dir)
+    candidates, _ = run_together(
+        spark,
+        [
+            lambda: _retrieved(workspace, data_dir, "test"),
+            lambda: _train_serving_ranker(workspace, data_dir),
+        ],
+    )
+    return ranking.rerank(workspace, candidates, read_live_scores(spark, data_dir))
+
+
+def serve_ranked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request with products in the stored ranker's order, a discount and any prompt."""
+    workspace = cleaned_workspace(spark, data_dir)
+    _train_serving_ranker(workspace, data_dir)
+    tables = campaign.ServingTables.from_data(spark, data_dir)
+    tables.check()
+    tables = replace(tables, lines=ledger.clean_table(workspace).read(), lines_are_clean=True)
+    requests = read_table(spark, data_dir, "recommend_requests")
+    return campaign.answer_requests_ranked(workspace, requests, tables)
+
+
+def _retrieved(workspace: Workspace, data_dir: str, window_name: str) -> DataFrame:
+    vectors = read_table(workspace.spark, data_dir, "item_vectors")
+    return materialize(window_candidates(workspace, vectors, window_name))
+
+
+def _train_serving_ranker(workspace: Workspace, data_dir: str) -> None:
+    scores = live_scores(read_table(workspace.spark, data_dir, "model_scores"), window_name="val")
+    settings = Settings(ranking=RankingSettings(inputs=SERVING_INPUTS))
+    ranking.train_ranker(workspace, _retrieved(workspace, data_dir, "val"), scores, settings)

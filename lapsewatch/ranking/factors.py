@@ -3,19 +3,43 @@
 The *positives* are the distinct customer and product pairs of the train label period.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import dot
 from lapsewatch.operators.factorization import factorize
 from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.parallel import run_together
-from lapsewatch.operators.running import dense_ids
+from lapsewatch.operators.running import dense_ids, number_rows, running_totals
+from lapsewatch.operators.skew import HOT_ROWS, hot_keys
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.scratch import materialize
 
-# MLlib numbers users with 32-bit integers; customers beyond that many share factors.
-USER_NUMBERS = 2**31
+
+class FactorModel(NamedTuple):
+    """The ``width`` ``factors`` of each ``customer_id`` and of each ``stock_code``."""
+
+    customers: DataFrame
+    products: DataFrame
+    width: int
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``known``, whether both sides have factors, and their product as ``pair_score``."""
+        tastes = self.customers.withColumnRenamed("factors", "taste")
+        return lookup(lookup(pairs, tastes, ["customer_id"]), self.products, ["stock_code"]).select(
+            *pairs.columns,
+            (F.col("taste").isNotNull() & F.col("factors").isNotNull()).alias("known"),
+            dot("taste", "factors", self.width).cast("double").alias("pair_score"),
+        )
+
+
+def fit_factors(positives: DataFrame, settings: Settings = DEFAULTS) -> FactorModel:
+    """Learn factors from all the positives."""
+    bought = positives.select("customer_id", "stock_code", F.lit(1.0).alias("strength"))
+    width, learning = settings.ranking.factor_width, settings.ranking.factorization
+    return FactorModel(*factorize(bought, width, learning, settings.seed), width)
 
 
 def with_dense_ids(positives: DataFrame) -> DataFrame:
@@ -32,61 +56,36 @@ def with_dense_ids(positives: DataFrame) -> DataFrame:
     return indexed.select(*positives.columns, "user_index", "item_index")
 
 
-def negative_samples(positives: DataFrame, draws: int = 4, seed: int = DEFAULTS.seed) -> DataFrame:
+def negative_samples(
+    positives: DataFrame, draws: int = 4, seed: int = DEFAULTS.seed, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """Draw, ``draws`` times for each positive, a product of the pool that the customer lacks.
 
     Nothing is drawn and rejected. A draw picks a place among the customer's missing products, and
-    the product's index is that place plus the purchases before it. One sort of a customer's draws
-    and purchases counts those; the rows sorted are bounded by the catalogue, not by the ledger.
+    the product's index is that place plus the purchases before it. A running total over the
+    customer's draws and purchases counts those, in several tasks beyond ``hot_rows`` purchases.
     Draws are hashes, so a retried task repeats them.
     """
-    positives = materialize(positives)
+    positives, customer = materialize(positives), ["customer_id"]
     pool = SizedTable.of(dense_ids(positives, "stock_code", "item_index"))
-    customer = Window.partitionBy("customer_id")
-    owned = lookup(positives, pool, ["stock_code"]).select(
-        "customer_id",
-        "stock_code",
-        (pool.count - F.count("*").over(customer)).alias("missing"),
-        (F.col("item_index") + 1 - F.row_number().over(customer.orderBy("item_index"))).alias("at"),
-    )
+    (hot,) = hot_keys(positives, customer, hot_rows=hot_rows)
+    numbered = number_rows(lookup(positives, pool, ["stock_code"]), customer, ["item_index"], hot)
 
     # Draw number 0 is the purchase itself, placed at the number of missing products before it.
-    purchase = F.col("draw_no") == 0
+    purchase, missing = F.col("draw_no") == 0, pool.count - F.col("group_size")
     chance = F.xxhash64(F.lit(seed), "customer_id", "stock_code", "draw_no")
-    place = F.when(purchase, F.col("at")).otherwise(F.pmod(chance, F.col("missing")))
-    passed = F.count_if(purchase).over(customer.orderBy("place"))
-    drawn = (
-        owned.where(F.col("missing") > 0)
+    place = F.when(purchase, F.expr("item_index - position")).otherwise(F.pmod(chance, missing))
+    events = (
+        numbered.where(missing > 0)
         .withColumn("draw_no", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-        .withColumn("place", place)
-        .withColumn("item_index", F.col("place") + passed)
+        .withColumns({"place": place, "owned": purchase.cast("int")})
+        .selectExpr("customer_id", "stock_code AS bought", "draw_no", "place", "owned")
+    )
+    drawn = (
+        running_totals(events, customer, ["place", "draw_no", "bought"], ["owned"], hot)
         .where(~purchase)
+        .withColumn("item_index", F.expr("place + owned_through"))
     )
-    negatives = lookup(drawn.withColumnRenamed("stock_code", "bought"), pool, ["item_index"])
-    return negatives.selectExpr(
+    return lookup(drawn, pool, ["item_index"]).selectExpr(
         "customer_id", "bought AS stock_code", "draw_no", "stock_code AS negative_code"
     )
-
-
-def factor_scores(
-    positives: DataFrame, candidates: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Learn factors from the positives and give each candidate their product as ``pair_score``.
-
-    A candidate is ``known`` if its customer and its product both have factors; else it has null.
-    """
-    positives = materialize(positives)
-    numbered = dense_ids(positives, "customer_id", "user_index")
-    user_no = f"int(user_index % {USER_NUMBERS}) AS user_no"
-    users = SizedTable.of(numbered.selectExpr("customer_id", user_no))
-    bought = lookup(positives, users, ["customer_id"]).withColumn("strength", F.lit(1.0))
-    parameters = settings.ranking.factorization
-    tastes, traits = factorize(bought, parameters, settings.seed)
-    tastes = users.rows.join(tastes, "user_no").selectExpr("customer_id", "factors AS taste")
-
-    offered = candidates.select("customer_id", "retrieval_rank", "stock_code")
-    return lookup(lookup(offered, tastes, ["customer_id"]), traits, ["stock_code"]).select(
-        *offered.columns,
-        (F.col("taste").isNotNull() & F.col("factors").isNotNull()).alias("known"),
-        dot("taste", "factors", parameters["rank"]).cast("double").alias("pair_score"),
-    )

@@ -9,9 +9,7 @@ from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.top import first_rows
 from lapsewatch.retrieval.lists import with_products
 from lapsewatch.retrieval.sequences import latest_lines
-
-PURCHASES_SHOWN = 30
-OFFER_LENGTH = 20
+from lapsewatch.settings import DEFAULTS, PromptSettings
 
 # The wording of a prompt and of the entries in its two lists.
 PROMPT = """Customer's recent purchases:
@@ -25,27 +23,45 @@ PURCHASE_ENTRY = "- %s: %s"
 CANDIDATE_ENTRY = "- %s: %s (price=%s, score=%.3f)"
 
 
-def rerank_prompts(lines: DataFrame, catalog: DataFrame, candidates: DataFrame) -> DataFrame:
+def rerank_prompts(
+    lines: DataFrame,
+    catalog: DataFrame,
+    candidates: DataFrame,
+    settings: PromptSettings = DEFAULTS.prompts,
+) -> DataFrame:
     """One ``prompt`` per customer with candidates: their last purchases, then the offer."""
-    description = F.coalesce("description", F.lit("?"))
+    rank = F.col("retrieval_rank")
+    offer = first_rows(with_products(candidates), ["customer_id"], [rank], settings.offer_length)
+    return (
+        lookup(offer, catalog, ["stock_code"])
+        .groupBy("customer_id")
+        .agg(ordered_list(candidate_entry(), rank).alias("entries"))
+        .join(recent_purchases(lines, settings), "customer_id", "left")
+        .select("customer_id", prompt(F.col("entries")).alias("prompt"))
+    )
+
+
+def recent_purchases(lines: DataFrame, settings: PromptSettings = DEFAULTS.prompts) -> DataFrame:
+    """Each customer's paragraph of last ``purchases``, oldest first."""
     order = [*PURCHASE_ORDER, "description"]
-    recent = latest_lines(lines.select("customer_id", *order), PURCHASES_SHOWN, order)
-    purchase = F.format_string(PURCHASE_ENTRY, "stock_code", description)
-    purchases = _paragraphs(recent, purchase, -F.col("steps_back"), "purchases")
+    recent = latest_lines(lines.select("customer_id", *order), settings.history_length, order)
+    entry = F.format_string(PURCHASE_ENTRY, "stock_code", _description())
+    text = F.array_join(ordered_list(entry, -F.col("steps_back")), "\n")
+    return recent.groupBy("customer_id").agg(text.alias("purchases"))
 
-    offer = first_rows(with_products(candidates), ["customer_id"], ["retrieval_rank"], OFFER_LENGTH)
+
+def candidate_entry() -> Column:
+    """The line for a candidate that has its catalogue's description and price."""
     price = F.coalesce(F.col("price").cast("string"), F.lit("0.00"))
     # Formatting alone would send halves upwards. A float times 1000 is exact as a double.
     score = F.rint(F.col("score").cast("double") * 1000) / 1000
-    candidate = F.format_string(CANDIDATE_ENTRY, "stock_code", description, price, score)
-    described = lookup(offer, catalog, ["stock_code"])
-    offers = _paragraphs(described, candidate, F.col("retrieval_rank"), "candidates")
+    return F.format_string(CANDIDATE_ENTRY, "stock_code", _description(), price, score)
+
 
-    prompt = F.format_string(PROMPT, F.coalesce("purchases", F.lit("")), "candidates")
-    both = offers.join(purchases, "customer_id", "left")
-    return both.select("customer_id", prompt.alias("prompt"))
+def prompt(entries: Column) -> Column:
+    """The prompt that shows a row's ``purchases`` and offers these candidate ``entries``."""
+    return F.format_string(PROMPT, F.coalesce("purchases", F.lit("")), F.array_join(entries, "\n"))
 
 
-def _paragraphs(rows: DataFrame, entry: Column, position: Column, name: str) -> DataFrame:
-    text = F.array_join(ordered_list(entry, position), "\n")
-    return rows.groupBy("customer_id").agg(text.alias(name))
+def _description() -> Column:
+    return F.coalesce("description", F.lit("?"))

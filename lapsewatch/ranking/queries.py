@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.evaluation.recommendations import PAIR
 from lapsewatch.features.history import History
 from lapsewatch.features.items import item_catalog
 from lapsewatch.ledger.views import Ledger
+from lapsewatch.operators.parallel import run_together
 from lapsewatch.plans import ranking as jobs
 from lapsewatch.plans.ledger import cleaned_workspace, labelled_workspace
 from lapsewatch.ranking import factors, pairs, prompts, ranker, replies
 from lapsewatch.retrieval.lists import product_lists, with_products
+from lapsewatch.retrieval.queries import exact_top_candidates
 from lapsewatch.serving.tiers import read_live_scores
+from lapsewatch.settings import DEFAULTS
+from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.workspace import Workspace
 
 
 def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored candidate with its relevance, churn risk, and customer and product features."""
     ledger, live = Ledger.read(spark, data_dir), read_live_scores(spark, data_dir)
-    history = History.of(ledger.stored, ledger.windows.only("test"))
-    return pairs.ranking_pairs(_candidates(spark, data_dir), history, live)
+    return pairs.ranking_pairs(_candidates(spark, data_dir), History.of_raw(ledger, "test"), live)
 
 
 def customer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +66,27 @@ def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factorization_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored candidate scored by customer and product factors learned from purchases."""
+    model = factors.fit_factors(Ledger.read(spark, data_dir).purchases("train"))
+    offered = _candidates(spark, data_dir).select("customer_id", "retrieval_rank", "stock_code")
+    return model.score(offered)
+
+
+def score_with_stored_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store factors once; reloaded, they score the retrieved and the stored pairs."""
+    workspace = Workspace.temporary(spark)
     positives = Ledger.read(spark, data_dir).purchases("train")
-    return factors.factor_scores(positives, _candidates(spark, data_dir))
+    _, retrieved = run_together(
+        spark,
+        [
+            lambda: jobs.train_factors(workspace, positives),
+            lambda: materialize(exact_top_candidates(spark, data_dir).select(*PAIR)),
+        ],
+    )
+    stored = with_products(_candidates(spark, data_dir)).select(*PAIR).distinct()
+    batches = retrieved.selectExpr("'retrieved' AS batch_name", "*").union(
+        stored.selectExpr("'stored' AS batch_name", "*")
+    )
+    return jobs.stored_factors(workspace).score(batches)
 
 
 def rerank_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +98,8 @@ def rerank_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_rerank_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's offer in the order of their latest reply, or as it was if unreadable."""
-    offers = product_lists(with_products(_candidates(spark, data_dir)), prompts.OFFER_LENGTH)
+    offered = with_products(_candidates(spark, data_dir))
+    offers = product_lists(offered, DEFAULTS.prompts.offer_length)
     reordered = replies.apply_replies(offers, read_table(spark, data_dir, "rerank_replies"))
     return reordered.withColumnRenamed("top_products", "products")
 

@@ -1,6 +1,9 @@
 """Approximate search: a customer is compared only with the nearest clusters of products."""
 
+from __future__ import annotations
+
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,49 +14,90 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import SMALLEST_LENGTH, unit_vector
 from lapsewatch.functions.matrices import to_lists, to_matrix
+from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.parallel import in_fixed_order
-from lapsewatch.retrieval.search import BLOCK_ROWS, exact_candidates, search_cells
-from lapsewatch.settings import DEFAULTS
+from lapsewatch.retrieval.search import BLOCK_ROWS, CANDIDATE_SCHEMA, exact_candidates, search_cells
+from lapsewatch.settings import DEFAULTS, CellSettings, Settings
+from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize
 
-MAX_CELLS = 2_048
-CALIBRATION_CUSTOMERS = 256
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Stored ``items``, each in the ``cell`` of its nearest centre, for many searches."""
+
+    items: DataFrame
+    centres: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(
+        cls, items: DataFrame, settings: CellSettings = CellSettings(), seed: int = DEFAULTS.seed
+    ) -> CellIndex:
+        """Cluster a catalogue, which must not be empty, by the direction of its vectors."""
+        unit = unit_vector(F.col("embedding")).alias("unit")
+        directions = materialize(items.select(unit).distinct())
+        count = directions.count()
+        if count > 1:
+            points = in_fixed_order(directions, count, ["unit"]).select(array_to_vector("unit"))
+            learner = KMeans(initMode="random", maxIter=8, seed=seed)
+            learner.setK(max(settings.count or math.isqrt(count), 2))
+            centres = np.array(learner.fit(points.toDF("features")).clusterCenters())
+        else:
+            # MLlib cannot cluster a single point.
+            centres = np.array([directions.first().unit])
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), SMALLEST_LENGTH)
+
+        placed = materialize(items.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        numbers, sizes = zip(*placed.groupBy("cell").count().collect())
+        return cls(placed, centres, np.bincount(numbers, sizes, len(centres)))
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        settings: CellSettings = CellSettings(),
+        block_rows: int = BLOCK_ROWS,
+    ) -> DataFrame:
+        """Most of the ``exact_candidates``, filled up to ``k``, all with their true scores.
+
+        How many cells a customer must visit depends on the vectors, so it is measured against the
+        exact lists of some of the customers.
+        """
+        queries = materialize(queries)
+        to_fill_a_list = int(np.searchsorted(np.sort(self.sizes).cumsum(), k)) + 1
+        visits = max(to_fill_a_list, self._visits_for_recall(queries, k, settings, block_rows))
+        probing = queries.withColumn("cells", _nearest_cells(self.centres, visits))
+        return search_cells(probing, self.items, k, block_rows)
+
+    def _visits_for_recall(
+        self, queries: DataFrame, k: int, settings: CellSettings, block_rows: int
+    ) -> int:
+        decided = queries.where(F.exists("embedding", lambda x: x != 0))
+        enough = settings.calibration_customers / max(decided.count(), 1)
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit("calibration"), "customer_id"), 11) / 2.0**53
+        sample = materialize(decided.where(draw < max(settings.calibration_share, enough)))
+        every_cell = _nearest_cells(self.centres, len(self.centres)).alias("cells")
+        routed = exact_candidates(sample, self.items, k, block_rows).join(
+            sample.select("customer_id", every_cell), "customer_id"
+        )
+        placed = lookup(routed, self.items.select("stock_code", "cell"), ["stock_code"])
+        depth = F.percentile_approx(F.expr("array_position(cells, cell)"), settings.recall)
+        return placed.agg(depth).first()[0] or 1
 
 
 def approximate_candidates(
     queries: DataFrame,
     items: DataFrame,
     k: int,
-    recall: float = 0.95,
-    seed: int = DEFAULTS.seed,
+    settings: Settings = DEFAULTS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """About ``recall`` of the ``exact_candidates``, filled up to ``k``, all with their true scores.
-
-    The n products are clustered into about sqrt(n) cells. How many cells a customer must visit
-    depends on the vectors, so it is measured against the exact lists of a few customers.
-    """
-    n_items = items.count()
-    if n_items <= 4 * k:
-        return exact_candidates(queries, items, k, block_rows)
-    queries, centres = materialize(queries), _cell_centres(items, n_items, seed)
-    items = materialize(items.withColumn("cell", _nearest_cells(centres, 1)[0]))
-
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in items.groupBy("cell").count().collect():
-        sizes[cell] = size
-    to_fill_a_list = int(np.searchsorted(np.sort(sizes).cumsum(), k)) + 1
-    visits = max(to_fill_a_list, _visits_for_recall(queries, items, centres, k, recall, block_rows))
-    probing = queries.withColumn("cells", _nearest_cells(centres, visits))
-    return search_cells(probing, items, k, block_rows)
-
-
-def _cell_centres(items: DataFrame, n_items: int, seed: int) -> np.ndarray:
-    directions = array_to_vector(unit_vector(F.col("embedding"))).alias("features")
-    points = in_fixed_order(items, n_items, ["stock_code"]).select(directions)
-    learner = KMeans(k=min(math.isqrt(n_items), MAX_CELLS), initMode="random", maxIter=8, seed=seed)
-    centres = np.array(learner.fit(points).clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), SMALLEST_LENGTH)
+    """Build a ``CellIndex`` and search it once. An empty catalogue gives no candidates."""
+    if items.isEmpty():
+        return literal_table(items.sparkSession, [], CANDIDATE_SCHEMA)
+    cells = settings.retrieval.cells
+    return CellIndex.of(items, cells, settings.seed).search(queries, k, cells, block_rows)
 
 
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
@@ -63,24 +107,3 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
         return to_lists(np.argsort(-closeness, axis=1, kind="stable")[:, :count].astype(np.int32))
 
     return nearest("embedding")
-
-
-def _visits_for_recall(
-    queries: DataFrame,
-    items: DataFrame,
-    centres: np.ndarray,
-    k: int,
-    recall: float,
-    block_rows: int,
-) -> int:
-    """The nearest cells it takes to hold ``recall`` of the calibration customers' exact lists."""
-    decided = queries.where(F.exists("embedding", lambda x: x != 0))
-    sample = materialize(decided.orderBy(F.xxhash64("customer_id")).limit(CALIBRATION_CUSTOMERS))
-    routes = sample.select("customer_id", _nearest_cells(centres, len(centres)).alias("cells"))
-    depth = (
-        exact_candidates(sample, items, k, block_rows)
-        .join(items.select("stock_code", "cell"), "stock_code")
-        .join(routes, "customer_id")
-        .agg(F.percentile_approx(F.expr("array_position(cells, cell)"), recall))
-    )
-    return depth.first()[0] or 1

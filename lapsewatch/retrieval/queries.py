@@ -58,11 +58,6 @@ def train_and_retrieve_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.retrieve(cleaned_workspace(spark, data_dir))
 
 
-def self_attention_encoder_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the next-product encoder; its unit vector for each test customer."""
-    return jobs.encode_customers(cleaned_workspace(spark, data_dir))
-
-
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's unit query vector, from the pretrained vectors of recent purchases."""
     ledger, items = Ledger.read(spark, data_dir), _pretrained(spark, data_dir)

@@ -8,39 +8,77 @@ a status that says why; it never fails the others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.features.history import History
+from lapsewatch.features.items import item_catalog
 from lapsewatch.functions.arrays import ordered_list
 from lapsewatch.functions.columns import named
-from lapsewatch.operators.joins import lookup
-from lapsewatch.ranking.prompts import OFFER_LENGTH
+from lapsewatch.operators.joins import SizedTable, lookup
+from lapsewatch.operators.parallel import run_together
+from lapsewatch.ranking import prompts
+from lapsewatch.ranking.pairs import candidate_signals
+from lapsewatch.ranking.ranker import Ranker
 from lapsewatch.ranking.replies import latest_replies, reply_order
 from lapsewatch.retrieval.lists import product_lists, with_products
-from lapsewatch.retrieval.search import exact_candidates
+from lapsewatch.retrieval.search import exact_candidates, nearest_lists
+from lapsewatch.retrieval.vectors import history_vectors
 from lapsewatch.serving.tiers import TIER_COLUMNS, with_tiers
 from lapsewatch.settings import DEFAULTS, Settings
+from lapsewatch.sources.scratch import materialize
 
 DEFAULT_TOP_K = 10
 MAX_TOP_K = 50
 
 
-def requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of the customers that some request asks for."""
-    return lookup(rows, requests.select("customer_id").distinct(), ["customer_id"], "inner")
+def requested(rows: DataFrame, requests: DataFrame, live: DataFrame) -> DataFrame:
+    """The rows of the scored customers that some valid request asks for."""
+    asked = requests.where(_is_valid()).select("customer_id").distinct()
+    return lookup(rows, asked.join(live, "customer_id", "left_semi"), ["customer_id"], "inner")
 
 
 def retrieved_offers(
     live: DataFrame, queries: DataFrame, items: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each scored customer's tier, and the ``items`` nearest to their vector, if it is known."""
-    nearest = exact_candidates(queries.where("n_known > 0"), items, MAX_TOP_K)
-    rank = F.col("retrieval_rank")
-    products = ordered_list(F.struct("stock_code", "score", rank.alias("rank")), rank)
-    lists = nearest.groupBy("customer_id").agg(products.alias("top_products"))
-    return _offers(live, lists, settings)
+    return _offers(live, nearest_lists(queries.where("n_known > 0"), items, MAX_TOP_K), settings)
+
+
+def answer_ranked(
+    requests: DataFrame,
+    live: DataFrame,
+    history: History,
+    items: DataFrame,
+    ranker: Ranker,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """One response per distinct request, with the retrieved products in the ranker's order.
+
+    A request that sets ``use_llm_reranker`` also gets the ``prompt`` for reordering them.
+    """
+    own_lines = requested(history.clean, requests, live)
+
+    def ranked() -> DataFrame:
+        queries = history_vectors(own_lines, items, settings.retrieval).where("n_known > 0")
+        candidates = materialize(exact_candidates(queries, items, MAX_TOP_K))
+        return ranker.rerank(candidate_signals(candidates, history, live), MAX_TOP_K)
+
+    steps = [ranked, lambda: SizedTable.of(item_catalog(history.lines))]
+    rank = F.col("final_rank")
+    products = ordered_list(F.struct("stock_code", "retrieval_rank", "score", "rank_score"), rank)
+    entry = F.when(rank < settings.prompts.offer_length, prompts.candidate_entry())
+    lists = (
+        lookup(*run_together(requests.sparkSession, steps), ["stock_code"])
+        .groupBy("customer_id")
+        .agg(products.alias("top_products"), ordered_list(entry, rank).alias("entries"))
+        .join(prompts.recent_purchases(own_lines, settings.prompts), "customer_id")
+    )
+    prompt = F.when(F.col("use_llm_reranker"), prompts.prompt(_wanted("entries")))
+    contents = {"top_products": _wanted("top_products"), "prompt": prompt}
+    return _respond(requests, _offers(live, lists, settings), contents)
 
 
 def answer(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """One response per distinct request, with the first ``top_k`` products of the offer."""
-    return _respond(requests, offers, {"top_products": _wanted_products()})
+    return _respond(requests, offers, {"top_products": _wanted("top_products")})
 
 
 def answer_from_candidates(
@@ -58,8 +96,8 @@ def answer_from_candidates(
     lists = product_lists(with_products(candidates), MAX_TOP_K)
     offers = _offers(live, lists, settings).join(latest_replies(replies), "customer_id", "left")
     reranked = F.col("use_llm_reranker").eqNullSafe(True) & F.col("reply_codes").isNotNull()
-    reordered = reply_order(F.slice(_wanted_products(), 1, OFFER_LENGTH))
-    products = F.when(reranked, reordered).otherwise(_wanted_products())
+    reordered = reply_order(F.slice(_wanted("top_products"), 1, settings.prompts.offer_length))
+    products = F.when(reranked, reordered).otherwise(_wanted("top_products"))
     return _respond(requests, offers, {"reranked": reranked, "top_products": products})
 
 
@@ -68,14 +106,19 @@ def _offers(live: DataFrame, lists: DataFrame, settings: Settings) -> DataFrame:
     return tiers.join(lists, "customer_id", "left")
 
 
-def _wanted_products() -> Column:
-    return F.slice("top_products", 1, F.greatest("top_k", F.lit(0)))
+def _wanted(entries: str) -> Column:
+    return F.slice(entries, 1, F.greatest("top_k", F.lit(0)))
+
+
+def _is_valid() -> Column:
+    top_k = F.coalesce("top_k", F.lit(DEFAULT_TOP_K))
+    return F.col("customer_id").isNotNull() & top_k.between(1, MAX_TOP_K)
 
 
 def _respond(requests: DataFrame, offers: DataFrame, contents: dict[str, Column]) -> DataFrame:
     distinct = requests.dropDuplicates(["request_id"]).fillna({"top_k": DEFAULT_TOP_K})
     status = (
-        F.when(F.col("customer_id").isNull() | ~F.col("top_k").between(1, MAX_TOP_K), "invalid")
+        F.when(~_is_valid(), "invalid")
         .when(F.col("p_churn").isNull(), "unknown_customer")
         .when(F.col("top_products").isNull(), "no_history")
         .otherwise("ok")

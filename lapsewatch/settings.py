@@ -42,31 +42,46 @@ class StackSettings:
     linear: Mapping[str, Any] = _parameters(regParam=0.02, maxIter=50, tol=1e-4)
 
 
+@dataclass(frozen=True)
+class FactorSettings:
+    """A factorisation's rounds, its ridge penalty per purchase, and a purchase's extra weight."""
+
+    rounds: int
+    penalty: float
+    confidence: float
+
+
+@dataclass(frozen=True)
+class CellSettings:
+    """The approximate search. Without a ``count`` of cells, n products get the root of n.
+
+    Customers visit as many cells as it takes to reach ``recall`` for the ``calibration_share`` of
+    them, but at least ``calibration_customers``, that are also searched exactly.
+    """
+
+    count: int | None = None
+    recall: float = 0.95
+    calibration_share: float = 0.001
+    calibration_customers: int = 256
+
+
 @dataclass(frozen=True)
 class RetrievalSettings:
-    """How many candidates to keep, and whether vectors come from the encoder or from factors."""
+    """How many candidates to keep, and how the vectors are learned and searched."""
 
     candidates: int = 50
-    use_encoder: bool = False
     recent_purchases: int = 50
     vector_width: int = 64
-    factorization: Mapping[str, Any] = _parameters(maxIter=4, regParam=1.0, alpha=5.0)
+    factorization: FactorSettings = FactorSettings(rounds=4, penalty=1.0, confidence=5.0)
+    cells: CellSettings = CellSettings()
 
 
 @dataclass(frozen=True)
-class EncoderSettings:
-    """The self-attention encoder's size and training; ``negatives`` are drawn per ``batch``.
+class PromptSettings:
+    """How many recent purchases a prompt shows, and how many candidates it offers."""
 
-    ``product_rows`` bounds the broadcast weights. In a larger catalogue products share vectors, and
-    matrix factors are the better choice.
-    """
-
-    product_rows: int = 250_000
-    heads: int = 2
-    epochs: int = 6
-    batch: int = 32
-    negatives: int = 256
-    learning_rate: float = 0.005
+    history_length: int = 30
+    offer_length: int = 20
 
 
 @dataclass(frozen=True)
@@ -82,12 +97,28 @@ class CallSettings:
 
 @dataclass(frozen=True)
 class RankingSettings:
-    """The list length, the ranker's customer share and ridge penalty, and the factor model."""
+    """The list length, the ranker's inputs, customer share and penalty, and the factor model."""
 
     list_length: int = 10
+    inputs: tuple[str, ...] = (
+        "retrieval_rank",
+        "score",
+        "log_score",
+        "inv_rank",
+        "p_churn",
+        "recency_days",
+        "frequency",
+        "monetary",
+        "mean_interval_days",
+        "product_diversity",
+        "item_log_orders",
+        "item_n_customers",
+        "item_avg_price",
+    )
     fit_percent: int = 80
     penalty: float = 0.001
-    factorization: Mapping[str, Any] = _parameters(rank=32, maxIter=6, regParam=0.02, alpha=20.0)
+    factor_width: int = 32
+    factorization: FactorSettings = FactorSettings(rounds=6, penalty=0.02, confidence=20.0)
 
 
 @dataclass(frozen=True)
@@ -101,12 +132,13 @@ class Settings:
     half_life_days: float = 30.0
     bgnbd_penalty: float = 0.001
     cox_penalty: float = 0.05
+    thresholds: tuple[float, ...] = (0.4, 0.5, 0.7)
     seed: int = 42
     tiers: TierSettings = field(default_factory=TierSettings)
     stack: StackSettings = field(default_factory=StackSettings)
     retrieval: RetrievalSettings = field(default_factory=RetrievalSettings)
-    encoder: EncoderSettings = field(default_factory=EncoderSettings)
     ranking: RankingSettings = field(default_factory=RankingSettings)
+    prompts: PromptSettings = field(default_factory=PromptSettings)
     calls: CallSettings = field(default_factory=CallSettings)
 
     @classmethod

@@ -34,6 +34,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether another system's table is there: one file, or a folder that is not being written."""
+    entries = child_names(spark, path)
+    if any(entry.startswith(("_temporary", ".spark-staging")) for entry in entries):
+        return False
+    return "_SUCCESS" in entries or not all(entry.startswith(("_", ".")) for entry in entries)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text stored by ``write_note``, or None if it is missing or was cut short."""
     system, location = _locate(spark, path)

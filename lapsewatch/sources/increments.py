@@ -1,155 +1,146 @@
-"""Parquet tables that take inserts and upserts in numbered batches.
+"""Workspace tables that take inserts and upserts without being rewritten.
 
-Each batch is a folder of its own that counts only once it is complete. A job that is stopped
-midway writes the same batch again on its next run, so no row is lost or applied twice.
+Such a table consists of *parts*. Each is a version in the workspace, whose notes list the earlier
+parts that it adds to. An addition that is stopped midway has no notes and so changes nothing.
 """
 
 from collections.abc import Sequence
+from datetime import date
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.times import DAY_OF_SALE, MONTH, MONTH_OF_SALE
 from lapsewatch.operators.joins import SizedTable, absent_from
 from lapsewatch.operators.top import first_rows
-from lapsewatch.sources import files
 from lapsewatch.sources.literals import literal_table
-from lapsewatch.sources.workspace import MissingTableError, Workspace
+from lapsewatch.sources.scratch import materialize_with
+from lapsewatch.sources.tables import LINE_COLUMNS
+from lapsewatch.sources.workspace import VERSION, Workspace
 
-BATCH = "batch_no"
 DAY = "sales_day"
-SNAPSHOT_EVERY = 16
+PARTS_PER_MERGE = 8
 
 
-class AppendTable:
-    """A table whose rows are those of all its batches.
-
-    With a declared ``schema`` it reads as empty before its first batch; without, as missing.
-    """
+class Part(NamedTuple):
+    """A version's number, and how often its rows were merged; None for a starting table."""
 
-    def __init__(self, workspace: Workspace, name: str, schema: str | None = None):
-        self._folder = Workspace(workspace.spark, workspace.path(name))
-        self._schema = schema
+    number: int
+    level: int | None
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        names = files.child_names(self._folder.spark, self._folder.root)
-        numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith(BATCH))
-        # Batches are written one after another, so only the newest can be unfinished.
-        return numbers if not numbers or self.has(numbers[-1]) else numbers[:-1]
-
-    def has(self, number: int) -> bool:
-        """Whether that batch is complete."""
-        return self._folder.has(f"{BATCH}={number}")
-
-    def next_batch(self) -> int:
-        """The number that the next write takes."""
-        return max(self.batches(), default=-1) + 1
-
-    def batch(self, number: int) -> DataFrame:
-        """The rows of one complete batch."""
-        return self._folder.read(f"{BATCH}={number}")
-
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Store ``rows`` as batch ``number``, by default the next, and return its reader."""
-        number = self.next_batch() if number is None else number
-        return self._folder.write(f"{BATCH}={number}", rows)
-
-    def insert_new(
-        self, rows: DataFrame, keys: Sequence[str], number: int | None = None
-    ) -> DataFrame:
-        """Add the ``rows``, unique by ``keys``, that the table lacks, and return just those.
-
-        If batch ``number`` is already complete, as when a stream replays it, it is left alone.
-        """
-        upcoming = self.next_batch()
-        if number == upcoming - 1:
-            return self.batch(number)
-        if number not in (None, upcoming):
-            raise ValueError(f"{self._folder.root} expects batch {upcoming}, not {number}")
-        if upcoming:
-            arriving = SizedTable.of(rows)
-            rows = absent_from(arriving, self._possible_matches(arriving.rows), keys)
-        return self.write(rows, upcoming)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        numbers = [number for number in self.batches() if before is None or number < before]
-        if numbers:
-            return self._current(numbers).drop(BATCH)
-        if self._schema is None:
-            raise MissingTableError(f"{self._folder.root} holds no complete batch")
-        return literal_table(self._folder.spark, [], self._schema)
-
-    def _possible_matches(self, rows: DataFrame) -> DataFrame:
-        return self.read()
-
-    def _current(self, numbers: Sequence[int]) -> DataFrame:
-        return self._scan(numbers)
-
-    def _scan(self, numbers: Sequence[int]) -> DataFrame:
-        schema = self._folder.schema(f"{BATCH}={numbers[-1]}").add(BATCH, "long")
-        reader = self._folder.spark.read.schema(schema).option("basePath", self._folder.root)
-        return reader.parquet(*[self._folder.path(f"{BATCH}={number}") for number in numbers])
 
+class AppendTable:
+    """A table whose rows are those of all its parts.
 
-class LineTable(AppendTable):
-    """Ledger lines, kept in order of their day so that an insert reads only the days it touches.
+    Whenever ``PARTS_PER_MERGE`` parts of one level have gathered, they are merged into one. Readers
+    therefore meet few parts, and a row is rewritten only a logarithmic number of times.
 
-    A repeat has the date of its original. Parquet's statistics on the day then rule out the other
-    files and pages, which they cannot do on a timestamp without time zone.
+    With a declared ``schema`` the table reads as empty before its first part; without, as missing.
     """
 
-    def batch(self, number: int) -> DataFrame:
-        """The lines of one complete batch."""
-        return super().batch(number).drop(DAY)
-
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Store ``rows`` as batch ``number``, by default the next, and return its reader."""
-        by_day = rows.withColumn(DAY, _day()).sortWithinPartitions(DAY)
-        return super().write(by_day, number).drop(DAY)
-
-    def _possible_matches(self, rows: DataFrame) -> DataFrame:
-        days = [f"DATE '{day}'" for day in rows.agg(F.collect_set(_day())).first()[0]]
-        return self._scan(self.batches()).where(f"{DAY} IN ({', '.join(days) or 'NULL'})")
+    def __init__(self, workspace: Workspace, name: str, schema: str | None = None):
+        self._workspace = workspace
+        self._name = name
+        self._schema = schema
 
-    def _current(self, numbers: Sequence[int]) -> DataFrame:
-        return self._scan(numbers).drop(DAY)
+    def notes(self) -> dict[str, Any]:
+        """What has been noted since the table was started."""
+        newest = self._workspace.find(self._name)
+        return newest.notes if newest else {}
+
+    def parts(self) -> list[Part]:
+        """The parts that make up the table, oldest first."""
+        if newest := self._workspace.find(self._name):
+            earlier = map(Part._make, newest.notes["earlier"])
+            return [*earlier, Part(newest.number, newest.notes["level"])]
+        return []
+
+    def start(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace the whole table."""
+        self._write(rows, notes | {"earlier": [], "level": None})
+
+    def add(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> None:
+        """Add ``rows``. A stream names its ``batch``, so that a replay adds nothing."""
+        notes = self.notes() | notes
+        if batch is not None:
+            if batch < notes.get("batch", batch):
+                raise ValueError(f"'{self._name}' is already past batch {batch}")
+            if batch == notes.get("batch"):
+                return
+            notes["batch"] = batch
+        self._write(rows, notes | {"earlier": self.parts(), "level": 0})
+        while len(parts := self.parts()) >= PARTS_PER_MERGE:
+            earlier, due = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
+            if any(part.level != due[-1].level for part in due):
+                break
+            merged = self._combined(due).hint("rebalance")
+            self._write(merged, notes | {"earlier": earlier, "level": due[-1].level + 1})
+
+    def read(self, after: int = -1) -> DataFrame:
+        """The table's rows, or at least all that were added ``after`` a version."""
+        if self._schema and not self.parts():
+            return literal_table(self._workspace.spark, [], self._schema)
+        return self._combined([part for part in self.parts() if part.number > after])
+
+    def _write(self, rows: DataFrame, notes: dict[str, Any]) -> None:
+        self._workspace.write(self._name, rows, **notes)
+
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts).drop(VERSION)
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        workspace, name = self._workspace, self._name
+        reader = workspace.spark.read.schema(workspace.version(name).schema.add(VERSION, "long"))
+        folders = [workspace.path(name, part.number) for part in parts]
+        return reader.option("basePath", workspace.path(name)).parquet(*folders)
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key, in which a later batch's row replaces an earlier one.
-
-    A batch normally holds only the changed rows. Every ``snapshot_every``-th holds the whole
-    table, so a reader never has to merge more than that many versions of a key.
-    """
+    """A table with one row per key, in which a later part's row replaces an earlier one."""
 
     def __init__(
-        self,
-        workspace: Workspace,
-        name: str,
-        keys: Sequence[str],
-        schema: str | None = None,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        self, workspace: Workspace, name: str, keys: Sequence[str], schema: str | None = None
     ):
         super().__init__(workspace, name, schema)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by key, as batch ``number``."""
-        number = self.next_batch() if number is None else number
-        if number > 0 and number % self._snapshot_every == 0:
-            untouched = self.read(before=number).join(rows, self._keys, "left_anti")
-            rows = rows.unionByName(untouched)
-        return super().write(rows, number)
-
-    def _current(self, numbers: Sequence[int]) -> DataFrame:
-        snapshot = numbers[-1] - numbers[-1] % self._snapshot_every
-        versions = self._scan([number for number in numbers if number >= snapshot])
-        if numbers[-1] == snapshot:
-            return versions
-        return first_rows(versions, self._keys, [F.desc(BATCH)], 1)
-
-
-def _day() -> Column:
-    return F.col("invoice_date").cast("date")
+
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) == 1:
+            return super()._combined(parts)
+        return first_rows(self._scan(parts), self._keys, [F.desc(VERSION)], 1).drop(VERSION)
+
+
+class LineTable(AppendTable):
+    """Ledger lines in a folder per month and in order of their day, with the ``last_day`` noted.
+
+    A repeat has the date of its original, so an insert opens only the months that it touches. There
+    Parquet's statistics on the day skip the rest, which they cannot do on the timestamp itself.
+    """
+
+    def by_month(self) -> DataFrame:
+        """All lines, with the month column by which ``Windows`` skips folders."""
+        return self._scan(self.parts()).drop(VERSION, DAY)
+
+    def on_days(self, days: Sequence[date]) -> DataFrame:
+        """The lines of these days."""
+        months = {day.replace(day=1) for day in days}
+        wanted = self._scan(self.parts()).where(F.col(MONTH).isin(months) & F.col(DAY).isin(days))
+        return wanted.drop(VERSION, DAY, MONTH)
+
+    def insert_new(self, lines: DataFrame) -> None:
+        """Add those of the distinct ``lines`` that the table lacks. Without any, write nothing."""
+        if self.parts():
+            arriving = SizedTable.of(lines)
+            days = arriving.rows.agg(F.collect_set(F.expr(DAY_OF_SALE))).first()[0]
+            lines = absent_from(arriving, self.on_days(days), LINE_COLUMNS)
+        new, seen = materialize_with(lines, last_day=f"string(max({DAY_OF_SALE}))")
+        if seen.last_day:
+            self.add(new, last_day=max(seen.last_day, self.notes().get("last_day") or ""))
+
+    def _write(self, rows: DataFrame, notes: dict[str, Any]) -> None:
+        dated = rows.withColumns({DAY: F.expr(DAY_OF_SALE), MONTH: F.expr(MONTH_OF_SALE)})
+        self._workspace.write(self._name, dated.sortWithinPartitions(MONTH, DAY), MONTH, **notes)
+
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
+        return super()._combined(parts).drop(DAY, MONTH)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from lapsewatch.functions.columns import named
 from lapsewatch.sources.files import OwnFolder
@@ -20,15 +20,14 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a session in one process may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _new_folder(spark: SparkSession, parent: str) -> OwnFolder:
@@ -60,15 +59,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a reader of that table."""
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with Parquet ``options``; return its reader."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, Row]:
+def materialize_with(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, Row]:
     """As ``materialize``, with the named SQL aggregates of the stored table."""
     stored = materialize(rows)
     return stored, stored.agg(*named(figures)).first()

@@ -1,9 +1,11 @@
-"""A folder of named tables through which jobs hand their results to each other."""
+"""A folder of named tables and models through which jobs hand their results to each other."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +14,34 @@ from pyspark.sql.types import StructType
 from lapsewatch.sources import files
 from lapsewatch.sources.scratch import scratch_path
 
-SCHEMA_NOTE = "_schema.json"
+VERSION = "version"
+NOTES = "_notes.json"
 REPORT_DECIMALS = 4
 
 
 class MissingTableError(LookupError):
-    """A job needs a table that is absent or was not written to the end."""
+    """A job needs a table or model that is absent or was not written to the end."""
+
+
+class Version(NamedTuple):
+    """One complete write of a table or model, with what was noted about it."""
+
+    number: int
+    folder: str
+    notes: dict[str, Any]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.notes["schema"])
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Parquet tables under ``root`` and CSV reports under ``root/reports``.
+    """Parquet tables and models under ``root``, and CSV reports under ``root/reports``.
 
-    A table's schema is noted in its folder after the last data file. The note marks the table as
-    complete and keeps a table without rows readable. Only folders that a workspace made itself are
-    ever replaced, so a ``root`` that also holds other data is safe.
+    Every write goes to a new folder ``<name>/version=<n>`` and ends with a file of notes. Readers
+    take the newest version that has its notes. So a write that is running or has failed leaves the
+    one before it in use, and nothing is ever overwritten or removed.
     """
 
     spark: SparkSession
@@ -37,50 +52,56 @@ class Workspace:
         """A new, empty workspace in the session's scratch space."""
         return cls(spark, scratch_path(spark))
 
-    def path(self, name: str) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{name}"
+    def path(self, name: str, number: int | None = None) -> str:
+        """The folder of all versions of ``name``, or of the one with that ``number``."""
+        return f"{self.root}/{name}" + ("" if number is None else f"/{VERSION}={number}")
 
-    def schema(self, name: str) -> StructType | None:
-        """The schema of a completely written table, else None."""
-        note = files.read_note(self.spark, f"{self.path(name)}/{SCHEMA_NOTE}")
-        return StructType.fromJson(json.loads(note)) if note else None
+    def find(self, name: str, number: int | None = None) -> Version | None:
+        """The newest complete version, or the one with that ``number``, if there is one."""
+        for candidate in reversed(self._numbers(name)) if number is None else [number]:
+            folder = self.path(name, candidate)
+            if notes := files.read_note(self.spark, f"{folder}/{NOTES}"):
+                return Version(candidate, folder, json.loads(notes))
+        return None
 
     def has(self, name: str) -> bool:
-        """Whether the table was written to the end."""
-        return self.schema(name) is not None
-
-    def read(self, name: str) -> DataFrame:
-        """Read a table, or raise ``MissingTableError``."""
-        schema = self.schema(name)
-        if schema is None:
-            raise MissingTableError(f"table '{name}' is missing from {self.root}")
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
-
-    def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Replace a table and return a reader of what was stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self._claim(name))
-        files.write_note(self.spark, f"{self.path(name)}/{SCHEMA_NOTE}", rows.schema.json())
-        return self.read(name)
-
-    def annotate(self, name: str, topic: str, text: str) -> None:
-        """Note one line of text in a table's folder; it goes when the table is replaced."""
-        files.write_note(self.spark, f"{self.path(name)}/_{topic}", text)
-
-    def annotation(self, name: str, topic: str) -> str:
-        """The text that ``annotate`` noted; without it the table counts as unfinished."""
-        text = files.read_note(self.spark, f"{self.path(name)}/_{topic}")
-        if text is None:
-            raise MissingTableError(f"table '{name}' in {self.root} lacks its {topic}")
-        return text
+        """Whether some version was written to the end."""
+        return self.find(name) is not None
+
+    def version(self, name: str, number: int | None = None) -> Version:
+        """As ``find``, but raises ``MissingTableError``."""
+        if found := self.find(name, number):
+            return found
+        raise MissingTableError(f"'{name}' is missing from {self.root}")
+
+    def read(self, name: str, number: int | None = None) -> DataFrame:
+        """Read a table, by default its newest version, or raise ``MissingTableError``."""
+        stored = self.version(name, number)
+        schema = stored.schema
+        return self.spark.read.schema(schema).parquet(stored.folder).select(*schema.names)
+
+    def save(self, name: str, fill: Callable[[str], object], **notes: Any) -> int:
+        """Have ``fill`` write a new version into the folder it is given; return its number."""
+        entries = files.child_names(self.spark, self.path(name))
+        if not all(entry.startswith(f"{VERSION}=") for entry in entries):
+            raise FileExistsError(f"{self.path(name)} holds other data and is left alone")
+        number = max(self._numbers(name), default=-1) + 1
+        fill(self.path(name, number))
+        files.write_note(self.spark, f"{self.path(name, number)}/{NOTES}", json.dumps(notes))
+        return number
+
+    def write(self, name: str, rows: DataFrame, *partition_by: str, **notes: Any) -> DataFrame:
+        """Store a new version of a table and return a reader of it."""
+        notes["schema"] = rows.schema.jsonValue()
+        number = self.save(name, rows.write.partitionBy(*partition_by).parquet, **notes)
+        return self.read(name, number)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace a report of a few rows, as one CSV file with numbers at four decimals."""
+        """Store a report of a few rows, as one CSV file with numbers at four decimals."""
         numbers = [column for column, kind in rows.dtypes if kind == "double"]
         rounded = rows.withColumns({column: F.round(column, REPORT_DECIMALS) for column in numbers})
         ordered = rounded.coalesce(1).sortWithinPartitions(*rows.columns)
-        ordered.write.csv(self._claim(f"reports/{name}"), mode="overwrite", header=True)
+        self.save(f"reports/{name}", ordered.write.option("header", True).csv)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a summary twice: unrounded for later jobs, and as CSV for people."""
@@ -88,11 +109,6 @@ class Workspace:
         self.write_csv(name, stored)
         return stored
 
-    def _claim(self, name: str) -> str:
-        """The folder to write to, recorded as this workspace's own before anything is in it."""
-        folder, claim = self.path(name), self.path(f"_claims/{name}.claim")
-        if not files.exists(self.spark, claim):
-            if files.exists(self.spark, folder):
-                raise FileExistsError(f"{folder} was not made by this workspace and is left alone")
-            files.write_note(self.spark, claim, name)
-        return folder
+    def _numbers(self, name: str) -> list[int]:
+        entries = (entry.partition("=") for entry in files.child_names(self.spark, self.path(name)))
+        return sorted(int(number) for key, _, number in entries if key == VERSION)

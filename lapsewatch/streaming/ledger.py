@@ -1,38 +1,26 @@
 """Streams over arriving exports and ledger files.
 
-A repeat may come months after its original, so no watermark could bound the state that spots it.
-Each batch is instead checked against the stored lines of the days that it touches.
+A repeat may come months after its original, so no watermark could bound what must be remembered.
+Still, a batch touches only its own share of that: the stored lines of its days, or its own keys in
+Spark's state store.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.ledger.cleaning import clean_lines
+from lapsewatch.ledger.cleaning import valid_lines, with_revenue
 from lapsewatch.ledger.profile import daily_quality
-from lapsewatch.operators.joins import lookup
+from lapsewatch.plans.ledger import merge_exports
 from lapsewatch.settings import DEFAULTS, Settings
-from lapsewatch.sources.exports import accepted_lines, broken_lines, parse_exports
-from lapsewatch.sources.increments import AppendTable, LineTable, UpsertTable
-from lapsewatch.sources.scratch import materialize
-from lapsewatch.sources.tables import LINE_COLUMNS, SCHEMAS
+from lapsewatch.sources.increments import UpsertTable
+from lapsewatch.sources.tables import LINE_COLUMNS
 from lapsewatch.sources.workspace import Workspace
-from lapsewatch.streaming.runner import start_stream
+from lapsewatch.streaming.runner import first_sightings, start_stream
 
 ORDER_KEY = ["customer_id", "invoice"]
 
 
-def purchases_table(workspace: Workspace) -> LineTable:
-    """The distinct clean lines of all exports so far."""
-    schema = f"{SCHEMAS['invoice_lines']}, revenue decimal(18,2)"
-    return LineTable(workspace, "streamed_purchases", schema)
-
-
-def quarantine_table(workspace: Workspace) -> AppendTable:
-    """The broken lines of all exports so far, with their file names."""
-    return AppendTable(workspace, "streamed_quarantine", "file_name string, bad_line string")
-
-
 def totals_table(workspace: Workspace) -> UpsertTable:
     """Each customer's first and last purchase, orders, units and revenue."""
     schema = (
@@ -57,15 +45,12 @@ def clean_exports(
     every: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Parse and clean a stream of export lines into ``purchases_table`` and the quarantine."""
+    """Merge a stream of export lines into the workspace's clean table and its quarantine."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        parsed = materialize(batch)
-        quarantine_table(workspace).write(broken_lines(parsed), number)
-        lines = clean_lines(accepted_lines(parsed), settings.non_product_codes)
-        purchases_table(workspace).insert_new(lines, LINE_COLUMNS, number)
+        merge_exports(workspace, batch, settings, number)
 
-    return start_stream(workspace, "clean_exports", parse_exports(export_lines), handle, every)
+    return start_stream(workspace, "clean_exports", export_lines, handle, every, stateful=False)
 
 
 def customer_totals(
@@ -73,25 +58,31 @@ def customer_totals(
 ) -> StreamingQuery:
     """Keep ``totals_table`` current from a stream of raw ledger rows.
 
-    Only lines and invoices that were never seen before add to the totals, and only the customers
-    they belong to are written.
+    Each line is followed by a copy with nothing but its order. Lines and orders that were never
+    seen before add to the totals, and only the customers they belong to are written.
     """
-    seen_lines = LineTable(workspace, "counted_lines")
-    seen_orders = AppendTable(workspace, "counted_orders")
-    totals = totals_table(workspace)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        lines = clean_lines(batch, settings.non_product_codes)
-        lines = seen_lines.insert_new(lines, LINE_COLUMNS, number)
-        orders = seen_orders.insert_new(lines.select(*ORDER_KEY).distinct(), ORDER_KEY, number)
-        parts = _as_totals(lines, orders)
-        if number > 0:
-            changed = lines.select("customer_id").distinct()
-            previous = lookup(totals.read(before=number), changed, ["customer_id"], "inner")
-            parts = parts.unionByName(previous)
-        totals.write(_added_up(parts), number)
-
-    return start_stream(workspace, "customer_totals", raw, handle, every)
+    lines = with_revenue(valid_lines(raw, settings.non_product_codes).select(*LINE_COLUMNS))
+    details = {
+        name: F.when(F.col("is_line"), F.col(name)) for name in lines.drop(*ORDER_KEY).columns
+    }
+    facts = (
+        # A digest tells descriptions apart as well, and keeps the state small.
+        lines.withColumn("description", F.unhex(F.sha2("description", 256)))
+        .withColumn("is_line", F.explode(F.lit([True, False])))
+        .withColumns(details)
+    )
+    totals = (
+        first_sightings(facts)
+        .groupBy("customer_id")
+        .agg(
+            F.min("invoice_date").alias("first_purchase"),
+            F.max("invoice_date").alias("last_purchase"),
+            F.count_if(~F.col("is_line")).alias("n_orders"),
+            F.sum("quantity").alias("n_items"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        )
+    )
+    return start_stream(workspace, "customer_totals", totals, totals_table(workspace).add, every)
 
 
 def monitor_quality(
@@ -101,27 +92,5 @@ def monitor_quality(
 
     The state is one row per sales day, so it needs no watermark and any late row still counts.
     """
-    write = quality_table(workspace).write
-    return start_stream(workspace, "daily_quality", daily_quality(raw), write, every, "update")
-
-
-def _as_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    from_lines = lines.select(
-        "customer_id",
-        F.col("invoice_date").alias("first_purchase"),
-        F.col("invoice_date").alias("last_purchase"),
-        F.col("quantity").alias("n_items"),
-        "revenue",
-    )
-    from_orders = orders.select("customer_id", F.lit(1).alias("n_orders"))
-    return from_lines.unionByName(from_orders, allowMissingColumns=True)
-
-
-def _added_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("customer_id").agg(
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-        F.sum("n_orders").alias("n_orders"),
-        F.sum("n_items").alias("n_items"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-    )
+    store = quality_table(workspace).add
+    return start_stream(workspace, "daily_quality", daily_quality(raw), store, every)

@@ -1,15 +1,21 @@
 """Answers to recommendation requests as they arrive."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.operators.joins import lookup
+from lapsewatch.plans import names
 from lapsewatch.plans.campaign import ServingTables
-from lapsewatch.serving.requests import answer, requested
+from lapsewatch.serving.requests import answer
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.increments import AppendTable
-from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.workspace import Workspace
-from lapsewatch.streaming.runner import start_stream
+from lapsewatch.streaming.runner import first_sightings, start_stream
+
+OFFERS_PER_FOLDER = 50_000
 
 
 def responses_table(workspace: Workspace) -> AppendTable:
@@ -32,12 +38,19 @@ def answer_requests(
     """Append a response to ``responses_table`` for each request that has none yet.
 
     All customers' offers are worked out once before the stream starts, which fails if a serving
-    table is missing. A batch then only looks its customers up.
+    table is missing. They are filed by a hash of the customer, and a batch opens only the folders
+    of its own customers. The ids of answered requests are kept in Spark's state store.
     """
-    offers = materialize(tables.offers(None, settings))
+    tables.check()
+    folders = max(math.ceil(tables.live().count() / OFFERS_PER_FOLDER), 1)
+    folder = F.pmod(F.xxhash64("customer_id"), F.lit(folders))
+    filed = tables.offers(None, settings).withColumn("folder", folder).hint("rebalance", "folder")
+    offers = workspace.write(names.OFFERS, filed, "folder")
 
     def handle(batch: DataFrame, number: int) -> None:
-        responses = answer(batch, requested(offers, batch))
-        responses_table(workspace).insert_new(responses, ["request_id"], number)
+        nearby = offers.where(F.col("folder").isin(batch.agg(F.collect_set(folder)).first()[0]))
+        wanted = lookup(nearby, batch.select("customer_id").distinct(), ["customer_id"], "inner")
+        responses_table(workspace).add(answer(batch, wanted), number)
 
-    return start_stream(workspace, "answer_requests", requests, handle, every)
+    new = first_sightings(requests, "request_id")
+    return start_stream(workspace, "answer_requests", new, handle, every)

@@ -1,17 +1,41 @@
 """How the streams are started and resumed.
 
 Spark records in a stream's checkpoint which files make up each batch, and replays the last batch
-after a stop. Every stream here stores a batch under its number, so a replay changes nothing.
+after a stop. Every stream here notes a batch's number with its rows, so a replay changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.sources.scratch import scratch_scope
+from lapsewatch.sources.scratch import materialize, scratch_scope
+from lapsewatch.sources.sessions import configured
 from lapsewatch.sources.workspace import Workspace
 
+# State lives on the executors' disks, and a batch checkpoints only what it has changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each row, or each value of ``keys``, once, however late a repeat comes.
+
+    Spark sends all repeats to the task that holds their state, so they are thinned out beforehand.
+    """
+    return stream.mapInArrow(_distinct, stream.schema).dropDuplicates(list(keys or stream.columns))
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
 
 def start_stream(
     workspace: Workspace,
@@ -19,9 +43,9 @@ def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
+    stateful: bool = True,
 ) -> StreamingQuery:
-    """Pass each batch of ``stream`` and its number to ``handle``.
+    """Pass the new and changed rows of each batch of ``stream``, and its number, to ``handle``.
 
     With an interval in ``every``, such as '1 minute', the stream runs until it is stopped. Without
     one it works off what has arrived and ends, which suits a scheduler.
@@ -29,13 +53,15 @@ def start_stream(
 
     def handle_in_scope(batch: DataFrame, number: int) -> None:
         with scratch_scope(workspace.spark):
-            handle(batch, number)
+            # State advances only if a batch is read exactly once, even one that is then skipped.
+            handle(materialize(batch) if stateful else batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle_in_scope)
-        .outputMode(output_mode)
-        .option("checkpointLocation", workspace.path(f"_streams/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
+    with configured(stream.sparkSession, STATE_ON_DISK):
+        return (
+            stream.writeStream.foreachBatch(handle_in_scope)
+            .outputMode("update")
+            .option("checkpointLocation", workspace.path(f"_streams/{name}"))
+            .trigger(**trigger)
+            .start()
+        )

@@ -3,11 +3,10 @@
 import pytest
 
 from lapsewatch import cli
-from lapsewatch.ledger.windows import CUSTOMER_KEY
 from lapsewatch.plans import names
+from lapsewatch.plans.ledger import clean_table
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.exports import HEADER
-from lapsewatch.sources.increments import UpsertTable
 from lapsewatch.sources.tables import table_path
 from lapsewatch.streaming import ledger, requests
 from tests.helpers import assert_same_rows, line, rows_of, run_sql, write_file
@@ -41,10 +40,10 @@ def test_labels_from_a_csv_export_with_a_chosen_horizon(run, workspace, export):
 
 def test_ingest_and_merge(spark, run, workspace, export, tmp_path):
     assert run("ingest", export.parent) == 0
-    assert workspace.read(names.INVOICE_LINES).count() == 4
+    assert workspace.read(names.INGESTED_LINES).count() == 4
     write_file(spark, tmp_path / "old.parquet", "invoice_lines", [line(when="2023-01-01 10:00")])
     assert run("merge", export.parent, "--ledger", tmp_path / "old.parquet") == 0
-    labels = UpsertTable(workspace, names.CURRENT_LABELS, CUSTOMER_KEY).read()
+    labels = workspace.read(names.LABELS)
     assert rows_of(labels.select("window_name", "churn")) == [("test", 0), ("train", 1), ("val", 1)]
 
 
@@ -58,18 +57,37 @@ def test_retraining_phase_1_stops_before_any_model(run, workspace, small_dir):
     assert thresholds[0][1] == thresholds[1][1]
 
 
+def test_features_of_another_horizon_never_meet_the_labels(run, workspace, awkward_dir, caplog):
+    ledger_path = table_path(awkward_dir, "invoice_lines")
+    assert run("labels", "--ledger", ledger_path, "--horizon-days", 120) == 0
+    assert run("retrain", "--phase", 2) == cli.FAILURE_STATUS
+    assert "WindowMismatchError" in caplog.text and not workspace.has(names.scores(names.STACK))
+
+
+def test_stored_models_are_needed_and_never_trained_on_the_side(run, workspace, export):
+    assert run("labels", "--ledger", export) == 0
+    assert run("score") == run("score-pairs", "pairs") == cli.MISSING_INPUT_STATUS
+
+
+def test_the_folders_of_a_table_can_be_looked_up(spark, run, workspace, capsys):
+    for _ in range(2):
+        workspace.write("t", spark.range(1))
+    assert run("locate", "t") == 0
+    assert capsys.readouterr().out.split() == [workspace.path("t", 1)]
+
+
 def test_drift_sets_the_exit_status(spark, run, workspace):
     workspace.write("old", spark.range(100))
     workspace.write("new", spark.range(50, 150))
-    assert run("drift", workspace.path("old"), workspace.path("old")) == 0
-    assert run("drift", workspace.path("old"), workspace.path("new")) == 1
+    assert run("drift", workspace.path("old", 0), workspace.path("old", 0)) == 0
+    assert run("drift", workspace.path("old", 0), workspace.path("new", 0)) == 1
     assert workspace.read(names.DRIFT_REPORT).first().ks_statistic == pytest.approx(0.5)
-    assert run("drift", workspace.path("old"), workspace.path("absent")) == cli.FAILURE_STATUS
+    assert run("drift", workspace.path("old", 0), workspace.path("absent")) == cli.FAILURE_STATUS
 
 
 def test_tiers_of_a_chosen_model(run, workspace, awkward_dir):
     assert run("tiers", table_path(awkward_dir, "model_scores"), "--model", "flat") == 0
-    tiers = UpsertTable(workspace, names.RISK_TIERS, ["customer_id"]).read()
+    tiers = workspace.read(names.RISK_TIERS)
     assert rows_of(tiers.select("risk_tier").distinct()) == [("medium",)]
 
 
@@ -79,7 +97,7 @@ def test_each_stream_catches_up_and_ends(run, workspace, export, awkward_dir):
     assert run("stream", "exports", export.parent) == 0
     assert run("stream", "totals", lines) == run("stream", "quality", lines) == 0
     assert run("stream", "requests", asked, "--data", awkward_dir) == 0
-    tables = [ledger.purchases_table, ledger.totals_table, ledger.quality_table]
+    tables = [clean_table, ledger.totals_table, ledger.quality_table]
     assert all(stored(workspace).read().count() for stored in [*tables, requests.responses_table])
 
 

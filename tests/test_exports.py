@@ -3,11 +3,15 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from lapsewatch.plans import ledger as jobs
-from lapsewatch.plans import names
-from lapsewatch.sources.exports import HEADER, parse_exports
-from lapsewatch.sources.increments import AppendTable
+from lapsewatch.settings import Settings
+from lapsewatch.sources import files
+from lapsewatch.sources.exports import HEADER, parse_exports, read_exports, watch_exports
 from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.workspace import Workspace
+from lapsewatch.streaming.ledger import clean_exports
 from tests.helpers import assert_same_rows, line, rows_of, run_sql, table
 
 TIME = "2024-03-10 02:30:00"
@@ -63,30 +67,83 @@ def test_ingest_reads_files_and_a_rerun_replaces_both_tables(workspace, tmp_path
     folder.mkdir()
     (folder / "shop 1+ü.csv").write_bytes(f"{HEADER}\r\n{GOOD}\r\n{GOOD}\r\ncut".encode())
     (folder / "shop2.csv").write_text(f"{GOOD}\n{HEADER}\n\n")
-    jobs.ingest_exports(workspace, str(folder))
-    accepted = workspace.read(names.INVOICE_LINES).select("file_name", "country")
+    ingested = jobs.ingest_exports(workspace, str(folder))
+    accepted = ingested.where("bad_line IS NULL").select("file_name", "country")
     assert rows_of(accepted) == [("shop 1+ü.csv", "Aland")] * 2 + [("shop2.csv", "Aland")]
-    assert rows_of(workspace.read(names.BROKEN_LINES)) == [("shop 1+ü.csv", "cut")]
+    assert rows_of(ingested.select("file_name", "bad_line").dropna()) == [("shop 1+ü.csv", "cut")]
 
     assert jobs.ingest_exports(workspace, str(folder / "shop2.csv")).count() == 1
 
 
+def test_only_a_line_feed_ends_a_line(spark, workspace, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "day.csv").write_bytes((GOOD.replace("MUG", '"TALL\rMUG"') + "\r\n").encode())
+    streamed = Workspace.temporary(spark)
+    jobs.merge_exports(workspace, read_exports(spark, str(folder)))
+    clean_exports(streamed, watch_exports(spark, str(folder))).awaitTermination()
+    stored = [jobs.clean_table(place).read() for place in (workspace, streamed)]
+    for lines in (jobs.ingest_exports(workspace, str(folder)), *stored):
+        assert rows_of(lines.select("description", "country")) == [("TALL\rMUG", "Aland")]
+
+
 def test_merging_a_file_again_changes_nothing(spark, workspace):
     held = line(20230, TIME, "A", "1", 2, "8.90", "MUG")
-    jobs.start_merged_lines(workspace, table(spark, "invoice_lines", [held]))
+    jobs.store_clean_lines(workspace, table(spark, "invoice_lines", [held]))
     new = GOOD.replace("MUG", "")
-    files = export(spark, GOOD, new, "cut", name="b.csv").union(export(spark, new, name="a.csv"))
-    merged = rows_of(jobs.merge_exports(workspace, files))
-    assert [(row[2], row[-1]) for row in merged] == [("MUG", None), (None, "a.csv")]
+    later = export(spark, GOOD, new, "cut", "cut", name="b.csv")
+    for _ in range(2):
+        jobs.merge_exports(workspace, later.union(export(spark, new, name="a.csv")))
+        merged = rows_of(jobs.clean_table(workspace).read())
+        assert [(row[2], row[-1]) for row in merged] == [("MUG", None), (None, "a.csv")]
+        assert rows_of(jobs.quarantine_table(workspace).read()) == [("b.csv", "cut")] * 2
 
-    assert rows_of(jobs.merge_exports(workspace, files)) == merged
-    assert rows_of(AppendTable(workspace, names.MERGE_QUARANTINE).read()) == [("b.csv", "cut")]
 
-
-def test_refreshing_labels_twice_leaves_the_same_table(spark, workspace, awkward_dir):
-    jobs.start_merged_lines(workspace, read_table(spark, awkward_dir, "invoice_lines"))
-    jobs.refresh_labels(workspace)
+def test_refreshing_labels_twice_leaves_the_same_table(spark, awkward_dir):
+    workspace = jobs.labelled_workspace(spark, awkward_dir)
     jobs.merge_exports(workspace, read_table(spark, awkward_dir, "export_lines"))
     jobs.refresh_labels(workspace)
     expected = run_sql("refresh_labels_after_exports", awkward_dir)
     assert_same_rows(jobs.refresh_labels(workspace), expected)
+
+
+# The ledger has purchases by customer 1 on 1 and 15 January, and by customer 2 on the 2nd and 20th.
+# A case lists the exported customers and days, and then the labels: customer, day of the cutoff,
+# day of the last purchase before it, churn, previous churn and kind of change.
+UNCHANGED = [(1, 10, 1, 0, 0, "unchanged"), (2, 10, 2, 1, 1, "unchanged")]
+DELIVERIES = {
+    "empty": ([], UNCHANGED),
+    "re-sent": ([(1, 15)], UNCHANGED),
+    "backdated": (
+        [(2, 12), (3, 3)],
+        [UNCHANGED[0], (2, 10, 2, 0, 1, "updated"), (3, 10, 3, 1, None, "inserted")],
+    ),
+    "later": ([(3, 22)], [(1, 12, 1, 0, 0, "unchanged"), (2, 12, 2, 0, 1, "updated")]),
+}
+
+
+@pytest.mark.parametrize("case", DELIVERIES)
+def test_labels_are_compared_with_those_before_the_merge(spark, workspace, monkeypatch, case):
+    def deliver(sales):
+        texts = [f"1,A,ITEM,1,2024-01-{day:02d} 10:00:00,1,{buyer},Aland" for buyer, day in sales]
+        jobs.merge_exports(workspace, export(spark, *texts))
+        labels = rows_of(jobs.refresh_labels(workspace, settings))
+        return [(row[1], row[2].day, row[3].day, *row[4:]) for row in labels]
+
+    def stopping(spark, path, text):
+        if "/labels/" in path:
+            raise OSError("made-up failure")
+        write_note(spark, path, text)
+
+    settings, write_note = Settings(horizon_days=10, window_count=1), files.write_note
+    held = [(1, 1), (1, 15), (2, 2), (2, 20)]
+    ledger = [line(buyer, f"2024-01-{day:02d} 10:00", invoice="1") for buyer, day in held]
+    jobs.label_customers(workspace, table(spark, "invoice_lines", ledger), settings)
+    sales, expected = DELIVERIES[case]
+    if expected != UNCHANGED:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+            patch.setattr(files, "write_note", stopping)
+            deliver(sales)
+    assert deliver(sales) == deliver(sales) == expected
+    if case == "backdated":
+        assert [row[-1] for row in deliver([(1, 4)])] == ["updated", "unchanged", "unchanged"]

@@ -1,6 +1,7 @@
 """The ranker, the factor model and negative sampling."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.recommendations import list_metrics
 from lapsewatch.ledger.views import Ledger
+from lapsewatch.plans import names
+from lapsewatch.plans.ledger import store_clean_lines
+from lapsewatch.plans.ranking import ablate
 from lapsewatch.ranking import queries
 from lapsewatch.ranking.factors import negative_samples
 from lapsewatch.ranking.pairs import customer_side
@@ -18,7 +22,7 @@ from lapsewatch.serving.queries import high_risk_customers
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import read_table
-from tests.helpers import assert_same_rows, auc, rows_of, run_sql
+from tests.helpers import assert_same_rows, auc, line, rows_of, run_sql, table
 
 
 def test_the_ranker_beats_retrieval_order_on_unseen_customers(spark, medium_dir):
@@ -73,6 +77,23 @@ def test_the_ablation_measures_each_stage_on_high_risk_customers(spark, request,
     assert all(rows[variant, 5].recall <= rows[variant, 10].recall for variant in "ABCD")
 
 
+def test_the_ablation_follows_the_rankers_and_the_replys_order(spark, workspace):
+    sales = [("2023-01-01", "A"), ("2024-01-01", "C"), ("2024-01-02", "A")]
+    lines = [line(1, f"{day} 10:00", code) for day, code in sales]
+    store_clean_lines(workspace, table(spark, "invoice_lines", lines))
+    retrieved = [(1, rank, rank, 0.5, code) for rank, code in enumerate("ABC")]
+    ranked = [(1, rank, code) for rank, code in enumerate("ACB")]
+    schema = "customer_id bigint, final_rank int, stock_code string"
+    workspace.write(names.RANKED_CANDIDATES, literal_table(spark, ranked, schema))
+    # The reply is made up for the test.
+    reply = table(spark, "rerank_replies", [(1, 1, datetime(2024, 1, 3), '["C", "B", "A"]')])
+    live = table(spark, "model_scores", [(1, "test", "deployed", 0.9)])
+    ablation = ablate(workspace, table(spark, "stored_candidates", retrieved), live, reply)
+    ndcg = {row.variant_name: row.ndcg for row in ablation.where("k = 5").collect()}
+    assert ndcg == pytest.approx({"A": 0, "B": 0.5, "C": 1 / np.log2(3), "D": 1})
+
+
+@pytest.mark.usefixtures("many_partitions")
 def test_negatives_are_uniform_over_what_a_customer_lacks(spark):
     pool = [f"{n:02d}" for n in range(12)]
     bought = {1: pool, 2: pool[:5] + pool[6:], 3: [pool[n] for n in (0, 1, 5, 6, 11)]}
@@ -86,7 +107,7 @@ def test_negatives_are_uniform_over_what_a_customer_lacks(spark):
         drawn[customer][code] += 1
     assert set(drawn[2]) == {pool[5]}
     assert drawn[3] == pytest.approx(dict.fromkeys(set(pool) - set(bought[3]), 500), rel=0.15)
-    assert samples == rows_of(negative_samples(positives.repartition(5), draws=700))
+    assert samples == rows_of(negative_samples(positives.repartition(5), draws=700, hot_rows=6))
 
 
 def test_negatives_of_a_ledger_are_never_positives(spark, awkward_dir):

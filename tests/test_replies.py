@@ -3,10 +3,11 @@
 from datetime import datetime
 
 from lapsewatch.features.items import item_catalog
+from lapsewatch.plans import names
 from lapsewatch.plans.ranking import log_replies, reply_log
 from lapsewatch.ranking.prompts import rerank_prompts
 from lapsewatch.ranking.replies import apply_replies
-from lapsewatch.settings import CallSettings, Settings
+from lapsewatch.settings import CallSettings, PromptSettings, Settings
 from lapsewatch.sources.literals import literal_table
 from tests.helpers import line, rows_of, table
 
@@ -70,6 +71,9 @@ def test_a_prompt_lists_purchases_and_candidates(spark):
         "",
         "Return a JSON array of stock_codes in the optimal order.",
     ]
+    shorter = rerank_prompts(lines, item_catalog(lines), offered, PromptSettings(1, 1)).first()
+    entries = [entry for entry in shorter.prompt.split("\n") if entry.startswith("-")]
+    assert entries == ["- B: ?", "- A: 50% MUG (price=1.00, score=0.062)"]
 
 
 def test_calls_are_retried_and_a_rerun_sends_only_what_is_open(spark, workspace):
@@ -96,6 +100,6 @@ def test_replies_are_logged_batch_by_batch(spark, workspace):
     prompts = literal_table(spark, enumerate("abcde"), "customer_id bigint, prompt string")
     settings = Settings(calls=CallSettings(prompts_per_batch=2))
     log_replies(workspace, prompts, lambda instructions, prompt: prompt.upper(), settings)
-    logged = reply_log(workspace)
-    batches = [rows_of(logged.batch(n).select("reply_id", "reply_text")) for n in logged.batches()]
+    parts = [workspace.read(names.REPLY_LOG, part.number) for part in reply_log(workspace).parts()]
+    batches = [rows_of(part.select("reply_id", "reply_text")) for part in parts]
     assert batches == [[(1, "A"), (2, "B")], [(3, "C"), (4, "D")], [(5, "E")]]

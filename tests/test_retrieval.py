@@ -5,19 +5,11 @@ import pytest
 
 from lapsewatch.evaluation.recommendations import list_metrics
 from lapsewatch.ledger.views import Ledger
-from lapsewatch.plans import names
-from lapsewatch.plans.campaign import ServingTables
-from lapsewatch.plans.ledger import cleaned_workspace, stored_lines
-from lapsewatch.plans.retrieval import retrieve
-from lapsewatch.retrieval import attention, queries
+from lapsewatch.retrieval import queries
 from lapsewatch.retrieval.approximate import approximate_candidates
-from lapsewatch.retrieval.encoder import Encoder, train_encoder
 from lapsewatch.retrieval.lists import product_lists
-from lapsewatch.retrieval.search import exact_candidates
-from lapsewatch.retrieval.sequences import scoring_inputs
-from lapsewatch.settings import EncoderSettings, RetrievalSettings, Settings
+from lapsewatch.retrieval.search import exact_candidates, nearest_lists
 from lapsewatch.sources.literals import literal_table
-from lapsewatch.sources.scratch import materialize
 from tests.helpers import rows_of, run_sql, table
 
 
@@ -60,6 +52,21 @@ def test_approximate_search_fills_every_list_with_true_scores(space, block_rows)
     assert np.mean([row[3] >= floors[row[0]] - 1e-5 for row in found]) >= 0.9
 
 
+@pytest.mark.parametrize("block_rows", [1_000, 17])
+def test_lists_hold_the_exact_candidates_in_order(space, block_rows):
+    customers, items, scores = space
+    lists = rows_of(nearest_lists(customers, items, 10, block_rows))
+    codes = [[int(product["stock_code"]) for product in products] for _, products in lists]
+    assert codes == np.argsort(-scores, axis=1, kind="stable")[:, :10].tolist()
+
+
+@pytest.mark.parametrize("count", [0, 1, 9])
+def test_approximate_search_lists_all_of_a_tiny_catalogue(space, count):
+    customers, items, scores = space
+    few = items.where(f"item_internal_id < {count}")
+    assert approximate_candidates(customers, few, 10).count() == len(scores) * count
+
+
 @pytest.mark.parametrize("shop", ["awkward_dir", "medium_dir"])
 def test_approximate_candidates_are_nearly_the_exact_ones(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
@@ -90,86 +97,3 @@ def test_learned_candidates_are_far_better_than_chance(spark, medium_dir):
     candidates = queries.train_and_retrieve_candidates(spark, medium_dir)
     assert candidates.count() == 50 * run_sql("padded_scoring_sequences", medium_dir).num_rows
     assert recall_over_chance(spark, medium_dir, candidates) >= 5
-
-
-def test_the_encoder_learns_and_can_be_loaded_again(spark, medium_dir):
-    workspace = cleaned_workspace(spark, medium_dir)
-    candidates = retrieve(workspace, Settings(retrieval=RetrievalSettings(use_encoder=True)))
-    assert recall_over_chance(spark, medium_dir, candidates) >= 5
-    losses = [loss for _, loss in rows_of(workspace.read(names.ENCODER_LOSSES))]
-    assert losses == sorted(losses, reverse=True)
-
-    vectors = workspace.read(names.ITEM_VECTORS)
-    vocabulary = vectors.selectExpr("stock_code", "item_internal_id AS item_id")
-    loaded = Encoder.from_table(workspace.read(names.ENCODER_WEIGHTS))
-    again = rows_of(loaded.customer_vectors(scoring_inputs(*stored_lines(workspace), vocabulary)))
-    stored = rows_of(workspace.read(names.CUSTOMER_VECTORS))
-    assert np.allclose([row[2] for row in again], [row[2] for row in stored], atol=1e-5)
-
-
-@pytest.mark.parametrize("shop", ["awkward_dir", "empty_dir"])
-def test_the_encoder_gives_unit_vectors_and_zeros_for_unknown_products(spark, request, shop):
-    data_dir = request.getfixturevalue(shop)
-    encoded = rows_of(queries.self_attention_encoder_training(spark, data_dir))
-    expected = rows_of(run_sql("padded_scoring_sequences", data_dir))
-    assert [row[:2] for row in encoded] == [row[:2] for row in expected]
-    for _, n_known, embedding in encoded:
-        assert np.linalg.norm(embedding) == pytest.approx(min(n_known, 1))
-
-
-def test_requests_are_answered_with_the_stored_encoder(spark, awkward_dir):
-    settings = Settings(retrieval=RetrievalSettings(use_encoder=True))
-    workspace = cleaned_workspace(spark, awkward_dir)
-    candidates = retrieve(workspace, settings).where("score != 0")
-    expected = dict(rows_of(product_lists(candidates, 1)))
-    scores = [(customer, "test", names.STACK, 0.5) for customer in expected]
-    workspace.write(names.scores(names.STACK), table(spark, "model_scores", scores))
-    lines, windows = stored_lines(workspace)
-    workspace.write(names.CLEAN_LINES, materialize(windows.any_history(lines)))
-
-    offers = ServingTables.from_workspace(workspace, settings).offers(None, settings)
-    best = offers.selectExpr("customer_id", "array(top_products[0].stock_code)")
-    assert dict(rows_of(best)) == expected
-
-
-def test_products_beyond_the_encoders_size_share_its_rows(spark):
-    settings = Settings(
-        retrieval=RetrievalSettings(recent_purchases=3), encoder=EncoderSettings(product_rows=4)
-    )
-    rows = [(1, [1, 6, 0], [6, 9, 0]), (2, [9, 3, 2], [3, 2, 5])]
-    schema = "customer_id bigint, input_ids array<bigint>, target_ids array<bigint>"
-    encoder, _ = train_encoder(literal_table(spark, rows, schema), 9, settings)
-    assert len(encoder.weights["item"]) == 5
-    vocabulary = spark.range(1, 10).selectExpr("string(id) AS stock_code", "id AS item_id")
-    vectors = [row[2] for row in rows_of(encoder.item_vectors(vocabulary))]
-    assert len(vectors) == 9 and vectors[0] == vectors[4] == vectors[8] != vectors[1]
-
-
-@pytest.fixture
-def weights():
-    random = np.random.default_rng(0)
-    shapes = attention.initial_weights(n_ids=7, length=4, width=6, seed=0)
-    return {name: 0.5 * random.normal(size=matrix.shape) for name, matrix in shapes.items()}
-
-
-def test_attention_gradients_equal_finite_differences(weights):
-    batch = np.array([[1, 2, 2, 5], [3, 1, 0, 0]]), np.array([[2, 2, 5, 6], [1, 4, 0, 0]])
-    arguments = (*batch, np.array([2, 3, 3, 6]), 2)
-    _, gradients = attention.loss_and_gradients(weights, *arguments)
-    for name, matrix in weights.items():
-        for cell in np.ndindex(matrix.shape):
-            nudge = np.zeros_like(matrix)
-            nudge[cell] = 1e-6
-            up, down = (
-                attention.loss_and_gradients(weights | {name: matrix + change}, *arguments)[0]
-                for change in (nudge, -nudge)
-            )
-            assert gradients[name][cell] == pytest.approx((up - down) / 2e-6, abs=1e-6)
-
-
-def test_attention_sees_order_but_not_padding(weights):
-    ids = np.array([[1, 2, 3, 0], [2, 1, 3, 0], [0, 0, 0, 0]])
-    states = attention.last_states(weights, ids, heads=2)
-    assert not np.allclose(states[0], states[1]) and not states[2].any()
-    weights["item"][0] += 5
-    assert np.allclose(attention.last_states(weights, ids, heads=2), states)

@@ -1,17 +1,19 @@
 """Tiers, the stored tier table and the checks before answering requests."""
 
-from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from lapsewatch.plans import campaign, names
+from lapsewatch import cli
+from lapsewatch.plans import campaign
 from lapsewatch.serving.tiers import high_risk_customers, live_scores, with_tiers
 from lapsewatch.settings import TierSettings
 from lapsewatch.sources.literals import literal_table
-from lapsewatch.sources.tables import read_table
-from lapsewatch.sources.workspace import MissingTableError
+from lapsewatch.sources.tables import read_table, table_path
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
+SERVED = {"scores": "model_scores", "vectors": "item_vectors", "lines": "invoice_lines"}
+
 
 def risks(spark, values):
     return literal_table(spark, enumerate(values), "customer_id bigint, p_churn double")
@@ -42,11 +44,20 @@ def test_applying_a_scoring_run_twice_changes_nothing(spark, workspace, awkward_
     assert_same_rows(tiers, run_sql("upsert_risk_tiers", awkward_dir))
 
 
-def test_nothing_is_answered_while_a_table_is_missing(spark, workspace, awkward_dir):
-    tables = campaign.ServingTables.from_data(spark, awkward_dir)
-    tables = replace(tables, paths=replace(tables.paths, vectors=workspace.path("nowhere")))
-    assert tables.availability() == {"scores": True, "vectors": False, "lines": True}
-    requests = read_table(spark, awkward_dir, "recommend_requests")
-    with pytest.raises(MissingTableError, match="'vectors': False"):
-        campaign.answer_requests(workspace, requests, tables)
-    assert not workspace.has(names.RESPONSES)
+@pytest.mark.parametrize("leftover", [None, "", "_temporary"])
+@pytest.mark.parametrize("role", SERVED)
+def test_nothing_is_answered_from_a_missing_or_unfinished_table(
+    spark, workspace, awkward_dir, tmp_path, role, leftover
+):
+    for name in set(SERVED.values()) - {SERVED[role]}:
+        Path(table_path(tmp_path, name)).symlink_to(table_path(awkward_dir, name))
+    if leftover is not None:
+        Path(table_path(tmp_path, SERVED[role]), leftover).mkdir(parents=True)
+    tables = campaign.ServingTables.from_data(spark, str(tmp_path))
+    assert tables.availability() == {name: name != role for name in SERVED}
+
+    requests = table_path(awkward_dir, "recommend_requests")
+    for command in (["health"], ["answer", requests], ["stream", "requests", requests]):
+        status = cli.main([*command, "--data", str(tmp_path), "--workspace", workspace.root])
+        assert status == cli.MISSING_INPUT_STATUS
+    assert not Path(workspace.root).exists()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.ledger.cleaning import clean_lines, clean_lines_by_customer
+from lapsewatch.operators import parallel
 from lapsewatch.operators.factorization import factorize
 from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.parallel import shuffle_width, spread
@@ -100,20 +101,32 @@ def test_spread_uses_all_tasks_after_a_shuffle_by_the_same_key(spark):
     assert len(rows_per_task(spread(grouped, "key"))) == shuffle_width(spark)
 
 
-@pytest.mark.parametrize("buyers_per_part", [10_000, 25])
-def test_products_split_into_parts_keep_their_neighbours(spark, buyers_per_part):
-    random = np.random.default_rng(3)
-    rows = [
-        (user - 600, f"{user % 4}{product}", 1.0)
-        for user in range(1_200)
-        for product in random.choice(8, size=5, replace=False)
-    ]
-    purchases = literal_table(spark, rows, "user_no int, stock_code string, strength double")
-    parameters = {**DEFAULTS.retrieval.factorization, "rank": 4}
-    users, items = factorize(purchases, parameters, seed=1, buyers_per_part=buyers_per_part)
-    assert users.count() == 1_200
-
-    factors = np.array([row[1] for row in rows_of(items)])
+def test_factors_solve_their_equations_however_the_keys_are_split(spark):
+    ids = spark.range(300_000).selectExpr("id * -1000003 AS id")
+    hashed = ids.groupBy(F.hash("id")).agg(F.collect_list("id").alias("ids"))
+    twins = hashed.where("size(ids) = 2").first().ids
+    customers = sorted([*twins, *range(2**40, 2**40 + 118)])
+    bought = np.random.default_rng(3).random((120, 32)) < 0.6
+    bought &= np.arange(120)[:, None] % 4 == np.arange(32) // 8
+    bought[-1] = True
+    rows = [(customers[who], f"{what:02d}", 1.0) for who, what in np.argwhere(bought)]
+    purchases = literal_table(spark, rows, "customer_id bigint, stock_code string, strength double")
+    settings = DEFAULTS.retrieval.factorization
+
+    def fit(part_rows):
+        sides = factorize(purchases, 4, settings, seed=1, part_rows=part_rows)
+        return [np.array([row[1] for row in rows_of(side)]) for side in sides]
+
+    tastes, factors = fit(part_rows=10_000)
+    assert len(tastes) == 120 and not np.allclose(tastes[0], tastes[1], atol=0.01)
+    weights = 1 + settings.confidence * bought
+    slopes = (weights * (tastes @ factors.T - bought)).T @ tastes
+    assert slopes == pytest.approx(-settings.penalty * bought.sum(0)[:, None] * factors, abs=1e-4)
     directions = factors / np.linalg.norm(factors, axis=1, keepdims=True)
     nearest = np.argsort(-directions @ directions.T, axis=1)[:, :8]
     assert (nearest // 8 == np.arange(32)[:, None] // 8).all()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(parallel, "FEWEST_ROWS_PER_TASK", 200)
+        split_tastes, split_factors = fit(part_rows=6)
+    assert split_tastes @ split_factors.T == pytest.approx(tastes @ factors.T, abs=1e-5)

@@ -1,17 +1,20 @@
 """Workspaces, tables written in batches, and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from lapsewatch.ledger.windows import Windows
 from lapsewatch.operators.joins import absent_from
+from lapsewatch.plans.ledger import clean_table, store_clean_lines, stored_lines
 from lapsewatch.sources import files, increments
 from lapsewatch.sources.increments import AppendTable, LineTable, UpsertTable
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from lapsewatch.sources.tables import LINE_COLUMNS
-from lapsewatch.sources.workspace import MissingTableError
+from lapsewatch.sources.workspace import NOTES, MissingTableError
 from tests import helpers
 from tests.helpers import line, rows_of
 
@@ -34,55 +37,62 @@ def test_a_folder_of_other_data_is_never_replaced(workspace, pairs):
     assert rows_of(workspace.spark.read.parquet(workspace.path("t"))) == [("theirs", 1)]
 
 
-def test_an_annotation_goes_with_its_table(workspace, pairs):
-    workspace.write("t", pairs(("a", 1)))
-    workspace.annotate("t", "origin", "first run")
-    assert workspace.annotation("t", "origin") == "first run"
+def test_notes_go_with_their_version(workspace, pairs):
+    workspace.write("t", pairs(("a", 1)), origin="first run")
     workspace.write("t", pairs(("a", 2)))
-    with pytest.raises(MissingTableError):
-        workspace.annotation("t", "origin")
+    assert workspace.version("t", 0).notes["origin"] == "first run"
+    assert "origin" not in workspace.version("t").notes
 
 
 def test_an_unfinished_table_counts_as_missing(workspace, pairs):
-    pairs(("a", 1)).write.parquet(workspace.path("t"))
-    Path(workspace.path("t/_schema.json")).write_text('{"fields":')
+    pairs(("a", 1)).write.parquet(workspace.path("t", 0))
+    Path(workspace.path("t", 0), NOTES).write_text('{"schema":')
     with pytest.raises(MissingTableError):
         workspace.read("t")
 
 
+def test_a_failed_replacement_leaves_the_old_table_in_use(workspace, pairs):
+    reader = workspace.write("t", pairs(("a", 1)))
+    with pytest.raises(Exception, match="made-up failure"):
+        workspace.write("t", reader.where("assert_true(value < 0, 'made-up failure') IS NULL"))
+    assert rows_of(workspace.read("t")) == [("a", 1)]
+    assert rows_of(workspace.write("t", pairs(("b", 2)))) == [("b", 2)]
+    assert rows_of(reader) == [("a", 1)]
+
+
 def test_published_reports_are_rounded_only_in_csv(spark, workspace):
     rows = literal_table(spark, [("x", 0.123456)], "name string, v double")
     stored = workspace.publish("r", rows)
-    (report,) = Path(workspace.path("reports/r")).glob("*.csv")
+    (report,) = Path(workspace.version("reports/r").folder).glob("*.csv")
     assert report.read_text().split() == ["name,v", "x,0.1235"]
     assert stored.first().v == 0.123456
 
 
-def test_inserts_skip_stored_rows_and_replayed_batches(workspace, pairs):
+def test_a_replayed_batch_is_added_once(workspace, pairs):
     table = AppendTable(workspace, "t")
-    table.insert_new(pairs(("a", 1)), ["key"], 0)
+    table.add(pairs(("a", 1)), 0)
     for _ in range(2):
-        assert rows_of(table.insert_new(pairs(("a", 9), ("b", 2)), ["key"], 1)) == [("b", 2)]
+        table.add(pairs(("b", 2)), 1)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    with pytest.raises(ValueError, match="expects batch 2"):
-        table.insert_new(pairs(), ["key"], 0)
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.add(pairs(), 0)
 
 
 def test_a_batch_stopped_midway_is_invisible_and_rewritten(workspace, pairs):
     table = AppendTable(workspace, "t")
-    table.write(pairs(("a", 1)))
-    table.write(pairs(("b", 2)))
-    Path(workspace.path("t/batch_no=1/_schema.json")).unlink()
+    table.add(pairs(("a", 1)), 0)
+    table.add(pairs(("b", 2)), 1)
+    Path(workspace.path("t", 1), NOTES).write_text("")
     assert rows_of(table.read()) == [("a", 1)]
-    table.insert_new(pairs(("b", 2), ("c", 3)), ["key"])
+    table.add(pairs(("b", 2), ("c", 3)), 1)
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
 def test_new_lines_are_checked_only_against_their_own_days(spark, workspace, monkeypatch):
     def insert(*days):
         rows = [line(when=f"2024-01-{day:02d} 23:59") for day in days]
-        lines = helpers.table(spark, "invoice_lines", rows)
-        return [row[4].day for row in rows_of(table.insert_new(lines, LINE_COLUMNS))]
+        table.insert_new(helpers.table(spark, "invoice_lines", rows))
+        return [row[4].day for row in rows_of(table.read())]
 
     def counting(rows, stored, keys):
         compared.append(stored.count())
@@ -91,17 +101,40 @@ def test_new_lines_are_checked_only_against_their_own_days(spark, workspace, mon
     table, compared = LineTable(workspace, "t"), []
     monkeypatch.setattr(increments, "absent_from", counting)
     assert insert(*range(1, 21)) == list(range(1, 21))
-    assert (insert(2, 20, 21), insert()) == ([21], [])
+    assert insert(2, 20, 21) == insert() == list(range(1, 22))
     assert compared == [2, 0] and table.read().columns == list(LINE_COLUMNS)
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(workspace, pairs):
-    table, expected = UpsertTable(workspace, "t", ["key"], snapshot_every=3), {}
+def test_a_day_or_a_window_opens_only_the_folders_of_its_months(spark, workspace):
+    rows = [line(when=f"2024-{month:02d}-15 10:00") for month in range(1, 13)]
+    store_clean_lines(workspace, helpers.table(spark, "invoice_lines", rows))
+    # Deliberately corrupted files show that nothing but November is opened.
+    for path in Path(workspace.root).rglob("*.parquet"):
+        if "2024-11" not in path.parent.name:
+            path.write_text("unreadable")
+    assert len(rows_of(clean_table(workspace).on_days([date(2024, 11, 15)]))) == 1
+    november = Windows.ending(date(2024, 12, 1), horizon_days=30, count=1)
+    assert len(rows_of(november.label_period(stored_lines(workspace)[0]))) == 1
+
+
+def test_upserts_keep_the_newest_row_while_parts_are_merged(workspace, pairs, monkeypatch):
+    monkeypatch.setattr(increments, "PARTS_PER_MERGE", 2)
+    table, expected = UpsertTable(workspace, "t", ["key"]), {}
     for number, keys in enumerate(["ab", "b", "", "c", "ad", "b", "e"]):
-        table.write(pairs(*[(key, number) for key in keys]))
+        table.add(pairs(*[(key, number) for key in keys]), number)
         expected |= dict.fromkeys(keys, number)
         assert rows_of(table.read()) == sorted(expected.items())
-    assert rows_of(table.read(before=2)) == [("a", 0), ("b", 1)]
+        assert len(table.parts()) == (number + 1).bit_count()
+
+
+def test_a_starting_table_is_never_rewritten(spark, workspace, monkeypatch):
+    monkeypatch.setattr(increments, "PARTS_PER_MERGE", 2)
+    table = LineTable(workspace, "t")
+    table.start(helpers.table(spark, "invoice_lines", [line(0)]))
+    for customer in (1, 2):
+        table.insert_new(helpers.table(spark, "invoice_lines", [line(customer)]))
+    assert table.parts() == [(0, None), (3, 1)]
+    assert rows_of(table.read(after=0).select("customer_id")) == [(1,), (2,)]
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):

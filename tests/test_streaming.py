@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.plans.campaign import ServingTables
+from lapsewatch.plans.ledger import clean_table, quarantine_table
 from lapsewatch.sources.exports import watch_exports
 from lapsewatch.sources.increments import AppendTable
 from lapsewatch.sources.tables import watch_table
 from lapsewatch.sources.workspace import MissingTableError
 from lapsewatch.streaming import ledger, requests
 from tests.awkward_shop import awkward_tables
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_file
+from tests.helpers import assert_same_rows, line, rows_of, run_sql, write_file
 
 
 @pytest.fixture
@@ -20,15 +21,15 @@ def fail_after_write(monkeypatch):
     """Makes the job stop once, just after the given number of batch writes has gone through."""
 
     def arrange(count):
-        write, calls = AppendTable.write, itertools.count(1)
+        write, calls = AppendTable.add, itertools.count(1)
 
-        def failing(self, *arguments):
-            stored = write(self, *arguments)
+        def failing(self, *arguments, **notes):
+            stored = write(self, *arguments, **notes)
             if next(calls) == count:
                 raise OSError("made-up failure")
             return stored
 
-        monkeypatch.setattr(AppendTable, "write", failing)
+        monkeypatch.setattr(AppendTable, "add", failing)
 
     return arrange
 
@@ -53,7 +54,7 @@ def parquet_delivery(spark, folder, name):
     return lambda part: write_file(spark, folder / f"{part}.parquet", name, rows[part::3])
 
 
-@pytest.mark.parametrize("writes", [1, 4, 5, 6])
+@pytest.mark.parametrize("writes", [1, 2])
 def test_customer_totals(spark, workspace, tmp_path, awkward_dir, fail_after_write, writes):
     inbox = tmp_path / "inbox"
     fail_after_write(writes)
@@ -65,6 +66,20 @@ def test_customer_totals(spark, workspace, tmp_path, awkward_dir, fail_after_wri
     assert_same_rows(ledger.totals_table(workspace).read(), expected)
 
 
+def test_a_batch_of_totals_touches_only_its_own_keys(spark, workspace, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    write_file(spark, inbox / "0.parquet", "invoice_lines", [line(n) for n in range(2_000)])
+    ledger.customer_totals(workspace, file_by_file(spark, inbox)).awaitTermination()
+    write_file(spark, inbox / "1.parquet", "invoice_lines", [line(7), line(7, code="B")])
+    with monkeypatch.context() as patch:
+        patch.delattr(AppendTable, "_scan")
+        query = ledger.customer_totals(workspace, file_by_file(spark, inbox))
+        query.awaitTermination()
+    assert [state.numRowsUpdated for state in query.recentProgress[0].stateOperators] == [1, 1]
+    totals = ledger.totals_table(workspace).read().where("n_items > 1")
+    assert rows_of(totals.select("customer_id", "n_orders", "n_items")) == [(7, 1, 2)]
+
+
 def test_daily_quality(spark, workspace, tmp_path, awkward_dir, fail_after_write):
     inbox = tmp_path / "inbox"
     fail_after_write(2)
@@ -76,7 +91,10 @@ def test_daily_quality(spark, workspace, tmp_path, awkward_dir, fail_after_write
     assert_same_rows(ledger.quality_table(workspace).read(), expected)
 
 
-def test_requests_are_answered_once(spark, workspace, tmp_path, awkward_dir, fail_after_write):
+def test_requests_are_answered_once(
+    spark, workspace, tmp_path, awkward_dir, fail_after_write, monkeypatch
+):
+    monkeypatch.setattr(requests, "OFFERS_PER_FOLDER", 5)
     inbox, tables = tmp_path / "inbox", ServingTables.from_data(spark, awkward_dir)
 
     def start():
@@ -115,6 +133,6 @@ def test_exports_are_cleaned(spark, workspace, tmp_path, awkward_dir, fail_after
         deliver, lambda: ledger.clean_exports(workspace, watch_exports(spark, str(inbox), 1))
     )
     expected = run_sql("stream_clean_exports", awkward_dir)
-    assert_same_rows(ledger.purchases_table(workspace).read(), expected)
+    assert_same_rows(clean_table(workspace).read().drop("first_file"), expected)
     broken = run_sql("ingest_invoice_exports", awkward_dir).select(["bad_line"]).drop_null()
-    assert rows_of(ledger.quarantine_table(workspace).read().select("bad_line")) == rows_of(broken)
+    assert rows_of(quarantine_table(workspace).read().select("bad_line")) == rows_of(broken)
