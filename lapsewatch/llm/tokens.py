@@ -1,7 +1,7 @@
 """Token ids for blocks of texts, from a file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from lapsewatch.llm.blocks import Block
 from lapsewatch.llm.words import Words
 
 REMEMBERED_WORDS = 1_000_000
-TEXTS_PER_CALL = 2048
+WORDS_PER_CALL = 2048
 
-_SPACING_PROBE = " It's  a\ttest,\n\n12 3 e ́ Σ ΣΣ\r\n! ? 's\x0b.\x0cend "
+_SEPARATOR = b" \x7f "
+_SPACING_PROBE = " It's  a\ttest,\n\n12 3 e ́ Σ ΣΣ\r\n! ? 's\x0b.\x0cend. e.g., 1.5 "
 
 
 class BlockEncoder:
@@ -30,8 +31,10 @@ class BlockEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _SPACING_PROBE.encode()
-        self._by_word = self._encode([probe]).flatten() == self._encode(probe.split()).flatten()
+        probe = [_SPACING_PROBE.encode()]
+        words = Words.verbatim(Block.of(pa.record_batch({"text": probe}))).strings().to_pylist()
+        self._by_word = self._encode(probe).flatten() == self._encode(words).flatten()
+        self._separator = self._encode([_SEPARATOR]).flatten().to_numpy()
         self._words, self._ids = pa.array([], pa.large_binary()), self._encode([])
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -46,16 +49,24 @@ class BlockEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = numbered.dictionary.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._encode(new.to_pylist())])
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
+        encoded = (self._encode_words(call.to_pylist()) for call in calls)
+        ids = pa.concat_arrays([self._ids, *encoded])
         if len(ids) <= REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         lists = ids.take(places).take(numbered.indices)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
 
+    def _encode_words(self, words: list[bytes]) -> pa.LargeListArray:
+        """As ``_encode``, at half the cost: as one text, whose ids are cut at a separating word."""
+        ids = self._encode([_SEPARATOR.join([*words, b""])]).flatten().to_numpy()
+        separates = np.isin(ids, self._separator)
+        if separates.sum() != len(words):
+            return self._encode(words)
+        ends = np.flatnonzero(separates) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~separates])
+
     def _encode(self, texts: list[bytes]) -> pa.LargeListArray:
-        decoded = [text.decode(errors="replace") for text in texts]
-        calls = (decoded[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([text.decode(errors="replace")])[0].ids for text in texts]
+        return pa.array(ids, pa.large_list(pa.uint32()))

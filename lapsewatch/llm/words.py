@@ -36,15 +36,18 @@ class Words:
 
     @classmethod
     def verbatim(cls, block: Block) -> Words:
-        """Whatever stands between ASCII white space."""
-        return cls._find(block, block.data.tobytes(), _NOT_SPACE)
+        """What stands between ASCII white space, cut where a stop or comma follows a letter."""
+        marks = np.flatnonzero((block.data == ord(".")) | (block.data == ord(",")))
+        before = block.data[marks - 1] | 0x20
+        cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
+        return cls._find(block, block.data.tobytes(), _NOT_SPACE, cuts)
 
     @classmethod
-    def _find(cls, block: Block, data: bytes, word_bytes: bytes) -> Words:
+    def _find(cls, block: Block, data: bytes, word_bytes: bytes, *cuts: np.ndarray) -> Words:
         inside = np.frombuffer(data.translate(word_bytes), bool)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[block.offsets] = False
+        joined[np.concatenate([block.offsets, *cuts])] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         offsets = np.searchsorted(starts, block.offsets)

@@ -67,7 +67,7 @@ def test_sliding_minimum(values, width):
 def test_words_end_with_their_text(texts):
     block = Block.of(pa.record_batch({"text": texts}))
     folded = [re.findall(rb"[0-9a-z\x80-\xff]+", text.lower()) for text in texts]
-    spaced = [text.split() for text in texts]
+    spaced = [re.sub(rb"(?<=[A-Za-z])(?=[.,])", b" ", text).split() for text in texts]
     for words, expected in [(Words.folded(block), folded), (Words.verbatim(block), spaced)]:
         assert words.strings().to_pylist() == sum(expected, [])
         assert words.per_row().tolist() == list(map(len, expected))

@@ -28,7 +28,8 @@ from tests.llm.corpora import (
     tokenizer_file,
 )
 
-AWKWARD_PIECES = [*" \t\n\x0b\x1c\x85\xa0\u2003\0'sJΣİe1!\u0301\u030c漢🙂", "<|endoftext|>", "'ll"]
+AWKWARD_CHARACTERS = " \t\n\x0b\x1c\x85\xa0\u2003\0'sJΣİe1!.,\x7f\u0301\u030c漢🙂"
+AWKWARD_PIECES = [*AWKWARD_CHARACTERS, "<|endoftext|>", "'ll"]
 
 
 def block_of(texts):
