@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.blocks import Block, blocks, offsets_of, ranges, run_bounds, whole_groups
+from lapsewatch.llm.blocks import Block, blocks, offsets_of, ranges, whole_groups
 from lapsewatch.llm.bm25 import CorpusStatistics, ShardIndex
-from lapsewatch.llm.corpus import texts_of
+from lapsewatch.llm.corpus import settle, texts_of
 from lapsewatch.llm.hashing import mixed
 from lapsewatch.llm.tokens import BlockEncoder
 from lapsewatch.llm.words import TERM_COUNT, Words
@@ -84,7 +84,7 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
 
 
 def greedy_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarray:
-    """The order in which a shard's documents, of these ``lengths``, fill one window after another."""
+    """The order in which a shard's documents, of these ``lengths``, fill window after window."""
     used = np.zeros(len(lengths), bool)
     order, filled = [], 0
     while len(order) < len(lengths):
@@ -166,13 +166,14 @@ def _topics(words: Words) -> np.ndarray:
 
 def _count_corpus(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, _Router]:
     """Count over all documents. At most ``TERM_COUNT`` rows come back, whatever the corpus."""
-    schema = ", ".join(f"{name} bigint" for name in ("term", *_COUNTS))
+    schema = ", ".join(["term int", *(f"{name} bigint" for name in _COUNTS)])
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    table = texts.mapInArrow(_count_terms, schema).groupBy("term").agg(*sums).toArrow()
-    terms, with_term, docs, words, sizes = (part.to_numpy() for part in table.sort_by("term"))
+    counts = settle(texts.mapInArrow(_count_terms, schema).groupBy("term").agg(*sums))
+    terms, with_term = (part.to_numpy() for part in counts.select("term", _COUNTS[0]).toArrow())
+    by_topic = counts.where("topic_docs > 0").drop(_COUNTS[0]).toArrow().sort_by("term")
+    topics, docs, words, sizes = (part.to_numpy() for part in by_topic)
+    router = _Router(topics, offsets_of(sizes), max(math.ceil(sizes.sum() / shard_bytes), 1))
     docs_with_term = np.bincount(terms, with_term, TERM_COUNT)
-    shards = max(math.ceil(sizes.sum() / shard_bytes), 1)
-    router = _Router(terms[docs > 0], offsets_of(sizes[docs > 0]), shards)
     return CorpusStatistics.of(docs_with_term, docs.sum(), words.sum()), router
 
 
@@ -180,12 +181,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = with_term, topic_docs, topic_words, topic_bytes = np.zeros((4, TERM_COUNT), np.int64)
     for block in blocks(batches):
         words = Words.folded(block)
-        rows, terms, _ = words.term_counts()
-        topics, lowest = np.zeros(len(block), np.int64), run_bounds(rows)[:-1]
-        topics[rows[lowest]] = terms[lowest]
-        np.add.at(with_term, terms, 1)
+        topics = _topics(words)
+        np.add.at(with_term, words.term_counts()[1], 1)
         np.add.at(topic_docs, topics, 1)
         np.add.at(topic_words, topics, words.per_row())
         np.add.at(topic_bytes, topics, np.diff(block.offsets) + DOCUMENT_BYTES)
     met = np.flatnonzero(with_term + topic_docs)
-    yield pa.record_batch([met, *counts[:, met]], names=["term", *_COUNTS])
+    yield pa.record_batch([met.astype(np.int32), *counts[:, met]], names=["term", *_COUNTS])
