@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import whole_groups
-from lapsewatch.llm.corpus import settle
-from lapsewatch.operators.joins import SizedTable, lookup
+from lapsewatch.llm.corpus import narrow_lookup, settle
+from lapsewatch.operators.joins import SizedTable
 
 LINKS_AT_ONCE = 1_000_000
 
@@ -30,7 +30,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         dealt = edges.repartition("node").sortWithinPartitions("node")
         stars = settle(dealt.mapInArrow(_stars, "node bigint, root bigint"))
         onward = SizedTable.of(stars.groupBy("node").agg(F.min("root")).toDF("root", "further"))
-        moved = lookup(stars, onward, ["root"])
+        moved = narrow_lookup(stars, onward, ["root"])
         rows, moves = moved.agg(F.count("node"), F.count("further")).first()
         if rows == onward.count and not moves:
             return stars

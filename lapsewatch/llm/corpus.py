@@ -1,13 +1,19 @@
 """The corpus tables, and the steps that every operator on documents starts or ends with."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import BROADCAST_BYTES, SizedTable
+from lapsewatch.operators.joins import BROADCAST_BYTES, SizedTable, lookup
 from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.sessions import configured
 from lapsewatch.sources.tables import table_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Rows without their texts are cheap to shuffle, so only a really small table is worth a broadcast.
+narrow_lookup = partial(lookup, broadcast_bytes=8 * 1024 * 1024)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,10 +55,5 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would keep those until the next garbage collection, so that the disks would have to hold
     the shuffles of all of an operator's steps at once.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+    with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
+        return materialize(rows, compression="zstd")

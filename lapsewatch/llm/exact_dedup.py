@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.corpus import settle, texts_of, without
-from lapsewatch.operators.joins import lookup
+from lapsewatch.llm.corpus import narrow_lookup, settle, texts_of, without
 
 Keep = Literal["smallest", "largest"]
 
@@ -57,7 +56,7 @@ def group_copies(
         .drop("edge_text")
     )
     keep_id = F.coalesce("group_first", "run_first")
-    return lookup(runs.drop("edge_text"), joined_up, ["text_sha256"]).select(
+    return narrow_lookup(runs.drop("edge_text"), joined_up, ["text_sha256"]).select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", "run_size").alias("group_size"),

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.components import smallest_reachable
-from lapsewatch.llm.corpus import settle, texts_of, without
-from lapsewatch.operators.joins import lookup
+from lapsewatch.llm.corpus import narrow_lookup, settle, texts_of, without
 from lapsewatch.operators.parallel import shuffle_width
 
 SHINGLE_WORDS = 3
@@ -72,7 +71,7 @@ def near_copy_groups(
         .where("n > 1 OR root IS NOT NULL")
         .select("fingerprint", F.coalesce("root", "node").alias("root"))
     )
-    return lookup(prints, shared, ["fingerprint"]).select(
+    return narrow_lookup(prints, shared, ["fingerprint"]).select(
         "doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
     )
 

@@ -23,22 +23,33 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.blocks import Block, blocks, offsets_of, pooled, ranges, run_bounds
-from lapsewatch.llm.blocks import whole_groups
-from lapsewatch.llm.corpus import settle, texts_of
+from lapsewatch.llm.blocks import (
+    Block,
+    blocks,
+    offsets_of,
+    pooled,
+    ranges,
+    run_bounds,
+    whole_groups,
+)
+from lapsewatch.llm.corpus import narrow_lookup, settle, texts_of
 from lapsewatch.llm.hashing import GEAR_WINDOW, eight_bytes, gear_hashes, mixed, sliding_min
 from lapsewatch.llm.lcp_intervals import maximal_repeats_among
 from lapsewatch.llm.spans import cut_out, merged, with_islands, with_spans
-from lapsewatch.operators.joins import SizedTable, lookup
+from lapsewatch.operators.joins import SizedTable
 
 MIN_BYTES = 100
 BUCKET_EXCERPTS = 4096
-ANCHORS_AT_ONCE = 1_000_000
+ANCHORS_AT_ONCE = 500_000
 EXCERPTS_AT_ONCE = 1024
 
 _ANCHORS = "doc_id bigint, start int, end int, anchor bigint, shared boolean, salt bigint"
 _EXCERPTS = "doc_id bigint, start int, anchor bigint, digest binary, text binary"
-_MEMBERS = "digest binary, offset int, length int, first_doc bigint, first_start int, leads boolean"
+_MEMBERS = (
+    "digest binary, offset int, length int, first_doc bigint, first_start int, leads boolean, "
+    "window struct<bytes: binary, copies: bigint>"
+)
+_WINDOW = pa.struct({"bytes": pa.binary(), "copies": pa.int64()})
 
 
 def remove_repeats(
@@ -70,7 +81,7 @@ def remove_repeats(
         )
     )
     span = F.expr("IF(lead = struct(doc_id, start), in_lead, in_others)")
-    spans = lookup(places, covers, ["digest"], "inner").select(
+    spans = narrow_lookup(places, covers, ["digest"], "inner").select(
         "doc_id", (F.col("start") + span[0]).alias("start"), (F.col("start") + span[1]).alias("end")
     )
     return cut_out(texts, merged(spans.where("start IS NOT NULL")))
@@ -90,7 +101,7 @@ def maximal_repeats(
     piece = ["first_doc", "first_start", "length"]
     listed = members.groupBy("digest").agg(F.collect_list(F.struct("offset", *piece)).alias("all"))
     occurrences = settle(
-        lookup(places, listed, ["digest"], "inner")
+        narrow_lookup(places, listed, ["digest"], "inner")
         .select("doc_id", "start", F.inline("all"))
         .selectExpr(*piece, "doc_id", "start + offset - first_start AS shift")
     )
@@ -106,7 +117,7 @@ def maximal_repeats(
         .agg(F.min(F.struct(*piece)).alias("piece"), F.expr("max(end) - min(start) AS whole"))
         .select("piece.*", "whole", "n_occurrences")
     )
-    return lookup(occurrences, openings, piece, "inner").selectExpr(
+    return narrow_lookup(occurrences, openings, piece, "inner").selectExpr(
         "first_doc",
         "first_start",
         "whole AS length",
@@ -139,40 +150,29 @@ def _repeat_groups(
 
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("crowd"))
     crowded = SizedTable.of(sizes.where(F.col("crowd") > bucket_excerpts))
-    marked = lookup(distinct, crowded, ["anchor"])
+    bucket = F.when(F.isnull("crowd"), F.col("anchor")).otherwise(F.xxhash64("digest"))
     members = (
-        marked.where("crowd IS NULL")
+        narrow_lookup(distinct, crowded, ["anchor"])
+        .withColumn("anchor", bucket)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_scan_buckets, min_bytes=min_bytes), _MEMBERS)
     )
-    if crowded.count:
-        members = members.unionByName(_equal_windows(marked.where("crowd > 0"), min_bytes))
+    members = _with_windows_matched(settle(members)) if crowded.count else members.drop("window")
     return excerpts.select("digest", "doc_id", "start"), members
 
 
-def _equal_windows(excerpts: DataFrame, min_bytes: int) -> DataFrame:
-    """The repeats of buckets too large for a task, such as a stock phrase's in ever new company.
-
-    Their suffixes are cut to one window each. The intervals are then the groups of equal windows,
-    which Spark can aggregate in parts, and they cover the same bytes.
-    """
-    offsets = F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes))
-    windows = excerpts.withColumn("offset", offsets).selectExpr(
-        "digest",
-        "offset",
-        "copies",
-        "struct(doc_id AS first_doc, start + offset AS first_start) AS place",
-        f"substring(text, offset + 1, {min_bytes}) AS bytes",
-    )
+def _with_windows_matched(members: DataFrame) -> DataFrame:
+    """Keep those of the ``_single_windows`` that repeat, and name them by their earliest place."""
+    windows, place = members.where("window IS NOT NULL"), F.struct("first_doc", "first_start")
     repeated = settle(
-        windows.groupBy("bytes")
-        .agg(F.min("place").alias("first"), F.sum("copies").alias("occurrences"))
+        windows.groupBy("window.bytes")
+        .agg(F.min(place).alias("first"), F.sum("window.copies").alias("occurrences"))
         .where("occurrences > 1")
     )
-    return lookup(windows, repeated, ["bytes"], "inner").selectExpr(
-        "digest", "offset", f"{min_bytes} AS length", "first.*", "place = first AS leads"
-    )
+    matched = narrow_lookup(windows.select("*", "window.bytes"), repeated, ["bytes"], "inner")
+    named = matched.select("digest", "offset", "length", "first.*", place == F.col("first"))
+    return members.where("window IS NULL").drop("window").union(named)
 
 
 def _excerpts(block: Block, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -247,28 +247,53 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
 
 
 def _scan_buckets(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row for each occurrence of a maximal repeat among a bucket's distinct excerpts."""
     for rows in whole_groups(batches, "anchor", EXCERPTS_AT_ONCE):
         # In this order, the earliest of some windows is the one with the lowest position.
-        block = Block.of(rows.sort_by([("doc_id", "ascending"), ("start", "ascending")]))
-        repeats = maximal_repeats_among(block, _suffixes(block, min_bytes), min_bytes)
-        earliest = np.minimum.reduceat(repeats.positions, offsets_of(repeats.sizes)[:-1])
-
-        repeat = np.repeat(np.arange(len(earliest)), repeats.sizes)
-        once = run_bounds(repeat, repeats.positions)[:-1]
-        repeat, position = repeat[once], repeats.positions[once]
-        row, first_row = block.row_at(position), block.row_at(earliest)
-        first_start = block.column("start")[first_row] + earliest - block.offsets[first_row]
-        yield pa.record_batch(
-            {
-                "digest": block.rows["digest"].take(row),
-                "offset": (position - block.offsets[row]).astype(np.int32),
-                "length": repeats.lengths[repeat].astype(np.int32),
-                "first_doc": block.column("doc_id")[first_row][repeat],
-                "first_start": first_start[repeat].astype(np.int32),
-                "leads": position == earliest[repeat],
-            }
-        )
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        yield _members(Block.of(rows.filter(rows["crowd"].is_null())), min_bytes)
+        yield _single_windows(Block.of(rows.filter(rows["crowd"].is_valid())), min_bytes)
+
+
+def _members(block: Block, min_bytes: int) -> pa.RecordBatch:
+    """One row for each occurrence of a maximal repeat among some buckets' distinct excerpts."""
+    repeats = maximal_repeats_among(block, _suffixes(block, min_bytes), min_bytes)
+    earliest = np.minimum.reduceat(repeats.positions, offsets_of(repeats.sizes)[:-1])
+    repeat = np.repeat(np.arange(len(earliest)), repeats.sizes)
+    once = run_bounds(repeat, repeats.positions)[:-1]
+    lengths, firsts = repeats.lengths[repeat[once]], earliest[repeat[once]]
+    rows = _occurrences(block, repeats.positions[once], lengths, firsts)
+    return rows.append_column("window", pa.nulls(len(rows), _WINDOW))
+
+
+def _single_windows(block: Block, min_bytes: int) -> pa.RecordBatch:
+    """The suffixes of buckets too large for a task, such as a stock phrase's in ever new company.
+
+    They are cut to one ``window`` each. The intervals are then the groups of equal windows, which
+    Spark can aggregate in parts, and they cover the same bytes.
+    """
+    starts = ranges(block.offsets[:-1], np.diff(block.offsets) - min_bytes + 1)
+    contents = pa.array(block.slices(starts, starts + min_bytes), pa.binary())
+    copies = block.rows["copies"].take(block.row_at(starts))
+    rows = _occurrences(block, starts, np.full(len(starts), min_bytes), starts)
+    return rows.append_column("window", pa.StructArray.from_arrays([contents, copies], type=_WINDOW))
+
+
+def _occurrences(
+    block: Block, positions: np.ndarray, lengths: np.ndarray, firsts: np.ndarray
+) -> pa.RecordBatch:
+    """Rows for the strings at ``positions`` of the block, which occur earliest at ``firsts``."""
+    row, first_row = block.row_at(positions), block.row_at(firsts)
+    first_start = block.column("start")[first_row] + firsts - block.offsets[first_row]
+    return pa.record_batch(
+        {
+            "digest": block.rows["digest"].take(row),
+            "offset": (positions - block.offsets[row]).astype(np.int32),
+            "length": lengths.astype(np.int32),
+            "first_doc": block.column("doc_id")[first_row],
+            "first_start": first_start.astype(np.int32),
+            "leads": positions == firsts,
+        }
+    )
 
 
 def _suffixes(block: Block, min_bytes: int) -> np.ndarray:
