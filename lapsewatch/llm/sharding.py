@@ -2,33 +2,39 @@
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
 Linked documents start evenly spread. In each round a join tells them where their neighbours are,
-and those who would cut fewer links elsewhere ask to move. Moves are granted in order of gain, as far
-as they are matched by moves the other way or fit into the target's spare capacity. Documents without
-links have no preference, and are poured in last to level the shards.
+and those who would cut fewer links elsewhere ask to move. Moves are granted in order of gain, as
+far as they are matched by moves the other way or fit into the target's spare capacity. Documents
+without links have no preference, and are dealt out last to level the shards.
 
-Only sums per shard leave the cluster.
+Documents are dealt and admitted in hashed lots, so no queue is ever sorted. What leaves the cluster
+is a fixed number of sums per shard.
 """
 
+import heapq
 from collections.abc import Sequence
-from functools import reduce
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.corpus import settle
-from lapsewatch.operators.joins import lookup
-from lapsewatch.operators.running import number_rows, running_totals
+from lapsewatch.llm.corpus import narrow_lookup, settle
+from lapsewatch.operators.joins import SizedTable
+from lapsewatch.operators.running import number_rows
 
-# A document above this share of a shard is placed early, so that small ones can even it out.
-BULKY_SHARE = 1 / 32
+LOTS_PER_SHARD = 512
+
+# A wish's place in the queue, one of 2,048: by gain, then small groups first, which can still
+# become whole, and then by lot.
+_TICKET = (
+    "512 * (4 - least(gain, 4)) + 64 * least(int(log(4, best.pull)), 7) "
+    "+ pmod(xxhash64(doc_id, best.target), 64)"
+)
 
 
 def equal_value_links(docs: DataFrame, key: str) -> DataFrame:
-    """Link each ``doc_id`` to the smallest one, its ``neighbour``, with the same non-null ``key``."""
+    """Link each ``doc_id`` to its ``neighbour``, the smallest with the same non-null ``key``."""
     keyed = docs.select("doc_id", F.col(key).alias("value"))
     hubs = keyed.groupBy("value").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("n"))
-    linked = lookup(keyed, hubs.where("n > 1").drop("n"), ["value"], "inner")
+    linked = narrow_lookup(keyed, hubs.where("n > 1").drop("n"), ["value"], "inner")
     return linked.where("doc_id != neighbour").select("doc_id", "neighbour")
 
 
@@ -38,30 +44,34 @@ def assign_shards(
     """Deal documents into ``shards`` of near equal total ``size``, cutting few ``links``.
 
     ``docs`` has ``doc_id`` and ``size``; ``links`` has ``doc_id`` and ``neighbour``, in either
-    direction. A shard's capacity is the mean plus ``slack``; whole documents can make it overshoot
-    by less than one for each shard that it trades with. Returns ``doc_id``, ``size``, ``shard``,
-    and ``slot``, which numbers a shard's documents from 0 by id.
+    direction. A shard's capacity is the mean plus ``slack``; trades of whole lots can overshoot it
+    slightly. Returns ``doc_id``, ``size``, ``shard``, and ``slot``, which numbers a shard's
+    documents from 0 by id.
 
     A size that is null or below 1 counts as 1. Rows without an id are left out, and a repeated id
     counts once, with its greatest size. Repeated links count once; links to nothing, to unknown
-    documents or to the document itself are ignored. Ties go to the smaller id.
+    documents or to the document itself are ignored, as are all other columns. Ties go to the
+    neighbour with the smaller id, and no documents give no rows.
     """
-    size = F.greatest(F.max("size"), F.lit(1)).cast("bigint").alias("size")
-    nodes = docs.select("doc_id", "size").dropna(subset="doc_id").groupBy("doc_id").agg(size)
     pairs = links.select("doc_id", "neighbour").where("doc_id != neighbour")
     both_ways = "array(struct(doc_id, neighbour), struct(neighbour AS doc_id, doc_id AS neighbour))"
     edges = settle(pairs.selectExpr(f"inline({both_ways})").distinct())
-    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
-    nodes = settle(nodes.join(degrees.hint("merge"), "doc_id", "left"))
-    mean = _total(nodes) / shards
-
-    linked = _pour(nodes.where("degree IS NOT NULL"), [0] * shards)
-    linked, loads = _propagate(linked, edges, shards, mean * (1 + slack), max_rounds)
-    loose, is_bulky = nodes.where("degree IS NULL"), F.col("size") > mean * BULKY_SHARE
-    bulky = _pour(loose.where(is_bulky), loads)
-    loads = [sum(parts) for parts in zip(loads, _sums(bulky, "shard", shards))]
-    placed = reduce(DataFrame.unionByName, [linked, bulky, _pour(loose.where(~is_bulky), loads)])
-    numbered = number_rows(placed, ["shard"], ["doc_id"])
+    sizes = docs.selectExpr("doc_id", "greatest(bigint(size), 1L) AS size").dropna()
+    nodes = settle(
+        sizes.unionByName(edges, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.max("size").alias("size"), F.count("neighbour").alias("degree"))
+        .dropna()
+    )
+    lots, is_linked = shards * LOTS_PER_SHARD, F.col("degree") > 0
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(lots)).cast("int")
+    linked_lots, loose_lots = _sums(nodes, lots, F.when(is_linked, lot), F.when(~is_linked, lot))
+    capacity = (sum(linked_lots) + sum(loose_lots)) / shards * (1 + slack)
+
+    linked = nodes.where(is_linked).withColumn("shard", _dealt(linked_lots, [0] * shards)[lot])
+    linked, loads = _propagate(linked, edges, shards, capacity, max_rounds)
+    loose = nodes.where(~is_linked).withColumn("shard", _dealt(loose_lots, loads)[lot])
+    numbered = number_rows(linked.select(loose.columns).union(loose), ["shard"], ["doc_id"])
     return numbered.select("doc_id", "size", "shard", F.col("position").alias("slot"))
 
 
@@ -73,94 +83,104 @@ def _propagate(
     Two neighbours who moved at once would only swap places. So rounds alternate between documents
     that follow a neighbour with a smaller id, and the others.
     """
-    loads, idle_rounds = _sums(placed, "shard", shards), 0
+    follows, idle_rounds = F.col("leader") < F.col("doc_id"), 0
+    wishes = [F.when(follows, F.col("target")), F.when(~follows, F.col("target"))]
     for turn in range(max_rounds):
         if not idle_rounds:
-            wishes = settle(_wishes(placed, edges))
-        asking = wishes.where((F.col("leader") < F.col("doc_id")) == (turn % 2 == 0))
-        moves = _granted(asking, [capacity - load for load in loads])
-        if moves is None:
-            idle_rounds += 1
-            if idle_rounds == 2:
-                break
-            continue
-        moved = placed.join(moves.hint("merge"), "doc_id", "left")
-        placed = settle(moved.selectExpr("doc_id", "size", "coalesce(target, shard) AS shard"))
-        loads, idle_rounds = _sums(placed, "shard", shards), 0
-    return placed, loads
-
-
-def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Who has ``gain`` more neighbours in a ``target`` shard, the first of them its ``leader``."""
-    shard_of = placed.selectExpr("doc_id AS neighbour", "shard AS target")
-    votes = (
-        lookup(edges, shard_of, ["neighbour"], "inner")
-        .groupBy("doc_id", "target")
-        .agg(F.count("*").alias("votes"), F.min("neighbour").alias("leader"))
-    )
+            placed = settle(_with_wishes(placed, edges))
+            loads, *demands = _sums(placed, shards, F.col("shard"), *wishes)
+        room = [capacity - load for load in loads]
+        moved = _moved(placed, wishes[turn % 2], demands[turn % 2], room)
+        placed, idle_rounds = (placed, idle_rounds + 1) if moved is None else (moved, 0)
+        if idle_rounds == 2:
+            return placed, loads
+    return placed, _sums(placed, shards, F.col("shard"))[0]
+
+
+def _with_wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add a ``target`` shard with more neighbours than the own, and the ``leader`` among those."""
+    places = placed.selectExpr("doc_id AS neighbour", "shard AS target", "degree AS pull")
+    at_home = placed.selectExpr("doc_id", "size", "degree", "shard", "shard AS target")
+    own = [F.max(name).alias(name) for name in ("size", "degree", "shard")]
     return (
-        votes.join(placed.hint("merge"), "doc_id")
-        .groupBy("doc_id", "size", "shard")
+        narrow_lookup(edges, places, ["neighbour"], "inner")
+        .unionByName(at_home, allowMissingColumns=True)
+        .groupBy("doc_id", "target")
+        .agg(
+            *own,
+            F.count("neighbour").alias("votes"),
+            F.min("neighbour").alias("leader"),
+            F.max("pull").alias("pull"),
+        )
+        .groupBy("doc_id")
         .agg(
-            F.expr("min_by(struct(target, leader), struct(-votes, leader)) AS best"),
+            *own,
+            F.expr("min_by(struct(target, leader, pull), struct(-votes, leader)) AS best"),
             F.expr("max(votes) - sum(IF(target = shard, votes, 0)) AS gain"),
         )
-        .where("gain > 0")
-        .select("doc_id", "size", "shard", "best.*", "gain")
+        .dropna(subset="shard")
+        .selectExpr(
+            "doc_id",
+            "size",
+            "degree",
+            "shard",
+            "IF(gain > 0, best.target, NULL) AS target",
+            "best.leader",
+            f"{_TICKET} AS ticket",
+        )
     )
 
 
-def _granted(wishes: DataFrame, room: Sequence[float]) -> DataFrame | None:
-    """The ``doc_id`` and ``target`` of the wishes within the quotas, or None if there are none."""
-    demand = _sums(wishes, "target", len(room))
-    crowded = [shard for shard, asked in enumerate(demand) if asked > max(room[shard], 0)]
-    if not crowded:
-        return wishes.select("doc_id", "target") if any(demand) else None
-
-    flows = wishes.groupBy("shard", "target").agg(F.sum("size"), F.max("size"))
-    # A document is taken off, so that only flows much larger than their documents are traded.
-    trades = (
-        flows.toDF("shard", "target", "out", "largest_out")
-        .join(flows.toDF("target", "shard", "back", "largest_back"), ["shard", "target"])
-        .selectExpr("shard", "target", "least(out, back) - greatest(largest_out, largest_back)")
-        .toDF("shard", "target", "trade")
-    )
-    order, rationed = [F.desc("gain"), "leader", "doc_id"], F.col("target").isin(crowded)
-    queue = running_totals(wishes.where(rationed), ["shard", "target"], order, ["size"])
-    queue = lookup(queue, trades, ["shard", "target"]).withColumn(
-        "extra", F.expr("IF(size_through <= trade, 0, size)")
+def _moved(
+    placed: DataFrame, wish: Column, demand: Sequence[int], room: Sequence[float]
+) -> DataFrame | None:
+    """The placement after the wishes within the quotas are granted, or None if there are none."""
+    if not any(demand):
+        return None
+    if any(asked > max(spare, 0) for asked, spare in zip(demand, room, strict=True)):
+        quotas = SizedTable.of(_quotas(placed.where(wish.isNotNull()), room))
+        if not quotas.count:
+            return None
+        placed = narrow_lookup(placed, quotas, ["shard", "target"])
+        wish = F.when(F.col("ticket") <= F.col("last_ticket"), wish)
+    return placed.withColumn("shard", F.coalesce(wish, "shard"))
+
+
+def _quotas(wishes: DataFrame, room: Sequence[float]) -> DataFrame:
+    """For each ``shard`` and ``target``, the ``last_ticket`` that may move, if any may."""
+    lots = wishes.groupBy("shard", "target", "ticket").agg(F.sum("size").alias("size"))
+    both_ways = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
+    upwards = F.col("shard") < F.col("target")
+    flows = [F.sum(F.when(way, F.col("size")).otherwise(0)) for way in (upwards, ~upwards)]
+    up, down = (flow.over(both_ways.orderBy("ticket")) for flow in flows)
+    # A lot is taken off, so that only flows much larger than their lots are traded.
+    trade = F.least(*(flow.over(both_ways) for flow in flows)) - F.max("size").over(both_ways)
+    extra = F.when(F.when(upwards, up).otherwise(down) > trade, F.col("size"))
+
+    queued = F.sum("extra").over(Window.partitionBy("target").orderBy("ticket", "shard"))
+    return (
+        lots.withColumn("extra", extra)
+        .withColumn("fits", queued <= F.lit(list(room))[F.col("target")])
+        .where("extra IS NULL OR fits")
+        .groupBy("target", "shard")
+        .agg(F.max("ticket").alias("last_ticket"))
     )
-    fits = F.col("extra_through") <= F.lit(list(room))[F.col("target")]
-    admitted = running_totals(queue, ["target"], order, ["extra"]).where(F.expr("extra = 0") | fits)
-    parts = [part.select("doc_id", "target") for part in (admitted, wishes.where(~rationed))]
-    moves = settle(parts[0].union(parts[1]))
-    return moves if moves.count() else None
-
-
-def _pour(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """Place documents, in hashed order, so that they raise the emptiest shards to one level."""
-    nodes, amount = nodes.select("doc_id", "size", F.lit(0).alias("shard")), _total(nodes)
-    if not amount:
-        return nodes
-    sums = accumulate(sorted(loads))
-    level = min((amount + held) / count for count, held in enumerate(sums, 1))
-    ends = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
-
-    lined_up = running_totals(nodes, [], [F.xxhash64("doc_id"), "doc_id"], ["size"])
-    middle = F.col("size_through") - F.col("size") / 2
-    # A binary search for the number of shards that end before the document's middle.
-    for bit in reversed(range(len(ends).bit_length())):
-        further = F.col("shard") + (1 << bit)
-        passed = F.try_element_at(F.lit(ends), further) <= middle
-        lined_up = lined_up.withColumn("shard", F.when(passed, further).otherwise(F.col("shard")))
-    return settle(lined_up.select("doc_id", "size", "shard"))
-
-
-def _total(rows: DataFrame) -> int:
-    return rows.agg(F.sum("size")).first()[0] or 0
-
-
-def _sums(rows: DataFrame, by: str, shards: int) -> list[int]:
-    """The total ``size`` for each shard number in column ``by``."""
-    sums = dict(rows.groupBy(by).sum("size").collect())
-    return [sums.get(shard, 0) for shard in range(shards)]
+
+
+def _dealt(sizes: Sequence[int], loads: Sequence[int]) -> Column:
+    """The shard of each lot, when the largest go first and each to the emptiest shard."""
+    emptiest, shard_of = sorted(zip(loads, range(len(loads)))), [0] * len(sizes)
+    for lot in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        load, shard_of[lot] = emptiest[0]
+        heapq.heapreplace(emptiest, (load + sizes[lot], shard_of[lot]))
+    # Spark folds this into one constant, and far faster than it would a literal for each lot.
+    return F.split(F.lit(",".join(map(str, shard_of))), ",").cast("array<int>")
+
+
+def _sums(rows: DataFrame, count: int, *keys: Column) -> list[list[int]]:
+    """For each of the ``keys``, the total ``size`` at each of its values below ``count``."""
+    keyed = rows.select(F.posexplode(F.array(*keys)), "size").dropna()
+    sums = [[0] * count for _ in keys]
+    for key, value, total in keyed.groupBy("pos", "col").sum("size").collect():
+        sums[key][value] = total
+    return sums
