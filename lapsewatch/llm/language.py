@@ -65,7 +65,7 @@ class LanguageIdentifier:
 def fit_identifier(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageIdentifier:
-    """Learn every ``lang`` of the documents from all their texts; a null ``lang`` teaches nothing."""
+    """Learn every ``lang`` from all its documents' texts; a null ``lang`` teaches nothing."""
     # Held back by text, so that a copy cannot vouch for it.
     held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_ONE_IN)) == 0
     texts = texts_of(docs, "lang").where(F.col("lang").isNotNull())

@@ -15,8 +15,14 @@ from lapsewatch.llm.sharding import assign_shards, equal_value_links
 from lapsewatch.llm.simhash import near_copy_groups
 from lapsewatch.llm.suffix_dedup import remove_repeats
 from lapsewatch.llm.toxicity import Link, fit_chain, score_toxicity
-from lapsewatch.llm.url_filter import ALLOW, BLOCK, SiteRule, apply_site_rules, judge_urls
-from lapsewatch.llm.url_filter import mine_rules
+from lapsewatch.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    SiteRule,
+    apply_site_rules,
+    judge_urls,
+    mine_rules,
+)
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -42,8 +48,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack(docs, tokenizer_file, END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack(docs, tokenizer_file, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -114,7 +121,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = assign_shards(docs, equal_value_links(docs, "digest"), SHARDS)
     return placed.join(docs.select("doc_id", "text_crc32").hint("merge"), "doc_id").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

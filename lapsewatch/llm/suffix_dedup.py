@@ -274,8 +274,9 @@ def _single_windows(block: Block, min_bytes: int) -> pa.RecordBatch:
     starts = ranges(block.offsets[:-1], np.diff(block.offsets) - min_bytes + 1)
     contents = pa.array(block.slices(starts, starts + min_bytes), pa.binary())
     copies = block.rows["copies"].take(block.row_at(starts))
+    windows = pa.StructArray.from_arrays([contents, copies], type=_WINDOW)
     rows = _occurrences(block, starts, np.full(len(starts), min_bytes), starts)
-    return rows.append_column("window", pa.StructArray.from_arrays([contents, copies], type=_WINDOW))
+    return rows.append_column("window", windows)
 
 
 def _occurrences(

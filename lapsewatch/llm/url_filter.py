@@ -83,7 +83,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def apply_site_rules(pages: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
-    """Each ``page_id`` and ``url`` with ``host``, ``path``, the longest ``rule`` and its ``verdict``.
+    """Each ``page_id`` and ``url`` with its ``host``, ``path``, longest ``rule`` and ``verdict``.
 
     The last two are null if no rule fits. Of equally long rules, the first one listed wins.
     """

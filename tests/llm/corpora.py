@@ -37,7 +37,7 @@ def documents(spark: SparkSession, rows: Texts | Iterable[tuple]) -> DataFrame:
 
 
 def odd_texts() -> dict[int, str | None]:
-    """Null, empty, blank, tied, exotic and very long texts, under ids at the ends of their range."""
+    """Null, empty, blank, tied, exotic and very long texts, under extreme ids."""
     return {
         -(2**63): None,
         -9: "",

@@ -60,7 +60,8 @@ def test_odd_rows_and_links_have_a_defined_place(spark):
     placed = by_id(assign_shards(docs, literal_table(spark, links, LINKS).selectExpr(*clashing), 3))
     assert [placed[n].size for n in range(1, 30)] == [9, 1, 1] + [10] * 26
     assert placed[2].shard == placed[3].shard and loads_of(placed).max() < 1.12
-    assert placed == by_id(assign_shards(docs.repartition(5), literal_table(spark, links, LINKS), 3))
+    again = assign_shards(docs.repartition(5), literal_table(spark, links, LINKS), 3)
+    assert by_id(again) == placed
 
 
 @pytest.mark.parametrize(("nodes", "shards"), [([], 3), ([(1, 10**12), (2, 1)], 1), ([(1, 1)], 5)])
@@ -77,7 +78,8 @@ def test_the_query_keeps_equal_texts_together_without_python(spark, medium_dir,
 
     plans, settle = [], sharding.settle
     monkeypatch.setattr(sharding, "settle", recording)
-    placed, texts = by_id(queries.balanced_shards(spark, medium_dir)), stored_texts(spark, medium_dir)
+    placed = by_id(queries.balanced_shards(spark, medium_dir))
+    texts = stored_texts(spark, medium_dir)
     assert plans and not re.search("Python|Pandas|Arrow|RDD", "".join(plans))
     assert loads_of(placed) == pytest.approx(np.ones(24), abs=0.04)
     assert len({(text, placed[n].shard) for n, text in texts.items()}) == len(set(texts.values()))

@@ -73,7 +73,8 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
         if own >= 0.9
         and all(own > c for (part, v), c in confidence.items() if part < tokens and v == verdict)
     }
-    assert {(frozenset(r.tokens), r.verdict): r.confidence for r in rules} == pytest.approx(expected)
+    found = {(frozenset(rule.tokens), rule.verdict): rule.confidence for rule in rules}
+    assert found == pytest.approx(expected)
     assert (frozenset({"host:free", "path:pills"}), "block") in expected
 
     unseen = shop_urls(2, 100)
