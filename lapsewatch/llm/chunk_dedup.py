@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import Block, blocks, pooled, ranges, run_bounds
-from lapsewatch.llm.corpus import texts_of
+from lapsewatch.llm.corpus import repeatable, texts_of
 from lapsewatch.llm.hashing import GEAR_WINDOW, gear_hashes, sliding_min
 from lapsewatch.llm.spans import cut_out, merged
 
@@ -47,7 +47,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     null text comes back empty, rows without an id are left out, and a repeated row counts once.
     """
     texts = texts_of(docs)
-    chunks = texts.mapInArrow(partial(_chunks, chunking=chunking), _CHUNKS)
+    chunks = repeatable(texts).mapInArrow(partial(_chunks, chunking=chunking), _CHUNKS)
     # A chunk already seen by its own task needs no second opinion. Such chunks are salted, so a
     # digest's other rows are as few as after a partial aggregation, however common it is.
     salt = F.when(F.col("seen"), F.col("doc_id"))

@@ -38,6 +38,11 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return identified(docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *more))
 
 
+def repeatable(texts: DataFrame) -> DataFrame:
+    """Fix the order within each task, so that one rerun after a loss salts its rows as before."""
+    return texts.sortWithinPartitions("doc_id")
+
+
 def without(
     docs: DataFrame, rejected: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -32,7 +32,7 @@ from lapsewatch.llm.blocks import (
     run_bounds,
     whole_groups,
 )
-from lapsewatch.llm.corpus import narrow_lookup, settle, texts_of
+from lapsewatch.llm.corpus import narrow_lookup, repeatable, settle, texts_of
 from lapsewatch.llm.hashing import GEAR_WINDOW, eight_bytes, gear_hashes, mixed, sliding_min
 from lapsewatch.llm.lcp_intervals import maximal_repeats_among
 from lapsewatch.llm.spans import cut_out, merged, with_islands, with_spans
@@ -42,6 +42,7 @@ MIN_BYTES = 100
 BUCKET_EXCERPTS = 4096
 ANCHORS_AT_ONCE = 500_000
 EXCERPTS_AT_ONCE = 1024
+EXCERPTS_PER_BATCH = 20_000
 
 _ANCHORS = "doc_id bigint, start int, end int, anchor bigint, shared boolean, salt bigint"
 _EXCERPTS = "doc_id bigint, start int, anchor bigint, digest binary, text binary"
@@ -137,7 +138,7 @@ def _repeat_groups(
     """
     if min_bytes < GEAR_WINDOW:
         raise ValueError(f"min_bytes must be at least {GEAR_WINDOW}")
-    anchors = texts.mapInArrow(partial(_anchors, min_bytes=min_bytes), _ANCHORS)
+    anchors = repeatable(texts).mapInArrow(partial(_anchors, min_bytes=min_bytes), _ANCHORS)
     bucket_size = F.count("*").over(Window.partitionBy("anchor", "salt"))
     shared = anchors.withColumn("size", bucket_size).where("shared OR size > 1")
     regions = with_spans(texts, merged(shared.select("doc_id", "start", "end")), "inner")
@@ -232,18 +233,21 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         cut = block.slices(base + firsts, base + ends + min_bytes - 1)
         regions = Block.of(pa.record_batch({"text": cut}))
 
-        starts, ends, anchors = _excerpts(regions, min_bytes)
-        region = regions.row_at(starts)
-        texts = regions.slices(starts, ends + min_bytes - 1)
-        yield pa.record_batch(
-            {
-                "doc_id": block.column("doc_id")[row[region]],
-                "start": (firsts[region] + starts - regions.offsets[region]).astype(np.int32),
-                "anchor": anchors,
-                "digest": list(map(xxhash.xxh3_128_digest, texts)),
-                "text": texts,
-            }
-        )
+        found = np.stack(_excerpts(regions, min_bytes))
+        # A long run of one character has an excerpt for every byte.
+        for at in range(0, found.shape[1], EXCERPTS_PER_BATCH):
+            starts, ends, anchors = found[:, at : at + EXCERPTS_PER_BATCH]
+            region = regions.row_at(starts)
+            texts = regions.slices(starts, ends + min_bytes - 1)
+            yield pa.record_batch(
+                {
+                    "doc_id": block.column("doc_id")[row[region]],
+                    "start": (firsts[region] + starts - regions.offsets[region]).astype(np.int32),
+                    "anchor": anchors,
+                    "digest": list(map(xxhash.xxh3_128_digest, texts)),
+                    "text": texts,
+                }
+            )
 
 
 def _scan_buckets(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
