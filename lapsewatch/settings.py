@@ -36,7 +36,7 @@ class StackSettings:
 
     folds: int = 5
     boosting: Mapping[str, Any] = _parameters(
-        maxIter=15, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=20
+        maxIter=20, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=20
     )
     forest: Mapping[str, Any] = _parameters(numTrees=30, maxDepth=6, minInstancesPerNode=10)
     linear: Mapping[str, Any] = _parameters(regParam=0.02, maxIter=50, tol=1e-4)
