@@ -30,13 +30,13 @@ class Chunking:
     """How texts are cut, and how much must repeat to be removed.
 
     A cut has the lowest hash within ``reach`` bytes on either side, so chunks average twice that.
-    A stretch without one, such as a run of one character, is cut every ``max_bytes``. Repeated
-    chunks are removed where they add up to ``min_run_bytes`` in a row, which spares stock phrases.
+    A stretch without one is cut every ``max_bytes``. Repeated chunks are removed where they add up
+    to ``min_run_bytes`` in a row, which spares stock phrases.
     """
 
-    reach: int = 20
+    reach: int = 16
     max_bytes: int = 256
-    min_run_bytes: int = 80
+    min_run_bytes: int = 100
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -66,13 +66,12 @@ def chunk_bounds(block: Block, chunking: Chunking) -> np.ndarray:
     hashes = gear_hashes(block.data)
     lowest = sliding_min(hashes, reach)
     around = np.minimum(lowest[: -reach - 1], lowest[reach + 1 :])
-    cuts = np.flatnonzero(hashes[reach:-reach] < around) + reach + 1
+    cuts = np.flatnonzero(hashes[reach:-reach] <= around) + reach + 1
     # Near the ends of a text, the comparison would involve its neighbours in the block.
     row = block.row_at(cuts)
-    own = (cuts - reach - GEAR_WINDOW >= block.offsets[row]) & (
-        cuts + reach <= block.offsets[row + 1]
-    )
-    bounds = np.sort(np.concatenate([cuts[own], block.offsets]))
+    first, last = block.offsets[row] + reach + GEAR_WINDOW, block.offsets[row + 1] - reach
+    cuts = _thinned(cuts[(first <= cuts) & (cuts <= last)], reach)
+    bounds = np.sort(np.concatenate([cuts, block.offsets]))
 
     pieces = -(-np.diff(bounds) // chunking.max_bytes)
     starts = np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * chunking.max_bytes
@@ -82,6 +81,13 @@ def chunk_bounds(block: Block, chunking: Chunking) -> np.ndarray:
     return np.append(starts[run_bounds(starts)[:-1]], len(block.data))
 
 
+def _thinned(cuts: np.ndarray, reach: int) -> np.ndarray:
+    """Where a short period makes hashes tie, keep every few cuts, so that the chunks are equal."""
+    gaps = np.diff(cuts, prepend=0)
+    in_run = ranges(1, np.diff(run_bounds(gaps)))
+    return cuts[in_run % (reach // gaps + 1) == 0]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
     """Every chunk's place and digest, and whether the task has ``seen`` it at an earlier place."""
     digested = (_digests(block, chunking) for block in blocks(batches))

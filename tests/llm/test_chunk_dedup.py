@@ -51,6 +51,12 @@ def test_an_insertion_changes_only_the_chunks_around_it(at):
     assert len(set(chunks(text)) - set(chunks(text[:at] + "new" + text[at:]))) <= 4
 
 
+@pytest.mark.parametrize("period", ["a", "ha ", "again and again "])
+def test_a_stutter_is_cut_into_equal_chunks_of_the_usual_size(period):
+    inner = set(chunks(period * 300)[2:-1])
+    assert len(inner) == 1 and CHUNKING.reach < len(inner.pop()) <= 2 * CHUNKING.reach
+
+
 @pytest.mark.usefixtures("small_batches")
 def test_shared_passages_stay_only_where_they_first_occur(spark):
     passages = [prose(500 + n, 51) for n in range(20)]
