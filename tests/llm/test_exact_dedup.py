@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch import sql
 from lapsewatch.llm import queries
+from lapsewatch.llm.__main__ import main
 from lapsewatch.llm.exact_dedup import drop_copies, group_copies
 from tests.helpers import assert_same_rows, rows_of, rows_per_task
 from tests.llm.corpora import documents, odd_documents, odd_texts, prose
@@ -50,5 +51,11 @@ def test_the_query_matches_its_sql(spark, small_dir):
     assert_same_rows(queries.exact_copy_groups(spark, small_dir), expected)
 
 
+def test_the_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["exact_copy_groups", small_dir, str(tmp_path / "groups")])
+    stored = spark.read.parquet(str(tmp_path / "groups"))
+    assert stored.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_copies(documents(spark, {})).collect() == []
