@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.times import DAY_OF_SALE, MONTH, MONTH_OF_SALE
 from lapsewatch.operators.joins import SizedTable, absent_from
 from lapsewatch.operators.top import first_rows
+from lapsewatch.sources import files
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize_with
 from lapsewatch.sources.tables import LINE_COLUMNS
@@ -90,9 +91,11 @@ class AppendTable:
         return self._scan(parts).drop(VERSION)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        return self._open([self._workspace.path(self._name, part.number) for part in parts])
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
         workspace, name = self._workspace, self._name
         reader = workspace.spark.read.schema(workspace.version(name).schema.add(VERSION, "long"))
-        folders = [workspace.path(name, part.number) for part in parts]
         return reader.option("basePath", workspace.path(name)).parquet(*folders)
 
 
@@ -123,10 +126,14 @@ class LineTable(AppendTable):
         return self._scan(self.parts()).drop(VERSION, DAY)
 
     def on_days(self, days: Sequence[date]) -> DataFrame:
-        """The lines of these days."""
-        months = {day.replace(day=1) for day in days}
-        wanted = self._scan(self.parts()).where(F.col(MONTH).isin(months) & F.col(DAY).isin(days))
-        return wanted.drop(VERSION, DAY, MONTH)
+        """The lines of these days. The files of other months are not even listed."""
+        folders = {
+            f"{self._workspace.path(self._name, part.number)}/{MONTH}={day.replace(day=1)}"
+            for part in self.parts()
+            for day in days
+        }
+        months = self._open([path for path in folders if files.exists(self._workspace.spark, path)])
+        return months.where(F.col(DAY).isin(days)).drop(VERSION, DAY, MONTH)
 
     def insert_new(self, lines: DataFrame) -> None:
         """Add those of the distinct ``lines`` that the table lacks. Without any, write nothing."""
