@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.blocks import Block, blocks, offsets_of, ranges, whole_groups
+from lapsewatch.llm.blocks import Block, blocks, offsets_of, whole_groups
 from lapsewatch.llm.bm25 import CorpusStatistics, ShardIndex
 from lapsewatch.llm.corpus import settle, texts_of
 from lapsewatch.llm.hashing import mixed
@@ -135,10 +135,11 @@ class _Packer:
 
     def _pack_shard(self, shard: Block, encode: BlockEncoder) -> pa.RecordBatch:
         ids, offsets = encode(shard)
-        ids, lengths = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
+        lengths, end = np.diff(offsets) + 1, np.array([self.end_id], np.uint32)
         index = ShardIndex(Words.folded(shard), self.statistics)
         order = greedy_order(index, lengths, self.window)
-        stream = ids[ranges(offsets_of(lengths)[order], lengths[order])].astype("<u4")
+        parts = [part for row in order for part in (ids[offsets[row] : offsets[row + 1]], end)]
+        stream = np.concatenate(parts, dtype="<u4")
 
         doc_starts = offsets_of(lengths[order])
         cuts = np.union1d(doc_starts, np.arange(0, len(stream), self.window))

@@ -1,28 +1,29 @@
 """Token ids for blocks of texts, from a file of the ``tokenizers`` library."""
 
+import json
 import os
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lapsewatch.llm.blocks import Block
+from lapsewatch.llm.blocks import Block, offsets_of, ranges
 from lapsewatch.llm.words import Words
 
-REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 2048
+LONGEST_PLAIN_WORD = 40
 
-_SEPARATOR = b" \x7f "
-_SPACING_PROBE = " It's  a\ttest,\n\n12 3 e ́ Σ ΣΣ\r\n! ? 's\x0b.\x0cend. e.g., 1.5 "
+_PROBE = " It's  a\ttest,\n\n12 3 e ́ Σ ΣΣ\r\n! ? 's\x0b.\x0cÜberend. e.g., 1.5 mississippi?! "
 
 
 class BlockEncoder:
-    """Gives the ids that the tokenizer would give, without special tokens.
+    """Gives the ids that the tokenizer would give, without adding special tokens.
 
-    A tokenizer that drops white space encodes a text as it would encode its words one by one. Each
-    distinct word is then encoded once, which is several times faster.
+    A tokenizer that drops white space and marks the ends of words encodes a text as it would encode
+    its words one by one. A block's distinct words are then encoded once, and the plain ones all
+    together, which is several times faster. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -31,42 +32,87 @@ class BlockEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = [_SPACING_PROBE.encode()]
-        words = Words.verbatim(Block.of(pa.record_batch({"text": probe}))).strings().to_pylist()
-        self._by_word = self._encode(probe).flatten() == self._encode(words).flatten()
-        self._separator = self._encode([_SEPARATOR]).flatten().to_numpy()
-        self._words, self._ids = pa.array([], pa.large_binary()), self._encode([])
+        self._merges = None
+        described = json.loads(tokenizer_json)
+        if described["model"].get("end_of_word_suffix"):
+            self._merges = _Merges(self._tokenizer, described["model"])
+            probe = [(_PROBE + "".join(t["content"] for t in described["added_tokens"])).encode()]
+            by_word, _ = self(Block.of(pa.record_batch({"text": probe})))
+            if by_word.tolist() != self._encode(probe)[0].as_py():
+                self._merges = None
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All the block's ids, and the offsets at which each text's start and the last's end."""
-        if not self._by_word:
+        if self._merges is None:
             lists = self._encode(block.rows["text"].to_pylist())
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
-
         words = Words.verbatim(block)
         numbered = words.strings().dictionary_encode()
-        places = pc.index_in(numbered.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = numbered.dictionary.take(unknown)
-        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        encoded = (self._encode_words(call.to_pylist()) for call in calls)
-        ids = pa.concat_arrays([self._ids, *encoded])
-        if len(ids) <= REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        lists = ids.take(places).take(numbered.indices)
+        plain = self._merges.encode(Block.of(pa.record_batch({"text": numbered.dictionary})))
+        places, others = np.arange(len(plain)), np.flatnonzero(np.diff(plain.offsets) == 0)
+        places[others] = len(plain) + np.arange(len(others))
+        ids = pa.concat_arrays([plain, self._encode(numbered.dictionary.take(others).to_pylist())])
+        lists = ids.take(places.take(numbered.indices))
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
 
-    def _encode_words(self, words: list[bytes]) -> pa.LargeListArray:
-        """As ``_encode``, at half the cost: as one text, whose ids are cut at a separating word."""
-        ids = self._encode([_SEPARATOR.join([*words, b""])]).flatten().to_numpy()
-        separates = np.isin(ids, self._separator)
-        if separates.sum() != len(words):
-            return self._encode(words)
-        ends = np.flatnonzero(separates) - np.arange(len(words))
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~separates])
-
-    def _encode(self, texts: list[bytes]) -> pa.LargeListArray:
+    def _encode(self, texts: Iterable[bytes]) -> pa.LargeListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [encode([text.decode(errors="replace")])[0].ids for text in texts]
+        ids = [encode([text.decode("utf-8", "replace")])[0].ids for text in texts]
         return pa.array(ids, pa.large_list(pa.uint32()))
+
+
+class _Merges:
+    """A tokenizer's byte-pair merges, applied to many plain words at once.
+
+    A word is plain if it is short, and the tokenizer treats all its characters as letters with one
+    symbol per byte. The tokenizer itself is asked which characters of up to two bytes those are.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, model: dict):
+        ids, mark = model["vocab"], model["end_of_word_suffix"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = pd.Index([ids[left] * len(ids) + ids[right] for left, right in pairs])
+        self._merged = np.array([ids[left + right] for left, right in pairs])
+        self._at_end = np.full(len(ids), -1)
+        # The symbols of a character's first byte and of its second, by both bytes.
+        self._symbols = np.full((2, 256, 256), -1)
+        normalised = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        for character in map(chr, range(0x800 if tokenizer.pre_tokenizer else 0)):
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalised(f"a{character}a"))
+            code, symbols = tuple(character.encode()), pieces[0][0][1:-1]
+            if [piece for piece, _ in pieces] == [f"a{symbols}a"] and len(symbols) == len(code):
+                for table, symbol in zip(self._symbols, symbols):
+                    if symbol in ids and symbol + mark in ids:
+                        table[code], self._at_end[ids[symbol]] = ids[symbol], ids[symbol + mark]
+
+    def encode(self, words: Block) -> pa.LargeListArray:
+        """The ids of each word, or none if it is not plain."""
+        data, starts, lasts = words.data, words.offsets[:-1], words.offsets[1:] - 1
+        opens, follows = self._symbols[:, data, np.roll(data, -1)]
+        symbols = np.maximum(opens, np.roll(follows, 1))
+        lengths = np.diff(words.offsets)
+        plain = (np.minimum.reduceat(symbols, starts) >= 0) & (lengths <= LONGEST_PLAIN_WORD)
+        lengths *= plain & (opens[starts] >= 0) & (follows[lasts] < 0)
+        symbols[lasts] = self._at_end[symbols[lasts]]
+
+        # Each word takes its best merge and joins the words that are one symbol shorter.
+        longest = lengths.max(initial=0)
+        numbers, rows = np.zeros(0, int), np.zeros((0, longest), int)
+        for length in range(longest, 0, -1):
+            joining, columns = np.flatnonzero(lengths == length), np.arange(length)
+            numbers = np.concatenate([numbers, joining])
+            rows = np.concatenate([rows, symbols[starts[joining, None] + columns]])
+            pairs = rows[:, :-1] * len(self._at_end) + rows[:, 1:]
+            ranks = np.full(rows.shape, -1)
+            ranks[:, :-1] = self._ranks.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            at = ranks.view(np.uint64).argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+
+            done = best < 0
+            symbols[starts[numbers[done], None] + columns] = rows[done]
+            lengths[numbers[done]] = length
+            rows[np.arange(len(rows)), at] = self._merged[best]
+            shorter = np.where(columns[:-1] <= at[:, None], rows[:, :-1], rows[:, 1:])
+            numbers, rows = numbers[~done], shorter[~done]
+        ids = symbols[ranges(starts, lengths)].astype(np.uint32)
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), ids)

@@ -14,9 +14,11 @@ from lapsewatch.llm.hashing import eight_bytes, mixed
 TERM_BITS = 20
 TERM_COUNT = 1 << TERM_BITS
 
-# Translation tables that turn each byte into 1 if it can be part of a word, and else into 0.
+# Translation tables that turn each byte into 1 if it is of the kind, and else into 0.
 _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_PUNCTUATION = bytes(byte in b"!\"#$%&'()*+,-./:;?@" for byte in range(256))
+_IS_LETTER = np.array([chr(code_point).lower().isalpha() for code_point in range(0x800)])
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,13 @@ class Words:
 
     @classmethod
     def verbatim(cls, block: Block) -> Words:
-        """What stands between ASCII white space, cut where a stop or comma follows a letter."""
-        marks = np.flatnonzero((block.data == ord(".")) | (block.data == ord(",")))
-        before = block.data[marks - 1] | 0x20
-        cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
-        return cls._find(block, block.data.tobytes(), _NOT_SPACE, cuts)
+        """What stands between ASCII white space, cut where punctuation follows a letter."""
+        data = block.data.tobytes()
+        marks = np.flatnonzero(np.frombuffer(data.translate(_PUNCTUATION), bool))
+        lead, last = (block.data.take(marks - back, mode="clip").astype(int) for back in (2, 1))
+        two_bytes = np.where(lead >> 5 == 0b110, (lead & 31) << 6 | last & 63, 0)
+        cuts = marks[_IS_LETTER[np.where(last < 0x80, last, two_bytes)]]
+        return cls._find(block, data, _NOT_SPACE, cuts)
 
     @classmethod
     def _find(cls, block: Block, data: bytes, word_bytes: bytes, *cuts: np.ndarray) -> Words:

@@ -67,10 +67,17 @@ def test_sliding_minimum(values, width):
 def test_words_end_with_their_text(texts):
     block = Block.of(pa.record_batch({"text": texts}))
     folded = [re.findall(rb"[0-9a-z\x80-\xff]+", text.lower()) for text in texts]
-    spaced = [re.sub(rb"(?<=[A-Za-z])(?=[.,])", b" ", text).split() for text in texts]
-    for words, expected in [(Words.folded(block), folded), (Words.verbatim(block), spaced)]:
-        assert words.strings().to_pylist() == sum(expected, [])
-        assert words.per_row().tolist() == list(map(len, expected))
+    assert Words.folded(block).strings().to_pylist() == sum(folded, [])
+    assert Words.folded(block).per_row().tolist() == list(map(len, folded))
+
+
+@quick
+@given(st.lists(st.text(" \t\x0c\xa0aZéЖ×1.,!|"), min_size=1))
+def test_verbatim_words_are_cut_before_punctuation(texts):
+    words = Words.verbatim(Block.of(pa.record_batch({"text": [text.encode() for text in texts]})))
+    expected = [re.sub("(?<=[aZéЖ])(?=[.,!])", " ", text).encode().split() for text in texts]
+    assert words.strings().to_pylist() == sum(expected, [])
+    assert words.per_row().tolist() == list(map(len, expected))
 
 
 def test_of_rows_with_one_id_the_greatest_text_counts(spark):

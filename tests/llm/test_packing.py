@@ -76,10 +76,11 @@ def test_blocks_get_the_tokenizers_own_ids(encoders, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
-def test_a_full_memory_of_words_changes_no_id(encoders, monkeypatch):
+def test_every_letter_and_every_word_of_the_vocabulary_is_merged_alike(encoders):
     encode, tokenizer = encoders
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 0)
-    for text in (prose(1, 50), prose(2, 50), prose(1, 50)):
+    letters = " ".join(f"{c}{c}, ab{c}. {c}ing {'e' * 40}{c}" for c in map(chr, range(0x900)))
+    vocabulary = tokenizer.decode(range(tokenizer.get_vocab_size()))
+    for text in (letters, vocabulary, vocabulary.replace("e ", "E")):
         assert encode(block_of([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
