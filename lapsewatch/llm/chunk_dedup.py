@@ -45,6 +45,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Returns for every document its ``doc_id``, ``n_bytes``, ``n_removed``, the removed byte
     ``spans`` and the remaining ``text``. No character is ever divided. The common rules apply: a
     null text comes back empty, rows without an id are left out, and a repeated row counts once.
+    Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
     chunks = repeatable(texts).mapInArrow(partial(_chunks, chunking=chunking), _CHUNKS)

@@ -56,7 +56,8 @@ def find_contamination(
 
     The common rules apply: a null text has no words and is clean, rows without an id are left out,
     and a repeated row counts once. Items without an id or without words match nothing. Of equally
-    long matches, the last one and the greatest item id are reported.
+    long matches, the last one and the greatest item id are reported. Long texts are read whole,
+    other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna()

@@ -34,7 +34,8 @@ def group_copies(
     or largest id), ``group_size``, ``kept`` and the normalised text's ``text_sha256``.
 
     The common rules apply: null and empty texts form one group, rows without an id are left out,
-    and a repeated row counts once.
+    and a repeated row counts once. Long texts are read whole, other columns are ignored, and no
+    documents give no rows.
     """
     id_order, best = _ORDERS[keep]
     texts = texts_of(docs)

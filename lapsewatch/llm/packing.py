@@ -56,7 +56,8 @@ def pack(
     so the result does not depend on how the input is partitioned.
 
     The common rules apply: a null or empty text is the single token ``end_id``, a long one spans
-    many sequences, rows without an id are left out, and a repeated row is packed once.
+    many sequences, rows without an id are left out, and a repeated row is packed once. Other
+    columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
     statistics, router = _count_corpus(texts, shard_bytes)

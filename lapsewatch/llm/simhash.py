@@ -53,7 +53,8 @@ def near_copy_groups(
 
     Returns every ``doc_id`` with its ``fingerprint`` and, as ``component_id``, the smallest id in
     its group. The common rules apply: null and wordless texts have the fingerprint 0 and are linked
-    like any others, rows without an id are left out, and a repeated row counts once.
+    like any others, rows without an id are left out, and a repeated row counts once. A tied bit is
+    0. Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
     prints = settle(texts_of(docs).mapInArrow(compute, "doc_id bigint, fingerprint bigint"))

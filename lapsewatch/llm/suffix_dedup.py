@@ -64,6 +64,7 @@ def remove_repeats(
 
     The common rules apply: a null text has no bytes, rows without an id are left out, and a
     repeated row counts once. ``bucket_excerpts`` bounds a task's memory and never affects a result.
+    Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
     places, members = _repeat_groups(texts, min_bytes, bucket_excerpts)

@@ -120,7 +120,8 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
     """Every document's ``doc_id`` and, for each category, its probability ``p_<category>``.
 
     The common rules apply: a null or wordless text scores like one without any telling word, rows
-    without an id are left out, and a repeated row counts once.
+    without an id are left out, and a repeated row counts once. Long texts are read whole, other
+    columns are ignored, and no documents give no rows.
     """
     columns = ", ".join(f"`p_{link.category}` double" for link in chain)
     return texts_of(docs).mapInArrow(partial(_score, chain=chain), f"doc_id bigint, {columns}")
