@@ -68,15 +68,23 @@ class CharacterModel:
     share: HashArray
     spent: HashArray
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last character after the ones before it."""
-        bits = symbol_bits(self.order)
-        chances = np.full(len(grams), 0.5**bits)
-        for size in range(1, self.order + 1):
-            ending = grams & np.uint64((1 << bits * size) - 1)
-            gram, context = _hashes(np.full(len(grams), size), ending, bits)
-            chances = self.share.get(gram) + (1 - self.spent.get(context)) * chances
-        return chances
+
+def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
+    """For each model, the probability of each n-gram's last character after the ones before it."""
+    order = models[0].order
+    bits = symbol_bits(order)
+    chances = np.full((len(models), len(grams)), 0.5**bits)
+    for size in range(1, order + 1):
+        ending = grams & np.uint64((1 << bits * size) - 1)
+        # Distinct hashes in order are looked up far faster.
+        (gram, of_gram), (context, of_context) = (
+            np.unique(hashes, return_inverse=True)
+            for hashes in _hashes(np.full(len(grams), size), ending, bits)
+        )
+        for model, own in zip(models, chances, strict=True):
+            own *= 1 - model.spent.get(context)[of_context]
+            own += model.share.get(gram)[of_gram]
+    return chances
 
 
 def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:

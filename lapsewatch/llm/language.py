@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import Block, blocks, offsets_of, pooled, run_bounds
 from lapsewatch.llm.corpus import settle, texts_of
-from lapsewatch.llm.kneser_ney import CharacterModel, estimate, ngrams
+from lapsewatch.llm.kneser_ney import CharacterModel, estimate, ngrams, probabilities
 
 UNDETERMINED = "und"
 CALIBRATION_ONE_IN = 10
@@ -55,10 +55,8 @@ class LanguageIdentifier:
         numbered = pa.array(grams).dictionary_encode()
         distinct, numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
         starts = offsets_of(lengths)[:-1]
-        bits = [
-            np.add.reduceat((-np.log2(model.probabilities(distinct))).take(numbers), starts)
-            for model in models
-        ]
+        surprises = -np.log2(probabilities(models, distinct))
+        bits = [np.add.reduceat(surprise.take(numbers), starts) for surprise in surprises]
         return np.column_stack(bits) / lengths[:, None], lengths
 
 
