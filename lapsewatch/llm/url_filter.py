@@ -5,17 +5,20 @@ the combinations of URL tokens that reliably go with a verdict. Those rules are
 index under their rarest token, so a URL is compared only with rules that it may well match.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import settle
+from lapsewatch.operators.joins import lookup
 from lapsewatch.sources.literals import literal_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -32,33 +35,31 @@ class SiteRule(NamedTuple):
 
 
 class TokenRule(NamedTuple):
-    """A mined verdict for the URLs that have all of ``tokens``, the rarest of which comes first."""
+    """A mined verdict for the URLs that have all of ``tokens``, rarest first, and ``context``."""
 
     tokens: tuple[str, ...]
     verdict: str
     confidence: float
     support: float
+    context: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Mining:
-    """Which rules are kept, and what bounds the search.
+    """Which rules are kept.
 
     A rule has at most ``max_rule_tokens``. It is right for ``min_confidence`` of the labelled URLs
-    it matches, and for ``min_support`` of all, at least ``min_urls``.
+    it matches, and for ``min_support`` of all, at least ``min_urls``. So the number of frequent
+    tokens and of rules depends on how long URLs are, and not on how many there are.
 
-    FP-growth lists every subset of a frequent URL's tokens. So it is given the ``max_vocabulary``
-    frequent tokens that say most about the verdict, and of each URL the best ``max_url_tokens`` of
-    these. That also bounds the number of rules, whatever the data. Rules are then measured, and
-    later matched, on all tokens.
+    URLs with ``wordy_from`` frequent tokens or more are searched apart, which changes no rule.
     """
 
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    max_url_tokens: int = 12
-    max_vocabulary: int = 2000
+    wordy_from: int = 13
 
 
 def host_of(url: Column) -> Column:
@@ -104,51 +105,43 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[TokenRule
     """The rules behind the ``verdict`` of each ``url``, in the order in which they take precedence.
 
     That is by confidence, then ``allow`` before ``block``, then by support. A rule is dropped if
-    part of it is at least as confident. Rows without a verdict teach nothing, and neither do labels
-    that are all alike.
+    part of it is at least as confident. Of tokens that only occur together, the first stands for
+    all. A rule blocks only in the ``context`` of the tokens that all its labelled URLs share: if
+    one section of a site was labelled, the others are not condemned unseen.
+
+    Rows without a verdict teach nothing, and neither do labels that are all alike.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = settle(known.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
     blocked = F.avg((F.col("verdict") == BLOCK).cast("int"))
-    urls, base_rate = examples.agg(F.count("*"), blocked).first()
-    if urls < mining.min_urls or base_rate in (None, 0, 1):
+    urls, block_rate = examples.agg(F.count("*"), blocked).first()
+    needed = max(math.ceil(mining.min_support * urls), mining.min_urls)
+    if urls < needed or block_rate in (None, 0, 1):
         return []
 
-    support = max(mining.min_support, mining.min_urls / urls)
-    frequency = dict(
-        examples.select(F.explode("tokens").alias("token"), "verdict")
-        .groupBy("token")
-        .agg(F.count("*").alias("urls"), F.abs(blocked - base_rate).alias("pull"))
-        .where(F.col("urls") >= support * urls)
-        .orderBy(F.desc("pull"), "token")
-        .limit(mining.max_vocabulary)
-        .select("token", "urls")
-        .collect()
+    frequent, leading = _frequent_tokens(examples, needed)
+    baskets = examples.select(F.array_append(_among(leading), F.col("verdict")).alias("tokens"))
+    candidates = (
+        _frequent_combinations(baskets, needed, mining)
+        .select(_among(leading).alias("needs"), F.explode(_among([ALLOW, BLOCK])).alias("outcome"))
+        .where(F.size("needs").between(1, mining.max_rule_tokens))
+        .distinct()
     )
-    vocabulary = F.lit(list(frequency)).cast("array<string>")
-    telling = F.slice(F.array_intersect(vocabulary, "tokens"), 1, mining.max_url_tokens)
-    baskets = examples.select(F.array_append(telling, F.col("verdict")).alias("items"))
-    model = FPGrowth(minSupport=support, minConfidence=mining.min_confidence).fit(baskets)
-    found = model.associationRules.where(
-        F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= mining.max_rule_tokens)
-    )
-    candidates = [
-        (tuple(sorted(tokens, key=lambda token: (frequency[token], token))), verdict)
-        for tokens, (verdict,) in found.select("antecedent", "consequent").collect()
-    ]
-    tallies = (
-        _with_matches(examples, candidates)
-        .where(F.col("place").isNotNull())
-        .groupBy("place")
-        .agg(F.count("*"), F.count_if(F.col("verdict") == F.col("outcome")))
+    counted = settle(examples.groupBy(_among(frequent).alias("tokens"), "verdict").count())
+    right = F.sum(F.when(F.col("verdict") == F.col("outcome"), F.col("count")))
+    confident = (
+        _with_matches(counted, candidates)
+        .where("matches")
+        .groupBy("needs", "outcome")
+        .agg((right / F.sum("count")).alias("confidence"), right.alias("right"))
+        .where((F.col("confidence") >= mining.min_confidence) & (F.col("right") >= needed))
     )
     rules = [
-        TokenRule(*candidates[place], right / matched, right / urls)
-        for place, matched, right in tallies.collect()
-        if right / matched >= mining.min_confidence
+        TokenRule(tuple(row.needs), row.outcome, row.confidence, row.right / urls)
+        for row in confident.collect()
     ]
     return sorted(
-        _most_general(rules, base_rate),
+        _in_context(_most_general(rules, block_rate), counted),
         key=lambda rule: (-rule.confidence, rule.verdict, -rule.support, rule.tokens),
     )
 
@@ -161,40 +154,110 @@ def judge_urls(
     Returns the columns of ``apply_site_rules``, and ``mined_rule`` and ``confidence`` where a token
     rule decided. A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A
     null ``page_id`` is an id like any other, equal rows count once, and other columns are ignored.
+    A long URL is read whole, and no pages give no rows.
     """
     listed = apply_site_rules(pages, site_rules)
+    used = sorted({token for rule in token_rules for token in rule.tokens + rule.context})
     undecided = listed.withColumn("tokens", F.when(F.isnull("rule"), url_tokens(F.col("url"))))
-    confidences = F.lit([float(rule.confidence) for rule in token_rules]).cast("array<double>")
+    rules = _rule_table(pages.sparkSession, token_rules)
+    place = F.when(F.col("matches"), F.col("place"))
     return (
-        _with_matches(undecided, [(rule.tokens, rule.verdict) for rule in token_rules])
+        _with_matches(undecided.withColumn("tokens", _among(used)), rules)
         .groupBy(*listed.columns)
-        .agg(F.min_by(F.struct("place", "needs", "outcome"), "place").alias("mined"))
+        .agg(F.min_by(F.struct("needs", "outcome", "confidence"), place).alias("mined"))
         .select(
             *listed.columns[:-1],
             F.coalesce("verdict", "mined.outcome", F.lit(ALLOW)).alias("verdict"),
             F.array_join("mined.needs", " ").alias("mined_rule"),
-            F.get(confidences, "mined.place").alias("confidence"),
+            "mined.confidence",
         )
     )
 
 
-def _with_matches(urls: DataFrame, rules: Sequence[tuple[tuple[str, ...], str]]) -> DataFrame:
-    """Look the URLs' ``tokens`` up in the inverted index of the rules.
+def _frequent_tokens(examples: DataFrame, needed: int) -> tuple[list[str], list[str]]:
+    """The tokens of ``needed`` URLs, rarest first; and the first of those with the same URLs."""
+    url_hash = F.xxhash64("tokens").cast("decimal(28,0)")
+    frequent = sorted(
+        examples.withColumn("url_hash", url_hash)
+        .select(F.explode("tokens").alias("token"), "url_hash")
+        .groupBy("token")
+        .agg(F.count("*").alias("urls"), F.sum("url_hash").alias("checksum"))
+        .where(F.col("urls") >= needed)
+        .collect(),
+        key=lambda row: (row.urls, row.token),
+    )
+    leading = {}
+    for row in frequent:
+        leading.setdefault((row.urls, row.checksum), row.token)
+    return [row.token for row in frequent], list(leading.values())
+
 
-    Each URL comes back at least once. ``place`` is the number of a rule that it matches, or null.
+def _frequent_combinations(baskets: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Combinations of ``tokens``, among them all of a rule's size that ``needed`` baskets have.
+
+    FP-growth has no limit on their size, and would list every subset of a common wordy basket. So
+    those baskets go to PrefixSpan, which grows patterns in the same way but can stop early.
     """
-    index = literal_table(
-        urls.sparkSession,
-        [(tokens[0], place, tokens, verdict) for place, (tokens, verdict) in enumerate(rules)],
-        "token string, place int, needs array<string>, outcome string",
-    )
-    used = F.lit(sorted({token for tokens, _ in rules for token in tokens})).cast("array<string>")
-    return (
-        urls.withColumn("tokens", F.array_intersect(used, "tokens"))
-        .withColumn("token", F.explode_outer("tokens"))
-        .join(F.broadcast(index), "token", "left")
-        .withColumn("place", F.when(F.size(F.array_except("needs", "tokens")) == 0, F.col("place")))
+    is_wordy = F.size("tokens") > mining.wordy_from
+    wordy, plain = baskets.agg(F.count_if(is_wordy), F.count_if(~is_wordy)).first()
+    # What falls short of both of these counts falls short of the whole.
+    in_wordy = min(wordy + 1, math.ceil(needed / 2))
+    in_plain = needed + 1 - in_wordy
+
+    found = []
+    if plain >= in_plain:
+        growth = FPGrowth(itemsCol="tokens", minSupport=(in_plain - 0.5) / plain)
+        found.append(growth.fit(baskets.where(~is_wordy)).freqItemsets.select("items"))
+    if wordy >= in_wordy:
+        longest = mining.max_rule_tokens + 1
+        growth = PrefixSpan(minSupport=(in_wordy - 0.5) / wordy, maxPatternLength=longest)
+        sequences = baskets.where(is_wordy).select(F.array("tokens").alias("sequence"))
+        found.append(growth.findFrequentSequentialPatterns(sequences).select(F.flatten("sequence")))
+    return reduce(DataFrame.union, found).toDF("tokens")
+
+
+def _in_context(rules: Sequence[TokenRule], counted: DataFrame) -> list[TokenRule]:
+    """Give each blocking rule the further ``tokens`` that all the URLs it matches have."""
+    matched = F.max("count").over(Window.partitionBy("place"))
+    contexts = dict(
+        _with_matches(counted, _rule_table(counted.sparkSession, rules))
+        .where(F.col("matches") & (F.col("outcome") == BLOCK))
+        .select("place", F.explode("tokens").alias("token"))
+        .groupBy("place", "token")
+        .count()
+        .withColumn("shared", F.when(F.col("count") == matched, F.col("token")))
+        .groupBy("place")
+        .agg(F.collect_list("shared"))
+        .collect()
     )
+    return [
+        rule._replace(context=tuple(sorted({*contexts.get(place, ())} - {*rule.tokens})))
+        for place, rule in enumerate(rules)
+    ]
+
+
+def _rule_table(spark: SparkSession, rules: Sequence[TokenRule]) -> DataFrame:
+    rows = [
+        (place, rule.tokens + rule.context, rule.verdict, float(rule.confidence))
+        for place, rule in enumerate(rules)
+    ]
+    schema = "place int, needs array<string>, outcome string, confidence double"
+    return literal_table(spark, rows, schema)
+
+
+def _with_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look the URLs' ``tokens`` up in an inverted index of the rules, by the first each ``needs``.
+
+    Each URL comes back at least once, and with every rule that it ``matches``.
+    """
+    index = rules.withColumn("token", F.col("needs")[0])
+    found = lookup(urls.withColumn("token", F.explode_outer("tokens")), index, ["token"])
+    return found.withColumn("matches", F.array_size(F.array_except("needs", "tokens")) == 0)
+
+
+def _among(vocabulary: Iterable[str]) -> Column:
+    """The ``tokens`` that are in ``vocabulary``, in its order."""
+    return F.array_intersect(F.split(F.lit(" ".join(vocabulary)), " "), "tokens")
 
 
 def _part(url: Column, number: int) -> Column:

@@ -55,11 +55,13 @@ def test_the_longest_fitting_site_rule_decides(spark):
     assert [row[:6] for row in judged] == expected
 
 
-def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
+@pytest.mark.parametrize("wordy_from", [Mining.wordy_from, 1])
+def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark, wordy_from):
     training = shop_urls(1, 800)
     training[::100] = [(url, tokens, "block") for url, tokens, _ in training[::100]]
     rows = [(url, verdict) for url, _, verdict in training] + [("https://free.test/", None)]
-    rules = mine_rules(literal_table(spark, rows, LABELLED), Mining(min_support=0.02))
+    mining = Mining(min_support=0.02, wordy_from=wordy_from)
+    rules = mine_rules(literal_table(spark, rows, LABELLED), mining)
 
     matched, right = Counter(), Counter()
     for _, tokens, verdict in training:
@@ -103,6 +105,30 @@ def test_a_very_common_url_of_many_tokens_does_not_explode(spark):
     assert len(rules) < 20 and judged.first().verdict == "block"
 
 
+@pytest.mark.parametrize("wordy", [2, 5, 10])
+def test_a_rule_is_found_however_its_urls_divide_into_short_and_wordy(spark, wordy):
+    draw, fillers = random.Random(3), ["x" * n for n in range(1, 21)]
+
+    def urls(path, verdict, short, long):
+        padded = ["/".join([path, *draw.sample(fillers, 14)]) for _ in range(long)]
+        return [(f"http://shop.test/{rest}", verdict) for rest in [path] * short + padded]
+
+    # Neither word says anything alone, and together they have just the support that is needed.
+    rows = urls("free/pills", "block", 10 - wordy, wordy) + urls("", "block", 5, 5)
+    rows += urls("free", "allow", 15, 15) + urls("pills", "allow", 15, 15)
+    rules = mine_rules(literal_table(spark, rows, LABELLED), Mining(min_urls=10))
+    blocking = [rule[:4] for rule in rules if rule.verdict == "block"]
+    assert blocking == [(("path:free", "path:pills"), "block", 1, 10 / len(rows))]
+
+
+def test_a_site_is_not_blocked_for_its_only_labelled_section(spark):
+    rows = [("http://forum.test/ads", "block"), ("http://paper.test/ads", "allow")] * 9
+    rules = mine_rules(literal_table(spark, rows, LABELLED))
+    urls = ["http://forum.test/ads/new", "http://forum.test/recipes"]
+    judged = judge_urls(literal_table(spark, enumerate(urls), PAGES), [], rules)
+    assert [row[5] for row in rows_of(judged)] == ["block", "allow"]
+
+
 @pytest.mark.parametrize(
     "rows", [[], [("http://a/", "block")] * 9, [(None, "block"), ("", "allow")] * 9]
 )
