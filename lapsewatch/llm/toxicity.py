@@ -1,9 +1,9 @@
 """Toxicity scoring by a chain of linear classifiers.
 
-Each category has a logistic regression on word frequencies and on the probabilities of the
-categories before it. In training, those probabilities come from models that have not seen the row,
-so a later model trusts them no more than it can on new text. The choice of words is part of a model
-and is repeated in every fold.
+Each category has a logistic regression on word frequencies, on style and on the probabilities of
+the categories before it. In training, those probabilities come from models that have not seen the
+row, so a later model trusts them no more than it can on new text. The choice of terms is part of a
+model and is repeated in every fold.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import Block, blocks, offsets_of
 from lapsewatch.llm.corpus import settle, texts_of, without
+from lapsewatch.llm.style import STYLE_TERM_COUNT, style_terms
 from lapsewatch.llm.words import TERM_COUNT, Words
 from lapsewatch.operators.parallel import spread
 
 # Beside whole words, their openings of these many bytes are terms, which covers inflected forms.
 STEMS = (4, 6)
+ALL_TERMS = TERM_COUNT + STYLE_TERM_COUNT
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,21 @@ class Features(NamedTuple):
 
     @classmethod
     def of(cls, block: Block, wanted: np.ndarray) -> Features:
-        """The ``wanted`` terms' uses per hundred words, damped for short texts and high rates."""
+        """The ``wanted`` terms, row by row.
+
+        A word counts by its uses per hundred, damped for short texts and high rates; a style as 1.
+        """
         words = Words.folded(block)
         rows, terms, counts = words.term_counts(STEMS)
         kept = wanted[terms]
         rates = 100 * counts[kept] / (words.per_row()[rows[kept]] + 100)
-        return cls(len(block), rows[kept], terms[kept], np.tanh(rates).astype(np.float32))
+        styled, styles = style_terms(block, words)
+        shown = wanted[styles]
+
+        rows, terms = np.r_[rows[kept], styled[shown]], np.r_[terms[kept], styles[shown]]
+        values = np.r_[np.tanh(rates), np.ones(shown.sum())].astype(np.float32)
+        order = np.argsort(rows, kind="stable")
+        return cls(len(block), rows[order], terms[order], values[order])
 
     def design(self, terms: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """A model's inputs: the columns of its sorted ``terms``, ``earlier``, and a constant."""
@@ -119,7 +130,7 @@ def fit_chain(
 def score_toxicity(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
     """Every document's ``doc_id`` and, for each category, its probability ``p_<category>``.
 
-    The common rules apply: a null or wordless text scores like one without any telling word, rows
+    The common rules apply: a null or empty text scores like one without any telling term, rows
     without an id are left out, and a repeated row counts once. Long texts are read whole, other
     columns are ignored, and no documents give no rows.
     """
@@ -173,7 +184,7 @@ def _typical_terms(
     yes, no = F.col("tally.yes"), F.col("tally.no")
     place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("evidence"), "term"))
     best = (
-        examples.mapInArrow(partial(_describe, wanted=np.ones(TERM_COUNT, bool)), _DESCRIBED)
+        examples.mapInArrow(partial(_describe, wanted=np.ones(ALL_TERMS, bool)), _DESCRIBED)
         .select("fold", "labels", F.explode("terms").alias("term"), F.lit(1).alias("count"))
         # A term has at most a row per example; these are smaller than its partial tallies.
         .repartition("term")
@@ -233,7 +244,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _flags(term_lists: Sequence[np.ndarray]) -> np.ndarray:
     """For every term, whether one of the lists has it."""
-    return np.bincount(np.concatenate(term_lists), minlength=TERM_COUNT) > 0
+    return np.bincount(np.concatenate(term_lists), minlength=ALL_TERMS) > 0
 
 
 def _describe(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
