@@ -92,7 +92,8 @@ def identify_languages(
     it is for junk and unknown languages. A tie goes to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-    was learnt. Rows without an id are left out, and a repeated row counts once.
+    was learnt. Rows without an id are left out, and a repeated row counts once. Long texts are read
+    whole, other columns are ignored, and no documents give no rows.
     """
     predict = partial(_predict, identifier=identifier, min_score=min_score)
     return texts_of(docs).mapInArrow(predict, _PREDICTIONS)
