@@ -1,16 +1,22 @@
 """One shard of a BM25 inverted index, scored with the statistics of the whole corpus."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from lapsewatch.llm.blocks import ranges, run_bounds
-from lapsewatch.llm.words import Words
+from lapsewatch.llm.words import TERM_COUNT, Words
 
 # The customary values of BM25's term saturation and length normalisation.
 K1 = 1.2
 B = 0.75
 
+# A term that links this share of all pairs of query and document is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 256
+_TERMS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 64 * 1024
+
 
 class CorpusStatistics(NamedTuple):
     """Each term's inverse document frequency, and the mean number of words in a document."""
@@ -24,6 +30,79 @@ class CorpusStatistics(NamedTuple):
         return cls(idf.astype(np.float32), words / docs if words else 1.0)
 
 
+class Postings(NamedTuple):
+    """The lists of ``terms``, of the given ``sizes``, laid end to end."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    docs: np.ndarray
+    impacts: np.ndarray
+
+    def among(self, chosen: np.ndarray) -> "Postings":
+        """The postings of the documents marked in ``chosen``, which are numbered anew."""
+        kept = np.flatnonzero(chosen.take(self.docs))
+        terms = np.repeat(self.terms, self.sizes).take(kept)
+        bounds = run_bounds(terms)
+        docs = (np.cumsum(chosen, dtype=np.int32) - 1).take(self.docs.take(kept))
+        return Postings(terms[bounds[:-1]], np.diff(bounds), docs, self.impacts.take(kept))
+
+
+class Queries:
+    """Some queries, each made of distinct terms, that are scored together."""
+
+    def __init__(self, queries: Sequence[np.ndarray]):
+        self.count = len(queries)
+        owners = np.repeat(np.arange(self.count), list(map(len, queries)))
+        keys = np.sort(np.concatenate(queries, dtype=np.int64) << 32 | owners)
+        bounds = run_bounds(keys >> 32)
+        self._terms = (keys[bounds[:-1]] >> 32).astype(np.int32)
+        self._sizes = np.diff(bounds).astype(np.int32)
+        self._owners = keys.astype(np.min_scalar_type(self.count))
+
+    def scores(self, shards: Sequence[Postings], doc_counts: Sequence[int]) -> np.ndarray:
+        """A row for each query, with the score of every document of the shards.
+
+        Impacts of single precision are added in double precision, so that equal documents tie
+        whichever way their terms are summed.
+        """
+        asking = np.zeros(TERM_COUNT, np.int32)
+        asking[self._terms] = self._sizes
+        starts = np.cumsum(asking, dtype=np.int32) - asking
+        scores = np.empty((self.count, sum(doc_counts)))
+        for shard, docs, end in zip(shards, doc_counts, np.cumsum(doc_counts), strict=True):
+            own = self._shard_scores(shard, docs, starts[shard.terms], asking[shard.terms])
+            scores[:, end - docs : end] = own
+        return scores
+
+    def _shard_scores(
+        self, shard: Postings, docs: int, starts: np.ndarray, asking: np.ndarray
+    ) -> np.ndarray:
+        firsts, pairs = np.cumsum(shard.sizes) - shard.sizes, asking * shard.sizes.astype(np.int64)
+        is_dense = pairs > _DENSE_SHARE * self.count * docs
+        dense, sparse = np.flatnonzero(is_dense), np.flatnonzero(~is_dense & (pairs > 0))
+        scores = np.zeros((self.count, docs))
+
+        for at in range(0, len(dense), _TERMS_AT_ONCE):
+            lists = dense[at : at + _TERMS_AT_ONCE]
+            places, postings = np.arange(len(lists)), ranges(firsts[lists], shard.sizes[lists])
+            asked, impacts = np.zeros((len(lists), self.count)), np.zeros((len(lists), docs))
+            owners = self._owners[ranges(starts[lists], asking[lists])]
+            asked[np.repeat(places, asking[lists]), owners] = 1
+            cells = np.repeat(places * docs, shard.sizes[lists]) + shard.docs[postings]
+            impacts.ravel()[cells] = shard.impacts[postings]
+            scores += asked.T @ impacts
+
+        cuts = run_bounds(np.cumsum(pairs[sparse]) // _PAIRS_AT_ONCE)[1:-1]
+        for lists in np.split(sparse, cuts):
+            owners = self._owners[ranges(starts[lists], asking[lists])].astype(np.int64)
+            lists = np.repeat(lists, asking[lists])
+            sizes = shard.sizes[lists]
+            postings = ranges(firsts[lists], sizes)
+            cells = np.repeat(owners * docs, sizes) + shard.docs[postings]
+            np.add.at(scores.ravel(), cells, shard.impacts[postings].astype(np.float64))
+        return scores
+
+
 class ShardIndex:
     """The posting lists of some documents, each of which can also serve as a query."""
 
@@ -34,12 +113,18 @@ class ShardIndex:
 
         by_term = np.argsort(terms)
         bounds = run_bounds(terms[by_term])
-        self._docs, self._impacts = docs[by_term], impacts[by_term]
+        self._terms = terms[by_term[bounds[:-1]]]
+        self._docs, self._impacts = docs[by_term], impacts[by_term].astype(np.float32)
         self._starts, self._lengths = bounds[:-1], np.diff(bounds)
         self._lists = np.empty(len(terms), np.int64)
         self._lists[by_term] = np.repeat(np.arange(len(self._starts)), self._lengths)
         self._offsets = np.searchsorted(docs, np.arange(len(words.offsets)))
 
+    def postings(self) -> Postings:
+        """The lists in the narrow form in which they are stored."""
+        numbers = (part.astype(np.int32) for part in (self._terms, self._lengths, self._docs))
+        return Postings(*numbers, self._impacts)
+
     def scores(self, doc: int) -> np.ndarray:
         """Every document's score for the query made of all distinct terms of document ``doc``."""
         lists = self._lists[self._offsets[doc] : self._offsets[doc + 1]]

@@ -54,11 +54,11 @@ def without(
     return kept.join(listed, kept["doc_id"] == listed["doc_id"], "left_anti")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, **options: str) -> DataFrame:
     """Store ``rows`` in the shared folder and free the shuffle files that led to them.
 
     Spark would keep those until the next garbage collection, so that the disks would have to hold
     the shuffles of all of an operator's steps at once.
     """
     with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
-        return materialize(rows, compression="zstd")
+        return materialize(rows, compression="zstd", **options)

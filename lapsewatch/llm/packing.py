@@ -1,18 +1,20 @@
 """Packing of related documents into training sequences by lexical retrieval.
 
-One pass over the corpus counts the BM25 statistics. Documents are then dealt into shards of about
-equal size, in the order of a min-hash of their words, so that documents with a similar vocabulary
-tend to share a shard. In each shard a seed document queries the inverted index, and its best unused
-neighbours fill the rest of its window. The neighbour that does not fit is cut, and seeds the next
-window. Only a shard's last sequence can be short.
+One pass over the corpus counts the BM25 statistics, and another builds an inverted index in shards.
+A seed document queries all shards, and its best unused neighbours in the whole corpus fill the rest
+of its window. The neighbour that does not fit is cut, and seeds the next window.
+
+Many such chains of windows, the *lanes*, grow side by side, so that one scan of the index serves
+all their seeds. Only a lane's last sequence can be short. A corpus of a single shard is one lane,
+which one task fills.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.blocks import Block, blocks, offsets_of, whole_groups
+from lapsewatch.llm.blocks import Block, blocks, offsets_of, pooled, ranges, whole_groups
 from lapsewatch.llm.bm25 import CorpusStatistics, ShardIndex
 from lapsewatch.llm.corpus import settle, texts_of
-from lapsewatch.llm.hashing import mixed
+from lapsewatch.llm.neighbours import NO_SEED, SHARD_ARRAYS, best_unused, stored_shards
 from lapsewatch.llm.tokens import BlockEncoder
 from lapsewatch.llm.words import TERM_COUNT, Words
+from lapsewatch.operators.joins import lookup
 
 ID_BYTES = 4
 SHARD_BYTES = 4 * 1024 * 1024
@@ -34,11 +37,27 @@ SHARDS_PER_TASK = 16
 # What a document weighs beside its text, which bounds the number of short ones in a shard.
 DOCUMENT_BYTES = 256
 
-_COUNTS = ("docs_with_term", "topic_docs", "topic_words", "topic_bytes")
+WINDOWS_PER_LANE = 32
+MOST_LANES = 2048
+
+# How many hits are fetched in one scan. A lane that uses up its list asks again in the next.
+FEWEST_HITS = 64
+HITS_PER_SCAN = 2_000_000
+
+_PLACES_AT_ONCE = 1_000_000
+_COUNTS = ("docs_with_term", "docs", "words", "bytes")
+_PLACED = "doc_id bigint, lane bigint, position bigint, ids binary"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
 )
+# A stored shard is megabytes wide, so a row group must close after very few of them.
+_WIDE_ROWS = {
+    "parquet.block.size": str(SHARD_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def pack(
@@ -53,23 +72,31 @@ def pack(
     Returns a row per piece: its ``doc_id``, its ``start`` and ``length`` among that document's
     ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian
     32-bit numbers. Sequence ids are unique but not consecutive. Ties go to the smaller ``doc_id``,
-    so the result does not depend on how the input is partitioned.
+    so the result does not depend on how the input is partitioned. Every seed is scored against all
+    unused documents, so the work grows with the square of the corpus.
 
     The common rules apply: a null or empty text is the single token ``end_id``, a long one spans
     many sequences, rows without an id are left out, and a repeated row is packed once. Other
     columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
-    statistics, router = _count_corpus(texts, shard_bytes)
+    statistics, size = _count_corpus(texts)
+    indexer = _Indexer(Path(tokenizer_file).read_text("utf-8"), statistics, end_id)
+    shards = max(math.ceil(size / shard_bytes), 1)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(router.shards, cores * math.ceil(router.shards / SHARDS_PER_TASK / cores))
-    packer = _Packer(Path(tokenizer_file).read_text("utf-8"), statistics, end_id, window)
-    return (
-        texts.mapInArrow(router.route, "doc_id bigint, text binary, shard int")
+    tasks = min(shards, cores * math.ceil(shards / SHARDS_PER_TASK / cores))
+    dealt = (
+        texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
         .repartitionById(tasks, "shard")
         .sortWithinPartitions("shard", "doc_id")
-        .mapInArrow(packer.pack_shards, _PIECES)
     )
+    if shards == 1:
+        placed = dealt.mapInArrow(partial(indexer.place_alone, window=window), _PLACED)
+    else:
+        schema = ", ".join(["shard int", *(f"{name} binary" for name in [*SHARD_ARRAYS, "ids"])])
+        index = settle(dealt.mapInArrow(indexer.index_shards, schema), **_WIDE_ROWS)
+        placed = _place_in_lanes(index, shards, window)
+    return placed.mapInArrow(partial(_cut_pieces, window=window), _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -104,89 +131,169 @@ def greedy_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndar
 
 
 @dataclass(frozen=True)
-class _Router:
-    """Lays the topics end to end by their bytes, and cuts that line into ``shards``.
-
-    A document takes a hashed place within its topic's stretch, so a huge topic fills many shards.
-    """
-
-    topics: np.ndarray
-    bounds: np.ndarray
-    shards: int
-
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            topic = np.searchsorted(self.topics, _topics(Words.folded(block)))
-            low, high = self.bounds[topic], self.bounds[topic + 1]
-            place = low + (high - low) * (mixed(block.column("doc_id")) / 2.0**64)
-            shard = np.minimum(place / self.bounds[-1] * self.shards, self.shards - 1)
-            yield block.rows.append_column("shard", pa.array(shard.astype(np.int32)))
-
-
-@dataclass(frozen=True)
-class _Packer:
+class _Indexer:
     tokenizer_json: str
     statistics: CorpusStatistics
     end_id: int
-    window: int
-
-    def pack_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack_one = partial(self._pack_shard, encode=BlockEncoder(self.tokenizer_json))
-        return map(pack_one, map(Block.of, whole_groups(batches, "shard")))
-
-    def _pack_shard(self, shard: Block, encode: BlockEncoder) -> pa.RecordBatch:
-        ids, offsets = encode(shard)
-        lengths, end = np.diff(offsets) + 1, np.array([self.end_id], np.uint32)
-        index = ShardIndex(Words.folded(shard), self.statistics)
-        order = greedy_order(index, lengths, self.window)
-        parts = [part for row in order for part in (ids[offsets[row] : offsets[row + 1]], end)]
-        stream = np.concatenate(parts, dtype="<u4")
-
-        doc_starts = offsets_of(lengths[order])
-        cuts = np.union1d(doc_starts, np.arange(0, len(stream), self.window))
-        turn = np.searchsorted(doc_starts, cuts[:-1], side="right") - 1
-        buffers = [None, pa.py_buffer(cuts * ID_BYTES), pa.py_buffer(stream)]
-        return pa.record_batch(
+
+    def index_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, index, ids, lengths in self._read(batches):
+            arrays = [shard.column("doc_id"), lengths, *index.postings(), ids]
+            stored = {name: [part.tobytes()] for name, part in zip([*SHARD_ARRAYS, "ids"], arrays)}
+            yield pa.record_batch({"shard": shard.rows["shard"][:1], **stored})
+
+    def place_alone(
+        self, batches: Iterator[pa.RecordBatch], window: int
+    ) -> Iterator[pa.RecordBatch]:
+        for shard, index, ids, lengths in self._read(batches):
+            order = greedy_order(index, lengths, window)
+            yield pa.record_batch(
+                {
+                    "doc_id": shard.column("doc_id")[order],
+                    "lane": np.zeros(len(order), np.int64),
+                    "position": offsets_of(lengths[order])[:-1],
+                    "ids": _id_lists(ids, lengths).take(order),
+                }
+            )
+
+    def _read(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[Block, ShardIndex, np.ndarray, np.ndarray]]:
+        """Each shard with its index, its token ids, and how many of them each document has."""
+        encode = BlockEncoder(self.tokenizer_json)
+        for shard in map(Block.of, whole_groups(batches, "shard")):
+            ids, offsets = encode(shard)
+            ids = np.insert(ids, offsets[1:], self.end_id).astype("<u4")
+            index = ShardIndex(Words.folded(shard), self.statistics)
+            yield shard, index, ids, np.diff(offsets).astype(np.int64) + 1
+
+
+@dataclass
+class _Lane:
+    """A chain of windows: its tokens so far, its open window's seed, and the hits it asks for."""
+
+    number: int
+    filled: int = 0
+    seed: int = NO_SEED
+    depth: int = 1
+
+
+def _place_in_lanes(index: DataFrame, shards: int, window: int) -> DataFrame:
+    """Each document's ``ids``, with its ``lane`` and its first token's ``position`` there."""
+    sizes = F.max(F.length("doc_ids")), F.sum(F.length("ids"))
+    doc_id_bytes, id_bytes = index.agg(*sizes).first()
+    used = np.zeros((shards, doc_id_bytes // 8), bool)
+    places = _fill_lanes(partial(best_unused, index), used, id_bytes // ID_BYTES, window)
+    parts = [
+        settle(index.sparkSession.createDataFrame(pa.table(rows)))
+        for rows in pooled(places, _PLACES_AT_ONCE)
+    ]
+    docs = index.select("shard", "doc_ids", "doc_tokens", "ids")
+    docs = docs.mapInArrow(_documents, "doc_id bigint, ids binary")
+    return lookup(docs, reduce(DataFrame.unionByName, parts), ["doc_id"], "inner")
+
+
+def _fill_lanes(
+    search: Callable, used: np.ndarray, tokens: int, window: int
+) -> Iterator[pa.RecordBatch]:
+    """Place all ``tokens``. After each ``search`` the lanes take their neighbours in turn.
+
+    A list is the head of a ranking of all unused documents, so its first entry that no earlier lane
+    has taken is the best one left in the corpus.
+    """
+    count = min(math.ceil(tokens / window / WINDOWS_PER_LANE), MOST_LANES)
+    lanes, taken, open_room = {n: _Lane(n) for n in range(count)}, used.ravel(), 0
+    while tokens:
+        lists, places = search(used, _depths(list(lanes.values()))), []
+        for lane in list(lanes.values()):
+            hits, room = lists[lane.seed], -lane.filled % window
+            free = np.flatnonzero(~taken[hits["number"]])
+            starts = offsets_of(hits["tokens"][free])
+            # Without a cut document to go on from, a window first takes a single one as its seed.
+            wanted = int(np.searchsorted(starts, max(room, 1)))
+            used_up, count = wanted > len(free), min(wanted, len(free))
+            open_room -= room
+            if 0 < room < starts[count] and tokens - starts[count - 1] <= open_room:
+                # All that is left fits the other lanes' windows, so no new one is opened for it.
+                count -= 1
+                del lanes[lane.number]
+
+            chosen = hits[free[:count]]
+            taken[chosen["number"]] = True
+            positions = lane.filled + starts[:count]
+            places.append((chosen["doc_id"], np.full(count, lane.number), positions))
+            lane.filled += int(starts[count])
+            tokens -= int(starts[count])
+            if lane.number not in lanes:
+                continue
+            open_room += -lane.filled % window
+            if lane.seed != NO_SEED:
+                lane.depth = 4 * (len(hits) if used_up else int(free[count - 1]) + 1)
+            if not used_up:
+                lane.seed = int(chosen["number"][-1]) if lane.filled % window else NO_SEED
+        columns = [np.concatenate(column) for column in zip(*places)]
+        yield pa.record_batch(columns, names=["doc_id", "lane", "position"])
+
+
+def _depths(lanes: list[_Lane]) -> dict[int, int]:
+    """How many hits to fetch for each seed. The lanes that have none share one list."""
+    depths: dict[int, int] = {}
+    for lane in lanes:
+        depths[lane.seed] = depths.get(lane.seed, 0) + max(lane.depth, FEWEST_HITS)
+    share = min(HITS_PER_SCAN / sum(depths.values()), 1)
+    return {seed: math.ceil(depth * share) for seed, depth in depths.items()}
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, arrays in stored_shards(batches, ids="<u4"):
+        ids = _id_lists(arrays["ids"], arrays["doc_tokens"])
+        yield pa.record_batch({"doc_id": arrays["doc_ids"], "ids": ids})
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        docs = Block.of(batch.rename_columns({"ids": "text"}))
+        positions, lengths = docs.column("position"), np.diff(docs.offsets) // ID_BYTES
+        counts = (positions % window + lengths - 1) // window + 1
+        row, windows = np.repeat(np.arange(len(docs)), counts), ranges(positions // window, counts)
+        starts = np.maximum(windows * window, positions[row])
+        ends = np.minimum((windows + 1) * window, (positions + lengths)[row])
+        yield pa.record_batch(
             {
-                "doc_id": shard.column("doc_id")[order[turn]],
-                "start": cuts[:-1] - doc_starts[turn],
-                "length": np.diff(cuts),
-                "doc_tokens": lengths[order[turn]],
-                "sequence_id": (int(shard.column("shard")[0]) << 32) + cuts[:-1] // self.window,
-                "offset": cuts[:-1] % self.window,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(turn), buffers),
+                "doc_id": docs.column("doc_id")[row],
+                "start": starts - positions[row],
+                "length": ends - starts,
+                "doc_tokens": lengths[row],
+                "sequence_id": (docs.column("lane")[row] << 32) + windows,
+                "offset": starts % window,
+                "ids": _id_lists(docs.data, ends - starts),
             }
         )
 
 
-def _topics(words: Words) -> np.ndarray:
-    """Each document's lowest term, which is a min-hash of its words; 0 if it has none."""
-    topics, worded = np.zeros(len(words.per_row()), np.int64), words.per_row() > 0
-    topics[worded] = np.minimum.reduceat(words.terms(), words.offsets[:-1][worded])
-    return topics
+def _id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of ``ids``, cut into lists of these ``lengths``."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_BYTES), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
 
 
-def _count_corpus(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, _Router]:
-    """Count over all documents. At most ``TERM_COUNT`` rows come back, whatever the corpus."""
+def _count_corpus(texts: DataFrame) -> tuple[CorpusStatistics, int]:
+    """The statistics and the weight of all documents. At most ``TERM_COUNT`` rows come back."""
     schema = ", ".join(["term int", *(f"{name} bigint" for name in _COUNTS)])
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     counts = settle(texts.mapInArrow(_count_terms, schema).groupBy("term").agg(*sums))
     terms, with_term = (part.to_numpy() for part in counts.select("term", _COUNTS[0]).toArrow())
-    by_topic = counts.where("topic_docs > 0").drop(_COUNTS[0]).toArrow().sort_by("term")
-    topics, docs, words, sizes = (part.to_numpy() for part in by_topic)
-    router = _Router(topics, offsets_of(sizes), max(math.ceil(sizes.sum() / shard_bytes), 1))
-    docs_with_term = np.bincount(terms, with_term, TERM_COUNT)
-    return CorpusStatistics.of(docs_with_term, docs.sum(), words.sum()), router
+    docs, words, size = counts.where("term = 0").select(*_COUNTS[1:]).first() or (0, 0, 0)
+    return CorpusStatistics.of(np.bincount(terms, with_term, TERM_COUNT), docs, words), size
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = with_term, topic_docs, topic_words, topic_bytes = np.zeros((4, TERM_COUNT), np.int64)
+    """The documents with each term. The row of term 0 also carries the task's totals."""
+    counts = np.zeros((len(_COUNTS), TERM_COUNT), np.int64)
     for block in blocks(batches):
         words = Words.folded(block)
-        topics = _topics(words)
-        np.add.at(with_term, words.term_counts()[1], 1)
-        np.add.at(topic_docs, topics, 1)
-        np.add.at(topic_words, topics, words.per_row())
-        np.add.at(topic_bytes, topics, np.diff(block.offsets) + DOCUMENT_BYTES)
-    met = np.flatnonzero(with_term + topic_docs)
+        np.add.at(counts[0], words.term_counts()[1], 1)
+        size = len(block.data) + len(block) * DOCUMENT_BYTES
+        counts[1:, 0] += len(block), len(words.starts), size
+    met = np.flatnonzero(counts[0] + counts[1])
     yield pa.record_batch([met.astype(np.int32), *counts[:, met]], names=["term", *_COUNTS])

@@ -13,9 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lapsewatch.llm import queries, tokens
+from lapsewatch.llm import packing, queries, tokens
 from lapsewatch.llm.blocks import Block
-from lapsewatch.llm.bm25 import CorpusStatistics, ShardIndex
+from lapsewatch.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from lapsewatch.llm.packing import greedy_order, pack, padded_sequences
 from lapsewatch.llm.words import TERM_COUNT, Words
 from tests.helpers import rows_of
@@ -133,6 +133,45 @@ def test_documents_on_one_subject_end_up_together(spark):
     assert np.mean([left == right for left, right in pairwise(order)]) > 0.9
 
 
+def test_queries_scored_together_equal_those_scored_alone():
+    index = index_of([prose(n, n % 70) for n in range(300)])
+    postings, docs = index.postings(), np.arange(300)
+    together = Queries([postings.among(docs == doc).terms for doc in docs])
+    scores = together.scores([postings.among(docs < 100), postings.among(docs >= 100)], [100, 200])
+    assert np.array_equal(scores, [index.scores(doc) for doc in docs])
+
+
+def test_many_shards_give_the_order_of_a_single_index(spark):
+    docs = documents(spark, {n: prose(n % 50, 20 + n % 50) for n in range(70)} | {70: None})
+    whole, sharded = (pack(docs, tokenizer_file(), 2, 1024, size) for size in (10**6, 3_000))
+    assert rows_of(sharded) == rows_of(whole)
+
+
+def test_lanes_take_the_best_unused_document_even_after_their_lists_run_out(spark, monkeypatch):
+    texts = {n: prose(n, 15 + n % 30) if n % 3 else prose(0, 25) for n in range(120)}
+    fill, turns = packing._fill_lanes, []
+
+    def recorded(*arguments):
+        for places in fill(*arguments):
+            turns.extend(zip(*places.to_pydict().values()))
+            yield places
+
+    monkeypatch.setattr(packing, "_fill_lanes", recorded)
+    monkeypatch.setattr(packing, "WINDOWS_PER_LANE", 3)
+    monkeypatch.setattr(packing, "FEWEST_HITS", 2)
+    pieces = pack(documents(spark, texts), tokenizer_file(), 2, 512, 5_000).collect()
+    sequence_sizes(pieces, ids := ids_of(texts))
+
+    index, unused, seeds = index_of(texts.values()), np.ones(len(texts), bool), {}
+    for doc_id, lane, position in turns:
+        scores = index.scores(seeds[lane]) if position % 512 else 0
+        assert doc_id == np.where(unused, scores, -1).argmax()
+        unused[doc_id] = False
+        if len(ids[doc_id]) > -position % 512:
+            seeds[lane] = doc_id
+    assert len(seeds) > 3 and not unused.any()
+
+
 def test_the_query_returns_the_checksum_of_each_piece(spark, small_dir):
     pieces = queries.packed_pieces(spark, small_dir).collect()
     ids = ids_of(stored_texts(spark, small_dir))
