@@ -1,5 +1,6 @@
 """Packing, by a round trip through the tokenizer and against BM25 written out."""
 
+import json
 import math
 import zlib
 from collections import Counter, defaultdict
@@ -84,6 +85,15 @@ def test_every_letter_and_every_word_of_the_vocabulary_is_merged_alike(encoders)
         assert encode(block_of([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
+def test_plain_words_follow_the_tokenizers_own_rules():
+    described = json.loads(Path(tokenizer_file()).read_text("utf-8"))
+    respell = {"type": "Replace", "pattern": {"String": "colour"}, "content": "color"}
+    steps = [described["normalizer"], respell]
+    description = json.dumps(described | {"normalizer": {"type": "Sequence", "normalizers": steps}})
+    expected = Tokenizer.from_str(description).encode("a colour", add_special_tokens=False).ids
+    assert tokens.BlockEncoder(description)(block_of(["a colour"]))[0].tolist() == expected
+
+
 def test_scores_are_those_of_bm25():
     texts = [prose(n, 3 * n, ["a", "b", "c"]) for n in range(12)]
     bags = [Counter(text.split()) for text in texts]
