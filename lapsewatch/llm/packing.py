@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.blocks import Block, blocks, offsets_of, pooled, ranges, whole_groups
+from lapsewatch.llm.blocks import Block, blocks, offsets_of, pooled, whole_groups
 from lapsewatch.llm.bm25 import CorpusStatistics, ShardIndex
 from lapsewatch.llm.corpus import settle, texts_of
 from lapsewatch.llm.neighbours import NO_SEED, SHARD_ARRAYS, best_unused, stored_shards
@@ -47,10 +47,6 @@ HITS_PER_SCAN = 2_000_000
 _PLACES_AT_ONCE = 1_000_000
 _COUNTS = ("docs_with_term", "docs", "words", "bytes")
 _PLACED = "doc_id bigint, lane bigint, position bigint, ids binary"
-_PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
-    "offset bigint, ids binary"
-)
 # A stored shard is megabytes wide, so a row group must close after very few of them.
 _WIDE_ROWS = {
     "parquet.block.size": str(SHARD_BYTES),
@@ -96,7 +92,7 @@ def pack(
         schema = ", ".join(["shard int", *(f"{name} binary" for name in [*SHARD_ARRAYS, "ids"])])
         index = settle(dealt.mapInArrow(indexer.index_shards, schema), **_WIDE_ROWS)
         placed = _place_in_lanes(index, shards, window)
-    return placed.mapInArrow(partial(_cut_pieces, window=window), _PIECES)
+    return _cut_pieces(placed, window)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -250,25 +246,21 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": arrays["doc_ids"], "ids": ids})
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        docs = Block.of(batch.rename_columns({"ids": "text"}))
-        positions, lengths = docs.column("position"), np.diff(docs.offsets) // ID_BYTES
-        counts = (positions % window + lengths - 1) // window + 1
-        row, windows = np.repeat(np.arange(len(docs)), counts), ranges(positions // window, counts)
-        starts = np.maximum(windows * window, positions[row])
-        ends = np.minimum((windows + 1) * window, (positions + lengths)[row])
-        yield pa.record_batch(
-            {
-                "doc_id": docs.column("doc_id")[row],
-                "start": starts - positions[row],
-                "length": ends - starts,
-                "doc_tokens": lengths[row],
-                "sequence_id": (docs.column("lane")[row] << 32) + windows,
-                "offset": starts % window,
-                "ids": _id_lists(docs.data, ends - starts),
-            }
-        )
+def _cut_pieces(placed: DataFrame, window: int) -> DataFrame:
+    """Cut at the windows' ends. In SQL, a task needs no second Python worker and its memory."""
+    tokens = f"(length(ids) DIV {ID_BYTES})"
+    windows = f"sequence(position DIV {window}, (position + {tokens} - 1) DIV {window})"
+    start = f"greatest(turn * {window} - position, 0)"
+    length = f"(least((turn + 1) * {window} - position, {tokens}) - {start})"
+    return placed.selectExpr("*", f"explode({windows}) AS turn").selectExpr(
+        "doc_id",
+        f"{start} AS start",
+        f"{length} AS length",
+        f"{tokens} AS doc_tokens",
+        "shiftleft(lane, 32) + turn AS sequence_id",
+        f"(position + {start}) % {window} AS offset",
+        f"substring(ids, int({start} * {ID_BYTES} + 1), int({length} * {ID_BYTES})) AS ids",
+    )
 
 
 def _id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
