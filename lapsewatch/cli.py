@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -178,11 +177,16 @@ def _health(workspace: Workspace, settings: Settings, args: Namespace) -> None:
     _serving_tables(workspace, args).check()
 
 
-def _ask_model(workspace: Workspace, settings: Settings, args: Namespace) -> None:
-    """Ask a language model to reorder each customer's stored candidates, and log its replies."""
+def _prompts(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Store the prompts that ask a language model to reorder each customer's candidates."""
     lines, _ = ledger.stored_lines(workspace)
     prompts = rerank_prompts(lines, item_catalog(lines), workspace.read(names.CANDIDATES))
-    ranking.log_replies(workspace, prompts, pkgutil.resolve_name(args.client), settings)
+    workspace.write(names.RERANK_PROMPTS, prompts)
+
+
+def _log_replies(workspace: Workspace, settings: Settings, args: Namespace) -> None:
+    """Add a table of a language model's replies to the reply log."""
+    ranking.log_replies(workspace, read_at(workspace.spark, args.replies, "rerank_replies"))
 
 
 def _stream(workspace: Workspace, settings: Settings, args: Namespace) -> None:
@@ -261,7 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--data", help=serving_help)
     command("answer-reranked", _answer_reranked)("requests")
     command("health", _health)("--data", help=serving_help)
-    command("ask-model", _ask_model)("client", help="module:function that calls the service")
+    command("prompts", _prompts)
+    command("log-replies", _log_replies)("replies", help="Parquet table of replies")
     add = command("stream", _stream)
     add("kind", choices=STREAMS)
     add("folder")

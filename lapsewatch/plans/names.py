@@ -32,6 +32,7 @@ RANKING_COMPARISON = "ranking_comparison"
 RISK_SEGMENTS = "risk_segments"
 RETENTION_IMPACT = "retention_impact"
 ABLATION = "ablation"
+RERANK_PROMPTS = "rerank_prompts"
 REPLY_LOG = "reply_log"
 HEADLINES = "headlines"
 

@@ -84,17 +84,6 @@ class PromptSettings:
     offer_length: int = 20
 
 
-@dataclass(frozen=True)
-class CallSettings:
-    """How hard a language-model service is pressed, and how patiently a call is repeated."""
-
-    prompts_per_batch: int = 100_000
-    tasks: int = 8
-    threads: int = 4
-    attempts: int = 3
-    pause_seconds: float = 1.0
-
-
 @dataclass(frozen=True)
 class RankingSettings:
     """The list length, the ranker's inputs, customer share and penalty, and the factor model."""
@@ -139,7 +128,6 @@ class Settings:
     retrieval: RetrievalSettings = field(default_factory=RetrievalSettings)
     ranking: RankingSettings = field(default_factory=RankingSettings)
     prompts: PromptSettings = field(default_factory=PromptSettings)
-    calls: CallSettings = field(default_factory=CallSettings)
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

@@ -1,14 +1,17 @@
-"""Prompts, calls and replies. Every reply here is made up for the test; no model is called."""
+"""Prompts and replies. Every reply here is made up for the test; no model is called."""
 
 from datetime import datetime
 
+from lapsewatch import cli
 from lapsewatch.features.items import item_catalog
 from lapsewatch.plans import names
+from lapsewatch.plans.offline import OfflineRun
 from lapsewatch.plans.ranking import log_replies, reply_log
 from lapsewatch.ranking.prompts import rerank_prompts
 from lapsewatch.ranking.replies import apply_replies
-from lapsewatch.settings import CallSettings, PromptSettings, Settings
+from lapsewatch.settings import PromptSettings
 from lapsewatch.sources.literals import literal_table
+from lapsewatch.sources.tables import read_table, table_path
 from tests.helpers import line, rows_of, table
 
 OFFER = ["A", "B", "7"]
@@ -76,30 +79,18 @@ def test_a_prompt_lists_purchases_and_candidates(spark):
     assert entries == ["- B: ?", "- A: 50% MUG (price=1.00, score=0.062)"]
 
 
-def test_calls_are_retried_and_a_rerun_sends_only_what_is_open(spark, workspace):
-    attempts = []
+def test_a_prompt_is_stored_for_every_customer_with_candidates(spark, workspace, small_dir):
+    OfflineRun(workspace, table_path(small_dir, "invoice_lines")).run("labels")
+    offered = workspace.write(names.CANDIDATES, read_table(spark, small_dir, "stored_candidates"))
+    assert cli.main(["prompts", "--workspace", workspace.root]) == 0
+    prompts = workspace.read(names.RERANK_PROMPTS).where("prompt LIKE '%optimal order.'")
+    customers = offered.select("customer_id").distinct()
+    assert rows_of(prompts.select("customer_id")) == rows_of(customers)
 
-    def unreliable(instructions, prompt):
-        attempts.append(prompt)
-        if prompt == "refused" or attempts.count(prompt) < 2:
-            raise ConnectionError("made-up outage")
-        return f"first: {prompt}"
 
-    def send(client, *prompts):
-        rows = literal_table(spark, enumerate(prompts), "customer_id bigint, prompt string")
-        logged = log_replies(workspace, rows, client, Settings(calls=CallSettings(pause_seconds=0)))
-        return rows_of(logged.select("reply_id", "customer_id", "reply_text"))
-
-    first = send(unreliable, "same", "refused", "old")
-    assert first == [(1, 0, "first: same"), (2, 1, None), (3, 2, "first: old")]
-    second = send(lambda instructions, prompt: f"second: {prompt}", "same", "refused", "new")
-    assert second == [*first, (4, 1, "second: refused"), (5, 2, "second: new")]
-
-
-def test_replies_are_logged_batch_by_batch(spark, workspace):
-    prompts = literal_table(spark, enumerate("abcde"), "customer_id bigint, prompt string")
-    settings = Settings(calls=CallSettings(prompts_per_batch=2))
-    log_replies(workspace, prompts, lambda instructions, prompt: prompt.upper(), settings)
-    parts = [workspace.read(names.REPLY_LOG, part.number) for part in reply_log(workspace).parts()]
-    batches = [rows_of(part.select("reply_id", "reply_text")) for part in parts]
-    assert batches == [[(1, "A"), (2, "B")], [(3, "C"), (4, "D")], [(5, "E")]]
+def test_replies_delivered_again_are_logged_once(spark, workspace, small_dir):
+    replies = read_table(spark, small_dir, "rerank_replies")
+    log_replies(workspace, replies.where("reply_id % 2 = 0"))
+    path = table_path(small_dir, "rerank_replies")
+    assert cli.main(["log-replies", path, "--workspace", workspace.root]) == 0
+    assert rows_of(reply_log(workspace).read()) == rows_of(replies)
