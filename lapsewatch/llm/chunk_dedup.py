@@ -2,12 +2,15 @@
 
 A gear hash rolls over each text, and the text is cut where that hash is lower than anywhere nearby.
 A cut depends only on the bytes around it, so an insertion changes the chunks it touches and no
-others. Of the chunks with the same 128-bit digest, only the earliest is needed.
+others. Of the chunks with the same 128-bit digest, only the earliest is needed. A repeat seldom
+starts or ends at a cut, so each run of repeated chunks is extended for as long as the bytes beside
+it equal those beside the earliest copy of its outermost chunk.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import Block, blocks, pooled, ranges, run_bounds
-from lapsewatch.llm.corpus import repeatable, texts_of
+from lapsewatch.llm.corpus import repeatable, settle, texts_of
 from lapsewatch.llm.hashing import GEAR_WINDOW, gear_hashes, sliding_min
-from lapsewatch.llm.spans import cut_out, merged
+from lapsewatch.llm.spans import cut_out, merged, with_islands
+from lapsewatch.operators.joins import lookup
 
 CHUNKS_AT_ONCE = 1_000_000
 
-_CHUNKS = "doc_id bigint, start int, end int, high bigint, low bigint, seen boolean"
+_CHUNKS = "doc_id bigint, start int, end int, high bigint, low bigint, seen boolean, recurs boolean"
+_EDGE = ["high", "low", "forward"]
 
 
 @dataclass(frozen=True)
@@ -30,8 +35,9 @@ class Chunking:
     """How texts are cut, and how much must repeat to be removed.
 
     A cut has the lowest hash within ``reach`` bytes on either side, so chunks average twice that.
-    A stretch without one is cut every ``max_bytes``. Repeated chunks are removed where they add up
-    to ``min_run_bytes`` in a row, which spares stock phrases.
+    A stretch without one is cut every ``max_bytes``. Repeated chunks are removed where, extended to
+    the ends of the match, they add up to ``min_run_bytes`` in a row, which spares stock phrases.
+    A repeat that holds no whole chunk is not found.
     """
 
     reach: int = 16
@@ -53,8 +59,12 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     # digest's other rows are as few as after a partial aggregation, however common it is.
     salt = F.when(F.col("seen"), F.col("doc_id"))
     copies = Window.partitionBy("high", "low", salt).orderBy("doc_id", "start")
-    repeated = chunks.withColumn("copy", F.row_number().over(copies)).where("seen OR copy > 1")
-    runs = merged(repeated.select("doc_id", "start", "end"))
+    marks = {
+        "repeated": F.col("seen") | (F.row_number().over(copies) > 1),
+        "recurs": F.col("recurs") | F.lead("doc_id").over(copies).isNotNull(),
+    }
+    shared = settle(chunks.withColumns(marks).where("repeated OR recurs").drop("seen", "recurs"))
+    runs = merged(_extended_runs(texts, shared, chunking))
     cut = cut_out(texts, runs.where(F.col("end") - F.col("start") >= chunking.min_run_bytes))
     return cut.select(
         "doc_id", "n_bytes", "n_removed", "spans", F.col("kept").cast("string").alias("text")
@@ -89,15 +99,82 @@ def _thinned(cuts: np.ndarray, reach: int) -> np.ndarray:
     return cuts[in_run % (reach // gaps + 1) == 0]
 
 
+def _extended_runs(texts: DataFrame, shared: DataFrame, chunking: Chunking) -> DataFrame:
+    """Each run of repeated chunks twice: extended backward, and extended ``forward``."""
+    sides = F.array(
+        F.min_by(F.struct("high", "low", F.lit(False).alias("forward")), "start"),
+        F.max_by(F.struct("high", "low", F.lit(True).alias("forward")), "start"),
+    )
+    edges = settle(
+        with_islands(shared.where("repeated"), ["doc_id"])
+        .groupBy("doc_id", "island")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), sides.alias("sides"))
+        .select("doc_id", "start", "end", F.inline("sides"))
+    )
+    wanted = edges.select(*_EDGE).distinct().hint("merge")
+    originals = shared.where("NOT repeated").drop("repeated").join(wanted, ["high", "low"])
+    # A longer match would hold the next chunk and all that decides its cut, so the run would go on.
+    margin = chunking.max_bytes + 2 * chunking.reach + GEAR_WINDOW
+    beside = _with_edges(texts, originals).mapInArrow(
+        partial(_read_beside, margin=margin), "high long, low long, forward boolean, beside binary"
+    )
+    compared = _with_edges(texts, lookup(edges, beside, _EDGE, "inner"))
+    return compared.mapInArrow(_extend, "doc_id bigint, start bigint, end bigint")
+
+
+def _with_edges(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The texts that have ``edges``, each with the list of them."""
+    listed = F.collect_list(F.struct(*edges.drop("doc_id").columns)).alias("edges")
+    return lookup(texts, edges.groupBy("doc_id").agg(listed), ["doc_id"], "inner")
+
+
+def _outward(text: bytes, edge: dict, count: int) -> bytes:
+    """Up to ``count`` bytes beside an edge, the nearest first."""
+    if edge["forward"]:
+        return text[edge["end"] : edge["end"] + count]
+    return text[max(edge["start"] - count, 0) : edge["start"]][::-1]
+
+
+def _read_beside(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        rows = [
+            {name: edge[name] for name in _EDGE} | {"beside": _outward(doc["text"], edge, margin)}
+            for doc in block.rows.to_pylist()
+            for edge in doc["edges"]
+        ]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        rows = [
+            {"doc_id": doc["doc_id"]} | _extended(doc["text"], edge)
+            for doc in block.rows.to_pylist()
+            for edge in doc["edges"]
+        ]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _extended(text: bytes, edge: dict) -> dict[str, int]:
+    """A run with the whole characters beside one edge that also stand beside the original."""
+    equal = len(commonprefix([_outward(text, edge, len(edge["beside"])), edge["beside"]]))
+    side, step = ("end", 1) if edge["forward"] else ("start", -1)
+    at = edge[side] + step * equal
+    while at != edge[side] and at < len(text) and text[at] >> 6 == 0b10:
+        at -= step
+    return {"start": edge["start"], "end": edge["end"], side: at}
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
-    """Every chunk's place and digest, and whether the task has ``seen`` it at an earlier place."""
+    """Every chunk's place and digest, and whether in the task it was ``seen`` or ``recurs``."""
     digested = (_digests(block, chunking) for block in blocks(batches))
     for chunks in pooled(digested, CHUNKS_AT_ONCE):
         high, low, doc_id = (chunks[name].to_numpy() for name in ("high", "low", "doc_id"))
         order = np.lexsort([doc_id, high])
-        seen = np.ones(len(chunks), bool)
-        seen[order[run_bounds(high[order], low[order])[:-1]]] = False
-        yield chunks.append_column("seen", pa.array(seen))
+        bounds = run_bounds(high[order], low[order])
+        seen, recurs = np.ones((2, len(chunks)), bool)
+        seen[order[bounds[:-1]]] = recurs[order[bounds[1:] - 1]] = False
+        yield chunks.append_column("seen", pa.array(seen)).append_column("recurs", pa.array(recurs))
 
 
 def _digests(block: Block, chunking: Chunking) -> pa.RecordBatch:

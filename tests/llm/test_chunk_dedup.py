@@ -21,17 +21,27 @@ def chunks(*texts):
 
 
 def slow_remainders(texts):
-    seen, remainders = set(), {}
+    earliest, remainders = {}, {}
     for doc_id in sorted(texts):
-        marked = []
-        for chunk in chunks(texts[doc_id]):
-            marked.append((chunk in seen, chunk))
-            seen.add(chunk)
+        text, start, marked = texts[doc_id] or "", 0, []
+        for chunk in map(bytes.decode, chunks(text)):
+            marked.append((chunk in earliest, start, chunk))
+            earliest.setdefault(chunk, (text, start))
+            start += len(chunk)
+        matched = np.zeros(len(text), bool)
+        for repeated, members in groupby(marked, key=lambda entry: entry[0]):
+            run = list(members)
+            for (_, start, chunk), step in ((run[0], -1), (run[-1], 1)) if repeated else ():
+                matched[run[0][1] : start] = True
+                source, at = earliest[chunk]
+                while min(start, at) >= 0 and text[start : start + 1] == source[at : at + 1] != "":
+                    matched[start] = True
+                    start, at = start + step, at + step
         remainders[doc_id] = ""
-        for repeated, members in groupby(marked, key=lambda pair: pair[0]):
-            run = b"".join(chunk for _, chunk in members)
-            if not repeated or len(run) < CHUNKING.min_run_bytes:
-                remainders[doc_id] += run.decode()
+        for repeated, members in groupby(zip(matched, text), key=lambda pair: pair[0]):
+            run = "".join(character for _, character in members)
+            if not repeated or len(run.encode()) < CHUNKING.min_run_bytes:
+                remainders[doc_id] += run
     return remainders
 
 
@@ -72,6 +82,20 @@ def test_shared_passages_stay_only_where_they_first_occur(spark):
         assert row.n_removed == sum(span.end - span.start for span in row.spans)
 
 
+def test_the_threshold_applies_to_the_whole_match_and_no_character_is_divided(spark):
+    texts, expected = {}, {}
+    for n, size in enumerate([99, 100, 120, 160, 400] * 8):
+        passage = prose(500 + n, 200, list("bcdfghjklm"))[:size]
+        # The characters around the two copies differ, but share the byte next to the passage.
+        texts[n] = f"{prose(n, 30)}é{passage}é{prose(100 + n, 30)}"
+        before, after = f"{prose(200 + n, 30)}ĩ", f"è{prose(300 + n, 30)}"
+        texts[100 + n] = before + passage + after
+        if set(chunks(texts[n])) & set(chunks(texts[100 + n])):
+            expected |= {n: texts[n], 100 + n: before + passage * (size < 100) + after}
+    found = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert len(expected) > 60 and {n: found[n].text for n in expected} == expected
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     found = by_id(queries.texts_without_repeated_chunks(spark, small_dir))
     expected = slow_remainders(stored_texts(spark, small_dir))
