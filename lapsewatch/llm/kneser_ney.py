@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.blocks import offsets_of, ranges
 from lapsewatch.llm.corpus import settle
 from lapsewatch.llm.hashing import mixed
+from lapsewatch.sources.literals import literal_table
 
 USUAL_DISCOUNT = 0.75
+ENTRY_KEYS = ["size", "key", "is_context"]
 
 
 def symbol_bits(order: int) -> int:
@@ -69,6 +71,41 @@ class CharacterModel:
     spent: HashArray
 
 
+class Estimate(NamedTuple):
+    """The ``models`` held in memory, and a table of the entries that did not fit, if any.
+
+    A row of ``overflow`` has a ``lang``, the ``ENTRY_KEYS``, and the ``value`` that the model lacks
+    of that n-gram's share or of what that context spends.
+    """
+
+    models: dict[str, CharacterModel]
+    overflow: DataFrame | None
+
+
+def entry_keys(grams: np.ndarray, order: int) -> pd.DataFrame:
+    """The ``ENTRY_KEYS`` that the probabilities of these n-grams depend on, each once."""
+    bits, frames = symbol_bits(order), []
+    for size in range(order, 0, -1):
+        grams = pd.unique(grams & np.uint64((1 << bits * size) - 1))
+        for keys, is_context in ((grams, False), (pd.unique(grams >> np.uint64(bits)), True)):
+            columns = np.int32(size), keys.view(np.int64), is_context
+            frames.append(pd.DataFrame(dict(zip(ENTRY_KEYS, columns))))
+    return pd.concat(frames, ignore_index=True)
+
+
+def completed(model: CharacterModel, entries: pd.DataFrame) -> CharacterModel:
+    """The model with some ``entries`` of its overflow added."""
+    hashes = mixed(entries["size"].to_numpy(), entries["key"].to_numpy().view(np.uint64))
+    values, is_context = entries["value"].to_numpy(), entries["is_context"].to_numpy()
+    share, spent = (
+        HashArray.of(
+            np.append(held.hashes[:-1], hashes[own]), np.append(held.values[:-1], values[own])
+        )
+        for held, own in ((model.share, ~is_context), (model.spent, is_context))
+    )
+    return CharacterModel(model.order, share, spent)
+
+
 def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
     """For each model, the probability of each n-gram's last character after the ones before it."""
     order = models[0].order
@@ -87,11 +124,11 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     return chances
 
 
-def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:
+def estimate(counts: DataFrame, order: int, max_ngrams: int) -> Estimate:
     """A model for each ``lang``, from the ``count`` of each of its ``gram`` values.
 
     All statistics are taken over all n-grams. If there are more than ``max_ngrams``, the rarest are
-    not stored, and their probability passes to the next lower order.
+    not held in memory, and stay in the ``overflow`` table.
     """
     bits = symbol_bits(order)
     top = settle(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
@@ -110,10 +147,25 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
     from_floor_up = spectrum.groupby("floor")["count"].sum()[::-1].cumsum()
     too_rare = max(from_floor_up.index[from_floor_up > max_ngrams], default=0)
     stored = grams.where(rounded > int(too_rare)).toArrow().to_pandas(strings_to_categorical=True)
-    return {
-        lang: _model(stored[stored["lang"] == lang], _discounts(own, order), order)
-        for lang, own in spectrum.groupby("lang")
+    discounts = {lang: _discounts(own, order) for lang, own in spectrum.groupby("lang")}
+    models = {
+        lang: _model(stored[stored["lang"] == lang], own, order) for lang, own in discounts.items()
     }
+    rare = grams.where(rounded <= int(too_rare))
+    return Estimate(models, _overflow(rare, discounts, bits) if too_rare else None)
+
+
+def _overflow(grams: DataFrame, discounts: dict[str, np.ndarray], bits: int) -> DataFrame:
+    rows = [(lang, *pair) for lang, own in discounts.items() for pair in enumerate(own.tolist())]
+    table = literal_table(grams.sparkSession, rows, "lang string, size int, discount double")
+    value = F.expr("(sum(count) - count(*) * first(discount)) / first(total)")
+    return settle(
+        grams.join(F.broadcast(table), ["lang", "size"])
+        .withColumn("is_context", F.explode(F.lit([False, True])))
+        .withColumn("key", F.expr(f"IF(is_context, shiftrightunsigned(gram, {bits}), gram)"))
+        .groupBy("lang", *ENTRY_KEYS)
+        .agg(value.alias("value"))
+    )
 
 
 def _discounts(spectrum: pd.DataFrame, order: int) -> np.ndarray:

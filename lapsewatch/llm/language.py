@@ -6,18 +6,28 @@ prediction and how much surprise is still normal. The final models are then coun
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapsewatch.llm.blocks import Block, blocks, offsets_of, pooled, run_bounds
 from lapsewatch.llm.corpus import settle, texts_of
-from lapsewatch.llm.kneser_ney import CharacterModel, estimate, ngrams, probabilities
+from lapsewatch.llm.kneser_ney import (
+    ENTRY_KEYS,
+    CharacterModel,
+    completed,
+    entry_keys,
+    estimate,
+    ngrams,
+    probabilities,
+)
 
 UNDETERMINED = "und"
 CALIBRATION_ONE_IN = 10
@@ -30,8 +40,9 @@ _PREDICTIONS = "doc_id bigint, lang string, score double, cross_entropy double,
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The models' ``order``, the most n-grams that they may store together, and what is rejected.
+    """The models' ``order``, the most n-grams that they hold in memory, and what is rejected.
 
+    Further n-grams are fetched by a join, so ``max_ngrams`` changes the cost but not the result.
     ``false_rejections`` is the share of texts in the known languages that may look too foreign.
     """
 
@@ -42,9 +53,13 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The ``models`` by language, with each one's highest normal cross-entropy in ``limits``."""
+    """The ``models`` by language, with each one's highest normal cross-entropy in ``limits``.
+
+    ``overflow`` is the table of the entries that the models have no room for, if there are any.
+    """
 
     models: dict[str, CharacterModel]
+    overflow: DataFrame | None = None
     temperature: float = 1.0
     limits: dict[str, float] = field(default_factory=dict)
 
@@ -75,11 +90,11 @@ def fit_identifier(
         .agg(F.sum("count").alias("count"))
     )
     fit = partial(estimate, order=settings.order, max_ngrams=settings.max_ngrams)
-    trial = LanguageIdentifier(fit(counts.where("NOT held_back")))
+    trial = LanguageIdentifier(*fit(counts.where("NOT held_back")))
     if not trial.models:
-        return LanguageIdentifier(fit(counts))
+        return LanguageIdentifier(*fit(counts))
     unseen = texts.where("held_back").where(F.col("lang").isin(list(trial.models)))
-    return LanguageIdentifier(fit(counts), *_calibrate(trial, unseen, settings.false_rejections))
+    return LanguageIdentifier(*fit(counts), *_calibrate(trial, unseen, settings.false_rejections))
 
 
 def identify_languages(
@@ -95,8 +110,39 @@ def identify_languages(
     was learnt. Rows without an id are left out, and a repeated row counts once. Long texts are read
     whole, other columns are ignored, and no documents give no rows.
     """
-    predict = partial(_predict, identifier=identifier, min_score=min_score)
-    return texts_of(docs).mapInArrow(predict, _PREDICTIONS)
+    return _scored(texts_of(docs), identifier, partial(_predict, min_score=min_score), _PREDICTIONS)
+
+
+def _scored(
+    texts: DataFrame, identifier: LanguageIdentifier, score: Callable, schema: str
+) -> DataFrame:
+    """The rows that ``score`` makes of the texts, given every entry of the models that they need.
+
+    If the models overflow, the texts are dealt into lots, and each lot is joined with its entries.
+    """
+    held = replace(identifier, overflow=None)
+    if identifier.overflow is None:
+        return texts.mapInArrow(partial(score, identifier=held), schema)
+    order = next(iter(held.models.values())).order
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def needed(lot: pa.Table) -> pa.Table:
+        _, lettered = _lettered(Block.of(pa.concat_batches(lot.to_batches())))
+        keys = entry_keys(ngrams(lettered, order)[0], order)
+        return pa.table(keys.assign(lot=lot["lot"][0].as_py()))
+
+    def score_lot(lot: pa.Table, entries: pa.Table) -> pa.Table:
+        by_lang = entries.to_pandas().groupby("lang") if len(entries) else []
+        whole = held.models | {lang: completed(held.models[lang], own) for lang, own in by_lang}
+        rows = score(lot.combine_chunks().to_batches(), identifier=replace(held, models=whole))
+        return pa.Table.from_batches([batch.cast(columns) for batch in rows], columns)
+
+    size = texts.selectExpr("sum(length(text) + 8L)").first()[0] or 0
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(size // _BLOCK_BYTES + 1))
+    lots = texts.withColumn("lot", number).groupBy("lot")
+    keys = lots.applyInArrow(needed, "size int, key bigint, is_context boolean, lot bigint")
+    entries = settle(keys.join(identifier.overflow.hint("merge"), ENTRY_KEYS))
+    return lots.cogroup(entries.groupBy("lot")).applyInArrow(score_lot, schema)
 
 
 def _calibrate(
@@ -104,7 +150,7 @@ def _calibrate(
 ) -> tuple[float, dict[str, float]]:
     """The temperature with the least log loss on unseen texts, and each language's limit."""
     schema = "lang string, cross_entropy double, losses array<double>"
-    trials = settle(unseen.mapInArrow(partial(_try_temperatures, identifier=trial), schema))
+    trials = settle(_scored(unseen, trial, _try_temperatures, schema))
     losses = F.array(*(F.sum(F.col("losses")[at]) for at in range(len(TEMPERATURES))))
     usual = trials.groupBy("lang").agg(F.avg("cross_entropy"), losses).collect()
     if not usual:
