@@ -195,3 +195,18 @@ def test_the_query_returns_the_checksum_of_each_piece(spark, small_dir):
 def test_a_corpus_without_words(spark, texts):
     pieces = pack(documents(spark, texts), tokenizer_file(), 2).select("doc_id", "length", "offset")
     assert rows_of(pieces) == [(doc_id, 1, place) for place, doc_id in enumerate(texts)]
+
+
+def test_a_search_task_gets_its_shards_one_by_one(spark, monkeypatch):
+    def sizes(batches):
+        yield pa.record_batch({"shards": [len(batch) for batch in batches]})
+
+    def recorded(index, used, depths):
+        if not seen:
+            seen.extend(rows_of(index.coalesce(1).mapInArrow(sizes, "shards long")))
+        return search(index, used, depths)
+
+    seen, search = [], packing.best_unused
+    monkeypatch.setattr(packing, "best_unused", recorded)
+    pack(documents(spark, {n: prose(n, 30) for n in range(40)}), tokenizer_file(), 2, 8192, 4_000)
+    assert len(seen) > 3 and set(seen) == {(1,)}
