@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lapsewatch.llm import packing, queries, tokens
+from lapsewatch.llm import neighbours, packing, queries, tokens
 from lapsewatch.llm.blocks import Block
 from lapsewatch.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from lapsewatch.llm.packing import greedy_order, pack, padded_sequences
@@ -210,3 +210,10 @@ def test_a_search_task_gets_its_shards_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(packing, "best_unused", recorded)
     pack(documents(spark, {n: prose(n, 30) for n in range(40)}), tokenizer_file(), 2, 8192, 4_000)
     assert len(seen) > 3 and set(seen) == {(1,)}
+
+
+def test_shards_of_many_short_documents_are_not_scored_together():
+    sizes = [16_000, 5_000, 3_000, 5_000, *[10] * 9]
+    groups = neighbours.scored_together((None, np.zeros(size)) for size in sizes)
+    found = [[len(members) for _, members in group] for group in groups]
+    assert found == [[16_000], [5_000, 3_000], [5_000, *[10] * 7], [10, 10]]
