@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.ledger.cleaning import clean_lines, clean_lines_by_customer
-from lapsewatch.operators import parallel
+from lapsewatch.operators import factorization, parallel
 from lapsewatch.operators.factorization import factorize
 from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.parallel import shuffle_width, spread
 from lapsewatch.operators.skew import HOT_ROWS, hot_keys
-from lapsewatch.settings import DEFAULTS
+from lapsewatch.settings import DEFAULTS, FactorSettings
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize
 from tests.helpers import plan_of, rows_of, rows_per_task
@@ -130,3 +130,27 @@ def test_factors_solve_their_equations_however_the_keys_are_split(spark):
         patch.setattr(parallel, "FEWEST_ROWS_PER_TASK", 200)
         split_tastes, split_factors = fit(part_rows=6)
     assert split_tastes @ split_factors.T == pytest.approx(tastes @ factors.T, abs=1e-5)
+
+
+def test_factors_beyond_a_broadcast_meet_the_purchases_in_cells(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    bought = np.argwhere(draw.random((90, 40)) < np.linspace(0.02, 0.7, 40))
+    rows = [(2**40 + who, f"{what:02d}", 1 + draw.random()) for who, what in bought.tolist()]
+    purchases = literal_table(spark, rows, "customer_id bigint, stock_code string, strength double")
+
+    def fit(**limits):
+        sides = factorize(purchases, 4, FactorSettings(2, 0.1, 5.0), seed=1, **limits)
+        keys, factors = zip(*(row for side in sides for row in rows_of(side)))
+        return keys, np.array(factors)
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    (keys, factors), plans = fit(), []
+    monkeypatch.setattr(factorization, "materialize", recording)
+    monkeypatch.setattr(factorization, "FACTORS_PER_BLOCK", 30)
+    monkeypatch.setattr(factorization, "PURCHASES_PER_CELL", 300)
+    keys_in_cells, in_cells = fit(broadcast_bytes=0)
+    assert keys_in_cells == keys and in_cells == pytest.approx(factors, abs=1e-6)
+    assert len(plans) == 4 and not any("Join" in plan for plan in plans)
