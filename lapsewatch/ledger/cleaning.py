@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.times import MONTH_OF_SALE
-from lapsewatch.operators.parallel import shuffle_width
-from lapsewatch.operators.skew import hot_keys
+from lapsewatch.operators.parallel import gathered, shuffle_width
+from lapsewatch.operators.skew import HotKeys, hot_keys
 from lapsewatch.settings import NON_PRODUCT_CODES
 from lapsewatch.sources.tables import LINE_COLUMNS
 
@@ -46,8 +46,13 @@ def with_revenue(lines: DataFrame) -> DataFrame:
 
 
 def clean_lines(raw: DataFrame, non_product_codes: Sequence[str] = NON_PRODUCT_CODES) -> DataFrame:
-    """Each purchase once, with its revenue. Rows are repeats only if all eight values are equal."""
-    return with_revenue(valid_lines(raw, non_product_codes).select(*LINE_COLUMNS).distinct())
+    """Each purchase once, with its revenue. Rows are repeats only if all eight values are equal.
+
+    Repeats are removed after the shuffle, by tasks of bounded size. Before it, a task would have to
+    hold all lines of its stretch of a well-compressed file, only to drop a few.
+    """
+    (orders,) = hot_keys(_known_orders(raw), ["customer_id", "invoice"])
+    return _without_repeats(raw, non_product_codes, orders, orders.key_hash)
 
 
 def clean_lines_by_customer(
@@ -59,25 +64,31 @@ def clean_lines_by_customer(
 
     The one shuffle that brings repeats together also brings each customer's lines together, or
     each order's for a customer too large for one task. An order that is itself too large, as when
-    one line is repeated endlessly, is thinned out and spread evenly by ``clean_lines`` instead.
+    one line is repeated endlessly, is thinned out before the shuffle and spread evenly instead.
 
     Given the number of lines in all ``months``, each month is dealt to its share of the tasks. A
     table partitioned by month then gets a few large files from each task, not a small one a month.
     """
-    known = raw.select("customer_id", "invoice").where(F.col("customer_id").isNotNull())
-    customers, orders = hot_keys(known, ["customer_id"], ["customer_id", "invoice"])
+    customers, orders = hot_keys(_known_orders(raw), ["customer_id"], ["customer_id", "invoice"])
     place = f"if({customers.condition}, {orders.key_hash}, {customers.key_hash})"
     if months:
         per_line = MONTH_SLICES_PER_TASK * shuffle_width(raw.sparkSession) / sum(months.values())
         slices = ", ".join(f"DATE '{day}', {math.ceil(n * per_line)}" for day, n in months.items())
         place = f"xxhash64({MONTH_OF_SALE}, pmod({place}, map({slices})[{MONTH_OF_SALE}]))"
-    ordinary = with_revenue(
-        valid_lines(raw.where(f"NOT {orders.condition}"), non_product_codes)
-        .selectExpr(*LINE_COLUMNS, f"{place} AS _place")
-        .repartition("_place")
-        .distinct()
-        .drop("_place")
-    )
+    return _without_repeats(raw, non_product_codes, orders, place)
+
+
+def _known_orders(raw: DataFrame) -> DataFrame:
+    return raw.select("customer_id", "invoice").where(F.col("customer_id").isNotNull())
+
+
+def _without_repeats(
+    raw: DataFrame, non_product_codes: Sequence[str], orders: HotKeys, place: str
+) -> DataFrame:
+    """The clean lines, brought together by ``place`` unless they are on one of these ``orders``."""
+    valid = valid_lines(raw, non_product_codes).select(*LINE_COLUMNS)
+    placed = valid.where(f"NOT {orders.condition}").selectExpr("*", f"{place} AS _place")
+    ordinary = with_revenue(gathered(placed, orders.total, "_place").distinct().drop("_place"))
     if not orders.counts:
         return ordinary
-    return ordinary.union(clean_lines(raw.where(orders.condition), non_product_codes))
+    return ordinary.union(with_revenue(valid.where(orders.condition).distinct()))

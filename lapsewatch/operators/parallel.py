@@ -16,6 +16,9 @@ from lapsewatch.functions.matrices import to_lists
 
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
+MOST_GROUPED_ROWS = 2_500_000
+# For more partitions than this, a task buffers and sorts all that it writes to a shuffle.
+UNBUFFERED_PARTITIONS = 200
 
 
 def run_together(
@@ -45,6 +48,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def gathered(rows: DataFrame, count: float, key: str) -> DataFrame:
+    """Hash about ``count`` rows by ``key``, over enough tasks that each can group its share.
+
+    Adaptive execution goes by compressed bytes, and never adds to the session's partitions.
+    """
+    wanted = min(math.ceil(count / MOST_ROWS_PER_TASK), UNBUFFERED_PARTITIONS)
+    tasks = max(wanted, math.ceil(count / MOST_GROUPED_ROWS))
+    few = tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(key) if few else rows.repartition(tasks, key)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash the rows over all cores, for steps whose cost is out of proportion to their bytes.
 

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,14 @@ SAMPLED_OF_HOT_ROWS = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The frequent values of some key ``columns``: their estimated ``counts``, by hash."""
+    """The frequent values of some key ``columns``: their estimated ``counts``, by hash.
+
+    ``total`` estimates the number of all rows, and is 0 if those would not make one frequent key.
+    """
 
     columns: Sequence[str]
     counts: dict[int, float] = field(default_factory=dict)
+    total: float = 0
 
     @property
     def key_hash(self) -> str:
@@ -37,7 +41,9 @@ def hot_keys(rows: DataFrame, *key_sets: Sequence[str], hot_rows: int = HOT_ROWS
     The counts are estimated from a sample, since they only steer the work and change no result.
     Per set, there is room for two keys a task; any further key holds under half a task's share.
     """
-    found, fraction = list(map(HotKeys, key_sets)), min(1.0, SAMPLED_OF_HOT_ROWS / hot_rows)
+    # All rows share the constant key, which thus counts them.
+    found = list(map(HotKeys, [*key_sets, ["true"]]))
+    fraction = min(1.0, SAMPLED_OF_HOT_ROWS / hot_rows)
     hashes = ", ".join(keys.key_hash for keys in found)
     leading = (
         rows.sample(fraction, seed=0)
@@ -46,8 +52,9 @@ def hot_keys(rows: DataFrame, *key_sets: Sequence[str], hot_rows: int = HOT_ROWS
         .count()
         .where(F.col("count") > fraction * hot_rows)
         .orderBy(F.desc("count"))
-        .limit(2 * shuffle_width(rows.sparkSession) * len(found))
+        .limit(2 * shuffle_width(rows.sparkSession) * len(key_sets) + 1)
     )
     for key_set, key, count in leading.collect():
         found[key_set].counts[key] = count / fraction
-    return found
+    total = sum(found.pop().counts.values())
+    return [replace(keys, total=total) for keys in found]

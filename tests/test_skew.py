@@ -154,3 +154,12 @@ def test_factors_beyond_a_broadcast_meet_the_purchases_in_cells(spark, monkeypat
     keys_in_cells, in_cells = fit(broadcast_bytes=0)
     assert keys_in_cells == keys and in_cells == pytest.approx(factors, abs=1e-6)
     assert len(plans) == 4 and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("clean", [clean_lines, clean_lines_by_customer])
+def test_repeats_are_removed_only_by_tasks_of_bounded_size(spark, monkeypatch, clean):
+    monkeypatch.setattr(parallel, "MOST_GROUPED_ROWS", 5_000)
+    lines = clean(lopsided_ledger(spark, set()))
+    assert "HashAggregate" not in plan_of(lines).split("Exchange")[1]
+    sizes = rows_per_task(lines)
+    assert sum(sizes) == 3 * HOT_ROWS and max(sizes) < 5_000
