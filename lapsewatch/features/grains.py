@@ -6,6 +6,7 @@ aggregates. No step sorts or collects a large customer's lines or orders in a si
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from lapsewatch.features.items import ITEM_KEY, item_totals, with_popularity_ran
 from lapsewatch.functions.columns import named
 from lapsewatch.functions.times import fractional_days, whole_days
 from lapsewatch.ledger.cleaning import PURCHASE_ORDER
-from lapsewatch.ledger.windows import CUSTOMER_KEY
+from lapsewatch.ledger.windows import CUSTOMER_KEY, Windows
 from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.parallel import gathered
 from lapsewatch.operators.running import number_rows, running_totals
-from lapsewatch.operators.skew import hot_keys
+from lapsewatch.operators.skew import HotKeys, hot_keys
 
 Grain = Callable[[History], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 ORDER_KEY = ["customer_id", "invoice"]
 
@@ -39,7 +42,8 @@ def orders(history: History) -> DataFrame:
 
 def products(history: History) -> DataFrame:
     """One row per product bought."""
-    return _totals(history, history.lines, "stock_code")
+    per_product = partial(_totals, history, key="stock_code")
+    return _by_customer(history.lines, history.hot_customers(), per_product)
 
 
 def rated_products(history: History) -> DataFrame:
@@ -90,14 +94,51 @@ def revenue_levels(history: History) -> DataFrame:
 def basket_pairs(history: History) -> DataFrame:
     """One row per two consecutive baskets: products ``in_earlier``, ``in_later`` and ``in_both``.
 
-    The first basket follows an empty one, and the last is followed by one. Baskets are never
-    collected: each line goes to the pair that its order closes and to the pair that it opens, and
-    the two sides of a pair meet product by product.
+    The first basket follows an empty one.
     """
-    starts = history.windows.firsts(history.sales, *ORDER_KEY)
-    (hot,) = hot_keys(history.sales, ["customer_id"])
-    numbered = number_rows(starts, ["customer_id"], ["invoice_date", "invoice"], hot)
     lines = history.windows.any_history(history.lines).select("customer_id", *PURCHASE_ORDER)
+    steps = (partial(step, history.windows) for step in (_pairs_of_sets, _pairs_by_product))
+    return _by_customer(lines, history.hot_customers(), *steps).where("in_later > 0")
+
+
+def _by_customer(
+    rows: DataFrame, hot: HotKeys, step: Step, hot_step: Step | None = None
+) -> DataFrame:
+    """Apply ``step`` after one shuffle by customer, which serves all later grouping per customer.
+
+    The rows of ``hot`` customers are not brought together, and take ``hot_step`` if there is one.
+    """
+    ordinary = step(gathered(rows.where(f"NOT {hot.condition}"), hot.total, "customer_id"))
+    if not hot.counts:
+        return ordinary
+    return ordinary.unionByName((hot_step or step)(rows.where(hot.condition)))
+
+
+def _pairs_of_sets(windows: Windows, lines: DataFrame) -> DataFrame:
+    """The ``basket_pairs`` of customers whose baskets one task can collect and sort."""
+    on_order = "{window.in_history} AND invoice IS NOT NULL"
+    contents = {
+        "start": "min(invoice_date)",
+        "later": f"collect_set(stock_code) FILTER (WHERE {on_order})",
+    }
+    previous = "lag(later) OVER (PARTITION BY customer_id, window_name ORDER BY start, invoice)"
+    baskets = windows.aggregate(lines, ORDER_KEY, contents).where("start < feature_end")
+    return baskets.selectExpr("*", f"coalesce({previous}, array()) AS earlier").selectExpr(
+        *CUSTOMER_KEY,
+        "bigint(size(earlier)) AS in_earlier",
+        "bigint(size(later)) AS in_later",
+        "bigint(size(array_intersect(earlier, later))) AS in_both",
+    )
+
+
+def _pairs_by_product(windows: Windows, lines: DataFrame) -> DataFrame:
+    """The ``basket_pairs`` of customers of any size.
+
+    Baskets are never collected: each line goes to the pair that its order closes and to the pair
+    that it opens, and the two sides of a pair meet product by product.
+    """
+    starts = windows.firsts(lines, *ORDER_KEY)
+    numbered = number_rows(starts, ["customer_id"], ["invoice_date", "invoice"])
     first_bought = {
         "earlier": "min(invoice_date) FILTER (WHERE pair > position)",
         "later": "min(invoice_date) FILTER (WHERE pair = position)",
@@ -113,8 +154,7 @@ def basket_pairs(history: History) -> DataFrame:
         "in_later": "count_if(later < {window.cutoff})",
         "in_both": "count_if(earlier < {window.cutoff} AND later < {window.cutoff})",
     }
-    pairs = history.windows.aggregate(sides, ["customer_id", "pair"], sizes)
-    return pairs.where("in_earlier + in_later > 0")
+    return windows.aggregate(sides, ["customer_id", "pair"], sizes).select(*CUSTOMER_KEY, *sizes)
 
 
 def _totals(history: History, rows: DataFrame, key: str, **aggregates: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from lapsewatch.functions.columns import named
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.ledger.windows import Windows
+from lapsewatch.operators.skew import HotKeys, hot_keys
 from lapsewatch.sources.scratch import materialize
 
 SUMS = {"n_lines": "sum(n_lines)", "revenue": "sum(revenue)", "quantity": "sum(quantity)"}
@@ -39,6 +40,10 @@ class History:
         history = cls.of(ledger.by_customer, ledger.windows.only(*window_names))
         return replace(history, lines=ledger.valid)
 
+    def hot_customers(self) -> HotKeys:
+        """The customers with too many lines for one task."""
+        return hot_keys(self.lines, ["customer_id"])[0]
+
     def rolled_up(self) -> History:
         """Store the ``sales`` with one row per invoice, time and country, for many readers.
 

@@ -3,19 +3,22 @@
 import math
 from collections import Counter
 from datetime import date
+from functools import partial
 from statistics import mean
 
 import numpy as np
 import pytest
 
-from lapsewatch.features import queries
+from lapsewatch.features import grains, queries
 from lapsewatch.features.history import History
 from lapsewatch.features.inputs import numeric_features, with_flag_columns
 from lapsewatch.features.tables import baseline_features, both_feature_sets, expanded_features
 from lapsewatch.ledger.cleaning import clean_lines
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.ledger.windows import Windows
-from tests.helpers import assert_same_rows, line, rows_of, run_sql, table
+from lapsewatch.operators.skew import hot_keys
+from lapsewatch.sources.scratch import materialize
+from tests.helpers import assert_same_rows, line, plan_of, rows_of, run_sql, table
 
 # The cutoff is the midnight that starts 1 February 2024.
 WINDOWS = Windows.ending(date(2024, 2, 11), horizon_days=10, count=1)
@@ -101,3 +104,25 @@ def test_sketched_reach_is_close_to_the_exact_counts(spark, request, shop):
     assert estimates.min() >= 1
     assert (error <= np.maximum(0.05 * truth, 2)).mean(axis=0).min() >= 0.95
     assert (error <= np.maximum(0.2 * truth, 5)).all()
+
+
+def stored_history(spark):
+    windows = Windows.ending(date(2024, 2, 8), horizon_days=7, count=2)
+    return History.of(materialize(history(spark, PAST + FUTURE).clean), windows)
+
+
+def make_the_regular_customer_hot(monkeypatch):
+    monkeypatch.setattr("lapsewatch.features.history.hot_keys", partial(hot_keys, hot_rows=3))
+
+
+def test_baskets_are_paired_in_one_shuffle_and_alike_for_hot_customers(spark, monkeypatch):
+    past = stored_history(spark)
+    pairs = grains.basket_pairs(past)
+    assert plan_of(pairs).count("Exchange") == 1
+    assert [row[2:] for row in rows_of(pairs.where("customer_id = 1"))] == [
+        *[(0, 2, 0), (2, 1, 1)],
+        *[(0, 2, 0), (2, 1, 1), (2, 2, 1)],
+    ]
+    make_the_regular_customer_hot(monkeypatch)
+    assert len(past.hot_customers().counts) == 1
+    assert_same_rows(grains.basket_pairs(past), pairs)
