@@ -1,8 +1,9 @@
 """Purchase history reduced to the grains from which customer features are aggregated.
 
 Every grain has ``window_name`` and ``customer_id``, and one row per visit, order, product and so
-on. A distinct count thus becomes a plain count, and all of a customer's rows meet only as partial
-aggregates. No step sorts or collects a large customer's lines or orders in a single task.
+on. A distinct count thus becomes a plain count. An ordinary customer's rows are shuffled once and
+stay together. A large customer's rows meet only as partial aggregates: no step sorts or collects
+their lines or orders in a single task.
 """
 
 from collections.abc import Callable
@@ -30,14 +31,16 @@ ORDER_KEY = ["customer_id", "invoice"]
 
 def visits(history: History) -> DataFrame:
     """One row per moment at which the customer bought, with its ``age_days`` at the cutoff."""
-    moments = history.sales.groupBy("customer_id", "invoice_date").agg(*named(SUMS))
+    moment = ["customer_id", "invoice_date"]
+    moments = _from_sales(history, lambda sales: sales.groupBy(*moment).agg(*named(SUMS)))
     age = fractional_days("invoice_date", "feature_end")
     return history.windows.history(moments).withColumn("age_days", F.expr(age))
 
 
 def orders(history: History) -> DataFrame:
     """One row per invoice. An invoice that straddles a cutoff counts with its earlier lines."""
-    return _totals(history, history.sales, "invoice", first_time="min(invoice_date)", **SUMS)
+    per_order = partial(_totals, history, key="invoice", first_time="min(invoice_date)", **SUMS)
+    return _from_sales(history, per_order)
 
 
 def products(history: History) -> DataFrame:
@@ -48,7 +51,8 @@ def products(history: History) -> DataFrame:
 
 def rated_products(history: History) -> DataFrame:
     """As ``products``, with their lines and each one's popularity and price at the cutoff."""
-    bought = _totals(history, history.clean, "stock_code", n_lines="count(*)")
+    per_product = partial(_totals, history, key="stock_code", n_lines="count(*)")
+    bought = _by_customer(history.clean, history.hot_customers(), per_product)
     totals = item_totals(history.clean, history.windows, history.lines)
     ratings = totals.drop("item_n_customers", "item_total_revenue")
     return lookup(bought, with_popularity_rank(ratings), ITEM_KEY)
@@ -57,13 +61,16 @@ def rated_products(history: History) -> DataFrame:
 def countries(history: History) -> DataFrame:
     """One row per country bought from, null included, with the sort key of its last line."""
     last_line = f"max(struct({', '.join(PURCHASE_ORDER)}))"
-    return _totals(history, history.sales, "country", last_line=last_line)
+    return _from_sales(history, partial(_totals, history, key="country", last_line=last_line))
 
 
 def basket_entries(history: History) -> DataFrame:
     """One row per distinct product on each invoice."""
-    entries = history.windows.firsts(history.lines, *ORDER_KEY, "stock_code")
-    return history.windows.history(entries)
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return history.windows.firsts(lines, *ORDER_KEY, "stock_code")
+
+    return history.windows.history(_by_customer(history.lines, history.hot_customers(), entries))
 
 
 def order_days(history: History) -> DataFrame:
@@ -72,7 +79,7 @@ def order_days(history: History) -> DataFrame:
     Orders of one day are under 24 hours apart, so all their other gaps are 0. Only days have to
     be put in order, and the calendar bounds how many a customer can have.
     """
-    starts = history.windows.firsts(history.sales, *ORDER_KEY)
+    starts = _from_sales(history, lambda sales: history.windows.firsts(sales, *ORDER_KEY))
     measures = {
         "n_orders": "count(*)",
         "invoice_date": "min(invoice_date)",
@@ -114,6 +121,13 @@ def _by_customer(
     return ordinary.unionByName((hot_step or step)(rows.where(hot.condition)))
 
 
+def _from_sales(history: History, step: Step) -> DataFrame:
+    """Apply ``step`` to the sales. Until rolled up, they are best summed before any shuffle."""
+    if history.hot is None:
+        return step(history.sales)
+    return _by_customer(history.sales, history.hot, step)
+
+
 def _pairs_of_sets(windows: Windows, lines: DataFrame) -> DataFrame:
     """The ``basket_pairs`` of customers whose baskets one task can collect and sort."""
     on_order = "{window.in_history} AND invoice IS NOT NULL"

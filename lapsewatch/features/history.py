@@ -21,13 +21,14 @@ class History:
 
     ``lines`` has each purchase at least once, which will do for dates and distinct counts.
     ``clean`` has each exactly once. ``sales`` has rows of ``n_lines`` clean lines each, for sums
-    that do not tell products apart.
+    that do not tell products apart. The ``hot`` customers are noted once those are rolled up.
     """
 
     lines: DataFrame
     clean: DataFrame
     sales: DataFrame
     windows: Windows
+    hot: HotKeys | None = None
 
     @classmethod
     def of(cls, clean: DataFrame, windows: Windows) -> History:
@@ -42,7 +43,7 @@ class History:
 
     def hot_customers(self) -> HotKeys:
         """The customers with too many lines for one task."""
-        return hot_keys(self.lines, ["customer_id"])[0]
+        return self.hot or hot_keys(self.lines, ["customer_id"])[0]
 
     def rolled_up(self) -> History:
         """Store the ``sales`` with one row per invoice, time and country, for many readers.
@@ -51,4 +52,4 @@ class History:
         """
         visits = self.sales.groupBy("customer_id", "invoice_date", "invoice", "country")
         sales = visits.agg(*named(SUMS | {"stock_code": "max(stock_code)"}))
-        return replace(self, sales=materialize(sales))
+        return replace(self, sales=materialize(sales), hot=self.hot_customers())

@@ -126,3 +126,19 @@ def test_baskets_are_paired_in_one_shuffle_and_alike_for_hot_customers(spark, mo
     make_the_regular_customer_hot(monkeypatch)
     assert len(past.hot_customers().counts) == 1
     assert_same_rows(grains.basket_pairs(past), pairs)
+
+
+def test_each_grain_is_summed_per_customer_after_a_single_shuffle(spark):
+    past = stored_history(spark).rolled_up()
+    from_sales = [grains.visits, grains.orders, grains.countries, grains.order_days]
+    for grain in [*from_sales, grains.revenue_levels, grains.rated_products, grains.basket_entries]:
+        counts = grain(past).groupBy("window_name", "customer_id").count()
+        assert plan_of(counts).count("Exchange hashpartitioning") == 1, grain.__name__
+
+
+def test_hot_customers_get_the_same_features(spark, monkeypatch):
+    past = stored_history(spark)
+    ordinary = both_feature_sets(past)
+    make_the_regular_customer_hot(monkeypatch)
+    for actual, expected in zip(both_feature_sets(past), ordinary, strict=True):
+        assert_same_rows(actual, expected)
