@@ -23,7 +23,8 @@ from lapsewatch.sources.workspace import Workspace
 def ranking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored candidate with its relevance, churn risk, and customer and product features."""
     ledger, live = Ledger.read(spark, data_dir), read_live_scores(spark, data_dir)
-    return pairs.ranking_pairs(_candidates(spark, data_dir), History.of_raw(ledger, "test"), live)
+    history = History.of_raw(ledger, "test").stored()
+    return pairs.ranking_pairs(_candidates(spark, data_dir), history, live)
 
 
 def customer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

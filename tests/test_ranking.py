@@ -1,5 +1,6 @@
 """The ranker, the factor model and negative sampling."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -7,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.evaluation import recommendations
 from lapsewatch.evaluation.recommendations import list_metrics
 from lapsewatch.ledger.views import Ledger
+from lapsewatch.operators.joins import lookup
 from lapsewatch.plans import names
 from lapsewatch.plans.ledger import store_clean_lines
 from lapsewatch.plans.ranking import ablate
@@ -22,7 +25,7 @@ from lapsewatch.serving.queries import high_risk_customers
 from lapsewatch.sources.literals import literal_table
 from lapsewatch.sources.scratch import materialize
 from lapsewatch.sources.tables import read_table
-from tests.helpers import assert_same_rows, auc, line, rows_of, run_sql, table
+from tests.helpers import assert_same_rows, auc, line, plan_of, rows_of, run_sql, table
 
 
 def test_the_ranker_beats_retrieval_order_on_unseen_customers(spark, medium_dir):
@@ -131,3 +134,20 @@ def test_factors_tell_purchases_from_other_candidates(spark, request, shop):
     assert (scores.known == known).all() and (np.isfinite(scores.pair_score) == known).all()
     judged = scores[known].merge(positives, how="left")
     assert auc(judged.window_name.notna(), judged.pair_score) >= 0.75
+
+
+def test_without_broadcasts_the_candidates_are_shuffled_by_customer_alone(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(lookup.__kwdefaults__, "broadcast_bytes", 0)
+        pairs = queries.ranking_pairs(session, small_dir)
+    shuffles = re.findall(r"hashpartitioning\((customer_id.*?), \d+\)", plan_of(pairs))
+    # One each for the candidates, the purchases and the customers' features.
+    assert len(shuffles) == 3 and not any("stock_code" in keys for keys in shuffles)
+    assert_same_rows(pairs, run_sql("ranking_pairs", small_dir))
+
+
+def test_customers_with_too_many_purchases_for_a_set_keep_their_hits(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_SET", 5)
+    assert_same_rows(queries.ranking_pairs(spark, small_dir), run_sql("ranking_pairs", small_dir))
