@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.blocks import Block, blocks, pooled, ranges, run_bounds
-from lapsewatch.llm.corpus import repeatable, settle, texts_of
+from lapsewatch.llm.corpus import narrow_lookup, repeatable, settle, texts_of
 from lapsewatch.llm.hashing import GEAR_WINDOW, gear_hashes, sliding_min
 from lapsewatch.llm.spans import cut_out, merged, with_islands
 from lapsewatch.operators.joins import lookup
@@ -28,6 +28,7 @@ CHUNKS_AT_ONCE = 1_000_000
 
 _CHUNKS = "doc_id bigint, start int, end int, high bigint, low bigint, seen boolean, recurs boolean"
 _EDGE = ["high", "low", "forward"]
+_BESIDE = "doc_id bigint, at bigint, high bigint, low bigint, forward boolean, beside binary"
 
 
 @dataclass(frozen=True)
@@ -100,69 +101,76 @@ def _thinned(cuts: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _extended_runs(texts: DataFrame, shared: DataFrame, chunking: Chunking) -> DataFrame:
-    """Each run of repeated chunks twice: extended backward, and extended ``forward``."""
-    sides = F.array(
-        F.min_by(F.struct("high", "low", F.lit(False).alias("forward")), "start"),
-        F.max_by(F.struct("high", "low", F.lit(True).alias("forward")), "start"),
+    """Each run of repeated chunks, and the spans that extend it backward and ``forward``.
+
+    The bytes beside an edge are read where its text lies, and are shuffled once to be compared.
+    """
+    backward, forward = (
+        F.struct(F.col(side).alias("at"), "high", "low", F.lit(side == "end").alias("forward"))
+        for side in ("start", "end")
     )
-    edges = settle(
+    sides = F.array(F.min_by(backward, "start"), F.max_by(forward, "start"))
+    runs = settle(
         with_islands(shared.where("repeated"), ["doc_id"])
         .groupBy("doc_id", "island")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), sides.alias("sides"))
-        .select("doc_id", "start", "end", F.inline("sides"))
     )
+    edges = runs.select("doc_id", F.inline("sides"))
     wanted = edges.select(*_EDGE).distinct().hint("merge")
-    originals = shared.where("NOT repeated").drop("repeated").join(wanted, ["high", "low"])
+    originals = shared.where("NOT repeated").join(wanted, ["high", "low"])
+    originals = originals.withColumn("at", F.expr("if(forward, end, start)"))
     # A longer match would hold the next chunk and all that decides its cut, so the run would go on.
     margin = chunking.max_bytes + 2 * chunking.reach + GEAR_WINDOW
-    beside = _with_edges(texts, originals).mapInArrow(
-        partial(_read_beside, margin=margin), "high long, low long, forward boolean, beside binary"
+    earliest = settle(_beside(texts, originals, margin).selectExpr(*_EDGE, "beside AS original"))
+    # One more byte tells whether the longest match ends inside a character.
+    compared = narrow_lookup(
+        _beside(texts, edges, margin + 1), earliest, _EDGE, "inner", source=edges
     )
-    compared = _with_edges(texts, lookup(edges, beside, _EDGE, "inner"))
-    return compared.mapInArrow(_extend, "doc_id bigint, start bigint, end bigint")
+    extensions = compared.select("doc_id", "at", "forward", "beside", "original").mapInArrow(
+        _extensions, "doc_id bigint, start bigint, end bigint"
+    )
+    return extensions.where("start < end").union(runs.select("doc_id", "start", "end"))
 
 
-def _with_edges(texts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The texts that have ``edges``, each with the list of them."""
-    listed = F.collect_list(F.struct(*edges.drop("doc_id").columns)).alias("edges")
-    return lookup(texts, edges.groupBy("doc_id").agg(listed), ["doc_id"], "inner")
+def _beside(texts: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+    """The ``edges`` that have any bytes ``beside`` them, with up to ``count`` of those."""
+    listed = F.collect_list(F.struct("at", *_EDGE)).alias("edges")
+    with_edges = lookup(texts, edges.groupBy("doc_id").agg(listed), ["doc_id"], "inner")
+    return with_edges.mapInArrow(partial(_read_beside, count=count), _BESIDE)
 
 
 def _outward(text: bytes, edge: dict, count: int) -> bytes:
     """Up to ``count`` bytes beside an edge, the nearest first."""
-    if edge["forward"]:
-        return text[edge["end"] : edge["end"] + count]
-    return text[max(edge["start"] - count, 0) : edge["start"]][::-1]
+    at = edge["at"]
+    return text[at : at + count] if edge["forward"] else text[max(at - count, 0) : at][::-1]
 
 
-def _read_beside(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa.RecordBatch]:
+def _read_beside(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         rows = [
-            {name: edge[name] for name in _EDGE} | {"beside": _outward(doc["text"], edge, margin)}
+            {"doc_id": doc["doc_id"], **edge, "beside": beside}
             for doc in block.rows.to_pylist()
             for edge in doc["edges"]
+            if (beside := _outward(doc["text"], edge, count))
         ]
-        yield pa.RecordBatch.from_pylist(rows)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        rows = [
-            {"doc_id": doc["doc_id"]} | _extended(doc["text"], edge)
-            for doc in block.rows.to_pylist()
-            for edge in doc["edges"]
-        ]
-        yield pa.RecordBatch.from_pylist(rows)
+def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        doc_ids, *edges = batch.to_pydict().values()
+        starts, ends = zip(*map(_extension, *edges))
+        yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends})
 
 
-def _extended(text: bytes, edge: dict) -> dict[str, int]:
-    """A run with the whole characters beside one edge that also stand beside the original."""
-    equal = len(commonprefix([_outward(text, edge, len(edge["beside"])), edge["beside"]]))
-    side, step = ("end", 1) if edge["forward"] else ("start", -1)
-    at = edge[side] + step * equal
-    while at != edge[side] and at < len(text) and text[at] >> 6 == 0b10:
-        at -= step
-    return {"start": edge["start"], "end": edge["end"], side: at}
+def _extension(at: int, forward: bool, beside: bytes, original: bytes) -> tuple[int, int]:
+    """The span of the whole characters beside an edge that also stand beside the original."""
+    equal = len(commonprefix([beside, original]))
+    # The byte after the cut must start a character. Going backward, it is the last one taken.
+    while equal and (after := equal - (not forward)) < len(beside) and beside[after] >> 6 == 0b10:
+        equal -= 1
+    return (at, at + equal) if forward else (at - equal, at)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:

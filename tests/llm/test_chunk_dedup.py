@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import chunk_dedup, queries
 from lapsewatch.llm.blocks import Block
 from lapsewatch.llm.chunk_dedup import Chunking, chunk_bounds, remove_repeated_chunks
 from tests.llm.corpora import by_id, documents, odd_documents, odd_texts, prose, stored_texts
@@ -106,3 +106,16 @@ def test_the_query_equals_brute_force(spark, small_dir):
 def test_nothing_to_cut(spark, texts):
     rows = remove_repeated_chunks(documents(spark, texts)).collect()
     assert list(map(tuple, rows)) == [(doc_id, 0, 0, [], "") for doc_id in texts]
+
+
+def test_texts_are_joined_with_places_and_never_with_bytes_of_other_texts(spark, monkeypatch):
+    def recording(texts, table, *how):
+        joined.append(table.schema.simpleString())
+        return lookup(texts, table, *how)
+
+    joined, lookup = [], chunk_dedup.lookup
+    monkeypatch.setattr(chunk_dedup, "lookup", recording)
+    texts = {n: f"{prose(n, 30)} {prose(500, 80)} {prose(100 + n, 30)}" for n in range(3)}
+    found = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == slow_remainders(texts)
+    assert joined and not any("binary" in schema for schema in joined)
