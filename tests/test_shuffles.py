@@ -7,7 +7,9 @@ import pytest
 from lapsewatch.features.items import item_totals
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
-from tests.helpers import assert_same_rows, plan_of
+from lapsewatch.plans.retrieval import window_candidates
+from lapsewatch.sources.tables import read_table
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +27,13 @@ def test_a_products_orders_and_buyers_are_told_apart_after_the_shuffle(shop, mon
     assert not re.search(r"keys=\[stock_code#\d+, ", scan_stages(plan_of(totals)))
     monkeypatch.setitem(hot_keys.__kwdefaults__, "hot_rows", 10)
     assert_same_rows(item_totals(*stored_lines(shop)), totals)
+
+
+def test_candidates_follow_from_one_shuffle_of_the_lines(spark, small_dir, shop, monkeypatch):
+    vectors = read_table(spark, small_dir, "item_vectors")
+    found = window_candidates(shop, vectors, "test")
+    _, scan = plan_of(found).split("Exchange hash")
+    assert "Sort" not in scan
+    assert_same_rows(found, run_sql("exact_top_candidates", small_dir))
+    monkeypatch.setitem(hot_keys.__kwdefaults__, "hot_rows", 10)
+    assert_same_rows(window_candidates(shop, vectors, "test"), found)
