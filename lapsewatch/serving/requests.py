@@ -14,6 +14,7 @@ from lapsewatch.functions.arrays import ordered_list
 from lapsewatch.functions.columns import named
 from lapsewatch.operators.joins import SizedTable, lookup
 from lapsewatch.operators.parallel import run_together
+from lapsewatch.operators.skew import per_key
 from lapsewatch.ranking import prompts
 from lapsewatch.ranking.pairs import candidate_signals
 from lapsewatch.ranking.ranker import Ranker
@@ -54,22 +55,25 @@ def answer_ranked(
 
     A request that sets ``use_llm_reranker`` also gets the ``prompt`` for reordering them.
     """
-    own_lines = requested(history.clean, requests, live)
+    own_lines, hot = requested(history.clean, requests, live), history.hot_customers()
 
     def ranked() -> DataFrame:
-        queries = history_vectors(own_lines, items, settings.retrieval).where("n_known > 0")
-        candidates = materialize(exact_candidates(queries, items, MAX_TOP_K))
-        return ranker.rerank(candidate_signals(candidates, history, live), MAX_TOP_K)
+        queries = history_vectors(own_lines, items, settings.retrieval, hot=hot)
+        found = exact_candidates(queries.where("n_known > 0"), items, MAX_TOP_K, in_place=True)
+        inputs = (*ranker.cues, *ranker.traits)
+        signals = candidate_signals(materialize(found), history, live, inputs=inputs)
+        return ranker.rerank(signals, MAX_TOP_K)
 
     steps = [ranked, lambda: SizedTable.of(item_catalog(history.lines))]
     rank = F.col("final_rank")
     products = ordered_list(F.struct("stock_code", "retrieval_rank", "score", "rank_score"), rank)
     entry = F.when(rank < settings.prompts.offer_length, prompts.candidate_entry())
+    recent = per_key(own_lines, hot, lambda own: prompts.recent_purchases(own, settings.prompts))
     lists = (
         lookup(*run_together(requests.sparkSession, steps), ["stock_code"])
         .groupBy("customer_id")
         .agg(products.alias("top_products"), ordered_list(entry, rank).alias("entries"))
-        .join(prompts.recent_purchases(own_lines, settings.prompts), "customer_id")
+        .join(recent, "customer_id")
     )
     prompt = F.when(F.col("use_llm_reranker"), prompts.prompt(_wanted("entries")))
     contents = {"top_products": _wanted("top_products"), "prompt": prompt}

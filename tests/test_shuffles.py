@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
 from lapsewatch.plans.retrieval import window_candidates
+from lapsewatch.ranking.pairs import candidate_signals
+from lapsewatch.serving.tiers import read_live_scores
 from lapsewatch.sources.tables import read_table
 from tests.helpers import assert_same_rows, plan_of, run_sql
 
@@ -17,6 +21,25 @@ def shop(spark, small_dir):
     return labelled_workspace(spark, small_dir)
 
 
+@pytest.fixture(scope="module")
+def offers(spark, small_dir):
+    """The stored candidates and the live scores."""
+    return read_table(spark, small_dir, "stored_candidates"), read_live_scores(spark, small_dir)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of every table that is written during the test, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def scan_stages(plan):
     """The parts of a plan that run in the tasks which read files."""
     return "".join(part for part in plan.split("Exchange hash") if "FileScan" in part)
@@ -37,3 +60,11 @@ def test_candidates_follow_from_one_shuffle_of_the_lines(spark, small_dir, shop,
     assert_same_rows(found, run_sql("exact_top_candidates", small_dir))
     monkeypatch.setitem(hot_keys.__kwdefaults__, "hot_rows", 10)
     assert_same_rows(window_candidates(shop, vectors, "test"), found)
+
+
+def test_signals_that_a_ranker_does_not_take_are_not_computed(shop, offers, written):
+    (candidates, live), (lines, windows) = offers, stored_lines(shop)
+    history = History.of(lines, windows.only("test"))
+    some = candidate_signals(candidates, history, live, inputs=["frequency", "item_log_orders"])
+    assert not re.search("product_diversity|item_n_customers", "".join(written.values()))
+    assert_same_rows(some, candidate_signals(candidates, history, live).select(*some.columns))
