@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
 from lapsewatch.operators.skew import hot_keys
+from lapsewatch.plans import ranking
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
 from lapsewatch.plans.retrieval import window_candidates
 from lapsewatch.ranking.pairs import candidate_signals
 from lapsewatch.serving.tiers import read_live_scores
+from lapsewatch.settings import RankingSettings, Settings
 from lapsewatch.sources.tables import read_table
 from tests.helpers import assert_same_rows, plan_of, run_sql
 
@@ -68,3 +70,10 @@ def test_signals_that_a_ranker_does_not_take_are_not_computed(shop, offers, writ
     some = candidate_signals(candidates, history, live, inputs=["frequency", "item_log_orders"])
     assert not re.search("product_diversity|item_n_customers", "".join(written.values()))
     assert_same_rows(some, candidate_signals(candidates, history, live).select(*some.columns))
+
+
+def test_training_and_reranking_store_only_the_chosen_inputs(shop, offers, written):
+    settings = Settings(ranking=RankingSettings(inputs=("score", "frequency", "item_log_orders")))
+    ranking.train_ranker(shop, *offers, settings)
+    assert ranking.rerank(shop, *offers).count() == offers[0].where("retrieval_rank < 10").count()
+    assert not re.search("product_diversity|item_n_customers", "".join(written.values()))
