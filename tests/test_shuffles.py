@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
+from lapsewatch.operators import parallel
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans import ranking
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
@@ -15,7 +16,7 @@ from lapsewatch.ranking.pairs import candidate_signals
 from lapsewatch.serving.tiers import read_live_scores
 from lapsewatch.settings import RankingSettings, Settings
 from lapsewatch.sources.tables import read_table
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, plan_of, rows_per_task, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,14 @@ def test_training_and_reranking_store_only_the_chosen_inputs(shop, offers, writt
     ranking.train_ranker(shop, *offers, settings)
     assert ranking.rerank(shop, *offers).count() == offers[0].where("retrieval_rank < 10").count()
     assert not re.search("product_diversity|item_n_customers", "".join(written.values()))
+
+
+def test_candidates_get_their_signals_in_tasks_of_bounded_size(spark, shop, offers, monkeypatch):
+    monkeypatch.setattr(parallel, "MOST_GROUPED_ROWS", 1_000)
+    candidates = spark.range(40_000).selectExpr(
+        "id div 5 AS customer_id", "int(id % 5) AS retrieval_rank", "'A' stock_code", "0F AS score"
+    )
+    lines, windows = stored_lines(shop)
+    signals = candidate_signals(candidates, History.of(lines, windows.only("test")), offers[1])
+    sizes = rows_per_task(signals)
+    assert sum(sizes) == 40_000 and max(sizes) < 2_000
