@@ -9,7 +9,7 @@ from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
 from lapsewatch.operators import parallel
 from lapsewatch.operators.skew import hot_keys
-from lapsewatch.plans import ranking
+from lapsewatch.plans import names, ranking
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
 from lapsewatch.plans.retrieval import window_candidates
 from lapsewatch.ranking.pairs import candidate_signals
@@ -89,3 +89,11 @@ def test_candidates_get_their_signals_in_tasks_of_bounded_size(spark, shop, offe
     signals = candidate_signals(candidates, History.of(lines, windows.only("test")), offers[1])
     sizes = rows_per_task(signals)
     assert sum(sizes) == 40_000 and max(sizes) < 2_000
+
+
+def test_the_ablation_sorts_only_the_lists_of_high_risk_customers(shop, offers, written):
+    shop.write(names.RANKED_CANDIDATES, offers[0].withColumnRenamed("retrieval_rank", "final_rank"))
+    ranking.ablate(shop, *offers)
+    plan = written[shop.version(names.ABLATION).folder]
+    below_sort = re.split(r"Sort \[.*final_rank", plan)[-1]
+    assert "Join" in below_sort.split("FileScan")[0]
