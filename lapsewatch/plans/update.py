@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.parallel import run_together
+from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans import campaign, churn, features, ledger, monitoring, report
 from lapsewatch.retrieval.search import nearest_lists
 from lapsewatch.retrieval.vectors import history_vectors, usable_vectors
@@ -23,20 +24,24 @@ def update_actions(
     """
     ledger.refresh_labels(workspace, settings)
     features.store_baseline_features(workspace, settings)
-
-    def products() -> DataFrame:
-        lines, _ = ledger.stored_lines(workspace, settings)
-        items = usable_vectors(item_vectors, settings.retrieval)
-        queries = history_vectors(lines, items, settings.retrieval).where("n_known > 0")
-        lists = nearest_lists(queries, items, settings.ranking.list_length)
-        return materialize(lists.withColumn("top_products", F.col("top_products.stock_code")))
-
     lists, *_ = run_together(
         workspace.spark,
         [
-            products,
+            lambda: nearest_products(workspace, item_vectors, settings),
             lambda: monitoring.check_stored_drift(workspace),
             lambda: churn.retrain_stack(workspace, settings),
         ],
     )
     return campaign.store_actions(workspace, report.stack_live_scores(workspace), lists, settings)
+
+
+def nearest_products(
+    workspace: Workspace, item_vectors: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stored codes of the ``top_products`` nearest to each customer's whole history."""
+    lines, _ = ledger.stored_lines(workspace, settings)
+    items = usable_vectors(item_vectors, settings.retrieval)
+    (hot,) = hot_keys(lines, ["customer_id"])
+    queries = history_vectors(lines, items, settings.retrieval, hot=hot).where("n_known > 0")
+    lists = nearest_lists(queries, items, settings.ranking.list_length, in_place=True)
+    return materialize(lists.withColumn("top_products", F.col("top_products.stock_code")))

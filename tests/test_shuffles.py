@@ -12,6 +12,7 @@ from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans import names, ranking
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
 from lapsewatch.plans.retrieval import window_candidates
+from lapsewatch.plans.update import nearest_products
 from lapsewatch.ranking.pairs import candidate_signals
 from lapsewatch.serving.tiers import read_live_scores
 from lapsewatch.settings import RankingSettings, Settings
@@ -97,3 +98,9 @@ def test_the_ablation_sorts_only_the_lists_of_high_risk_customers(shop, offers,
     plan = written[shop.version(names.ABLATION).folder]
     below_sort = re.split(r"Sort \[.*final_rank", plan)[-1]
     assert "Join" in below_sort.split("FileScan")[0]
+
+
+def test_renewed_offers_follow_from_one_shuffle_of_the_lines(spark, small_dir, shop, written):
+    lists = nearest_products(shop, read_table(spark, small_dir, "item_vectors"))
+    assert written.popitem()[1].count("Exchange hash") == 1
+    assert lists.count() == lists.where("size(top_products) = 10").count() > 0
