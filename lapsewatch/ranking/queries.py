@@ -8,6 +8,7 @@ from lapsewatch.features.history import History
 from lapsewatch.features.items import item_catalog
 from lapsewatch.ledger.views import Ledger
 from lapsewatch.operators.parallel import run_together
+from lapsewatch.operators.skew import hot_keys, per_key
 from lapsewatch.plans import ranking as jobs
 from lapsewatch.plans.ledger import cleaned_workspace, labelled_workspace
 from lapsewatch.ranking import factors, pairs, prompts, ranker, replies
@@ -83,11 +84,14 @@ def score_with_stored_factors(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: materialize(exact_top_candidates(spark, data_dir).select(*PAIR)),
         ],
     )
-    stored = with_products(_candidates(spark, data_dir)).select(*PAIR).distinct()
-    batches = retrieved.selectExpr("'retrieved' AS batch_name", "*").union(
-        stored.selectExpr("'stored' AS batch_name", "*")
+    offered = with_products(_candidates(spark, data_dir)).select(*PAIR)
+    (hot,) = hot_keys(offered, ["customer_id"])
+    stored = per_key(offered, hot, lambda own: own.distinct())
+    model = jobs.stored_factors(workspace)
+    # Scored apart, the stored pairs stay where the removal of their repeats has put them.
+    return model.score(retrieved.selectExpr("'retrieved' AS batch_name", "*")).union(
+        model.score(stored.selectExpr("'stored' AS batch_name", "*"))
     )
-    return jobs.stored_factors(workspace).score(batches)
 
 
 def rerank_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

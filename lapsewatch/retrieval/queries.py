@@ -61,13 +61,14 @@ def train_and_retrieve_candidates(spark: SparkSession, data_dir: str) -> DataFra
 def customer_history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's unit query vector, from the pretrained vectors of recent purchases."""
     ledger, items = Ledger.read(spark, data_dir), _pretrained(spark, data_dir)
-    return vectors.sequence_vectors(ledger.by_customer, ledger.windows, items)
+    (hot,) = hot_keys(ledger.valid, ["customer_id"])
+    return vectors.sequence_vectors(ledger.by_customer, ledger.windows, items, hot=hot)
 
 
 def exact_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the 50 products whose pretrained vectors are nearest to each customer's."""
-    queries = customer_history_vectors(spark, data_dir)
-    return exact_candidates(queries, _pretrained(spark, data_dir), DEFAULTS.retrieval.candidates)
+    queries, items = customer_history_vectors(spark, data_dir), _pretrained(spark, data_dir)
+    return exact_candidates(queries, items, DEFAULTS.retrieval.candidates, in_place=True)
 
 
 def approx_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

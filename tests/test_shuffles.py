@@ -14,6 +14,7 @@ from lapsewatch.plans.ledger import labelled_workspace, stored_lines
 from lapsewatch.plans.retrieval import window_candidates
 from lapsewatch.plans.update import nearest_products
 from lapsewatch.ranking.pairs import candidate_signals
+from lapsewatch.ranking.queries import score_with_stored_factors
 from lapsewatch.serving.tiers import read_live_scores
 from lapsewatch.settings import RankingSettings, Settings
 from lapsewatch.sources.tables import read_table
@@ -104,3 +105,8 @@ def test_renewed_offers_follow_from_one_shuffle_of_the_lines(spark, small_dir, s
     lists = nearest_products(shop, read_table(spark, small_dir, "item_vectors"))
     assert written.popitem()[1].count("Exchange hash") == 1
     assert lists.count() == lists.where("size(top_products) = 10").count() > 0
+
+
+def test_pairs_are_scored_without_a_shuffle_by_product(spark, small_dir):
+    scores = score_with_stored_factors(spark, small_dir)
+    assert not re.search(r"hashpartitioning\([^)]*stock_code", plan_of(scores))
