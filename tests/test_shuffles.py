@@ -9,8 +9,9 @@ from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
 from lapsewatch.operators import parallel
 from lapsewatch.operators.skew import hot_keys
-from lapsewatch.plans import names, ranking
+from lapsewatch.plans import churn, names, ranking, report
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
+from lapsewatch.plans.queries import results_report
 from lapsewatch.plans.retrieval import window_candidates
 from lapsewatch.plans.update import nearest_products
 from lapsewatch.ranking.pairs import candidate_signals
@@ -110,3 +111,13 @@ def test_renewed_offers_follow_from_one_shuffle_of_the_lines(spark, small_dir, s
 def test_pairs_are_scored_without_a_shuffle_by_product(spark, small_dir):
     scores = score_with_stored_factors(spark, small_dir)
     assert not re.search(r"hashpartitioning\([^)]*stock_code", plan_of(scores))
+
+
+def test_the_report_derives_customer_features_once(
+    spark, small_dir, shop, offers, written, monkeypatch
+):
+    monkeypatch.setattr(churn, "compare_feature_sets", lambda *_: None)
+    monkeypatch.setattr(report, "write_report", lambda run, _: run.read(names.RANKED_CANDIDATES))
+    ranked = results_report(spark, small_dir)
+    assert sum("lag(last_start" in plan for plan in written.values()) == 1
+    assert_same_rows(ranked, ranking.rank(shop, *offers))
