@@ -68,7 +68,7 @@ def basket_entries(history: History) -> DataFrame:
     def entries(lines: DataFrame) -> DataFrame:
         return history.windows.firsts(lines, *ORDER_KEY, "stock_code")
 
-    return history.windows.history(per_key(history.lines, history.hot_customers(), entries))
+    return history.windows.history(_from_baskets(history, entries))
 
 
 def order_days(history: History) -> DataFrame:
@@ -101,9 +101,14 @@ def basket_pairs(history: History) -> DataFrame:
 
     The first basket follows an empty one.
     """
-    lines = history.windows.any_history(history.lines).select("customer_id", *PURCHASE_ORDER)
     steps = (partial(step, history.windows) for step in (_pairs_of_sets, _pairs_by_product))
-    return per_key(lines, history.hot_customers(), *steps).where("in_later > 0")
+    return _from_baskets(history, *steps).where("in_later > 0")
+
+
+def _from_baskets(history: History, step: Step, hot_step: Step | None = None) -> DataFrame:
+    """Apply ``step`` to the lines. All such steps get equal columns, and so share one shuffle."""
+    lines = history.windows.any_history(history.lines).select("customer_id", *PURCHASE_ORDER)
+    return per_key(lines, history.hot_customers(), step, hot_step)
 
 
 def _from_sales(history: History, step: Step) -> DataFrame:

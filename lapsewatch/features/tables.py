@@ -49,9 +49,11 @@ def feature_table(
 ) -> DataFrame:
     """Compute the ``chosen`` families, keeping all their features or just ``columns``.
 
-    Each grain is aggregated once for all families. The aggregates are partitioned alike, by window
-    and customer, so joining them takes no further shuffle.
+    Each grain is aggregated once for all families. The aggregates are partitioned alike, by
+    customer and window, so joining them takes no further shuffle.
     """
+    # A sort compares whole rows only where the first key ties, as the window nearly always would.
+    key = ["customer_id", "window_name"]
     measures: dict[Grain, dict[str, str]] = defaultdict(dict)
     for family in chosen:
         for grain, wanted in family.measures.items():
@@ -60,10 +62,10 @@ def feature_table(
         measures[rated_products].update(measures.pop(products, {}))
 
     def aggregate(grain: Grain) -> DataFrame:
-        return grain(history).groupBy(*CUSTOMER_KEY).agg(*named(measures[grain]))
+        return grain(history).groupBy(*key).agg(*named(measures[grain]))
 
     def join(table: DataFrame, part: DataFrame) -> DataFrame:
-        return table.join(part.hint("merge"), CUSTOMER_KEY, "left")
+        return table.join(part.hint("merge"), key, "left")
 
     steps = [partial(aggregate, grain) for grain in measures]
     table = reduce(join, run_together(history.lines.sparkSession, steps))

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lapsewatch.features import grains
+from lapsewatch.features.families import Family
 from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
+from lapsewatch.features.tables import feature_table
 from lapsewatch.operators import parallel
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans import churn, names, ranking, report
@@ -51,6 +54,13 @@ def scan_stages(plan):
     return "".join(part for part in plan.split("Exchange hash") if "FileScan" in part)
 
 
+def line_scans(result):
+    """How often the stored lines are read to compute a result."""
+    result.collect()
+    executed, _ = plan_of(result).split("== Initial Plan ==")
+    return len(re.findall(r"FileScan parquet \[[^]]*sales_month", executed))
+
+
 def test_a_products_orders_and_buyers_are_told_apart_after_the_shuffle(shop, monkeypatch):
     totals = item_totals(*stored_lines(shop))
     assert not re.search(r"keys=\[stock_code#\d+, ", scan_stages(plan_of(totals)))
@@ -121,3 +131,16 @@ def test_the_report_derives_customer_features_once(
     ranked = results_report(spark, small_dir)
     assert sum("lag(last_start" in plan for plan in written.values()) == 1
     assert_same_rows(ranked, ranking.rank(shop, *offers))
+
+
+def test_basket_entries_and_pairs_share_one_shuffle_of_the_lines(shop):
+    measures = {
+        grains.orders: {"orders": "count(*)"},
+        grains.basket_entries: {"entries": "count(*)"},
+        grains.basket_pairs: {"paired": "sum(in_later)"},
+    }
+    history = History.of(*stored_lines(shop)).rolled_up()
+    sizes = feature_table(history, [Family(["entries", "paired"], measures)])
+    assert line_scans(sizes) == 1
+    assert "Sort [window_name" not in plan_of(sizes)
+    assert {row.entries - row.paired for row in sizes.collect()} == {0}
