@@ -9,7 +9,7 @@ from lapsewatch.features import grains
 from lapsewatch.features.families import Family
 from lapsewatch.features.history import History
 from lapsewatch.features.items import item_totals
-from lapsewatch.features.tables import feature_table
+from lapsewatch.features.tables import baseline_features, feature_table
 from lapsewatch.operators import parallel
 from lapsewatch.operators.skew import hot_keys
 from lapsewatch.plans import churn, names, ranking, report
@@ -144,3 +144,13 @@ def test_basket_entries_and_pairs_share_one_shuffle_of_the_lines(shop):
     assert line_scans(sizes) == 1
     assert "Sort [window_name" not in plan_of(sizes)
     assert {row.entries - row.paired for row in sizes.collect()} == {0}
+
+
+def test_baseline_products_and_entries_follow_from_one_shuffle(small_dir, shop, monkeypatch):
+    features = baseline_features(History.of(*stored_lines(shop)))
+    assert line_scans(features) == 1
+    counts = ["window_name", "customer_id", "product_diversity", "avg_basket_skus"]
+    expected = run_sql("baseline_features", small_dir).select(counts)
+    assert_same_rows(features.select(*counts), expected)
+    monkeypatch.setitem(hot_keys.__kwdefaults__, "hot_rows", 10)
+    assert_same_rows(baseline_features(History.of(*stored_lines(shop))).select(*counts), expected)
