@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lapsewatch.churn.stack import feature_importance
 from lapsewatch.features import grains
 from lapsewatch.features.families import Family
 from lapsewatch.features.history import History
@@ -12,6 +13,7 @@ from lapsewatch.features.items import item_totals
 from lapsewatch.features.tables import baseline_features, feature_table
 from lapsewatch.operators import parallel
 from lapsewatch.operators.skew import hot_keys
+from lapsewatch.operators.splits import deal_folds
 from lapsewatch.plans import churn, names, ranking, report
 from lapsewatch.plans.ledger import labelled_workspace, stored_lines
 from lapsewatch.plans.queries import results_report
@@ -154,3 +156,23 @@ def test_baseline_products_and_entries_follow_from_one_shuffle(small_dir, shop,
     assert_same_rows(features.select(*counts), expected)
     monkeypatch.setitem(hot_keys.__kwdefaults__, "hot_rows", 10)
     assert_same_rows(baseline_features(History.of(*stored_lines(shop))).select(*counts), expected)
+
+
+def test_folds_are_dealt_without_moving_the_other_columns(spark, written):
+    dealt = deal_folds(spark.range(50).selectExpr("id", "id * 2 AS payload"), "id", 5, seed=42)
+    assert "payload" not in "".join(written.values())
+    assert "Exchange hash" not in plan_of(dealt)
+    assert dealt.where("payload = id * 2 AND fold = 0").count() == 10
+
+
+@pytest.mark.parametrize("key", ["id div 2", "nullif(id, 7)"])
+def test_rows_with_repeated_or_null_keys_are_still_dealt_evenly(spark, key):
+    dealt = deal_folds(spark.range(50).selectExpr(f"{key} AS key"), "key", 5, seed=42)
+    assert dict(dealt.groupBy("fold").count().collect()) == dict.fromkeys(range(5), 10)
+
+
+def test_importance_stores_neither_folds_nor_logs(spark, written):
+    train = spark.range(200).selectExpr("id AS customer_id", "int(id < 100) AS churn", "id AS age")
+    assert feature_importance(train, ["age"]).first().gain_share == 1
+    (plan,) = written.values()
+    assert not re.search("fold|logs", plan)
