@@ -2,6 +2,8 @@
 
 import json
 import math
+import tracemalloc
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -217,3 +219,36 @@ def test_shards_of_many_short_documents_are_not_scored_together():
     groups = neighbours.scored_together((None, np.zeros(size)) for size in sizes)
     found = [[len(members) for _, members in group] for group in groups]
     assert found == [[16_000], [5_000, 3_000], [5_000, *[10] * 7], [10, 10]]
+
+
+def test_the_lists_of_one_scan_are_let_go_before_the_next():
+    def search(used, depths):
+        assert all(earlier() is None for earlier in handed)
+        hits = np.zeros((~used).sum(), neighbours.HIT)
+        hits["doc_id"] = hits["number"] = np.flatnonzero(~used)
+        hits["tokens"] = 3
+        handed.append(weakref.ref(hits))
+        return dict.fromkeys(depths, hits)
+
+    handed = []
+    places = packing._fill_lanes(search, np.zeros((1, 20), bool), 60, 8)
+    assert [doc for rows in places for doc in rows["doc_id"].to_pylist()] == list(range(20))
+    assert len(handed) > 3
+
+
+def test_the_caller_of_a_search_holds_little_more_than_the_terms_of_its_seeds(spark):
+    docs, own = np.arange(200), 5_000
+    terms = np.arange(len(docs) * own)
+    ones = np.ones(len(terms))
+    arrays = zip(neighbours.SHARD_ARRAYS.items(), [docs, docs + 1, terms, ones, terms // own, ones])
+    stored = {name: [values.astype(kind).tobytes()] for (name, kind), values in arrays}
+    index = spark.createDataFrame(pa.table({"shard": [0], **stored}))
+    used, depths = np.zeros((1, len(docs)), bool), dict.fromkeys(docs.tolist(), 1)
+    tracemalloc.start()
+    try:
+        found = neighbours.best_unused(index, used, depths)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(found[doc][["doc_id", "tokens"]].tolist() == [(doc, doc + 1)] for doc in docs)
+    assert peak < 3 * len(stored["terms"][0])
