@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lapsewatch.llm import neighbours, packing, queries, tokens
+from lapsewatch.llm import bm25, neighbours, packing, queries, tokens
 from lapsewatch.llm.blocks import Block
 from lapsewatch.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from lapsewatch.llm.packing import greedy_order, pack, padded_sequences
@@ -252,3 +252,32 @@ def test_the_caller_of_a_search_holds_little_more_than_the_terms_of_its_seeds(sp
         tracemalloc.stop()
     assert all(found[doc][["doc_id", "tokens"]].tolist() == [(doc, doc + 1)] for doc in docs)
     assert peak < 3 * len(stored["terms"][0])
+
+
+@pytest.mark.parametrize("dense_share", [0, 0.01, 1])
+def test_scores_do_not_depend_on_which_terms_count_as_frequent(monkeypatch, dense_share):
+    monkeypatch.setattr(bm25, "_DENSE_SHARE", dense_share)
+    monkeypatch.setattr(bm25, "_TERMS_AT_ONCE", 5)
+    index, docs = index_of(["", *(prose(n % 50, n % 25) for n in range(60))]), np.arange(61)
+    postings, shard_of = index.postings(), (docs + 19) // 20
+    shards = [postings.among(shard_of == shard) for shard in range(4)]
+    for seeds in (docs, docs[:1]):
+        together = Queries([postings.among(docs == seed).terms for seed in seeds])
+        scores = together.scores(shards, [1, 20, 20, 20])
+        assert np.array_equal(scores, [index.scores(seed) for seed in seeds])
+        assert not together.scores(shards[:1], [1]).any()
+
+
+def test_a_query_fetches_its_rare_terms_once_for_all_shards(monkeypatch):
+    def counted(lists, places):
+        fetches.append(places)
+        return joined(lists, places)
+
+    fetches, joined, docs = [], bm25._Lists.joined, np.arange(80)
+    monkeypatch.setattr(bm25._Lists, "joined", counted)
+    postings = index_of([f"word{doc // 2}" for doc in docs]).postings()
+    together = Queries([postings.among(docs == doc).terms for doc in docs])
+    shards = [postings.among(docs // 10 == shard) for shard in range(8)]
+    scores = together.scores(shards, [10] * len(shards))
+    assert np.array_equal(scores > 0, docs[:, None] // 2 == docs // 2)
+    assert len(fetches) == len(shards) + len(docs)
